@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -56,7 +57,7 @@ def _team_votes(rows: pa.Table, settings: Sequence[ForestSetting], top_depth: in
     trees per leaf size serves all settings.
     """
     rows = rows.sort_by("row_id")
-    train, test = rows.filter(rows["is_train"]), rows.filter(pa.compute.invert(rows["is_train"]))
+    train, test = rows.filter(rows["is_train"]), rows.filter(pc.invert(rows["is_train"]))
     votes = np.zeros((test.num_rows, len(settings)))
     if test.num_rows:
         tile, labels, asked = Tile(to_matrix(train["inputs"])), train["label"].to_numpy(), to_matrix(test["inputs"])
@@ -88,8 +89,8 @@ def _regional_predictions(
     rows = train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
     top_depth = min(MAX_TOP_DEPTH, math.ceil(math.log2(max(1, n / REGION_ROWS))))
     if top_depth:
-        top = DecisionTreeRegressor(maxDepth=top_depth, minInstancesPerNode=REGION_ROWS // 8, leafCol="region", seed=seed)
-        rows = top.fit(train).transform(rows)
+        top = DecisionTreeRegressor(maxDepth=top_depth, minInstancesPerNode=REGION_ROWS // 8, seed=seed)
+        rows = top.setLeafCol("region").fit(train).transform(rows)
     else:
         rows = rows.withColumn("region", F.lit(0.0))
     inputs = vector_to_array(F.col("features")).alias("inputs")

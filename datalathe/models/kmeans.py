@@ -145,7 +145,7 @@ def kmeans(points: DataFrame, id_column: str, k: int, restarts: int = 30, seed:
 
 
 def clustering_costs(assigned: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
-    """Per ``k`` of ``assign_clusters``: ``n``, the falling cluster ``sizes`` and the squared distances' sum ``cost``."""
+    """Per ``k`` of ``assign_clusters``: ``n``, the falling cluster ``sizes`` and the total squared ``cost``."""
     variance = vector_sum(F.array(*map(F.var_pop, _coordinates(centres))))
     clusters = assigned.groupBy("k", "cluster").agg(F.count("*").alias("size"), variance.alias("variance"))
     return clusters.groupBy("k").agg(

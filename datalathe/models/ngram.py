@@ -11,20 +11,21 @@ from datalathe.functions.numeric import safe_divide
 from datalathe.functions.text import tokenize
 from datalathe.operators.joins import Lookup, lookup
 from datalathe.operators.sequences import number_words, reading_position
-from datalathe.runtime import checkpoint, run_concurrently, small_frame
+from datalathe.runtime import checkpoint, small_frame
 from datalathe.sources.commits import commit, latest_output
 
 MAX_CONTEXT = 2
 
 
 def count_ngrams(lines: DataFrame, text: str, line_no: str, max_context: int = MAX_CONTEXT) -> DataFrame:
-    """Count each ``word`` with the up to ``max_context`` words ``before`` it in its line. The one pass over the text."""
+    """Count each ``word`` with the up to ``max_context`` words ``before`` it in its line."""
     tokenized = lines.select(line_no, tokenize(text).alias("tokens"))
     words = tokenized.select(line_no, "tokens", F.posexplode_outer("tokens").alias("offset", "word"))
     length = F.least("offset", F.lit(max_context))
     before = F.array_join(F.slice("tokens", F.col("offset") - length + 1, length), " ")
     counts = words.dropna(subset=["word"]).groupBy(before.alias("before"), "word")
-    return checkpoint(counts.agg(F.count("*").alias("n"), F.min(reading_position(line_no, "offset")).alias("first_seen")))
+    first_seen = F.min(reading_position(line_no, "offset")).alias("first_seen")
+    return checkpoint(counts.agg(F.count("*").alias("n"), first_seen))
 
 
 def _last_words(text: str, words: int) -> Column:
@@ -45,13 +46,12 @@ class NextWordModel:
 
     def save(self, path: str) -> None:
         """Keep both tables as one version under ``path``."""
-        spark = self.vocabulary.sparkSession
 
         def write(folder: str) -> None:
-            tables = vars(self).items()
-            run_concurrently(spark, [lambda n=name, t=table: t.write.parquet(f"{folder}/{n}") for name, table in tables])
+            self.vocabulary.write.parquet(f"{folder}/vocabulary")
+            self.transitions.write.parquet(f"{folder}/transitions")
 
-        commit(spark, path, write)
+        commit(self.vocabulary.sparkSession, path, write)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NextWordModel:
@@ -81,7 +81,7 @@ def fit_next_word(ngrams: DataFrame, max_context: int = MAX_CONTEXT) -> NextWord
 
 
 def training_scores(ngrams: DataFrame, model: NextWordModel, max_context: int = MAX_CONTEXT) -> DataFrame:
-    """Accuracy and log loss on the fitted counts, with 0 to ``max_context`` words. Lines' first words are not scored."""
+    """Accuracy and log loss on all fitted words but each line's first, given 0 to ``max_context`` words."""
     listed = ngrams.where(F.col("before") != "").select(
         F.posexplode(_contexts(max_context)).alias("max_context", "context"), F.col("word").alias("next_word"), "n"
     )

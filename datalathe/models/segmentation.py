@@ -28,7 +28,8 @@ def choose_k(points: DataFrame, id_column: str, ks: Sequence[int], restarts: int
     scores = dict(silhouette(assigned.withColumnRenamed("k", "run"), seed).dropna().collect())
     best = max(sorted(scores), key=scores.get, default=None)
     rows = [(*row, scores.get(row.k), row.k == best) for row in sorted(clustering_costs(assigned, centres).collect())]
-    return small_frame(spark, rows, "k int, n bigint, sizes array<bigint>, cost double, silhouette double, chosen boolean")
+    schema = "k int, n bigint, sizes array<bigint>, cost double, silhouette double, chosen boolean"
+    return small_frame(spark, rows, schema)
 
 
 class DensitySearch(NamedTuple):

@@ -125,8 +125,8 @@ def fit_preprocessor(
     column. A text column has a row per ``category``, with ``is_fill`` marking the most frequent one. A
     column without any value gives no feature.
     """
-    summaries, sizes = summarize_columns(train, numeric, 2, keys), train.groupBy(*keys).count()
-    summaries = summaries.join(F.broadcast(sizes), list(keys)) if keys else summaries.withColumn("count", sizes.scalar())
+    found, sizes = summarize_columns(train, numeric, 2, keys), train.groupBy(*keys).count()
+    summaries = found.join(F.broadcast(sizes), list(keys)) if keys else found.withColumn("count", sizes.scalar())
     # The filled column is the present values plus a block of medians, so its moments need no second scan.
     n, rows, median = F.col("n"), F.col("count"), F.col("edges")[1]
     gap, filled_share = median - F.col("mean"), (rows - n) / rows

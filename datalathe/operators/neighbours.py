@@ -210,12 +210,21 @@ def _cells_for_recall(queries: DataFrame, members: DataFrame, cell_map: CellMap,
     return int(np.quantile(ranks, recall, method="higher")) + 1
 
 
+def search_approximately(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, recall: float) -> DataFrame:
+    """The ``k`` nearest members in as few cells as are measured to hold the share ``recall`` of the true ones."""
+    cells = _cells_for_recall(queries, members, cell_map, k, recall)
+
+    def nearest_cells(batch: pa.RecordBatch) -> np.ndarray:
+        return cell_map.closest(to_matrix(batch["vector"]), cells, k)
+
+    return _best_hits(_search(queries, members, cell_map, k, nearest_cells), k)
+
+
 def nearest(queries: DataFrame, corpus: DataFrame, k: int, recall: float | None = None) -> DataFrame:
     """For ``(query_id, vector)`` rows, the ``k`` nearest ``(neighbor_id, vector)`` rows of ``corpus``.
 
     Returns ``query_id``, ``place``, ``neighbor_id`` and the squared Euclidean ``distance``; ties go to the
-    smaller id. The search is exact by default. With ``recall``, each query visits only as many cells as
-    are measured to find that share of the true neighbours.
+    smaller id. The search is exact, unless a ``recall`` allows it to miss some of the true neighbours.
     """
     queries = queries.select("query_id", "vector")
     # Of equal vectors only the k smallest ids can ever be returned, however many copies there are.
@@ -226,9 +235,7 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, recall: float | None
     elif recall is None:
         hits = search_exactly(queries, members, cell_map, k)
     else:
-        cells = _cells_for_recall(queries, members, cell_map, k, recall)
-        found = _search(queries, members, cell_map, k, lambda batch: cell_map.closest(to_matrix(batch["vector"]), cells, k))
-        hits = _best_hits(found, k)
+        hits = search_approximately(queries, members, cell_map, k, recall)
     return hits.select("query_id", "place", "neighbor_id", "distance")
 
 

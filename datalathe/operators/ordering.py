@@ -73,6 +73,11 @@ def running(
         frame = window.rowsBetween(Window.unboundedPreceding, -1 if name in before else Window.unboundedFollowing)
         return _AGGREGATE[aggregates[name][0]](value).over(frame)
 
+    within = Window.partitionBy("_range", *keys).orderBy(*order_by)
+    local = placed.withColumns({name: over(within, name, value) for name, (_, value) in aggregates.items()})
+    if placed.rdd.getNumPartitions() <= 1:
+        return local.drop("_range")
+
     across = Window.partitionBy(*keys).orderBy("_range")
     n_ranges = F.count("*").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     # Only the first and last group of a range can reach into another, so this has at most two rows per range.
@@ -83,9 +88,6 @@ def running(
         .where(F.col("_ranges") > 1)
         .drop("_ranges", *aggregates)
     )
-
-    within = Window.partitionBy("_range", *keys).orderBy(*order_by)
-    local = placed.withColumns({name: over(within, name, value) for name, (_, value) in aggregates.items()})
     combined = {
         name: (_COMBINE[function] if name in before else F.coalesce)(F.col(f"_carried_{name}"), F.col(name))
         for name, (function, _) in aggregates.items()

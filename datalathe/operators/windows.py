@@ -13,6 +13,7 @@ from datalathe.functions.numeric import safe_divide
 from datalathe.operators.ordering import row_index
 
 BLOCK_ROWS = 65_536
+_SAFE_FRAME_SUM = 10**8
 
 
 def lags(value: ColumnLike, steps: Sequence[int], series: WindowSpec) -> dict[str, Column]:
@@ -35,19 +36,23 @@ def rolling_std(value: ColumnLike, width: int, series: WindowSpec, min_periods:
     return _rolling(F.stddev_samp(value), value, width, min_periods, series)
 
 
-def add_rolling_moments(df: DataFrame, value: str, min_periods: Mapping[int, int], series: WindowSpec) -> DataFrame:
+def add_rolling_moments(
+    df: DataFrame, value: str, min_periods: Mapping[int, int], series: WindowSpec, max_value: int | None = None
+) -> DataFrame:
     """Add ``roll_mean_W`` and ``roll_std_W`` for each width W in ``min_periods``.
 
     Spark adds up a sliding frame anew for every row. For whole numbers the frames are taken as
-    differences of exact running sums instead, so a 365-row frame costs no more than a 7-row one.
+    differences of exact running sums instead, so a 365-row frame costs no more than a 7-row one. Squares
+    are summed as decimals, or as the faster 64-bit integers if ``max_value`` shows that they will fit.
     """
     if not isinstance(df.schema[value].dataType, IntegralType):
         means = {f"roll_mean_{w}": rolling_mean(value, w, series, least) for w, least in min_periods.items()}
         stds = {f"roll_std_{w}": rolling_std(value, w, series, least) for w, least in min_periods.items()}
         return df.withColumns(means | stds)
 
-    exact, earlier = F.col(value).cast("decimal(19,0)"), series.rowsBetween(Window.unboundedPreceding, -1)
-    totals = {"_n": F.count(value), "_sum": F.sum(value), "_squares": F.sum(exact * exact)}
+    wide = "bigint" if max_value is not None and max_value * max(min_periods) <= _SAFE_FRAME_SUM else "decimal(19,0)"
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {"_n": F.count(value), "_sum": F.sum(value), "_squares": F.sum(F.col(value).cast(wide) * F.col(value))}
     frames = {
         f"{name}_{w}": F.col(name) - F.coalesce(F.lag(name, w).over(series), F.lit(0))
         for w in min_periods
@@ -56,7 +61,7 @@ def add_rolling_moments(df: DataFrame, value: str, min_periods: Mapping[int, int
     means, stds = {}, {}
     for w, least in min_periods.items():
         n, total, squares = (F.col(f"{name}_{w}") for name in totals)
-        variance = safe_divide((n * squares - total.cast("decimal(19,0)") * total).cast("double"), n * (n - 1))
+        variance = safe_divide((n * squares - total.cast(wide) * total).cast("double"), n * (n - 1))
         means[f"roll_mean_{w}"] = F.when(n >= least, safe_divide(total, n))
         stds[f"roll_std_{w}"] = F.when(n >= least, F.sqrt(variance))
     summed = df.withColumns({name: total.over(earlier) for name, total in totals.items()}).withColumns(frames)

@@ -91,7 +91,10 @@ def deliveries_forest_tuning(
 
 
 def study_sales_export(
-    spark: SparkSession, paths: Sequence[str], output_dir: str | None = None, grid: Sequence[ForestSetting] = FOREST_GRID
+    spark: SparkSession,
+    paths: Sequence[str],
+    output_dir: str | None = None,
+    grid: Sequence[ForestSetting] = FOREST_GRID,
 ) -> DataFrame:
     """Clean the first existing of several sales exports, and rank three regressors on its last fifth.
 
@@ -102,8 +105,9 @@ def study_sales_export(
     search, holdout = _tune(table, grid)
 
     forests = forest_predictions(holdout.train, holdout.test, [DEFAULT_FOREST, search.best])
-    forests = forests.withColumn("model", map_values("setting", {0: "random_forest", 1: "tuned_forest"})).drop("setting")
-    predictions = checkpoint(forests.unionByName(_ridge_predictions(holdout).withColumn("model", F.lit("ridge"))))
+    forests = forests.withColumn("model", map_values("setting", {0: "random_forest", 1: "tuned_forest"}))
+    ridge = _ridge_predictions(holdout).withColumn("model", F.lit("ridge"))
+    predictions = checkpoint(forests.drop("setting").unionByName(ridge))
     training_mean = holdout.train.agg(F.avg("label")).first()[0]
     mean_rmse = holdout.test.agg(rmse("label", F.lit(training_mean))).first()[0]
 

@@ -100,8 +100,11 @@ def deliveries_schema_detection(spark: SparkSession, data_dir: str) -> DataFrame
         role = next((role for role, column in roles.items() if column == name), None)
         share = numbers[name] / n if n else None
         is_number = role == "target" or (share or 0) >= cleaning.NUMERIC_SHARE
-        rows.append((name, ordinal, role, numbers[name], share, role if role == "date" else "number" if is_number else "text"))
-    schema = "column_name string, ordinal int, role string, number_rows bigint, number_share double, inferred_type string"
+        inferred = "date" if role == "date" else "number" if is_number else "text"
+        rows.append((name, ordinal, role, numbers[name], share, inferred))
+    schema = (
+        "column_name string, ordinal int, role string, number_rows bigint, number_share double, inferred_type string"
+    )
     return small_frame(spark, rows, schema)
 
 

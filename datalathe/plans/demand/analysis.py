@@ -61,8 +61,8 @@ def demand_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None
                 lambda: write_csv(missing_profile(history), f"{folder}/missing_values"),
             ],
         )
-    counts = {"rows": "n_rows", "stores": "n_store", "items": "n_item", "series": "n_series", "missing_sales": "n_missing"}
-    shape = {label: F.col(name) for label, name in counts.items()}
+    counts = {"rows": "n_rows", "stores": "n_store", "items": "n_item", "series": "n_series"}
+    shape = {label: F.col(name) for label, name in counts.items()} | {"missing_sales": F.col("n_missing")}
     shape |= {name: F.date_format(name, "yyyyMMdd") for name in ("first_date", "last_date")}
     moments = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
     sections = [
@@ -152,8 +152,9 @@ def store_demand_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame
     for index, side in (("i", "a"), ("j", "b")):
         products = lengths.attach(products.withColumnRenamed(index, "store"))
         products = products.withColumnsRenamed({"store": f"store_{side}", "length": f"length_{side}"})
-    cosine = safe_divide("v", F.col("length_a") * F.col("length_b")).alias("cosine")
-    return products.select("store_a", "store_b", F.col("terms").alias("shared_items"), F.col("v").alias("product"), cosine)
+    cosine = safe_divide("product", F.col("length_a") * F.col("length_b")).alias("cosine")
+    named = products.withColumnsRenamed({"terms": "shared_items", "v": "product"})
+    return named.select("store_a", "store_b", "shared_items", "product", cosine)
 
 
 def demand_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,8 +113,8 @@ def demand_history_upsert(
     start = store.current.read().select(*SERIES_DAY, F.struct("sales").alias("start"))
 
     later = history.where(~loaded_before(replay_from))
-    months = collect_at_most(later.select(F.trunc(F.col("loaded_at").cast("date"), "month")).distinct(), MAX_PARTITIONS, "months")
-    for (month,) in sorted(months):
+    months = later.select(F.trunc(F.col("loaded_at").cast("date"), "month")).distinct()
+    for (month,) in sorted(collect_at_most(months, MAX_PARTITIONS, "months of arrivals")):
         following = (month + dt.timedelta(31)).replace(day=1)
         store.merge(later.where(~loaded_before(month) & loaded_before(following)), f"month{month:%Y%m}")
 

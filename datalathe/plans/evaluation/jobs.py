@@ -29,7 +29,8 @@ def is_scorable() -> Column:
 def with_outcomes(predictions: DataFrame) -> DataFrame:
     """Replace ``probs`` by the ``predicted`` class and the ``loss``, both null for a row that cannot be scored."""
     outcomes = {"predicted": arg_max("probs"), "loss": cross_entropy("label", "probs")}
-    return predictions.withColumns({name: F.when(is_scorable(), value) for name, value in outcomes.items()}).drop("probs")
+    guarded = {name: F.when(is_scorable(), value) for name, value in outcomes.items()}
+    return predictions.withColumns(guarded).drop("probs")
 
 
 def _distinct_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def training_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where early stopping would have ended each logged run, and which epoch it would have kept."""
     curves = read_table(spark, data_dir, "training_curves").select("run_id", "epoch", "val_loss").distinct()
     stops = best_round(curves, "epoch", "val_loss", PATIENCES, ["run_id"])
-    return stops.withColumnsRenamed({"stop_step": "stop_epoch", "best_step": "best_epoch", "best_loss": "best_val_loss"})
+    return stops.toDF("run_id", "patience", "stopped", "stop_epoch", "best_epoch", "best_val_loss")
 
 
 def training_curve_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

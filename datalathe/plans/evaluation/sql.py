@@ -43,7 +43,8 @@ WITH walked AS (
                FILTER (isfinite(val_loss)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'inf') AS improves
     FROM (SELECT DISTINCT run_id, epoch, val_loss FROM training_curves WHERE val_loss IS NOT NULL)
     WINDOW w AS (PARTITION BY run_id ORDER BY epoch)),
-waiting AS (SELECT *, step - max(if(improves, step, 0)) OVER (PARTITION BY run_id ORDER BY epoch) AS waited FROM walked),
+waiting AS (SELECT *, step - max(if(improves, step, 0)) OVER (PARTITION BY run_id ORDER BY epoch) AS waited
+            FROM walked),
 stops AS (
     SELECT run_id, patience, count(*) FILTER (waited >= patience) > 0 AS stopped,
            coalesce(min(epoch) FILTER (waited >= patience), max(epoch)) AS stop_epoch

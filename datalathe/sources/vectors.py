@@ -32,7 +32,8 @@ class VectorCollection:
             raise ValueError(f"The collection holds vectors of {stored[0]} values, not of {self.dimensions}.")
         refusal = F.raise_error(F.lit(f"The collection takes only vectors of {self.dimensions} finite values."))
         checked = F.when(is_finite_vector("embedding", self.dimensions), F.col("embedding")).otherwise(refusal)
-        self.table.append(new_chunks.withColumns({"embedding": checked.cast("array<float>"), "load_no": F.lit(load_no)}))
+        stamped = new_chunks.withColumns({"embedding": checked.cast("array<float>"), "load_no": F.lit(load_no)})
+        self.table.append(stamped)
 
     def add_vectors(self, chunks: DataFrame, load_no: int = 1) -> None:
         """Store already embedded chunks, skipping ids that are there."""

@@ -40,8 +40,8 @@ def stream_prediction_accuracy(
         add_once(windows, daily.withColumn("window_start", F.explode(starts)), ["model", "window_start"], tag)
 
     scored = with_outcomes(read_stream(spark, data_dir, "prediction_log", pace).where(is_scorable()))
-    scored = scored.withColumns({"day": F.col("scored_at").cast("date"), "is_right": F.col("label") == F.col("predicted")})
-    run_stream(scored.select(*ledger.schema.names), apply, folder, pace)
+    facts = {"day": F.col("scored_at").cast("date"), "is_right": F.col("label") == F.col("predicted")}
+    run_stream(scored.withColumns(facts).select(*ledger.schema.names), apply, folder, pace)
     means = {"accuracy": F.col("n_right") / F.col("n"), "log_loss": F.col("total_loss") / F.col("n")}
     return windows.read().withColumns(means).drop("n_right", "total_loss")
 
@@ -81,5 +81,6 @@ def stream_drift_monitor(
         measured = measure_drift(counts, "confidence", baseline, ["model"], ["day"], weight="n")
         drift.replace_partitions(measured.withColumnRenamed("n_actual", "n"))
 
-    run_stream(_confidences(read_stream(spark, data_dir, "prediction_log", pace).where(is_monitored)), apply, folder, pace)
+    arriving = read_stream(spark, data_dir, "prediction_log", pace).where(is_monitored)
+    run_stream(_confidences(arriving), apply, folder, pace)
     return drift.read()

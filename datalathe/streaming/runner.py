@@ -34,16 +34,15 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATC
     """One of the declared input tables as a stream of arriving Parquet, CSV or JSON-lines files."""
     path = table_path(spark, data_dir, name)
     file_format = path.rpartition(".")[2].replace("jsonl", "json")
-    reader = spark.readStream.format(file_format).schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
-    if file_format == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+    options = {"maxFilesPerTrigger": pace.files_per_batch, **(CSV_OPTIONS if file_format == "csv" else {})}
+    reader = spark.readStream.format(file_format).schema(SCHEMAS[name]).options(**options)
     # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
     return reader.load(path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 
 
 def run_stream(stream: DataFrame, apply: Callable[[DataFrame, str], None], folder: str, pace: Pace = CATCH_UP) -> None:
     """Call ``apply(batch, tag)`` for each micro-batch. Progress is kept under ``folder``, where a restart finds it."""
-    trigger = {"availableNow": True} if pace.poll_seconds is None else {"processingTime": f"{pace.poll_seconds} seconds"}
+    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch{number}"))
     writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start().awaitTermination()
 
