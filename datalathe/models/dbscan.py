@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import constant_array
-from datalathe.operators.batches import limited, squared_distances, to_matrix
+from datalathe.operators.batches import MATRIX_ENTRIES, limited, squared_distances, to_matrix
 from datalathe.operators.components import TASK_EDGES, connected_components, merge_labels
 from datalathe.operators.joins import lookup
-from datalathe.operators.neighbours import MATRIX_ENTRIES, CellMap, divide_into_cells, search_exactly, visit_cells
+from datalathe.operators.neighbours import CellMap, divide_into_cells, search_exactly, visit_cells
 from datalathe.operators.ordering import row_index
 from datalathe.runtime import checkpoint
 

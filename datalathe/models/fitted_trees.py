@@ -1,0 +1,39 @@
+"""Take the trees of fitted MLlib forests, so that tasks can apply any prefix of them at any depth."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from datalathe.models.trees import Trees
+from datalathe.runtime import run_concurrently, scratch_folder
+
+
+def read_trees(spark: SparkSession, forests: Sequence[RandomForestRegressionModel]) -> Trees:
+    """All trees of the forests in order, from the node tables that MLlib saves."""
+    folder = scratch_folder(spark, "trees")
+    paths = [f"{folder}/{number:06d}" for number in range(len(forests))]
+    run_concurrently(spark, [partial(forest.save, path) for forest, path in zip(forests, paths, strict=True)])
+    saved = spark.read.parquet(*(f"{path}/data" for path in paths))
+    flat = saved.selectExpr("split_part(_metadata.file_path, '/', -3) as forest", "treeID", "nodeData.*")
+    nodes = flat.withColumn("cut", F.col("split.leftCategoriesOrThreshold")).selectExpr(
+        "forest",
+        "treeID",
+        "id",
+        "greatest(split.featureIndex, 0) as feature",
+        "coalesce(get(cut, 0), 0) as threshold",
+        "if(split.numCategories > 0, aggregate(cut, 0L, (bits, code) -> bits | shiftleft(1L, int(code))), 0) as bits",
+        "greatest(leftChild - id, 0) as to_left",
+        "greatest(rightChild - id, 0) as to_right",
+        "if(leftChild > 0, gain * rawCount, 0) as gain",
+        "prediction",
+    )
+    table = nodes.toArrow().sort_by([(name, "ascending") for name in ("forest", "treeID", "id")])
+    number, feature, threshold, bits, to_left, to_right, gain, value = (field.to_numpy() for field in table.columns[2:])
+    tree, node = (number == 0).cumsum() - 1, np.arange(len(number))
+    return Trees(tree, feature, threshold, bits, node + to_left, node + to_right, gain, value)

@@ -1,15 +1,18 @@
 """Random forest regression of ``label`` on ``features``, with every input offered at each split.
 
-A fully grown forest has about as many nodes per tree as there are rows, so it cannot be gathered in one
-place as MLlib would. Instead a shallow MLlib tree cuts the input space into regions, the rows are
-shuffled by region, and each task grows the deep trees of its region and applies them to the test rows
-that fall there (Gieseke and Igel, 2018). The deep trees never leave their task.
+Forests of limited depth are MLlib's. A fully grown tree, though, has about as many nodes as there are
+rows, so such a forest cannot be gathered in one place as MLlib would. For those, a shallow MLlib tree cuts
+the input space into regions, the rows are shuffled by region, and each task finishes the trees of its
+region and applies them to the test rows that fall there (Gieseke and Igel, 2018).
+
+A smaller forest is a prefix of a larger one and a shallow tree the top of a deep one, so one set of trees
+per leaf size serves a whole grid of settings.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +23,16 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionM
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.models.trees import MAX_DEPTH, Tile
-from datalathe.operators.batches import by_task, from_matrix, to_matrix
+from datalathe.models.fitted_trees import read_trees
+from datalathe.models.trees import ENTRIES_PER_BATCH, MAX_DEPTH, Tile, Trees
+from datalathe.operators.batches import from_matrix, map_batches, to_matrix
 from datalathe.operators.reshape import append_rows
+from datalathe.operators.tiling import by_task
 from datalathe.runtime import checkpoint, small_frame
 
 REGION_ROWS = 32_768
 MAX_TOP_DEPTH = 12
 TEAMS = 8
-_ENTRIES_PER_BATCH = 60_000
 
 
 class ForestSetting(NamedTuple):
@@ -38,72 +42,93 @@ class ForestSetting(NamedTuple):
     max_depth: int = 0
     min_leaf: int = 1
 
+    @property
+    def levels(self) -> int:
+        """The depth to grow to."""
+        return self.max_depth or MAX_DEPTH
+
 
 def fit_forest_regressor(train: DataFrame, setting: ForestSetting, seed: int = 42) -> RandomForestRegressionModel:
     """A forest as an MLlib model that can be saved and reused. Suited to limited depths."""
     return RandomForestRegressor(
         numTrees=setting.n_trees,
-        maxDepth=setting.max_depth or MAX_DEPTH,
+        maxDepth=setting.levels,
         minInstancesPerNode=setting.min_leaf,
         featureSubsetStrategy="all",
         seed=seed,
     ).fit(train)
 
 
-def _team_votes(rows: pa.Table, settings: Sequence[ForestSetting], top_depth: int, seed: int) -> pa.Table:
-    """One team's share of each forest's prediction for the test rows of a tile.
+def _covering(settings: Sequence[ForestSetting]) -> Iterator[ForestSetting]:
+    """For each leaf size, the smallest forest that contains all those asked for."""
+    for min_leaf in sorted({setting.min_leaf for setting in settings}):
+        alike = [setting for setting in settings if setting.min_leaf == min_leaf]
+        yield ForestSetting(max(one.n_trees for one in alike), max(one.levels for one in alike), min_leaf)
 
-    A smaller forest is a prefix of a larger one and a shallow tree the top of a deep one, so one set of
-    trees per leaf size serves all settings.
-    """
+
+def _votes(
+    trees: Trees, numbers: np.ndarray, min_leaf: int, inputs: np.ndarray, settings: Sequence[ForestSetting]
+) -> np.ndarray:
+    """What the trees with these ``numbers`` add to each row's prediction under each setting."""
+    by_depth = {
+        depth: trees.value.ravel()[trees.descend(inputs, depth)] for depth in {setting.levels for setting in settings}
+    }
+    shares = [((numbers < one.n_trees) & (one.min_leaf == min_leaf)) / one.n_trees for one in settings]
+    return np.column_stack([by_depth[one.levels] @ share for one, share in zip(settings, shares, strict=True)])
+
+
+def _with_inputs(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("inputs", vector_to_array(F.col("features"))).drop("features")
+
+
+def _shallow_votes(train: DataFrame, test: DataFrame, settings: Sequence[ForestSetting], seed: int) -> DataFrame:
+    spark = train.sparkSession
+    forests = {one: read_trees(spark, [fit_forest_regressor(train, one, seed)]) for one in _covering(settings)}
+
+    def vote(batch: pa.RecordBatch) -> list[pa.Array]:
+        inputs = to_matrix(batch["inputs"])
+        parts = (_votes(forests[one], np.arange(one.n_trees), one.min_leaf, inputs, settings) for one in forests)
+        return [from_matrix(sum(parts))]
+
+    return map_batches(_with_inputs(test), vote, "votes array<double>", keep=["row_id", "label"])
+
+
+def _team_votes(rows: pa.Table, settings: Sequence[ForestSetting], seed: int) -> pa.Table:
+    """Grow one team's share of the trees on the training rows of a tile, and let them vote on its test rows."""
     rows = rows.sort_by("row_id")
-    train, test = rows.filter(rows["is_train"]), rows.filter(pc.invert(rows["is_train"]))
-    votes = np.zeros((test.num_rows, len(settings)))
+    train, test, team = rows.filter(rows["is_train"]), rows.filter(pc.invert(rows["is_train"])), rows["team"][0].as_py()
+    random, votes = np.random.default_rng([seed, team]), np.zeros((test.num_rows, len(settings)))
+
+    def break_ties(gains: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return gains * (1 + 1e-9 * random.random(gains.shape))
+
     if test.num_rows:
         tile, labels, asked = Tile(to_matrix(train["inputs"])), train["label"].to_numpy(), to_matrix(test["inputs"])
-        centre, team = labels.mean(), rows["team"][0].as_py()
-        depths = [max(1, (setting.max_depth or MAX_DEPTH) - top_depth) for setting in settings]
-        for min_leaf in {setting.min_leaf for setting in settings}:
-            served = [at for at, setting in enumerate(settings) if setting.min_leaf == min_leaf]
-            numbers = np.arange(team, max(settings[at].n_trees for at in served), TEAMS)
-            random, together = np.random.default_rng([seed, team]), max(1, _ENTRIES_PER_BATCH // len(labels))
+        n, centre = len(labels), labels.mean()
+        for forest in _covering(settings):
+            numbers, together = np.arange(team, forest.n_trees, TEAMS), max(1, ENTRIES_PER_BATCH // n)
             for batch in (numbers[start : start + together] for start in range(0, len(numbers), together)):
-                draws = random.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), len(batch))
+                draws = random.multinomial(n, np.full(n, 1 / n), len(batch))
                 tree, row = np.nonzero(draws)
                 sums = np.stack([np.ones(len(row)), draws[tree, row], draws[tree, row] * (labels[row] - centre)])
-                trees = tile.grow(tree, row, sums, max(depths[at] for at in served), min_leaf, _break_ties(random))
-                values = {depth: trees.value[trees.descend(asked, depth), 0] for depth in {depths[at] for at in served}}
-                for at in served:
-                    size = settings[at].n_trees
-                    votes[:, at] += (centre + values[depths[at]][:, batch < size]).sum(axis=1) / size
+                trees = tile.grow(tree, row, sums, forest.levels, forest.min_leaf, break_ties)
+                votes += _votes(trees._replace(value=trees.value + centre), batch, forest.min_leaf, asked, settings)
     return pa.table({"row_id": test["row_id"], "label": test["label"], "votes": from_matrix(votes)})
 
 
-def _break_ties(random: np.random.Generator):
-    return lambda gains, _: gains * (1 + 1e-9 * random.random(gains.shape))
-
-
-def _regional_predictions(
-    train: DataFrame, test: DataFrame, n: int, settings: Sequence[ForestSetting], seed: int
-) -> DataFrame:
-    rows = train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
-    top_depth = min(MAX_TOP_DEPTH, math.ceil(math.log2(max(1, n / REGION_ROWS))))
-    if top_depth:
-        top = DecisionTreeRegressor(maxDepth=top_depth, minInstancesPerNode=REGION_ROWS // 8, seed=seed)
-        rows = top.setLeafCol("region").fit(train).transform(rows)
-    else:
-        rows = rows.withColumn("region", F.lit(0.0))
-    inputs = vector_to_array(F.col("features")).alias("inputs")
-    rows = checkpoint(rows.select("region", "row_id", "is_train", "label", inputs))
+def _deal_to_teams(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Give each team every ``region`` as tiles of bounded size, and count the resulting tasks.
 
-    # A region that is still too large is dealt into shards, differently for each team of trees.
+    A region with too many training rows is dealt into shards, differently for each team. A shard with
+    too many test rows is repeated over lanes.
+    """
     plan, n_tiles = [], 0
     for region, n_train, n_rows in sorted(rows.groupBy("region").agg(F.count_if("is_train"), F.count("*")).collect()):
         shards = math.ceil(n_train / REGION_ROWS)
         lanes = max(1, math.ceil((n_rows - n_train) / shards / REGION_ROWS))
         plan.append((region, shards, lanes, n_tiles))
         n_tiles += shards * lanes
-    layout = small_frame(train.sparkSession, plan, "region double, shards int, lanes int, first int")
+    layout = small_frame(rows.sparkSession, plan, "region double, shards int, lanes int, first int")
     own_lane = F.array(F.pmod(F.hash("row_id"), "lanes"))
     lanes = F.when(F.col("is_train"), F.sequence(F.lit(0), F.col("lanes") - 1)).otherwise(own_lane)
     tile = F.col("first") + F.pmod(F.xxhash64("row_id", "team"), "shards") * F.col("lanes") + F.col("lane")
@@ -113,12 +138,22 @@ def _regional_predictions(
         .withColumn("lane", F.explode(lanes))
         .select((tile * TEAMS + F.col("team")).alias("task"), "team", "row_id", "is_train", "label", "inputs")
     )
-    votes = by_task(dealt, n_tiles * TEAMS).applyInArrow(
-        lambda tile_rows: _team_votes(tile_rows, settings, top_depth, seed),
-        "row_id bigint, label double, votes array<double>",
-    )
-    listed = votes.select("row_id", "label", F.posexplode("votes").alias("setting", "vote"))
-    return listed.groupBy("setting", "row_id", "label").agg(F.sum("vote").alias("prediction"))
+    return dealt, n_tiles * TEAMS
+
+
+def _regional_votes(
+    train: DataFrame, test: DataFrame, top_depth: int, settings: Sequence[ForestSetting], seed: int
+) -> DataFrame:
+    rows = train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
+    if top_depth:
+        top = DecisionTreeRegressor(maxDepth=top_depth, minInstancesPerNode=REGION_ROWS // 8, seed=seed)
+        rows = top.setLeafCol("region").fit(train).transform(rows).drop("prediction")
+    else:
+        rows = rows.withColumn("region", F.lit(0.0))
+    below = [setting._replace(max_depth=setting.levels - top_depth) for setting in settings]
+    teams = by_task(*_deal_to_teams(checkpoint(_with_inputs(rows))))
+    schema = "row_id bigint, label double, votes array<double>"
+    return teams.applyInArrow(lambda tile: _team_votes(tile, below, seed), schema)
 
 
 def forest_predictions(
@@ -132,14 +167,18 @@ def forest_predictions(
     n = train.count()
     if n == 0:
         raise ValueError("There are no rows to fit.")
-    # Once there are several regions, trees no deeper than the top tree are MLlib's to grow on all rows.
-    shallow = [at for at, setting in enumerate(settings) if n > REGION_ROWS and 0 < setting.max_depth <= MAX_TOP_DEPTH]
+    top_depth = min(MAX_TOP_DEPTH, math.ceil(math.log2(max(1, n / REGION_ROWS))))
+    # With a single region there is no top tree, and the shallow trees come free as the tops of the deep ones.
+    shallow = [at for at, setting in enumerate(settings) if top_depth and setting.levels <= MAX_TOP_DEPTH]
     deep = [at for at in range(len(settings)) if at not in shallow]
-    parts = [
-        fit_forest_regressor(train, settings[at], seed).transform(test).withColumn("setting", F.lit(at))
-        for at in shallow
-    ]
+
+    def listed(votes: DataFrame, positions: list[int]) -> DataFrame:
+        by_setting = F.map_from_arrays(F.lit(positions), "votes")
+        return votes.select("row_id", "label", F.explode(by_setting).alias("setting", "vote"))
+
+    parts = []
+    if shallow:
+        parts.append(listed(_shallow_votes(train, test, [settings[at] for at in shallow], seed), shallow))
     if deep:
-        regional = _regional_predictions(train, test, n, [settings[at] for at in deep], seed)
-        parts.append(regional.withColumn("setting", F.get(F.lit(deep), "setting")))
-    return append_rows(part.select("setting", "row_id", "label", "prediction") for part in parts)
+        parts.append(listed(_regional_votes(train, test, top_depth, [settings[at] for at in deep], seed), deep))
+    return append_rows(parts).groupBy("setting", "row_id", "label").agg(F.sum("vote").alias("prediction"))

@@ -19,9 +19,15 @@ from pyspark.sql import functions as F
 from datalathe.functions.columns import constant_array
 from datalathe.functions.numeric import seeded_uniform
 from datalathe.functions.tensors import squared_distance, vector_sum
-from datalathe.operators.batches import from_matrix, map_batches, squared_distances, sum_over_batches, to_matrix
+from datalathe.operators.batches import (
+    from_matrix,
+    map_batches,
+    nearest_centres,
+    squared_distances,
+    sum_over_batches,
+    to_matrix,
+)
 from datalathe.operators.linalg import Moments, vector_moments
-from datalathe.operators.neighbours import nearest_centres
 from datalathe.runtime import checkpoint, parallelism, spread
 
 SEED_SAMPLE = 2048

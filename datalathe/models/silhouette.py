@@ -9,7 +9,7 @@ leave a relative standard error below 1 / sqrt(PANEL_ROWS).
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,35 +20,32 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.numeric import safe_divide, seeded_uniform
 from datalathe.functions.tensors import squared_distance
-from datalathe.operators.batches import by_task, squared_distances, to_matrix
+from datalathe.operators.batches import MATRIX_ENTRIES, limited, squared_distances, to_matrix
 from datalathe.operators.joins import lookup
-from datalathe.operators.neighbours import MATRIX_ENTRIES
-from datalathe.runtime import checkpoint, collect_at_most, small_frame
+from datalathe.operators.tiling import Side, meet_in_tiles
+from datalathe.runtime import checkpoint, collect_at_most
 
 PANEL_ROWS = 4096
-LANE_ROWS = 2048
+TILE_POINTS = 2048
 MAX_RUNS = 10_000
 
 
-def _mean_distances(points: pa.Table, panels: pa.Table) -> pa.Table:
-    """Each point's mean distance to the rest of its ``own`` cluster and to the nearest ``other`` in this pack."""
-    own, other = np.full((2, points.num_rows), np.inf)
-    if points.num_rows and panels.num_rows:
-        panels = panels.sort_by("cluster")
-        clusters, starts, drawn = np.unique(panels["cluster"].to_numpy(), return_index=True, return_counts=True)
-        size, radius = (panels[name].to_numpy()[starts] for name in ("size", "mean_offset"))
-        correction = np.where(drawn < size, radius - np.add.reduceat(panels["offset"].to_numpy(), starts) / drawn, 0)
-        members, vectors = to_matrix(panels["vector"]), to_matrix(points["vector"])
-        labels, step = points["cluster"].to_numpy(), max(1, MATRIX_ENTRIES // len(members))
-        for at in (slice(start, start + step) for start in range(0, len(vectors), step)):
-            squared = squared_distances(vectors[at], members)
-            squared[squared < 1e-14 * squared.max(axis=1, keepdims=True)] = 0
-            means = np.maximum(np.add.reduceat(np.sqrt(squared, out=squared), starts, axis=1) / drawn + correction, 0)
-            is_own = labels[at, None] == clusters
-            own[at] = np.where(is_own & (size > 1), means * size / np.maximum(size - 1, 1), np.inf).min(axis=1)
-            other[at] = np.where(is_own, np.inf, means).min(axis=1)
-    found = {"own": pa.array(own, mask=np.isinf(own)), "other": pa.array(other, mask=np.isinf(other))}
-    return pa.table({**{name: points[name] for name in ("run", "id", "cluster")}, **found})
+def _mean_distances(points: pa.Table, panels: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Each point's mean distance to the rest of its ``own`` cluster and to the nearest ``other`` in this tile."""
+    panels = panels.sort_by("cluster")
+    members = to_matrix(panels["vector"])
+    clusters, starts, drawn = np.unique(panels["cluster"].to_numpy(), return_index=True, return_counts=True)
+    size, radius = (panels[name].to_numpy()[starts] for name in ("size", "mean_offset"))
+    correction = np.where(drawn < size, radius - np.add.reduceat(panels["offset"].to_numpy(), starts) / drawn, 0)
+    for batch in limited(points.to_batches(), max(1, MATRIX_ENTRIES // len(members))):
+        squared = squared_distances(to_matrix(batch["vector"]), members)
+        squared[squared < 1e-14 * squared.max(axis=1, keepdims=True)] = 0
+        means = np.maximum(np.add.reduceat(np.sqrt(squared, out=squared), starts, axis=1) / drawn + correction, 0)
+        is_own = batch["cluster"].to_numpy(zero_copy_only=False)[:, None] == clusters
+        own = np.where(is_own & (size > 1), means * size / np.maximum(size - 1, 1), np.inf).min(axis=1)
+        other = np.where(is_own, np.inf, means).min(axis=1)
+        found = {"own": pa.array(own, mask=np.isinf(own)), "other": pa.array(other, mask=np.isinf(other))}
+        yield pa.record_batch({name: batch[name] for name in ("run", "id", "cluster")} | found)
 
 
 def silhouette_values(labelled: DataFrame, seed: int = 42) -> DataFrame:
@@ -64,24 +61,12 @@ def silhouette_values(labelled: DataFrame, seed: int = 42) -> DataFrame:
     radii = points.groupBy(*keys).agg(F.avg("offset").alias("mean_offset"))
     on_panel = seeded_uniform(seed, "id") * F.col("size") <= PANEL_ROWS
 
-    plan, n_tasks = [], 0
-    sizes = points.groupBy("run").agg(F.count("*"), F.count_if(on_panel))
-    for run, n_points, n_panel in sorted(collect_at_most(sizes, MAX_RUNS, "clusterings")):
-        lanes, packs = math.ceil(n_points / LANE_ROWS), math.ceil(n_panel / (4 * PANEL_ROWS))
-        plan.append((run, lanes, packs, n_tasks))
-        n_tasks += lanes * packs
-
-    def tiles(side: DataFrame, own: str, by: str, other: str) -> DataFrame:
-        layout = small_frame(side.sparkSession, plan, "run int, lanes int, packs int, first int")
-        placed = side.join(F.broadcast(layout), "run").withColumn(own, F.pmod(F.xxhash64(by), f"{own}s"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        task = F.col("first") + F.col("lane") * F.col("packs") + F.col("pack")
-        return copied.select(*(F.col(name).alias(name) for name in side.columns), task.alias("task"))
-
-    scored = by_task(tiles(points.drop("size", "offset"), "lane", "id", "pack"), n_tasks)
-    panels = by_task(tiles(points.where(on_panel).drop("id").join(radii, keys), "pack", "cluster", "lane"), n_tasks)
-    schema = labelled.select("run", "id", "cluster").schema.toNullable().add("own", "double").add("other", "double")
-    partial = scored.cogroup(panels).applyInArrow(_mean_distances, schema)
+    sizes = collect_at_most(points.groupBy("run").agg(F.count("*"), F.count_if(on_panel)), MAX_RUNS, "clusterings")
+    scored = Side(points.drop("size", "offset"), {run: n for run, n, _ in sizes}, TILE_POINTS, "id")
+    # Cutting by cluster keeps each panel in one piece.
+    panels = Side(points.where(on_panel).join(radii, keys), {run: n for run, _, n in sizes}, 4 * PANEL_ROWS, "cluster")
+    schema = labelled.select("run", "id", "cluster").schema.toNullable().toDDL() + ", own double, other double"
+    partial = meet_in_tiles(scored, panels, "run", _mean_distances, schema)
     a, b = F.min("own"), F.min("other")
     value = F.when(b.isNotNull(), F.coalesce(safe_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
     return partial.groupBy("run", "id", "cluster").agg(value.alias("silhouette"))

@@ -9,17 +9,17 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from datalathe.runtime import parallelism
+from datalathe.runtime import partition_count
 
 Arrays = Sequence[np.ndarray]
 
 FAN_IN = 32
 BATCH_ROWS = 2048
-GROUPS_PER_PARTITION = 16
+MATRIX_ENTRIES = 2**21
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
@@ -50,6 +50,12 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances)
 
 
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The position of the centre nearest to each vector."""
+    blocks = np.array_split(vectors, math.ceil(len(vectors) * len(centres) / MATRIX_ENTRIES))
+    return np.concatenate([squared_distances(block, centres).argmin(axis=1) for block in blocks])
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Turn each row of scores into probabilities."""
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -97,16 +103,6 @@ def map_batches(
     return df.mapInArrow(apply, output)
 
 
-def by_task(df: DataFrame, n_tasks: int) -> GroupedData:
-    """Group by the integer column ``task`` and deal the groups out evenly.
-
-    Groups that are small in bytes but costly to compute would otherwise be merged into one partition.
-    """
-    cores = parallelism(df)
-    partitions = max(1, min(n_tasks, cores * math.ceil(n_tasks / (cores * GROUPS_PER_PARTITION))))
-    return df.withColumn("task", F.col("task").cast("int")).repartitionById(partitions, "task").groupBy("task")
-
-
 def _add_up(partials: Iterable[Arrays]) -> list[np.ndarray] | None:
     total = None
     for partial in partials:
@@ -136,7 +132,7 @@ def sum_over_tasks(
         return pa.table({"slot": rows["group"][:1], "arrays": [pack(_add_rows(rows))]})
 
     schema = "slot bigint, arrays binary"
-    totals, width = df.mapInArrow(task_total, schema), df.rdd.getNumPartitions()
+    totals, width = df.mapInArrow(task_total, schema), partition_count(df)
     while width > FAN_IN:
         totals = totals.withColumn("group", F.floor(F.col("slot") / FAN_IN))
         totals, width = totals.groupBy("group").applyInArrow(group_total, schema), math.ceil(width / FAN_IN)

@@ -7,37 +7,36 @@ its neighbours, is compared there with one bounded tile at a time, and leaves wi
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from datalathe.operators.batches import by_task, from_mask, limited, map_batches, squared_distances, to_matrix
+from datalathe.operators.batches import (
+    MATRIX_ENTRIES,
+    from_mask,
+    limited,
+    map_batches,
+    nearest_centres,
+    squared_distances,
+    to_matrix,
+)
 from datalathe.operators.ordering import top_k
+from datalathe.operators.tiling import Comparison, Side, meet_in_tiles
 from datalathe.runtime import checkpoint, small_frame
 
-CELL_ROWS = 1024
+# Shuffling a query costs about as much as a thousand distances, so smaller cells would save nothing.
+CELL_ROWS = 2048
 MIN_CELLS, MAX_CELLS = 16, 4096
 TILE_ROWS = 8192
-MATRIX_ENTRIES = 2**21
 CALIBRATION_QUERIES = 512
 _SAMPLE_PER_CELL = 16
 _CENTRE_PASSES = 8
 _ROUNDING_SLACK = 1e-6
 
-Comparison = Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]]
-
-
-def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The position of the centre nearest to each vector."""
-    blocks = np.array_split(vectors, math.ceil(len(vectors) * len(centres) / MATRIX_ENTRIES))
-    return np.concatenate([squared_distances(block, centres).argmin(axis=1) for block in blocks])
-
 
 def _fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
     centres = sample[:cells].copy()
@@ -112,34 +111,13 @@ def visit_cells(
 ) -> DataFrame:
     """Send queries to the cells that ``choose`` marks, and ``compare`` them there with the cells' members.
 
-    The first column of each side identifies its rows. A cell with many members is cut into shards and
-    one with many visitors into lanes, so each comparison gets about ``TILE_ROWS`` of either at most.
+    The first column of each side identifies its rows.
     """
     routed = map_batches(queries, lambda batch: [from_mask(choose(batch))], "cells array<int>", keep=queries.columns)
-    visits = checkpoint(routed).withColumn("cell", F.explode("cells"))
-    plan, n_tasks = [], 0
-    for cell, visitors in sorted(visits.groupBy("cell").count().collect()):
-        shards, lanes = math.ceil(cell_map.sizes[cell] / TILE_ROWS), math.ceil(visitors / TILE_ROWS)
-        if shards:
-            plan.append((cell, shards, lanes, n_tasks))
-            n_tasks += shards * lanes
-
-    def tiles(side: DataFrame, columns: list[str], own: str, other: str, task: Column) -> DataFrame:
-        layout = small_frame(side.sparkSession, plan, "cell int, _shards int, _lanes int, _first int")
-        placed = side.join(F.broadcast(layout), "cell").withColumn(own, F.pmod(F.xxhash64(columns[0]), f"{own}s"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        return copied.select(*(F.col(name).alias(name) for name in columns), task.alias("task"))
-
-    task = F.col("_first") + F.col("_shard") * F.col("_lanes") + F.col("_lane")
-    visitor_tiles = by_task(tiles(visits, queries.columns, "_lane", "_shard", task), n_tasks)
-    member_tiles = by_task(tiles(members, members.columns, "_shard", "_lane", task), n_tasks)
-    output = to_arrow_schema(StructType.fromDDL(schema))
-
-    def meet(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        found = list(compare(visitors, residents)) if visitors.num_rows and residents.num_rows else []
-        return pa.Table.from_batches(found).cast(output) if found else output.empty_table()
-
-    return visitor_tiles.cogroup(member_tiles).applyInArrow(meet, schema)
+    visits = checkpoint(routed).select(*queries.columns, F.explode("cells").alias("cell"))
+    visitors = Side(visits, dict(visits.groupBy("cell").count().collect()), TILE_ROWS, queries.columns[0])
+    residents = Side(members, dict(enumerate(cell_map.sizes)), TILE_ROWS, members.columns[0])
+    return meet_in_tiles(visitors, residents, "cell", compare, schema)
 
 
 def _best_in_tile(queries: pa.Table, members: pa.Table, k: int) -> Iterator[pa.RecordBatch]:

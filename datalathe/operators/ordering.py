@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.columns import ColumnLike, as_column, constant_array
 from datalathe.operators.joins import join_null_safe
-from datalathe.runtime import checkpoint
+from datalathe.runtime import checkpoint, partition_count
 
 Aggregates = Mapping[str, tuple[str, ColumnLike]]
 
@@ -75,7 +75,7 @@ def running(
 
     within = Window.partitionBy("_range", *keys).orderBy(*order_by)
     local = placed.withColumns({name: over(within, name, value) for name, (_, value) in aggregates.items()})
-    if placed.rdd.getNumPartitions() <= 1:
+    if partition_count(placed) <= 1:
         return local.drop("_range")
 
     across = Window.partitionBy(*keys).orderBy("_range")

@@ -62,10 +62,15 @@ def shuffle_tasks(df: DataFrame) -> int:
     return max(parallelism(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def partition_count(df: DataFrame) -> int:
+    """The partitions of a scan or a checkpoint. Asking this of any other plan would run its shuffles."""
+    return df.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores ahead of costly per-row work; a scan with enough splits is not shuffled."""
     cores = parallelism(scan)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if partition_count(scan) < cores else scan
 
 
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -37,7 +37,7 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array, toleran
         np.testing.assert_allclose(*values, rtol=1e-9, atol=tolerance, equal_nan=False, err_msg=name)
     else:
         differs = pc.not_equal(actual, expected)
-        assert actual.equals(expected), f"{name}: {actual.filter(differs)[:3]} instead of {expected.filter(differs)[:3]}"
+        assert actual.equals(expected), f"{name}: {actual.filter(differs)[:3]}, not {expected.filter(differs)[:3]}"
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-12) -> None:
