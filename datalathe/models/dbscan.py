@@ -7,7 +7,8 @@ In dense data nearly all pairs are neighbours, so the work is arranged around th
   act as a single node. The largest node never has to search, because the others find it.
 * Between two tiles only a spanning forest of the links matters, and that is all a task emits.
 
-Radii are handled as levels: a link or a core point holds from its level on, for all larger radii.
+Equal points are one weighted site. Radii are handled as levels: a link or a core point holds from its
+level on, for all larger radii.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import constant_array
-from datalathe.operators.batches import MATRIX_ENTRIES, limited, squared_distances, to_matrix
+from datalathe.operators.batches import to_matrix, with_distances
 from datalathe.operators.components import TASK_EDGES, connected_components, merge_labels
-from datalathe.operators.joins import lookup
+from datalathe.operators.joins import FINGERPRINT, lookup, with_fingerprint
 from datalathe.operators.neighbours import CellMap, divide_into_cells, search_exactly, visit_cells
 from datalathe.operators.ordering import row_index
 from datalathe.runtime import checkpoint
@@ -57,11 +58,10 @@ def _tile_links(visitors: pa.Table, residents: pa.Table, limits: np.ndarray) ->
     vectors = to_matrix(residents["vector"])
     there, columns = np.unique(residents["node"].to_numpy(), return_index=True)
     core_there = to_matrix(residents["core_from"], np.int16)[columns]
-    for batch in limited(visitors.sort_by("node").to_batches(), max(1, MATRIX_ENTRIES // len(vectors))):
+    for batch, squared in with_distances(visitors.sort_by("node"), vectors):
         here, rows = np.unique(batch["node"].to_numpy(), return_index=True)
         core_here = to_matrix(batch["core_from"], np.int16)[rows]
-        gaps = squared_distances(to_matrix(batch["vector"]), vectors)
-        gaps = np.minimum.reduceat(np.minimum.reduceat(gaps, columns, axis=1), rows, axis=0)
+        gaps = np.minimum.reduceat(np.minimum.reduceat(squared, columns, axis=1), rows, axis=0)
         i, j = np.nonzero(gaps <= limits[-1])
         near_from = np.searchsorted(limits, gaps[i, j])
         nodes = np.union1d(here, there)
@@ -169,7 +169,10 @@ def dbscan_grid(points: DataFrame, id_column: str, radii: Sequence[float], min_s
     of their first core point, a border point takes the lowest number it touches, and noise is -1.
     """
     limits, needs = np.square(sorted(radii)) * _INCLUSIVE, sorted(min_samples)
-    distinct = points.groupBy("vector").agg(F.min(id_column).alias("first"), F.count("*").alias("weight"))
+    marked = with_fingerprint(points, "vector")
+    distinct = marked.groupBy(*FINGERPRINT).agg(
+        F.first("vector").alias("vector"), F.min(id_column).alias("first"), F.count("*").alias("weight")
+    )
     sites, cell_map = divide_into_cells(row_index(distinct, ["first"], name="site").drop("first"))
     if cell_map is None:
         return points.withColumns({"setting": F.lit(0), "cluster": F.lit(NOISE), "point_type": F.lit("noise")})
@@ -179,7 +182,8 @@ def dbscan_grid(points: DataFrame, id_column: str, radii: Sequence[float], min_s
     cores = nodes.where(F.get("core_from", 0) < len(limits))
     clusters = _number_clusters(cores, _links_between_nodes(cores, cell_map, limits), len(limits), len(needs))
     labels = _label_sites(near, nodes, clusters, len(limits), len(needs)).join(sites, "site")
-    return lookup(points, labels.select("vector", "labels"), ["vector"]).select(*points.columns, F.inline("labels"))
+    labelled = lookup(marked, labels.select(*FINGERPRINT, "labels"), FINGERPRINT)
+    return labelled.select(*points.columns, F.inline("labels"))
 
 
 def dbscan(points: DataFrame, id_column: str, eps: float, min_samples: int) -> DataFrame:

@@ -69,7 +69,8 @@ def _weighted_sample(sites: DataFrame, moments: Moments, seed: int) -> tuple[np.
     importance = F.col("weight") * (1 + remoteness / (float(moments.scatter.trace()) / moments.n or 1.0))
     ranked = sites.withColumn("importance", importance)
     ranked = ranked.withColumn("priority", F.col("importance") / seeded_uniform(seed, "vector"))
-    drawn = ranked.orderBy(F.desc("priority")).limit(SEED_SAMPLE + 1).toArrow()
+    contenders = ranked.where(F.col("priority") >= sites.count() / (4 * SEED_SAMPLE))
+    drawn = contenders.orderBy(F.desc("priority")).limit(SEED_SAMPLE + 1).toArrow()
     bar = drawn["priority"][-1].as_py() if drawn.num_rows > SEED_SAMPLE else 0.0
     kept = drawn.slice(0, SEED_SAMPLE)
     return to_matrix(kept["vector"]), kept["weight"].to_numpy() * np.maximum(1, bar / kept["importance"].to_numpy())

@@ -51,16 +51,21 @@ def dbscan_search(
     spark, settings = points.sparkSession, settings_grid(radii, min_samples)
     labelled = checkpoint(dbscan_grid(points.select(id_column, "vector"), id_column, radii, min_samples))
     is_noise = F.col("cluster") == NOISE
-    tallies = labelled.groupBy("setting").agg(F.max("cluster") + 1, F.count_if(is_noise), F.count_if(~is_noise))
-    counts = {setting: (0, 0, 0) for setting in range(len(settings))} | {row[0]: row[1:] for row in tallies.collect()}
-    scorable = [setting for setting, (clusters, _, clustered) in counts.items() if 2 <= clusters < clustered]
-
-    members = labelled.where(F.col("setting").isin(scorable) & ~is_noise)
+    signature = F.bit_xor(F.xxhash64(id_column, "cluster"))
+    tallies = labelled.groupBy("setting").agg(F.max("cluster") + 1, *map(F.count_if, (is_noise, ~is_noise)), signature)
+    counts, first_with, twins = dict.fromkeys(range(len(settings)), (0, 0)), {}, {}
+    for setting, clusters, noise, clustered, signed in sorted(tallies.collect()):
+        counts[setting] = clusters, noise
+        if 2 <= clusters < clustered:
+            twins[setting] = first_with.setdefault(signed, setting)
+
+    # Neighbouring settings often give the very same clustering, which is scored once.
+    members = labelled.where(F.col("setting").isin(*first_with.values()) & ~is_noise)
     members = members.select("setting", id_column, "cluster", "vector").toDF("run", "id", "cluster", "vector")
-    # Rounding lets equal clusterings tie, although their sums were added up in different orders.
-    scores = {run: round(score, 12) for run, score in silhouette(members).collect()} if scorable else {}
+    measured = dict(silhouette(members).collect()) if twins else {}
+    scores = {setting: measured[twin] for setting, twin in twins.items()}
     best = min(scores, key=lambda setting: (-scores[setting], counts[setting][1], setting), default=None)
-    rows = [(*setting, *counts[at][:2], scores.get(at), at == best) for at, setting in enumerate(settings)]
+    rows = [(*setting, *counts[at], scores.get(at), at == best) for at, setting in enumerate(settings)]
     schema = "eps double, min_samples int, clusters bigint, noise_points bigint, silhouette double, chosen boolean"
     report = small_frame(spark, rows, schema)
     if best is None:

@@ -13,23 +13,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.numeric import safe_divide, seeded_uniform
-from datalathe.functions.tensors import squared_distance
-from datalathe.operators.batches import MATRIX_ENTRIES, limited, squared_distances, to_matrix
+from datalathe.operators.batches import map_batches, to_matrix, with_distances
 from datalathe.operators.joins import lookup
 from datalathe.operators.tiling import Side, meet_in_tiles
 from datalathe.runtime import checkpoint, collect_at_most
 
-PANEL_ROWS = 4096
-TILE_POINTS = 2048
+PANEL_ROWS = 2048
+TILE_POINTS = 8192
 MAX_RUNS = 10_000
 
 
+def _offsets(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.linalg.norm(to_matrix(batch["vector"]) - to_matrix(batch["centre"]), axis=1)]
+
+
 def _mean_distances(points: pa.Table, panels: pa.Table) -> Iterator[pa.RecordBatch]:
     """Each point's mean distance to the rest of its ``own`` cluster and to the nearest ``other`` in this tile."""
     panels = panels.sort_by("cluster")
@@ -37,8 +38,7 @@ def _mean_distances(points: pa.Table, panels: pa.Table) -> Iterator[pa.RecordBat
     clusters, starts, drawn = np.unique(panels["cluster"].to_numpy(), return_index=True, return_counts=True)
     size, radius = (panels[name].to_numpy()[starts] for name in ("size", "mean_offset"))
     correction = np.where(drawn < size, radius - np.add.reduceat(panels["offset"].to_numpy(), starts) / drawn, 0)
-    for batch in limited(points.to_batches(), max(1, MATRIX_ENTRIES // len(members))):
-        squared = squared_distances(to_matrix(batch["vector"]), members)
+    for batch, squared in with_distances(points, members):
         squared[squared < 1e-14 * squared.max(axis=1, keepdims=True)] = 0
         means = np.maximum(np.add.reduceat(np.sqrt(squared, out=squared), starts, axis=1) / drawn + correction, 0)
         is_own = batch["cluster"].to_numpy(zero_copy_only=False)[:, None] == clusters
@@ -54,10 +54,11 @@ def silhouette_values(labelled: DataFrame, seed: int = 42) -> DataFrame:
     A point alone in its cluster scores 0, and all points of a run with a single cluster score null.
     """
     keys = ["run", "cluster"]
-    centre = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))))
+    (width,) = labelled.select(F.size("vector")).first() or (1,)
+    centre = F.array(*(F.avg(F.get("vector", at)) for at in range(width)))
     centres = labelled.groupBy(*keys).agg(F.count("*").alias("size"), centre.alias("centre"))
-    offset = F.sqrt(squared_distance("vector", "centre"))
-    points = checkpoint(lookup(labelled, centres, keys).select(*keys, "id", "vector", "size", offset.alias("offset")))
+    centred, kept = lookup(labelled, centres, keys), [*keys, "id", "vector", "size"]
+    points = checkpoint(map_batches(centred, _offsets, "offset double", kept))
     radii = points.groupBy(*keys).agg(F.avg("offset").alias("mean_offset"))
     on_panel = seeded_uniform(seed, "id") * F.col("size") <= PANEL_ROWS
 

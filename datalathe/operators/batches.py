@@ -19,7 +19,7 @@ Arrays = Sequence[np.ndarray]
 
 FAN_IN = 32
 BATCH_ROWS = 2048
-MATRIX_ENTRIES = 2**21
+MATRIX_ENTRIES = 2**19
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
@@ -40,20 +40,36 @@ def from_mask(mask: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.nonzero(mask)[1].astype(np.int32))
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances between the rows of two tiles, by one matrix product."""
+def _distance_meter(right: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Prepare a tile so that one matrix product gives squared distances to it. Centring limits the rounding."""
     origin = right.mean(axis=0)
-    left, right = left - origin, right - origin
-    distances = left @ (-2 * right.T)
-    distances += np.einsum("ij,ij->i", left, left)[:, None]
-    distances += np.einsum("ij,ij->i", right, right)
-    return np.maximum(distances, 0, out=distances)
+    centred = right - origin
+    factors = np.vstack([-2 * centred.T, np.einsum("ij,ij->i", centred, centred), np.ones(len(right))])
+
+    def measure(left: np.ndarray) -> np.ndarray:
+        left = left - origin
+        distances = np.column_stack([left, np.ones(len(left)), np.einsum("ij,ij->i", left, left)]) @ factors
+        return np.abs(distances, out=distances)
+
+    return measure
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances between the rows of two small matrices."""
+    return _distance_meter(right)(left)
+
+
+def with_distances(rows: pa.Table, tile: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches of ``rows``, each with a bounded matrix of squared distances from its ``vector`` to the tile's rows."""
+    measure = _distance_meter(tile)
+    for batch in limited(rows.combine_chunks().to_batches(), max(1, MATRIX_ENTRIES // len(tile))):
+        yield batch, measure(to_matrix(batch["vector"]))
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The position of the centre nearest to each vector."""
     blocks = np.array_split(vectors, math.ceil(len(vectors) * len(centres) / MATRIX_ENTRIES))
-    return np.concatenate([squared_distances(block, centres).argmin(axis=1) for block in blocks])
+    return np.concatenate([distances.argmin(axis=1) for distances in map(_distance_meter(centres), blocks)])
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:

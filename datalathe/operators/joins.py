@@ -15,9 +15,15 @@ from datalathe.runtime import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
 MAX_HOT_KEYS = 2_000
+FINGERPRINT = ("_hash_1", "_hash_2")
 _FIELD_BYTES = 16
 
 
+def with_fingerprint(df: DataFrame, column: str) -> DataFrame:
+    """Add the ``FINGERPRINT`` columns: 128 bits that stand for an array, which is slow to sort or join by."""
+    return df.withColumns({name: F.xxhash64(F.lit(name), column) for name in FINGERPRINT})
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on ``keys`` in which null is a value like any other."""
     aliases = {key: f"_right_{position}" for position, key in enumerate(keys)}

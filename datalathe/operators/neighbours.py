@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.operators.batches import (
-    MATRIX_ENTRIES,
     from_mask,
     limited,
     map_batches,
     nearest_centres,
     squared_distances,
     to_matrix,
+    with_distances,
 )
+from datalathe.operators.joins import FINGERPRINT, with_fingerprint
 from datalathe.operators.ordering import top_k
+from datalathe.operators.splits import bounded_sample
 from datalathe.operators.tiling import Comparison, Side, meet_in_tiles
 from datalathe.runtime import checkpoint, small_frame
 
@@ -86,7 +88,7 @@ def divide_into_cells(corpus: DataFrame) -> tuple[DataFrame, CellMap | None]:
     if n == 0:
         return corpus.withColumn("cell", F.lit(0)), None
     cells = min(max(MIN_CELLS, n // CELL_ROWS), MAX_CELLS)
-    sample = corpus.select("vector").orderBy(F.xxhash64("vector")).limit(cells * _SAMPLE_PER_CELL).toArrow()
+    sample = bounded_sample(corpus.select("vector"), "vector", cells * _SAMPLE_PER_CELL, n).toArrow()
     centres = _fit_centres(to_matrix(sample["vector"]), cells)
 
     def place(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -125,11 +127,10 @@ def _best_in_tile(queries: pa.Table, members: pa.Table, k: int) -> Iterator[pa.R
     members = members.sort_by("neighbor_id")
     vectors, ids = to_matrix(members["vector"]), members["neighbor_id"].combine_chunks()
     last = min(k, len(vectors)) - 1
-    for batch in limited(queries.combine_chunks().to_batches(), max(1, MATRIX_ENTRIES // len(vectors))):
+    for batch, rough in with_distances(queries, vectors):
         asked = to_matrix(batch["vector"])
-        rough = squared_distances(asked, vectors)
         cutoff = np.partition(rough, last, axis=1)[:, last] + 1e-12 * rough.max(axis=1)
-        rows, columns = np.nonzero(rough <= cutoff[:, None])
+        rows, columns = np.divmod(np.flatnonzero(rough <= cutoff[:, None]), len(vectors))
         pieces = (slice(start, start + TILE_ROWS) for start in range(0, len(rows), TILE_ROWS))
         exact = np.concatenate([np.square(asked[rows[at]] - vectors[columns[at]]).sum(axis=1) for at in pieces])
         kept = np.lexsort((columns, exact, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
@@ -173,7 +174,7 @@ def search_exactly(
 
 def _cells_for_recall(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, recall: float) -> int:
     """How many cells a query must visit, judged by where the true neighbours of some sampled queries lie."""
-    sample = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES).select("vector").toArrow()
+    sample = bounded_sample(queries, "query_id", CALIBRATION_QUERIES, queries.count()).select("vector").toArrow()
     if sample.num_rows == 0:
         return 1
     asked = sample.append_column("query_id", pa.array(np.arange(sample.num_rows)))
@@ -206,8 +207,8 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, recall: float | None
     """
     queries = queries.select("query_id", "vector")
     # Of equal vectors only the k smallest ids can ever be returned, however many copies there are.
-    candidates = top_k(corpus, ["neighbor_id"], k, ["vector"]).select("neighbor_id", "vector")
-    members, cell_map = divide_into_cells(checkpoint(candidates))
+    candidates = top_k(with_fingerprint(corpus, "vector"), ["neighbor_id"], k, FINGERPRINT)
+    members, cell_map = divide_into_cells(checkpoint(candidates.select("neighbor_id", "vector")))
     if cell_map is None:
         hits = _best_hits(small_frame(corpus.sparkSession, [], _hit_schema(queries, members)), k)
     elif recall is None:

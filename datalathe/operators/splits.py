@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import ColumnLike, constant_array
-from datalathe.functions.numeric import seeded_hash
+from datalathe.functions.numeric import seeded_hash, seeded_uniform
 from datalathe.operators.ordering import number_rows, row_index
 
 
@@ -53,6 +53,12 @@ def expanding_folds(numbered: DataFrame, spans: Sequence[Span]) -> DataFrame:
     return repeated.where(F.col("row_index") < F.col("_span.test_end")).withColumn("role", role).drop("_span")
 
 
+def bounded_sample(df: DataFrame, identity: str, size: int, n: int, seed: int = 42) -> DataFrame:
+    """A repeatable random ``size`` of the ``n`` rows. Thinning comes first, so the final sort sees few rows."""
+    drawn = df.withColumn("_draw", seeded_uniform(seed, identity))
+    return drawn.where(F.col("_draw") * n <= 4 * size).orderBy("_draw").limit(size).drop("_draw")
+
+
 def stratified_split(
     df: DataFrame, label: str, id_column: str, test: float = 0.25, folds: int = 5, seed: int = 42
 ) -> DataFrame:

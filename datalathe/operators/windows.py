@@ -12,7 +12,7 @@ from datalathe.functions.columns import ColumnLike, as_column
 from datalathe.functions.numeric import safe_divide
 from datalathe.operators.ordering import row_index
 
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 2048
 _SAFE_FRAME_SUM = 10**8
 
 
