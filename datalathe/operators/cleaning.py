@@ -20,7 +20,7 @@ from datalathe.functions.columns import as_column
 from datalathe.functions.numeric import finite, parse_number, round_even, safe_divide
 from datalathe.operators.ordering import row_index
 from datalathe.operators.quantiles import quantile_edges
-from datalathe.runtime import checkpoint, run_concurrently
+from datalathe.runtime import checkpoint, map_concurrently
 
 # A column plays a role if it is the first whose name contains one of the role's words.
 ROLE_WORDS = {
@@ -180,8 +180,8 @@ def fit_imputer(
 ) -> dict[str, Any]:
     """The fill value of each column, ``None`` if it has no value. The mode's ties go to the smallest value."""
 
-    def fit(name: str, strategy: str) -> Any:
-        values = df.select(present(df, name).alias("value")).dropna()
+    def fit(name: str) -> Any:
+        strategy, values = strategies[name], df.select(present(df, name).alias("value")).dropna()
         if strategy == "median":
             edges = quantile_edges(values, "value", 2)
             return edges[1] if edges else None
@@ -191,7 +191,7 @@ def fit_imputer(
         means = {"mean": F.avg("value"), "rounded_mean": round_even(F.avg("value"))}
         return values.agg(means[strategy]).first()[0]
 
-    fills = run_concurrently(df.sparkSession, [lambda entry=entry: fit(*entry) for entry in strategies.items()])
+    fills = map_concurrently(df.sparkSession, fit, strategies)
     return dict(zip(strategies, fills, strict=True))
 
 

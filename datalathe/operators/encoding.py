@@ -210,6 +210,6 @@ def encode_long(df: DataFrame, statistics: DataFrame, keep: Sequence[str]) -> Da
         return listed.select(*keep, name.alias("column_name"), F.col("col").alias(value))
 
     known = statistics.where(~is_numeric).select("column_name", "category")
-    seen = lookup(cells(fills.filled(), "category", "string"), known, known.columns, "left_semi")
+    seen = lookup(cells(fills.filled(), "category", "string"), known, known.columns, "left_semi", rescan=True)
     indicators = seen.select(*keep, F.concat_ws("=", "column_name", "category"), F.lit(1.0))
     return cells(fills.scaled(), "value", "double").union(indicators).withColumnRenamed("column_name", "feature")

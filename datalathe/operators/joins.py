@@ -25,7 +25,7 @@ def with_fingerprint(df: DataFrame, column: str) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on ``keys`` in which null is a value like any other."""
+    """A join on ``keys`` in which null is a value like any other."""
     aliases = {key: f"_right_{position}" for position, key in enumerate(keys)}
     equal = reduce(and_, (as_column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
@@ -47,8 +47,9 @@ def _field_bytes(field: StructField) -> Column:
 class Lookup:
     """A table with one row per key, prepared for joining to rows whose keys may be skewed.
 
-    The table is measured once. Up to ``BROADCAST_BYTES`` it is broadcast. A larger one is joined by a
-    shuffle in which the rows of each hot key are salted over as many tasks as their count calls for.
+    The table is measured once, and broadcast if it has at most ``BROADCAST_BYTES``. Of a larger one only
+    the entries for the ``MAX_HOT_KEYS`` most frequent keys are broadcast, so their rows never move. The
+    other rows are joined by a shuffle in which no key can hold more than one in ``MAX_HOT_KEYS`` rows.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -57,34 +58,28 @@ class Lookup:
         size = self.table.agg(F.sum(reduce(add, map(_field_bytes, self.table.schema)))).first()[0] or 0
         self.is_small = size <= BROADCAST_BYTES
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table to ``rows``; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
+    def attach(self, rows: DataFrame, how: str = "left", rescan: bool = False) -> DataFrame:
+        """Join the table to ``rows``; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+        With a large table the rows are read three times, so they are checkpointed first, unless
+        ``rescan`` says that they are cheaper to compute again.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
-        # The checkpoint fixes each row's draw, so a retried task salts its rows as the first attempt did.
-        drawn = checkpoint(rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())))
-        fair_share = drawn.count() // MAX_HOT_KEYS + 1
-        key_hash = F.xxhash64(*self.keys)
-        hot = checkpoint(
-            drawn.groupBy(key_hash.alias("_key"))
-            .agg(F.ceil(F.count("*") / fair_share).alias("_salts"))
-            .where(F.col("_salts") > 1)
-        )
-
-        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
-            return marked.withColumn("_salt", salt).drop("_key", "_salts", "_draw")
-
-        salts = F.coalesce("_salts", F.lit(1))
-        alike = self.table.withColumns({key: as_column(key).try_cast(rows.schema[key].dataType) for key in self.keys})
-        copies = with_salt(alike, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return with_salt(drawn, F.pmod("_draw", salts)).join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        rows = rows if rescan else checkpoint(rows)
+        counts = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
+        hot_keys = F.broadcast(checkpoint(counts.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).drop("_rows")))
+        hot_entries = F.broadcast(join_null_safe(self.table, hot_keys, self.keys, "left_semi"))
+        hot, cold = (join_null_safe(rows, hot_keys, self.keys, side) for side in ("left_semi", "left_anti"))
+        return hot.join(hot_entries, self.keys, how).unionByName(cold.join(self.table, self.keys, how))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rescan: bool = False
+) -> DataFrame:
     """Join a table with one row per key to ``rows``; see ``Lookup``."""
-    return Lookup(table, keys).attach(rows, how)
+    return Lookup(table, keys).attach(rows, how, rescan)
 
 
 def map_values(column: ColumnLike, mapping: Mapping) -> Column:

@@ -35,7 +35,8 @@ def _translate(rows: DataFrame, items: Column, mapping: DataFrame) -> DataFrame:
     """Map an array through a two-column table, keeping order; gives ``_mapped`` and the count ``_dropped``."""
     source, target = mapping.columns
     keys = [name for name in rows.columns if name != "_input"]
-    matched = lookup(rows.select(*keys, F.posexplode_outer(items).alias("_offset", source)), mapping, [source])
+    listed = rows.select(*keys, F.posexplode_outer(items).alias("_offset", source))
+    matched = lookup(listed, mapping, [source], rescan=True)
     known = F.collect_list(F.when(F.col(target).isNotNull(), F.struct("_offset", target)))
     dropped = (F.count("_offset") - F.count(target)).cast("int")
     return matched.groupBy(*keys).agg(F.sort_array(known)[target].alias("_mapped"), dropped.alias("_dropped"))

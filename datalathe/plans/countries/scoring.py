@@ -9,7 +9,7 @@ from datalathe.functions.numeric import finite, safe_divide
 from datalathe.operators import encoding, profiling
 from datalathe.operators.linalg import pca_project
 from datalathe.operators.ordering import row_index
-from datalathe.runtime import checkpoint, run_concurrently
+from datalathe.runtime import checkpoint, map_concurrently, run_concurrently
 from datalathe.sources.readers import read_table
 
 INDICATORS = ("child_mort", "exports", "health", "imports", "income", "inflation", "life_expec", "total_fer", "gdpp")
@@ -72,7 +72,7 @@ def country_scaled_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per country and indicator, with the value on a standard and on an outlier-proof scale."""
     countries = read_countries(spark, data_dir)
     fits = (encoding.fit_standard_scales, encoding.fit_robust_scales)
-    standard, robust = run_concurrently(spark, [lambda fit=fit: fit(countries, INDICATORS) for fit in fits])
+    standard, robust = map_concurrently(spark, lambda fit: fit(countries, INDICATORS), fits)
     cells = (
         F.struct(
             F.lit(name).alias("indicator"),

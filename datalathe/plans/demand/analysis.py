@@ -27,8 +27,8 @@ from datalathe.sources.writers import write_csv
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 # Sales before this day are the baseline against which drift is measured.
 DRIFT_FROM = dt.date(2017, 1, 1)
-_SKETCH_BITS = 14
-_QUANTILE_ACCURACY = 2000
+_DISTINCT_SKETCH_BITS = 14
+_QUANTILE_SKETCH_SIZE = 2000
 
 
 def _known_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,27 +81,27 @@ def demand_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None
 def demand_approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap profile of the raw feed per month and overall, from fixed-size sketches in a single scan."""
     rows = read_history(spark, data_dir).where(has_key() & F.col("sales").isNotNull())
-
-    def distinct(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
-
-    profile = (
-        rows.withColumn("month", F.trunc("sale_date", "month"))
-        .rollup("month")
-        .agg(
-            F.count("*").alias("n_rows"),
-            distinct(F.col("store")).alias("n_stores"),
-            distinct(F.col("item")).alias("n_items"),
-            distinct(F.xxhash64(*SERIES)).alias("n_series"),
-            F.min("sales").alias("min_sales"),
-            F.max("sales").alias("max_sales"),
-            F.avg("sales").alias("mean_sales"),
-            F.percentile_approx(F.col("sales").cast("double"), [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias("cuts"),
-        )
+    counted = {"n_stores": F.col("store"), "n_items": F.col("item"), "n_series": F.xxhash64(*SERIES)}
+    months = rows.groupBy(F.trunc("sale_date", "month").alias("month")).agg(
+        F.count("*").alias("n_rows"),
+        *(F.hll_sketch_agg(value, _DISTINCT_SKETCH_BITS).alias(name) for name, value in counted.items()),
+        F.min("sales").alias("min_sales"),
+        F.max("sales").alias("max_sales"),
+        F.sum(F.col("sales").cast("double")).alias("total"),
+        F.kll_sketch_agg_bigint("sales", _QUANTILE_SKETCH_SIZE).alias("sales"),
+    )
+    merged = F.kll_merge_agg_bigint("sales", _QUANTILE_SKETCH_SIZE)
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    profile = months.rollup("month").agg(
+        F.sum("n_rows").alias("n_rows"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+        F.min("min_sales").alias("min_sales"),
+        F.max("max_sales").alias("max_sales"),
+        (F.sum("total") / F.sum("n_rows")).alias("mean_sales"),
+        *(F.kll_sketch_get_quantile_bigint(merged, F.lit(p)).cast("double").alias(q) for q, p in quartiles.items()),
     )
-    period = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("all")).alias("period")
-    quartiles = (F.get("cuts", at).alias(name) for at, name in enumerate(("q1", "median", "q3")))
-    return profile.select(period, *profile.columns[1:-1], *quartiles)
+    period = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("all"))
+    return profile.withColumn("month", period).withColumnRenamed("month", "period")
 
 
 def demand_weekly_wide(spark: SparkSession, data_dir: str) -> DataFrame:

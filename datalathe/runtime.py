@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
+_FEW_TASKS = 8
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -62,6 +65,11 @@ def shuffle_tasks(df: DataFrame) -> int:
     return max(parallelism(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(n_rows: int, least_rows: int, most_rows: int) -> int:
+    """A task count that depends on the data alone, so that seeded results are the same on every cluster."""
+    return max(1, min(_FEW_TASKS, math.ceil(n_rows / least_rows)), math.ceil(n_rows / most_rows))
+
+
 def partition_count(df: DataFrame) -> int:
     """The partitions of a scan or a checkpoint. Asking this of any other plan would run its shuffles."""
     return df.rdd.getNumPartitions()
@@ -80,6 +88,11 @@ def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) ->
         return [future.result() for future in futures]
 
 
+def map_concurrently(spark: SparkSession, step: Callable[[Any], Any], items: Iterable) -> list[Any]:
+    """``run_concurrently`` for one step that is applied to each of several items."""
+    return run_concurrently(spark, [partial(step, item) for item in items])
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that must be small, and fail instead of truncating it when it is not."""
     rows = df.limit(limit + 1).collect()

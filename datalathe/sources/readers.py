@@ -111,9 +111,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_file(spark, table_path(spark, data_dir, name), SCHEMAS[name])
 
 
-def read_corpus(spark: SparkSession, path: str, id_column: str, text_column: str) -> DataFrame:
-    """The id and whole text of every document of a corpus."""
-    return read_file(spark, first_existing(spark, path), f"{quoted(id_column)} bigint, {quoted(text_column)} string")
+def read_corpus(spark: SparkSession, path: str, id_column: str, text: str, limit: int | None = None) -> DataFrame:
+    """The id and whole text of every document of a corpus, or, for a trial, of the first ``limit`` by id."""
+    corpus = read_file(spark, first_existing(spark, path), f"{quoted(id_column)} bigint, {quoted(text)} string")
+    return corpus if limit is None else corpus.orderBy(id_column).limit(limit)
 
 
 def read_tensors(spark: SparkSession, path: str, shape: Sequence[int], column: str = "pixels") -> DataFrame:

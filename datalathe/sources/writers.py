@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from datalathe.functions.columns import ColumnLike
-from datalathe.runtime import run_concurrently, small_frame
+from datalathe.runtime import map_concurrently, small_frame
 from datalathe.sources.commits import commit, latest_output
 
 _CSV_OPTIONS = {
@@ -39,7 +39,7 @@ def write_parquet(df: DataFrame, path: str) -> str:
 
 def write_reports(spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]) -> None:
     """Write several CSV reports side by side, each under its name."""
-    run_concurrently(spark, [lambda name=name: write_csv(reports[name], f"{folder}/{name}") for name in reports])
+    map_concurrently(spark, lambda name: write_csv(reports[name], f"{folder}/{name}"), reports)
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
