@@ -17,13 +17,13 @@ _RANDOM_BITS = 52
 def finite(column: ColumnLike) -> Column:
     """The value, or null where it is NaN or infinite."""
     value = as_column(column)
-    return F.when(F.abs(value.cast("double")) < math.inf, value)
+    return F.when((value > -math.inf) & (value < math.inf), value)
 
 
 def parse_number(column: ColumnLike) -> Column:
     """Read text such as ``' $1,234.50'`` as a double; anything that is not a finite decimal becomes null."""
-    bare = F.trim(F.translate(as_column(column).cast("string"), ",$", ""))
-    return F.when(bare.rlike(_DECIMAL), finite(bare.try_cast("double")))
+    bare = F.trim(F.replace(F.replace(as_column(column).cast("string"), F.lit(",")), F.lit("$")))
+    return finite(F.get(F.regexp_extract_all(bare, F.lit(_DECIMAL), 0), 0).cast("double"))
 
 
 def safe_divide(dividend: ColumnLike, divisor: ColumnLike) -> Column:

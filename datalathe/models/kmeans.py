@@ -28,12 +28,13 @@ from datalathe.operators.batches import (
     to_matrix,
 )
 from datalathe.operators.linalg import Moments, vector_moments
-from datalathe.runtime import checkpoint, parallelism, spread
+from datalathe.runtime import checkpoint, parallelism, tasks_for
 
 SEED_SAMPLE = 2048
 MAX_PASSES = 300
 # A start has converged when its centres move by less than this share of the mean variance, squared and summed.
 TOLERANCE = 1e-4
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 1000, 200_000
 
 
 def _lloyd_sums(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -104,7 +105,8 @@ def fit_kmeans(points: DataFrame, ks: Sequence[int], restarts: int, seed: int =
     moments = vector_moments(points, "vector")
     if moments is None or not ks:
         return {}
-    sites = checkpoint(spread(checkpoint(points.groupBy("vector").agg(F.count("*").cast("double").alias("weight")))))
+    distinct = points.groupBy("vector").agg(F.count("*").cast("double").alias("weight"))
+    sites = checkpoint(distinct.repartition(tasks_for(moments.n, _MIN_TASK_ROWS, _MAX_TASK_ROWS), "vector"))
     starts = _starts(sites, moments, ks, restarts, seed)
     at_rest = TOLERANCE * moments.scatter.diagonal().mean() / moments.n
     quality, moving = {}, list(range(len(starts)))

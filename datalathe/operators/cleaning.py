@@ -171,7 +171,8 @@ def clean_sales_table(
     typed = coerce_dates(coerce_numeric(named.withColumns(declared), exclude=[date, *text]), date, position)
     if date in ROLE_WORDS["date"]:
         typed, date = typed.withColumnRenamed(date, "date"), "date"
-    rows = drop_duplicate_rows(typed.dropna(subset=[date, target]), position)
+    # Naming the aggregated position keeps this filter above the typing, which it would otherwise repeat.
+    rows = drop_duplicate_rows(typed, position).dropna(subset=[position, date, target])
     return SalesTable(rows, position, date, target, roles["price"])
 
 

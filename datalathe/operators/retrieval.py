@@ -7,7 +7,6 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 from datalathe.functions.columns import ColumnLike
 from datalathe.functions.text import WHITE_SPACE
 from datalathe.operators.batches import map_batches
+from datalathe.operators.inference import ModelLoader, apply_model
 
 Encoder = Callable[[DataFrame, str], DataFrame]
-ModelLoader = Callable[[], Callable[[list[str]], Sequence]]
 
 # Chunk length and overlap in characters, the places to break from best to worst, and the vector length.
 CHUNK_SIZE = 500
@@ -92,20 +91,9 @@ def hashed_encoder(df: DataFrame, text: str) -> DataFrame:
     return rows.select(*df.columns, vector_to_array(F.col("_unit"), "float32").alias("embedding"))
 
 
-def apply_text_model(text: ColumnLike, load_model: ModelLoader, result_type: str) -> Column:
-    """Run a caller's model over a text column. It is loaded once per task and called with lists of texts."""
-
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_model()
-        for texts in batches:
-            yield pd.Series(list(model(texts.tolist())), dtype=object)
-
-    return F.pandas_udf(run, result_type).asNondeterministic()(text)
-
-
 def model_encoder(load_model: ModelLoader) -> Encoder:
     """Wrap a sentence-embedding model as a replacement for ``hashed_encoder``."""
-    return lambda df, text: df.withColumn("embedding", apply_text_model(text, load_model, "array<float>"))
+    return lambda df, text: df.withColumn("embedding", apply_model(text, load_model, "array<float>"))
 
 
 def build_prompts(contexts: ColumnLike, question: ColumnLike, template: str = PROMPT_TEMPLATE) -> Column:

@@ -9,9 +9,10 @@ from datalathe.functions.columns import constant_array
 from datalathe.functions.tensors import squared_distance
 from datalathe.functions.text import strip_white_space
 from datalathe.operators import retrieval
+from datalathe.operators.inference import ModelLoader, apply_model
 from datalathe.operators.joins import lookup
 from datalathe.operators.neighbours import nearest
-from datalathe.operators.retrieval import Encoder, ModelLoader, extractive_model, hashed_encoder
+from datalathe.operators.retrieval import Encoder, extractive_model, hashed_encoder
 from datalathe.runtime import checkpoint, scratch_folder, spread
 from datalathe.sources.readers import read_corpus, read_table, table_path
 from datalathe.sources.vectors import VectorCollection
@@ -131,5 +132,5 @@ def rag_answer_questions(
     ``language_model`` loads a function from prompts to answers. The default only quotes the context.
     """
     prompts = rag_retrieve_prompts(spark, data_dir, collection_dir, encoder)
-    answers = prompts.withColumn("answer", retrieval.apply_text_model("prompt", language_model, "string"))
+    answers = prompts.withColumn("answer", apply_model("prompt", language_model, "string"))
     return publish(answers.drop("prompt", "distances"), output_dir or scratch_folder(spark, "answers"))

@@ -68,17 +68,21 @@ def read_csv_leniently(spark: SparkSession, paths: str | Sequence[str], schema:
     declared = StructType.fromDDL(schema)
     found = spark.read.options(**CSV_OPTIONS).csv(path).columns
     headers = _match_columns(found, declared, path)
-    as_text = StructType([StructField(name, StringType()) for name in (*found, _MALFORMED)])
-    rows = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=_MALFORMED).schema(as_text).csv(path)
-
-    text = {name: as_column(header) for name, header in headers.items()}
-    typed = {field.name: text[field.name].try_cast(field.dataType) for field in declared}
-    problem = F.coalesce(
-        F.when(F.col(_MALFORMED).isNotNull(), "malformed_row"),
-        *(F.when(text[name].isNotNull() & typed[name].isNull(), f"unreadable_{name}") for name in typed),
+    types = {headers[field.name]: field.dataType for field in declared}
+    layout = StructType([StructField(header, types.get(header, StringType())) for header in (*found, _MALFORMED)])
+    rows = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=_MALFORMED).schema(layout).csv(path)
+
+    line = F.col(_MALFORMED)
+    text = F.from_csv(line, ", ".join(f"{quoted(header)} string" for header in found), {"escape": '"'})
+    faults = (
+        F.when(as_column(header).isNull() & text[header].isNotNull(), f"unreadable_{name}")
+        for name, header in headers.items()
+    )
+    return rows.select(
+        *(as_column(header).alias(name) for name, header in headers.items()),
+        F.when(line.isNotNull(), F.coalesce(*faults, F.lit("malformed_row"))).alias("problem"),
+        F.coalesce(line, F.to_csv(F.struct(*map(as_column, found)))).alias("raw"),
     )
-    raw = F.coalesce(F.col(_MALFORMED), F.to_csv(F.struct(*map(as_column, found))))
-    return rows.select(*(typed[name].alias(name) for name in typed), problem.alias("problem"), raw.alias("raw"))
 
 
 def number_lines(scan: DataFrame, name: str = "line_no") -> DataFrame:

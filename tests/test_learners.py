@@ -10,6 +10,7 @@ from datalathe.models import boosting, classifiers, network
 from datalathe.models.forests import ForestSetting, forest_predictions
 from datalathe.models.trees import Tile
 from datalathe.operators.batches import softmax
+from datalathe.operators.inference import apply_model
 from datalathe.operators.metrics import rmse
 from tests.helpers import values
 
@@ -132,6 +133,14 @@ def test_training_stops_early_and_restores_the_best_state(frame):
     assert len(history) == 3 and score == history[0] == pytest.approx(network.evaluate(contrary, best, "inputs"))
 
 
+def test_an_outside_model_gets_bounded_batches_of_arrays(frame):
+    def load_model():
+        return lambda images: [float(image.sum() + len(images)) for image in images]
+
+    images = frame("pixels array<int>", [[n, n] for n in range(5)]).coalesce(1)
+    assert values(images, apply_model("pixels", load_model, "double", batch_size=2)) == [2, 4, 6, 8, 9]
+
+
 def test_a_loaded_network_ignores_null_absent_and_surplus_weights(frame):
     units = [(1, 7, 0.0, [None, 1.0, 99.0]), (1, 3, 1.0, [1.0])]
     loaded = network.load_network(frame("layer int, unit int, bias double, weights array<double>", units), 2)
