@@ -31,33 +31,25 @@ def build_vocabulary(lines: DataFrame, text: str, line_no: str) -> DataFrame:
     return number_words(words.groupBy("word").agg(F.count("*").alias("n"), first_seen))
 
 
-def _translate(rows: DataFrame, items: Column, mapping: DataFrame) -> DataFrame:
-    """Map an array through a two-column table, keeping order; gives ``_mapped`` and the count ``_dropped``."""
+def _translate(lines: DataFrame, id_column: str, items: ColumnLike, mapping: DataFrame) -> DataFrame:
+    """Map each line's array through a two-column table; gives the id, the results in order and the count dropped."""
     source, target = mapping.columns
-    keys = [name for name in rows.columns if name != "_input"]
-    listed = rows.select(*keys, F.posexplode_outer(items).alias("_offset", source))
-    matched = lookup(listed, mapping, [source], rescan=True)
-    known = F.collect_list(F.when(F.col(target).isNotNull(), F.struct("_offset", target)))
-    dropped = (F.count("_offset") - F.count(target)).cast("int")
-    return matched.groupBy(*keys).agg(F.sort_array(known)[target].alias("_mapped"), dropped.alias("_dropped"))
+    listed = lines.select(id_column, F.posexplode_outer(items).alias("offset", source))
+    known = F.sort_array(F.collect_list(F.when(F.col(target).isNotNull(), F.struct("offset", target))))
+    dropped = (F.count("offset") - F.count(target)).cast("int")
+    return lookup(listed, mapping, [source], rescan=True).groupBy(id_column).agg(known[target], dropped)
 
 
-def encode_lines(lines: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``word_ids`` and ``n_unknown`` dropped words. The other columns must identify the row."""
-    rows = lines.withColumnRenamed(text, "_input")
-    encoded = _translate(rows, tokenize("_input"), vocabulary.select("word", "word_id"))
-    return encoded.withColumnsRenamed({"_mapped": "word_ids", "_dropped": "n_unknown"})
+def encode_lines(lines: DataFrame, id_column: str, text: str, vocabulary: DataFrame) -> DataFrame:
+    """The ``word_ids`` of each line's known words, and the ``n_unknown`` words that were dropped."""
+    encoded = _translate(lines, id_column, tokenize(text), vocabulary.select("word", "word_id"))
+    return encoded.toDF(id_column, "word_ids", "n_unknown")
 
 
-def decode_lines(lines: DataFrame, word_ids: str, vocabulary: DataFrame) -> DataFrame:
-    """Add ``decoded``: the words of ``word_ids``, joined by spaces. Padding gives no word."""
-    decoded = _translate(lines.withColumnRenamed(word_ids, "_input"), F.col("_input"), _by_id(vocabulary))
-    words = {word_ids: F.col("_mapped.word_id"), "decoded": F.array_join("_mapped.word", " ")}
-    return decoded.withColumns(words).select(*lines.columns, "decoded")
-
-
-def _by_id(vocabulary: DataFrame) -> DataFrame:
-    return vocabulary.select("word_id", F.struct("word_id", "word").alias("entry"))
+def decode_lines(encoded: DataFrame, id_column: str, word_ids: str, vocabulary: DataFrame) -> DataFrame:
+    """Each line's words joined by spaces, as ``decoded``. Padding gives no word."""
+    words = _translate(encoded, id_column, word_ids, vocabulary.select("word_id", "word"))
+    return words.toDF(id_column, "words", "padding").select(id_column, F.array_join("words", " ").alias("decoded"))
 
 
 def prefix_sequences(encoded: DataFrame, word_ids: str) -> DataFrame:

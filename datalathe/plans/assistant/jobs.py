@@ -28,8 +28,8 @@ def agent_request_routing(spark: SparkSession, data_dir: str, output_dir: str |
 def request_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each keyword occurs, and in how many requests."""
     # With a request's keywords sorted, a first occurrence is one that differs from its predecessor.
-    keywords = F.sort_array(extract_keywords("query_text")).alias("keywords")
-    listed = _distinct_requests(spark, data_dir).select(keywords).select("keywords", F.posexplode_outer("keywords"))
-    is_first = ~F.col("col").eqNullSafe(F.get("keywords", F.col("pos") - 1))
-    by_keyword = listed.dropna(subset=["col"]).groupBy(F.col("col").alias("keyword"))
+    requests = _distinct_requests(spark, data_dir).select(F.sort_array(extract_keywords("query_text")).alias("all"))
+    listed = requests.select("all", F.posexplode_outer("all").alias("offset", "keyword"))
+    is_first = ~F.col("keyword").eqNullSafe(F.get("all", F.col("offset") - 1))
+    by_keyword = listed.dropna(subset=["keyword"]).groupBy("keyword")
     return by_keyword.agg(F.count("*").alias("n"), F.count_if(is_first).alias("n_requests"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from datalathe.functions.numeric import finite, safe_divide
 from datalathe.operators import encoding, profiling
 from datalathe.operators.linalg import pca_project
-from datalathe.operators.ordering import row_index
+from datalathe.operators.ordering import best_row, row_index
 from datalathe.runtime import checkpoint, map_concurrently, run_concurrently
 from datalathe.sources.readers import read_table
 
@@ -92,6 +92,15 @@ def country_priority_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumn("place", F.when(F.col("priority_score").isNotNull(), F.col("place") + 1))
 
 
+def country_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tier's size, its code in sorted label order and its neediest country, to check how the cuts fell."""
+    tier = "priority_tier"
+    scored = add_priority(read_countries(spark, data_dir)).select(tier, "country", "priority_score")
+    sizes = encoding.label_encode(profiling.value_counts(scored, tier), tier, encoding.fit_label_codes(scored, tier))
+    neediest = best_row(scored, ["priority_score", "country"], [False, True], [tier])
+    return sizes.join(neediest, tier).toDF(tier, "n", "code", "neediest_country", "top_score")
+
+
 def country_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's position on the two leading principal components, for drawing a map of all countries."""
     return pca_project(standardized_points(read_countries(spark, data_dir)).select("country", "vector"), "vector")

@@ -98,12 +98,9 @@ def country_dbscan_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return dbscan_search(_points(spark, data_dir), "country", RADII, MIN_SAMPLES).report
 
 
-def country_intelligence_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One row per country: score, tier, predicted tier, both clusterings, segment name and recommended action.
-
-    The table is written as CSV, neediest first, beside the data profile and the evidence for each choice.
-    """
-    scored = checkpoint(add_priority(read_countries(spark, data_dir)))
+def segment_report(countries: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Score, classify and cluster distinct countries; returns their rows and the evidence for each choice."""
+    scored = checkpoint(add_priority(countries))
     points = standardized_points(scored)
     located = points.select("country", "vector")
 
@@ -117,26 +114,24 @@ def country_intelligence_report(spark: SparkSession, data_dir: str, output_dir:
         return labels.select("country", F.col("cluster").alias("dbscan_cluster")), search.report
 
     steps = [by_centres, by_density, lambda: compare_tier_classifiers(scored)]
-    (clusters, profile), (dense_groups, density_report), classifiers = run_concurrently(spark, steps)
+    (clusters, profile), (dense_groups, density_report), classifiers = run_concurrently(scored.sparkSession, steps)
     segments = lookup(clusters, profile.select("cluster", *Segment._fields), ["cluster"])
     joined = classifiers.predict(scored).join(segments, "country", "left").join(dense_groups, "country", "left")
-    result = checkpoint(
-        joined.select(
-            "country",
-            "priority_tier",
-            "predicted_priority_tier",
-            "priority_score",
-            F.col("cluster").alias("kmeans_cluster"),
-            "segment_name",
-            "dbscan_cluster",
-            "recommended_action",
-        )
-    )
+    priority = ("priority_tier", "predicted_priority_tier", "priority_score")
+    clustering = (F.col("cluster").alias("kmeans_cluster"), "segment_name", "dbscan_cluster", "recommended_action")
+    evidence = {"cluster_profiles": profile, "density_search": density_report, **classifiers.reports()}
+    return checkpoint(joined.select("country", *priority, *clustering)), evidence
+
+
+def country_intelligence_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per country: score, tier, predicted tier, both clusterings, segment name and recommended action.
+
+    The table is written as CSV, neediest first, beside the data profile and the evidence for each choice.
+    """
+    result, evidence = segment_report(read_countries(spark, data_dir))
     reports = {
         "countries": result.orderBy(F.desc_nulls_last("priority_score"), "country"),
         "data_quality": quality_profile(read_indicators(spark, data_dir)),
-        "cluster_profiles": profile,
-        "density_search": density_report,
     }
-    write_reports(spark, output_dir or scratch_folder(spark, "country-report"), reports | classifiers.reports())
+    write_reports(spark, output_dir or scratch_folder(spark, "country-report"), reports | evidence)
     return result

@@ -50,6 +50,12 @@ SELECT country, priority_score,
 FROM ranked
 """
 
+TIER_SUMMARY = f"""
+SELECT priority_tier, count(*) AS n, row_number() OVER (ORDER BY priority_tier) - 1 AS code,
+       arg_min(country, place) AS neediest_country, max(priority_score) AS top_score
+FROM ({PRIORITY_TIERS}) WHERE priority_tier IS NOT NULL GROUP BY priority_tier
+"""
+
 _DISTANCES = f"""
 WITH complete AS (FROM ({_DISTINCT_CELLS}) QUALIFY count(value) OVER (PARTITION BY country) = 9),
 scales AS (SELECT indicator, avg(value) AS mean, stddev_pop(value) AS std FROM complete GROUP BY ALL),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from datalathe.functions.calendar import year_month
 from datalathe.operators.panel import Panel
 from datalathe.runtime import collect_at_most, run_concurrently, scratch_folder
-from datalathe.sources.readers import read_csv_leniently, read_table
+from datalathe.sources.readers import read_csv_leniently, read_file, read_table
 from datalathe.sources.schemas import SCHEMAS
 from datalathe.sources.table import MAX_PARTITIONS, Table
 
@@ -45,11 +45,6 @@ def current_rows(history: DataFrame) -> DataFrame:
     return latest.select(*SERIES_DAY, "latest.sales", "latest.loaded_at", "versions")
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of the feed as they arrived."""
-    return read_table(spark, data_dir, "demand_history")
-
-
 def current_sales(history: DataFrame) -> DataFrame:
     """The current ``sales`` of each series and day."""
     return current_rows(history).select(*SERIES_DAY, "sales")
@@ -84,6 +79,17 @@ class HistoryStore:
         return run_concurrently(batch.sparkSession, steps)[0]
 
 
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of a data folder: the store named ``demand_history`` if there is one, else the raw feed."""
+    stored = HistoryStore(spark, f"{data_dir}/demand_history").current
+    return stored.read() if stored.exists() else read_table(spark, data_dir, "demand_history")
+
+
+def read_batch(spark: SparkSession, path: str) -> DataFrame:
+    """One delivery of history rows."""
+    return read_file(spark, path, SCHEMAS["demand_history"])
+
+
 def ingest_demand_files(spark: SparkSession, paths: Sequence[str], output_dir: str | None = None) -> DataFrame:
     """Load raw CSV files into the stored history, with one current row per series and day.
 
@@ -100,6 +106,12 @@ def ingest_demand_files(spark: SparkSession, paths: Sequence[str], output_dir: s
     return store.current.read()
 
 
+def merge_demand_batch(spark: SparkSession, batch_path: str, batch_name: str, history_dir: str) -> DataFrame:
+    """Merge one delivery of new, late and restated sales into the stored history; returns the months it touched."""
+    store = HistoryStore(spark, history_dir)
+    return store.current.read(store.merge(read_batch(spark, batch_path), batch_name))
+
+
 def demand_history_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, replay_from: dt.date = REPLAY_FROM
 ) -> DataFrame:

@@ -31,14 +31,15 @@ def corpus_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
 def question_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode questions with the vocabulary of the corpus, dropping unknown words, and decode them again."""
     vocabulary = _vocabulary(_read_lines(spark, data_dir))
-    questions = read_table(spark, data_dir, "qa_passages").select("qa_id", "question")
-    return sequences.decode_lines(sequences.encode_lines(questions, "question", vocabulary), "word_ids", vocabulary)
+    questions = read_table(spark, data_dir, "qa_passages")
+    encoded = checkpoint(sequences.encode_lines(questions, "qa_id", "question", vocabulary))
+    return encoded.join(sequences.decode_lines(encoded, "qa_id", "word_ids", vocabulary), "qa_id")
 
 
 def next_word_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training examples for a sequence model: every word of every line, after its left-padded context."""
     lines = _read_lines(spark, data_dir)
-    encoded = sequences.encode_lines(lines, "text", _vocabulary(lines)).drop("n_unknown")
+    encoded = sequences.encode_lines(lines, "line_no", "text", _vocabulary(lines)).drop("n_unknown")
     return sequences.next_word_examples(spread(checkpoint(encoded)), "word_ids")
 
 

@@ -13,7 +13,7 @@ from datalathe.operators.inference import ModelLoader, apply_model
 from datalathe.operators.joins import lookup
 from datalathe.operators.neighbours import nearest
 from datalathe.operators.retrieval import Encoder, extractive_model, hashed_encoder
-from datalathe.runtime import checkpoint, scratch_folder, spread
+from datalathe.runtime import checkpoint, scratch_folder, small_frame, spread
 from datalathe.sources.readers import read_corpus, read_table, table_path
 from datalathe.sources.vectors import VectorCollection
 from datalathe.sources.writers import publish
@@ -32,20 +32,29 @@ def _read_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus(spark, table_path(spark, data_dir, "qa_passages"), "qa_id", "context"))
 
 
+def check_encoder(collection: VectorCollection, encoder: Encoder) -> None:
+    """Encode one stored chunk again. Vectors of different encoders cannot be compared, so a mismatch fails."""
+    stored = collection.table.read().select("chunk_text", F.col("embedding").alias("stored"))
+    probe = encoder(small_frame(stored.sparkSession, stored.take(1), stored.schema), "chunk_text")
+    if not probe.where(squared_distance("embedding", "stored") > _SELF_DISTANCE).isEmpty():
+        raise RuntimeError("The encoder does not match the one that built the collection.")
+
+
 def index_passages(passages: DataFrame, collection: VectorCollection, encoder: Encoder, load_no: int = 1) -> None:
     """Chunk passages, and embed and store only the chunks that the collection does not have yet."""
+    check_encoder(collection, encoder)
     new_chunks = collection.unseen(retrieval.chunk_documents(passages, "qa_id", "context"))
     collection.append(encoder(new_chunks, "chunk_text"), load_no)
 
 
 def check_searchable(collection: VectorCollection, encoder: Encoder) -> None:
-    """Search for the text of one stored chunk; not finding it means that another encoder built the collection."""
+    """Search the whole collection for the text of one stored chunk, and fail if nothing that close is found."""
     stored = collection.read_vectors()
-    probe = encoder(stored.select("chunk_text").limit(1), "chunk_text").first()
-    if probe is not None:
+    asked = small_frame(stored.sparkSession, stored.select("chunk_text").take(1), "text string")
+    for probe in encoder(asked, "text").take(1):
         closest = stored.agg(F.min(squared_distance("embedding", constant_array(probe.embedding, "float")))).first()[0]
         if closest > _SELF_DISTANCE:
-            raise RuntimeError("A test search did not find a stored chunk; the encoder does not match the collection.")
+            raise RuntimeError("A test search did not find a chunk that is stored.")
 
 
 def retrieve_prompts(
@@ -56,6 +65,7 @@ def retrieve_prompts(
     recall: float | None = SEARCH_RECALL,
 ) -> DataFrame:
     """The ``k`` nearest chunks of each non-blank ``(qa_id, question)``, and the prompt that quotes them."""
+    check_encoder(collection, encoder)
     stored = collection.read_vectors().withColumn("neighbor_id", F.struct(*collection.ids))
     asked = questions.select("qa_id", "question").where(strip_white_space("question") != "")
     queries = checkpoint(encoder(asked, "question").select("qa_id", "embedding").toDF("query_id", "vector"))
@@ -76,6 +86,11 @@ def retrieve_prompts(
     )
 
 
+def answer_questions(prompts: DataFrame, language_model: ModelLoader) -> DataFrame:
+    """Turn the rows of ``retrieve_prompts`` into an ``answer`` each, keeping the ids of the quoted chunks."""
+    return prompts.withColumn("answer", apply_model("prompt", language_model, "string")).drop("prompt", "distances")
+
+
 def rag_chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every passage into overlapping chunks of at most 500 characters."""
     return retrieval.chunk_documents(_read_passages(spark, data_dir), "qa_id", "context")
@@ -132,5 +147,4 @@ def rag_answer_questions(
     ``language_model`` loads a function from prompts to answers. The default only quotes the context.
     """
     prompts = rag_retrieve_prompts(spark, data_dir, collection_dir, encoder)
-    answers = prompts.withColumn("answer", apply_model("prompt", language_model, "string"))
-    return publish(answers.drop("prompt", "distances"), output_dir or scratch_folder(spark, "answers"))
+    return publish(answer_questions(prompts, language_model), output_dir or scratch_folder(spark, "answers"))

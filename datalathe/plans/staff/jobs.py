@@ -56,6 +56,16 @@ def employee_high_earners(
     return slice_rows(earners.select("employee_id", "name", "salary"), [F.desc("salary"), "employee_id"], start, stop)
 
 
+def _describe_salaries(staff: DataFrame) -> DataFrame:
+    described = profiling.describe_numeric(staff, ["salary"]).drop("column_name")
+    return described.withColumn("range", F.col("max_value") - F.col("min_value"))
+
+
+def salary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centre and spread of the cleaned salaries: mean, deviation, quartiles and range."""
+    return _describe_salaries(_salaries(spark, data_dir))
+
+
 def employee_salary_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test whether each department's mean salary differs from the company's.
 
@@ -69,11 +79,10 @@ def employee_salary_study(spark: SparkSession, data_dir: str, output_dir: str |
     gaps = [name for name, _, rate in left_missing if name in (*FILL_STRATEGIES, "performance") and 0 < (rate or 0) < 1]
     if gaps:
         raise RuntimeError(f"Cleaning left missing values in {', '.join(gaps)}.")
-    described = profiling.describe_numeric(staff, ["salary"])
     reports = {
         "missing_before": profiling.missing_profile(raw),
         "missing_after": small_frame(spark, left_missing, profile.schema),
-        "salary_statistics": described.withColumn("range", F.col("max_value") - F.col("min_value")),
+        "salary_statistics": _describe_salaries(staff),
     }
     write_reports(spark, output_dir or scratch_folder(spark, "salary-study"), reports)
 

@@ -23,6 +23,12 @@ FROM employees WHERE department = 'Engineering' AND isfinite(salary) AND salary
 
 _SALARIES = f"SELECT salary AS x FROM ({CLEAN}) WHERE salary IS NOT NULL"
 
+SALARY_STATISTICS = f"""
+SELECT count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
+       median(x) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value, q3 - q1 AS iqr, max(x) - min(x) AS range
+FROM ({_SALARIES})
+"""
+
 SALARY_HISTOGRAM = f"""
 WITH salaries AS ({_SALARIES}),
 span AS (SELECT if(min(x) = max(x), min(x) - 0.5, min(x)) AS lo, if(min(x) = max(x), 1, max(x) - min(x)) / 8 AS width

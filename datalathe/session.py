@@ -13,16 +13,19 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LOCAL_SETTINGS = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
 
 
 def get_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session on the cluster that ``spark-submit`` names, or a local one when ``cores`` is given."""
     builder = SparkSession.builder.appName("datalathe").config(map=_SETTINGS)
     if cores is not None:
-        local = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": "8g"}
+        local = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
         builder = builder.master(f"local[{cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -6,7 +6,6 @@ import pytest
 from datalathe.models.boosting import BoostingSettings
 from datalathe.operators.metrics import smape
 from datalathe.plans.demand import analysis, features, forecasting, history, sql
-from datalathe.sources.schemas import SCHEMAS
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_table, run_sql
 from tests.helpers import read_input, read_report, rows, write_input
@@ -19,6 +18,10 @@ def sale(day, sales, loaded, store=1, item=1):
     return day and dt.date.fromisoformat(day), store, item, sales, dt.datetime.fromisoformat(loaded)
 
 
+def write_batch(folder, records):
+    return f"{write_input(folder, 'demand_history', records)}/demand_history.parquet"
+
+
 def test_ingest_quarantines_bad_rows_and_can_be_rerun(spark, tmp_path):
     # Some of these lines are broken on purpose for the test.
     (tmp_path / "feed.csv").write_text(
@@ -39,19 +42,20 @@ def test_ingest_quarantines_bad_rows_and_can_be_rerun(spark, tmp_path):
     assert reasons == [("malformed_row",), ("missing_key",), ("unreadable_sale_date",), ("unreadable_sales",)]
 
 
-def test_merging_is_blind_to_order_and_replays(spark, frame, tmp_path):
+def test_merging_is_blind_to_order_and_replays(spark, tmp_path):
     keyless = sale(None, 9, "2017-02-02")
     batches = {
         "first": [sale("2017-01-01", 1, "2017-01-02"), sale("2017-02-01", 2, "2017-02-02"), keyless],
         "second": [sale("2017-01-01", None, "2017-03-01"), sale("2017-02-01", 7, "2017-02-02")],
     }
-    store = history.HistoryStore(spark, str(tmp_path))
+    paths = {name: write_batch(tmp_path / name, records) for name, records in batches.items()}
     for name in ("second", "first", "first"):
-        store.merge(frame(SCHEMAS["demand_history"], batches[name]), name)
-    assert rows(store.current.read().select("sales")) == [(None,), (7,)] and store.quarantine.read().count() == 1
+        history.merge_demand_batch(spark, paths[name], name, f"{tmp_path}/demand_history")
+    assert rows(history.read_history(spark, str(tmp_path)).select("sales")) == [(None,), (7,)]
+    assert history.HistoryStore(spark, f"{tmp_path}/demand_history").quarantine.read().count() == 1
 
 
-def test_refresh_handles_new_series_and_a_span_that_grows_both_ways(spark, frame, tmp_path):
+def test_refresh_handles_new_series_and_a_span_that_grows_both_ways(spark, tmp_path):
     start = [sale(f"2015-{month:02}-{day:02}", day, "2017-01-01") for month in (3, 4) for day in range(1, 29)]
     start += [sale("2016-09-01", 4, "2017-01-01", item=2)]
     later = [sale("2015-04-02", None, "2017-12-05"), sale("2015-02-20", 3, "2017-12-05", store=2)]
@@ -59,9 +63,9 @@ def test_refresh_handles_new_series_and_a_span_that_grows_both_ways(spark, frame
     folder, stored = write_input(tmp_path, "demand_history", start + later), str(tmp_path / "out")
     assert_matches_sql(features.demand_features_refresh(spark, folder, stored), sql.FEATURES_REFRESH, folder)
 
-    store = features.FeatureStore(spark, stored)
-    store.refresh(frame(SCHEMAS["demand_history"], later), "again")
-    assert_matches_sql(store.features.read(), sql.PANEL_FEATURES, folder)
+    for store, batch in ((stored, later), (str(tmp_path / "new"), start + later)):
+        features.refresh_demand_features(spark, write_batch(tmp_path / str(len(batch)), batch), "again", store)
+        assert_matches_sql(features.FeatureStore(spark, store).features.read(), sql.PANEL_FEATURES, folder)
 
 
 def test_panel_features_need_one_shuffle_after_deduplication(spark, data_dir, capsys):

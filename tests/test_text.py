@@ -42,8 +42,9 @@ def test_ids_go_by_count_and_then_by_first_appearance(frame, any_size):
     lines = frame("line_no long, text string", LINES)
     vocabulary = sequences.build_vocabulary(lines, "text", "line_no")
     assert rows(vocabulary) == [("a", 3, 2), ("b", 2, 2), ("c", 1, 2), ("solo", 4, 1)]
-    encoded = sequences.encode_lines(frame("id int, text string", [(1, "A new c"), (2, None)]), "text", vocabulary)
-    assert rows(sequences.decode_lines(encoded, "word_ids", vocabulary)) == [(1, [3, 1], 1, "a c"), (2, [], 0, "")]
+    encoded = sequences.encode_lines(frame("id int, x string", [(1, "A new c"), (2, None)]), "id", "x", vocabulary)
+    assert rows(encoded) == [(1, [3, 1], 1), (2, [], 0)]
+    assert rows(sequences.decode_lines(encoded, "id", "word_ids", vocabulary)) == [(1, "a c"), (2, "")]
 
 
 def test_examples_are_padded_or_keep_their_tail(frame):
