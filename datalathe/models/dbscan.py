@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.columns import constant_array
 from datalathe.operators.batches import to_matrix, with_distances
+from datalathe.operators.cells import CellMap, divide_into_cells, visit_cells
 from datalathe.operators.components import TASK_EDGES, connected_components, merge_labels
 from datalathe.operators.joins import FINGERPRINT, lookup, with_fingerprint
-from datalathe.operators.neighbours import CellMap, divide_into_cells, search_exactly, visit_cells
+from datalathe.operators.neighbours import search_exactly
 from datalathe.operators.ordering import row_index
 from datalathe.runtime import checkpoint
 

@@ -62,12 +62,12 @@ def silhouette_values(labelled: DataFrame, seed: int = 42) -> DataFrame:
     radii = points.groupBy(*keys).agg(F.avg("offset").alias("mean_offset"))
     on_panel = seeded_uniform(seed, "id") * F.col("size") <= PANEL_ROWS
 
-    sizes = collect_at_most(points.groupBy("run").agg(F.count("*"), F.count_if(on_panel)), MAX_RUNS, "clusterings")
-    scored = Side(points.drop("size", "offset"), {run: n for run, n, _ in sizes}, TILE_POINTS, "id")
+    counts = collect_at_most(points.groupBy("run").agg(F.count("*"), F.count_if(on_panel)), MAX_RUNS, "clusterings")
+    scored = Side(points.drop("size", "offset"), TILE_POINTS, "id")
     # Cutting by cluster keeps each panel in one piece.
-    panels = Side(points.where(on_panel).join(radii, keys), {run: n for run, _, n in sizes}, 4 * PANEL_ROWS, "cluster")
+    panels = Side(points.where(on_panel).join(radii, keys), 4 * PANEL_ROWS, "cluster")
     schema = labelled.select("run", "id", "cluster").schema.toNullable().toDDL() + ", own double, other double"
-    partial = meet_in_tiles(scored, panels, "run", _mean_distances, schema)
+    partial = meet_in_tiles(scored, panels, "run", {row.run: row[1:] for row in counts}, _mean_distances, schema)
     a, b = F.min("own"), F.min("other")
     value = F.when(b.isNotNull(), F.coalesce(safe_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
     return partial.groupBy("run", "id", "cluster").agg(value.alias("silhouette"))

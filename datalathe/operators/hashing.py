@@ -1,0 +1,80 @@
+"""Locality-sensitive hashing of vectors, for corpora that are too large and too evenly spread for cells.
+
+A vector's code in one table says which of many random directions it follows most closely (Andoni and
+others, 2015). Codes grow with the corpus, so buckets keep their size and a table costs linear time.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, replace
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from datalathe.operators.batches import from_matrix, map_batches, to_matrix
+from datalathe.operators.tiling import Comparison, Side, meet_in_buckets
+from datalathe.runtime import checkpoint
+
+BUCKET_ROWS = 1024
+# Shuffling a vector takes about as long as computing this many distances to it.
+SHUFFLE_COST = 750
+_BITS_PER_DRAW = 9
+
+
+@dataclass(frozen=True)
+class HashTables:
+    """``tables`` independent divisions into ``2 ** bits`` buckets, by direction from ``origin``."""
+
+    origin: np.ndarray
+    bits: int
+    tables: int = 0
+
+    def buckets(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        """Each vector's bucket in one table; no two tables share a bucket number."""
+        random, codes = np.random.default_rng(table), np.full(len(vectors), table)
+        for done in range(0, self.bits, _BITS_PER_DRAW):
+            width = min(_BITS_PER_DRAW, self.bits - done)
+            directions = random.standard_normal((len(self.origin), 2**width))
+            directions /= np.linalg.norm(directions, axis=0)
+            codes = codes << width | ((vectors - self.origin) @ directions).argmax(axis=1)
+        return codes
+
+
+def fit_hash_tables(asked: np.ndarray, wanted: np.ndarray, n: int, recall: float, budget: float) -> HashTables | None:
+    """Add tables until the share ``recall`` of ``asked`` rows have met their ``wanted`` row in some bucket.
+
+    Gives ``None`` once a query against ``n`` rows would cost more than ``budget`` distance computations.
+    """
+    hashing = HashTables(wanted.mean(axis=0), max(1, round(math.log2(n / BUCKET_ROWS))))
+    met, cost = np.zeros(len(asked), dtype=bool), 0.0
+    for table in count():
+        together = hashing.buckets(asked, table)[:, None] == hashing.buckets(wanted, table)
+        met |= together.diagonal()
+        # Rows from opposite ends of the sample are unrelated, so their meetings show how crowded buckets are.
+        strangers = together[: len(asked) // 3, len(asked) // 2 :]
+        cost += 2 * SHUFFLE_COST + n * max(strangers.sum() / max(strangers.size, 1), 0.5**hashing.bits)
+        if cost > budget:
+            return None
+        if met.mean() >= recall:
+            return replace(hashing, tables=table + 1)
+
+
+def visit_buckets(
+    queries: DataFrame, members: DataFrame, hashing: HashTables, compare: Comparison, schema: str
+) -> DataFrame:
+    """``compare`` queries with the members of their bucket in every table. A side's first column is its id."""
+
+    def all_buckets(batch: pa.RecordBatch) -> list[pa.Array]:
+        vectors = to_matrix(batch["vector"])
+        return [from_matrix(np.column_stack([hashing.buckets(vectors, table) for table in range(hashing.tables)]))]
+
+    def side(rows: DataFrame) -> Side:
+        hashed = checkpoint(map_batches(rows, all_buckets, "buckets array<bigint>", keep=rows.columns))
+        listed = hashed.select(*rows.columns, F.explode("buckets").alias("bucket"))
+        return Side(listed, 4 * BUCKET_ROWS, rows.columns[0])
+
+    return meet_in_buckets(side(queries), side(members), "bucket", compare, schema)

@@ -1,125 +1,29 @@
 """Nearest neighbours between tables of vectors, without joining all pairs.
 
-The corpus is divided into cells around fitted centres. A query travels only to the cells that can hold
-its neighbours, is compared there with one bounded tile at a time, and leaves with at most ``k`` hits.
+A query travels only to the cells or hash buckets that can hold its neighbours, is compared there with one
+bounded tile at a time, and leaves each with at most ``k`` hits.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.operators.batches import (
-    from_mask,
-    limited,
-    map_batches,
-    nearest_centres,
-    squared_distances,
-    to_matrix,
-    with_distances,
-)
+from datalathe.operators.batches import BATCH_ROWS, limited, to_matrix, with_distances
+from datalathe.operators.cells import CellMap, divide_into_cells, visit_cells
+from datalathe.operators.hashing import fit_hash_tables, visit_buckets
 from datalathe.operators.joins import FINGERPRINT, with_fingerprint
 from datalathe.operators.ordering import top_k
 from datalathe.operators.splits import bounded_sample
-from datalathe.operators.tiling import Comparison, Side, meet_in_tiles
 from datalathe.runtime import checkpoint, small_frame
 
-# Shuffling a query costs about as much as a thousand distances, so smaller cells would save nothing.
-CELL_ROWS = 2048
-MIN_CELLS, MAX_CELLS = 16, 4096
-TILE_ROWS = 8192
 CALIBRATION_QUERIES = 512
-_SAMPLE_PER_CELL = 16
-_CENTRE_PASSES = 8
-_ROUNDING_SLACK = 1e-6
-
-
-def _fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
-    centres = sample[:cells].copy()
-    for _ in range(_CENTRE_PASSES):
-        owners, sums = nearest_centres(sample, centres), np.zeros_like(centres)
-        np.add.at(sums, owners, sample)
-        sizes = np.bincount(owners, minlength=len(centres))
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
-
-
-@dataclass(frozen=True)
-class CellMap:
-    """The centre, radius and row count of at most ``MAX_CELLS`` cells; a row belongs to its nearest centre."""
-
-    centres: np.ndarray
-    radii: np.ndarray
-    sizes: np.ndarray
-
-    def ranks(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and cell, how many centres are nearer than that cell's."""
-        return squared_distances(vectors, self.centres).argsort(axis=1).argsort(axis=1)
-
-    def closest(self, vectors: np.ndarray, cells: int, rows: int) -> np.ndarray:
-        """A mask of each vector's nearest ``cells`` cells, and of further ones until they hold ``rows`` rows."""
-        order = squared_distances(vectors, self.centres).argsort(axis=1)
-        wanted = (np.arange(order.shape[1]) < cells) | (self.sizes[order].cumsum(axis=1) - self.sizes[order] < rows)
-        mask = np.zeros_like(wanted)
-        np.put_along_axis(mask, order, wanted, axis=1)
-        return mask
-
-    def within(self, vectors: np.ndarray, reach: np.ndarray | float) -> np.ndarray:
-        """A mask of the cells that can hold a row within ``reach`` of each vector.
-
-        A cell's rows lie inside its ball, and beyond the plane half way between its centre and any other.
-        """
-        squared = squared_distances(vectors, self.centres)
-        gaps = np.sqrt(squared_distances(self.centres[squared.argmin(axis=1)], self.centres))
-        to_plane = (squared - squared.min(axis=1, keepdims=True)) / np.where(gaps > 0, 2 * gaps, np.inf)
-        at_least = np.maximum(np.sqrt(squared) - self.radii, to_plane)
-        return at_least <= np.reshape(reach, (-1, 1)) + _ROUNDING_SLACK * np.sqrt(squared.max(axis=1, keepdims=True))
-
-
-def divide_into_cells(corpus: DataFrame) -> tuple[DataFrame, CellMap | None]:
-    """Add ``cell`` to checkpointed rows that have a ``vector``. The map is ``None`` if there are no rows."""
-    n = corpus.count()
-    if n == 0:
-        return corpus.withColumn("cell", F.lit(0)), None
-    cells = min(max(MIN_CELLS, n // CELL_ROWS), MAX_CELLS)
-    sample = bounded_sample(corpus.select("vector"), "vector", cells * _SAMPLE_PER_CELL, n).toArrow()
-    centres = _fit_centres(to_matrix(sample["vector"]), cells)
-
-    def place(batch: pa.RecordBatch) -> list[np.ndarray]:
-        vectors = to_matrix(batch["vector"])
-        owners = nearest_centres(vectors, centres)
-        return [owners.astype(np.int32), np.linalg.norm(vectors - centres[owners], axis=1)]
-
-    placed = checkpoint(map_batches(corpus, place, "cell int, _offset double", keep=corpus.columns))
-    radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), dtype=np.int64)
-    for cell, radius, size in placed.groupBy("cell").agg(F.max("_offset"), F.count("*")).collect():
-        radii[cell], sizes[cell] = radius, size
-    return placed.drop("_offset"), CellMap(centres, radii, sizes)
-
-
-def visit_cells(
-    queries: DataFrame,
-    members: DataFrame,
-    cell_map: CellMap,
-    choose: Callable[[pa.RecordBatch], np.ndarray],
-    compare: Comparison,
-    schema: str,
-) -> DataFrame:
-    """Send queries to the cells that ``choose`` marks, and ``compare`` them there with the cells' members.
-
-    The first column of each side identifies its rows.
-    """
-    routed = map_batches(queries, lambda batch: [from_mask(choose(batch))], "cells array<int>", keep=queries.columns)
-    visits = checkpoint(routed).select(*queries.columns, F.explode("cells").alias("cell"))
-    visitors = Side(visits, dict(visits.groupBy("cell").count().collect()), TILE_ROWS, queries.columns[0])
-    residents = Side(members, dict(enumerate(cell_map.sizes)), TILE_ROWS, members.columns[0])
-    return meet_in_tiles(visitors, residents, "cell", compare, schema)
 
 
 def _best_in_tile(queries: pa.Table, members: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
@@ -131,25 +35,26 @@ def _best_in_tile(queries: pa.Table, members: pa.Table, k: int) -> Iterator[pa.R
         asked = to_matrix(batch["vector"])
         cutoff = np.partition(rough, last, axis=1)[:, last] + 1e-12 * rough.max(axis=1)
         rows, columns = np.divmod(np.flatnonzero(rough <= cutoff[:, None]), len(vectors))
-        pieces = (slice(start, start + TILE_ROWS) for start in range(0, len(rows), TILE_ROWS))
+        pieces = (slice(start, start + BATCH_ROWS) for start in range(0, len(rows), BATCH_ROWS))
         exact = np.concatenate([np.square(asked[rows[at]] - vectors[columns[at]]).sum(axis=1) for at in pieces])
-        kept = np.lexsort((columns, exact, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        place_in_row = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        kept = np.lexsort((columns, exact, rows))[place_in_row < k]
         hits = {"query_id": batch["query_id"].take(rows[kept]), "neighbor_id": ids.take(columns[kept])}
-        yield pa.record_batch({**hits, "distance": exact[kept], "cell": members["cell"].to_numpy()[columns[kept]]})
+        yield pa.record_batch({**hits, "distance": exact[kept]})
 
 
 def _hit_schema(queries: DataFrame, members: DataFrame) -> str:
     query_id, neighbor_id = queries.schema["query_id"].dataType, members.schema["neighbor_id"].dataType
-    return f"query_id {query_id.simpleString()}, neighbor_id {neighbor_id.simpleString()}, distance double, cell int"
+    return f"query_id {query_id.simpleString()}, neighbor_id {neighbor_id.simpleString()}, distance double"
 
 
 def _best_hits(hits: DataFrame, k: int) -> DataFrame:
     return top_k(hits, ["distance", "neighbor_id"], k, ["query_id"])
 
 
-def _search(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, choose: Callable) -> DataFrame:
-    schema = _hit_schema(queries, members)
-    return visit_cells(queries, members, cell_map, choose, lambda asked, tile: _best_in_tile(asked, tile, k), schema)
+def _search_cells(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, choose: Callable) -> DataFrame:
+    hits = visit_cells(queries, members, cell_map, choose, partial(_best_in_tile, k=k), _hit_schema(queries, members))
+    return _best_hits(hits, k)
 
 
 def search_exactly(
@@ -166,37 +71,57 @@ def search_exactly(
     def cells_in_reach(batch: pa.RecordBatch) -> np.ndarray:
         return cell_map.within(to_matrix(batch["vector"]), batch["reach"].to_numpy())
 
-    first = _best_hits(_search(queries, members, cell_map, k, own_cells), k)
+    first = _search_cells(queries, members, cell_map, k, own_cells)
     bounds = first.groupBy("query_id").agg(F.sqrt(F.least(F.max("distance"), F.lit(max_distance))).alias("reach"))
-    hits = _search(queries.join(bounds, "query_id"), members, cell_map, k, cells_in_reach)
-    return _best_hits(hits.where(F.col("distance") <= max_distance), k)
+    hits = _search_cells(queries.join(bounds, "query_id"), members, cell_map, k, cells_in_reach)
+    return hits.where(F.col("distance") <= max_distance)
 
 
-def _cells_for_recall(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, recall: float) -> int:
-    """How many cells a query must visit, judged by where the true neighbours of some sampled queries lie."""
-    sample = bounded_sample(queries, "query_id", CALIBRATION_QUERIES, queries.count()).select("vector").toArrow()
-    if sample.num_rows == 0:
-        return 1
-    asked = sample.append_column("query_id", pa.array(np.arange(sample.num_rows)))
+def _sampled_neighbours(sample: DataFrame, members: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of a few queries and, row by row, of their true neighbours, from a scan of all members."""
+    asked = sample.toArrow()
+    asked = asked.set_column(0, "query_id", pa.array(np.arange(asked.num_rows)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in limited(batches, TILE_ROWS):
+        for batch in limited(batches):
             yield from _best_in_tile(asked, pa.Table.from_batches([batch]), k)
 
-    schema = _hit_schema(queries.withColumn("query_id", F.lit(0).cast("long")), members)
-    truth = _best_hits(members.mapInArrow(scan, schema), k).select("query_id", "cell").toArrow()
-    ranks = cell_map.ranks(to_matrix(sample["vector"]))[truth["query_id"].to_numpy(), truth["cell"].to_numpy()]
-    return int(np.quantile(ranks, recall, method="higher")) + 1
+    schema = _hit_schema(sample.withColumn("query_id", F.lit(0).cast("long")), members)
+    truth = F.broadcast(_best_hits(members.mapInArrow(scan, schema), k))
+    found = members.join(truth, "neighbor_id").select("query_id", "place", "vector").toArrow()
+    found = found.sort_by([("query_id", "ascending"), ("place", "ascending")])
+    return to_matrix(asked["vector"])[found["query_id"].to_numpy()], to_matrix(found["vector"])
 
 
 def search_approximately(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, recall: float) -> DataFrame:
-    """The ``k`` nearest members in as few cells as are measured to hold the share ``recall`` of the true ones."""
-    cells = _cells_for_recall(queries, members, cell_map, k, recall)
+    """About the share ``recall`` of the true ``k`` nearest members.
+
+    The true neighbours of some sampled queries show how many cells a query must visit for that. If hash
+    tables reach the same recall with less work, as on very large corpora, they are used instead.
+    """
+    n_queries = queries.count()
+    if n_queries == 0:
+        return _no_hits(queries, members)
+    asked, wanted = _sampled_neighbours(bounded_sample(queries, "query_id", CALIBRATION_QUERIES, n_queries), members, k)
+    cells = cell_map.cells_needed(asked, wanted, recall)
+    distances_per_query = (cell_map.closest(asked, cells, k) @ cell_map.sizes).mean()
+    hashing = fit_hash_tables(asked, wanted, cell_map.sizes.sum(), recall, distances_per_query)
 
     def nearest_cells(batch: pa.RecordBatch) -> np.ndarray:
         return cell_map.closest(to_matrix(batch["vector"]), cells, k)
 
-    return _best_hits(_search(queries, members, cell_map, k, nearest_cells), k)
+    if hashing is None:
+        return _search_cells(queries, members, cell_map, k, nearest_cells)
+    found = visit_buckets(queries, members, hashing, partial(_best_in_tile, k=k), _hit_schema(queries, members))
+    hits = checkpoint(_best_hits(found.distinct(), k))
+    # A query whose buckets were nearly empty still gets its k neighbours, from the cells.
+    served = hits.where(F.col("place") == k).select("query_id")
+    late = _search_cells(queries.join(served, "query_id", "left_anti"), members, cell_map, k, nearest_cells)
+    return hits.join(served, "query_id", "left_semi").unionByName(late)
+
+
+def _no_hits(queries: DataFrame, members: DataFrame) -> DataFrame:
+    return small_frame(queries.sparkSession, [], f"{_hit_schema(queries, members)}, place int")
 
 
 def nearest(queries: DataFrame, corpus: DataFrame, k: int, recall: float | None = None) -> DataFrame:
@@ -210,7 +135,7 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, recall: float | None
     candidates = top_k(with_fingerprint(corpus, "vector"), ["neighbor_id"], k, FINGERPRINT)
     members, cell_map = divide_into_cells(checkpoint(candidates.select("neighbor_id", "vector")))
     if cell_map is None:
-        hits = _best_hits(small_frame(corpus.sparkSession, [], _hit_schema(queries, members)), k)
+        hits = _no_hits(queries, members)
     elif recall is None:
         hits = search_exactly(queries, members, cell_map, k)
     else:

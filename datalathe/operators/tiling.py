@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from datalathe.operators.joins import Lookup
 from datalathe.runtime import parallelism, small_frame
 
 GROUPS_PER_PARTITION = 16
@@ -30,43 +31,66 @@ def by_task(df: DataFrame, n_tasks: int) -> GroupedData:
 
 
 class Side(NamedTuple):
-    """A table, its row count per group, the most rows for one tile, and the column by whose hash it is cut."""
+    """A table, the most of its rows that one tile should hold, and the column by whose hash they are cut."""
 
     rows: DataFrame
-    sizes: Mapping[int, int]
     tile_rows: int
     cut_by: str
 
-    def pieces(self, group: int) -> int:
-        """Into how many pieces a group must be cut."""
-        return math.ceil(self.sizes.get(group, 0) / self.tile_rows)
 
+def _place_in_tiles(counted: DataFrame, side: Side, own: str, other: str, extra: Sequence[Column] = ()) -> DataFrame:
+    """Give each row its ``own`` piece, and repeat it for every ``other`` piece of its group."""
+    placed = counted.withColumn(own, F.pmod(F.xxhash64(side.cut_by), f"{own}s").cast("int"))
+    copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+    # Fresh aliases keep the two sides apart when both derive from one table.
+    return copied.select(*(F.col(name).alias(name) for name in side.rows.columns), "_left", "_right", *extra)
 
-def meet_in_tiles(left: Side, right: Side, group: str, compare: Comparison, schema: str) -> DataFrame:
+
+def _compare_tiles(lefts: GroupedData, rights: GroupedData, compare: Comparison, schema: str) -> DataFrame:
+    output = to_arrow_schema(StructType.fromDDL(schema))
+
+    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = list(compare(left, right)) if left.num_rows and right.num_rows else []
+        return pa.Table.from_batches(found).cast(output) if found else output.empty_table()
+
+    return lefts.cogroup(rights).applyInArrow(meet, schema)
+
+
+def meet_in_tiles(
+    left: Side, right: Side, group: str, sizes: Mapping[int, tuple[int, int]], compare: Comparison, schema: str
+) -> DataFrame:
     """Call ``compare`` on each piece of ``left`` with each piece of ``right`` that has the same integer ``group``.
 
     A hot group only becomes more tiles, so no task holds more than about ``tile_rows`` of either side.
-    The groups must be few enough for their sizes to have been collected.
+    This is for few groups, whose row counts on both sides are known as ``sizes``.
     """
     plan, n_tasks = [], 0
-    for key in sorted(left.sizes):
-        if tiles := left.pieces(key) * right.pieces(key):
-            plan.append((key, left.pieces(key), right.pieces(key), n_tasks))
-            n_tasks += tiles
+    for key, (n_left, n_right) in sorted(sizes.items()):
+        lefts, rights = math.ceil(n_left / left.tile_rows), math.ceil(n_right / right.tile_rows)
+        if lefts and rights:
+            plan.append((key, lefts, rights, n_tasks))
+            n_tasks += lefts * rights
+    task = (F.col("_first") + F.col("_right") * F.col("_lefts") + F.col("_left")).alias("task")
 
     def deal(side: Side, own: str, other: str) -> GroupedData:
         layout = small_frame(side.rows.sparkSession, plan, f"{group} int, _lefts int, _rights int, _first int")
-        placed = side.rows.join(F.broadcast(layout), group).withColumn(own, F.pmod(F.xxhash64(side.cut_by), f"{own}s"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        task = F.col("_first") + F.col("_right") * F.col("_lefts") + F.col("_left")
-        # Fresh aliases keep the two sides apart when both derive from one table.
-        columns = (F.col(name).alias(name) for name in side.rows.columns)
-        return by_task(copied.select(*columns, task.alias("task")), n_tasks)
+        return by_task(_place_in_tiles(side.rows.join(F.broadcast(layout), group), side, own, other, [task]), n_tasks)
 
-    output = to_arrow_schema(StructType.fromDDL(schema))
+    return _compare_tiles(deal(left, "_left", "_right"), deal(right, "_right", "_left"), compare, schema)
 
-    def meet(lefts: pa.Table, rights: pa.Table) -> pa.Table:
-        found = list(compare(lefts, rights)) if lefts.num_rows and rights.num_rows else []
-        return pa.Table.from_batches(found).cast(output) if found else output.empty_table()
 
-    return deal(left, "_left", "_right").cogroup(deal(right, "_right", "_left")).applyInArrow(meet, schema)
+def meet_in_buckets(left: Side, right: Side, bucket: str, compare: Comparison, schema: str) -> DataFrame:
+    """``meet_in_tiles`` for any number of groups, most of which fit one tile. Both sides must be cheap to rescan."""
+    marked = left.rows.select(bucket, F.lit(True).alias("is_left")).union(right.rows.select(bucket, F.lit(False)))
+
+    def pieces(belongs: Column, side: Side) -> Column:
+        return F.greatest(F.ceil(F.count_if(belongs) / side.tile_rows), F.lit(1)).cast("int")
+
+    counts = marked.groupBy(bucket).agg(pieces(F.col("is_left"), left), pieces(~F.col("is_left"), right))
+    crowded = Lookup(counts.toDF(bucket, "_lefts", "_rights").where("_lefts > 1 or _rights > 1"), [bucket])
+
+    def deal(side: Side, own: str, other: str) -> GroupedData:
+        counted = crowded.attach(side.rows, rescan=True).fillna(1, ["_lefts", "_rights"])
+        return _place_in_tiles(counted, side, own, other).groupBy(bucket, "_left", "_right")
+
+    return _compare_tiles(deal(left, "_left", "_right"), deal(right, "_right", "_left"), compare, schema)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from datalathe.models import dbscan, forests
-from datalathe.operators import batches, components, joins, neighbours
+from datalathe.operators import batches, cells, components, joins
 from datalathe.runtime import small_frame
 from datalathe.session import get_session
 
@@ -38,7 +38,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     monkeypatch.setattr(batches, "FAN_IN", 2)
-    monkeypatch.setattr(neighbours, "TILE_ROWS", 16)
+    monkeypatch.setattr(cells, "TILE_ROWS", 16)
     monkeypatch.setattr(components, "TASK_EDGES", 40)
     monkeypatch.setattr(dbscan, "TASK_EDGES", 400)
     monkeypatch.setattr(forests, "REGION_ROWS", 160)
