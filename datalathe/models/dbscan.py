@@ -3,8 +3,10 @@
 In dense data nearly all pairs are neighbours, so the work is arranged around three facts:
 
 * Whether a point is core, and which clusters a non-core point touches, follows from its few nearest points.
-* Points that these few links join at the strictest setting share a cluster at every setting, and so
-  act as a single node. The largest node never has to search, because the others find it.
+* Points that are joined at the strictest setting share a cluster at every setting, and so act as one node.
+  Links to the nearest points and to a few sampled hubs merge each dense region into such a node.
+* The largest node never has to search, because the others find it. A node that the hubs connect to it
+  at some radius has to search only below that radius.
 * Between two tiles only a spanning forest of the links matters, and that is all a task emits.
 
 Equal points are one weighted site. Radii are handled as levels: a link or a core point holds from its
@@ -13,7 +15,6 @@ level on, for all larger radii.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import product
 
@@ -23,15 +24,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import constant_array
-from datalathe.operators.batches import to_matrix, with_distances
+from datalathe.operators.batches import from_matrix, map_batches, squared_distances, to_matrix, with_distances
 from datalathe.operators.cells import CellMap, divide_into_cells, visit_cells
 from datalathe.operators.components import TASK_EDGES, connected_components, merge_labels
 from datalathe.operators.joins import FINGERPRINT, lookup, with_fingerprint
 from datalathe.operators.neighbours import search_exactly
 from datalathe.operators.ordering import row_index
+from datalathe.operators.splits import bounded_sample
 from datalathe.runtime import checkpoint
 
 NOISE = -1
+HUBS = 1024
 # A distance that equals a radius but for rounding counts as inside it.
 _INCLUSIVE = 1 + 1e-10
 
@@ -96,27 +99,56 @@ def _nearest_sites(sites: DataFrame, cell_map: CellMap, limits: np.ndarray, need
     )
 
 
-def _merge_into_nodes(sites: DataFrame, near: DataFrame) -> DataFrame:
-    """Add ``core_from`` and ``node``; sites share a node if their nearest links join them at every setting."""
-    cores = near.groupBy("site").agg(F.first("core_from").alias("core_from"))
+def _links_to_hubs(dense: DataFrame, hubs: pa.Table, limit: float) -> DataFrame:
+    """Link each site to the first and the last hub within its radius; two such links tie the hubs together too."""
+
+    def outer_hubs(batch: pa.RecordBatch) -> list[pa.Array]:
+        in_reach = squared_distances(to_matrix(batch["vector"]), to_matrix(hubs["vector"])) <= limit
+        ends = hubs["site"].to_numpy()[[in_reach.argmax(axis=1), -1 - in_reach[:, ::-1].argmax(axis=1)]]
+        return [from_matrix(np.where(in_reach.any(axis=1), ends, batch["site"].to_numpy()).T)]
+
+    linked = map_batches(dense.select("site", "vector"), outer_hubs, "hubs array<bigint>", keep=["site"])
+    return linked.select("site", F.explode("hubs").alias("other"))
+
+
+def _merge_into_nodes(sites: DataFrame, near: DataFrame, limit: float) -> DataFrame:
+    """Add ``core_from``, ``node`` and ``is_hub``; sites share a node if cheap links join them at every setting."""
+    rated = checkpoint(sites.join(near.groupBy("site").agg(F.first("core_from").alias("core_from")), "site"))
     always_core = F.element_at("core_from", -1) == 0
-    firm = near.where(always_core & (F.col("level") == 0))
-    firm = firm.join(cores.where(always_core).select(F.col("site").alias("other")), "other")
+    dense = rated.where(always_core)
+    hubs = bounded_sample(dense.select("site", "vector"), "site", HUBS, dense.count()).toArrow()
+    nearest = near.where(always_core & (F.col("level") == 0)).join(dense.select(F.col("site").alias("other")), "other")
+    firm = nearest.select("site", "other").union(_links_to_hubs(dense, hubs, limit))
     merged = connected_components(firm.select(F.lit(0), "site", "other").toDF("graph", "a", "b"))
-    joined = sites.join(cores, "site").join(merged.select(F.col("node").alias("site"), "component"), "site", "left")
-    return joined.select("site", "vector", "cell", "core_from", F.coalesce("component", "site").alias("node"))
+    joined = rated.join(merged.select(F.col("node").alias("site"), "component"), "site", "left")
+    is_hub = F.array_contains(constant_array(hubs["site"].to_pylist(), "bigint"), F.col("site")).alias("is_hub")
+    return joined.select("site", "vector", "cell", "core_from", F.coalesce("component", "site").alias("node"), is_hub)
+
+
+def _levels_to_search(hubs: pa.Table, largest: int, limits: np.ndarray) -> dict[int, int]:
+    """The level from which links among the hubs alone connect a node to the largest; it need not search there."""
+    nodes, joined_from = hubs["node"].to_numpy(), {}
+    if largest in nodes:
+        vectors = to_matrix(hubs["vector"])
+        gaps, labels = squared_distances(vectors, vectors) * (nodes[:, None] != nodes), np.arange(len(nodes))
+        for level, limit in enumerate(limits):
+            labels = merge_labels(labels, *np.nonzero(gaps <= limit))
+            joined_from = dict.fromkeys(nodes[labels == labels[nodes == largest][0]].tolist(), level) | joined_from
+    return joined_from
 
 
 def _links_between_nodes(cores: DataFrame, cell_map: CellMap, limits: np.ndarray) -> DataFrame:
     """``(need, a, b, level)`` links that connect nodes exactly as all pairs of neighbouring core points would."""
     largest = cores.groupBy("node").count().agg(F.max_by("node", "count")).first()[0]
+    levels = _levels_to_search(cores.where("is_hub").toArrow(), largest, limits)
     sole_node, occupied = np.full(len(cell_map.sizes), -1), np.zeros(len(cell_map.sizes), dtype=bool)
     for cell, lowest, highest in cores.groupBy("cell").agg(F.min("node"), F.max("node")).collect():
         sole_node[cell], occupied[cell] = lowest if lowest == highest else -1, True
 
     def cells_with_other_nodes(batch: pa.RecordBatch) -> np.ndarray:
-        foreign = occupied & (batch["node"].to_numpy()[:, None] != sole_node)
-        return foreign & cell_map.within(to_matrix(batch["vector"]), math.sqrt(limits[-1]))
+        searched = np.array([levels.get(node, len(limits)) for node in batch["node"].to_pylist()])
+        foreign = occupied & (batch["node"].to_numpy()[:, None] != sole_node) & (searched[:, None] > 0)
+        return foreign & cell_map.within(to_matrix(batch["vector"]), np.sqrt(limits[searched - 1]))
 
     def compare(visitors: pa.Table, residents: pa.Table) -> Iterator[pa.RecordBatch]:
         return _tile_links(visitors, residents, limits)
@@ -179,7 +211,7 @@ def dbscan_grid(points: DataFrame, id_column: str, radii: Sequence[float], min_s
         return points.withColumns({"setting": F.lit(0), "cluster": F.lit(NOISE), "point_type": F.lit("noise")})
 
     near = checkpoint(_nearest_sites(sites, cell_map, limits, needs))
-    nodes = checkpoint(_merge_into_nodes(sites, near))
+    nodes = checkpoint(_merge_into_nodes(sites, near, limits[0]))
     cores = nodes.where(F.get("core_from", 0) < len(limits))
     clusters = _number_clusters(cores, _links_between_nodes(cores, cell_map, limits), len(limits), len(needs))
     labels = _label_sites(near, nodes, clusters, len(limits), len(needs)).join(sites, "site")

@@ -33,6 +33,8 @@ from datalathe.runtime import checkpoint, small_frame
 REGION_ROWS = 32_768
 MAX_TOP_DEPTH = 12
 TEAMS = 8
+# MLlib's default of 32 lumps the whole tail of a skewed input together, where squared errors are largest.
+BINS = 256
 
 
 class ForestSetting(NamedTuple):
@@ -55,6 +57,7 @@ def fit_forest_regressor(train: DataFrame, setting: ForestSetting, seed: int = 4
         maxDepth=setting.levels,
         minInstancesPerNode=setting.min_leaf,
         featureSubsetStrategy="all",
+        maxBins=BINS,
         seed=seed,
     ).fit(train)
 

@@ -37,7 +37,7 @@ def densify(
     return days.select(*keys, F.date_from_unix_date("_day").alias(date), *values, observed.alias("observed"))
 
 
-def to_wide(df: DataFrame, index: Sequence[ColumnLike], key: ColumnLike, value: str, names: Mapping) -> DataFrame:
+def to_wide(df: DataFrame, index: Sequence[str], key: ColumnLike, value: str, names: Mapping) -> DataFrame:
     """Spread ``value`` over one column per entry of ``names`` (key value to column name), without aggregating.
 
     A cell that two rows claim fails the job.
@@ -49,7 +49,8 @@ def to_wide(df: DataFrame, index: Sequence[ColumnLike], key: ColumnLike, value:
         return F.when(F.count_if(here) > 1, repeated).otherwise(F.max(F.when(here, F.col(value))))
 
     cells = [cell(wanted).alias(name) for wanted, name in names.items()]
-    return df.withColumn("_key", as_column(key)).groupBy(*index).agg(*cells)
+    # A group has at most one row per column, so combining before the shuffle would only widen the rows.
+    return df.repartition(*index).withColumn("_key", as_column(key)).groupBy(*index).agg(*cells)
 
 
 def to_long(

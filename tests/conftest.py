@@ -41,6 +41,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(cells, "TILE_ROWS", 16)
     monkeypatch.setattr(components, "TASK_EDGES", 40)
     monkeypatch.setattr(dbscan, "TASK_EDGES", 400)
+    monkeypatch.setattr(dbscan, "HUBS", 60)
     monkeypatch.setattr(forests, "REGION_ROWS", 160)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():

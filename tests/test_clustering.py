@@ -18,10 +18,23 @@ def blobs(sizes, seed=0):
     return np.vstack([random.normal(12 * number, 1, (size, 3)) for number, size in enumerate(sizes)])
 
 
-def test_dbscan_grid_on_a_lattice_with_copies_and_distances_equal_to_eps(frame, any_size):
+def lattice():
+    """Many distances equal a radius exactly, and a third of the points are copies."""
     points = np.random.default_rng(0).integers(0, 30, (420, 2)).astype(float)
     points[::3] = 15
-    radii, needs = [1.0, 1.5, 2.0], [3, 5]
+    return points
+
+
+def clumps():
+    """Tight groups of near copies, whose nearest neighbours say nothing about the groups around them."""
+    random = np.random.default_rng(0)
+    centres = np.repeat(random.uniform(0, 13, (90, 2)), random.integers(1, 9, 90), axis=0)
+    return centres + random.normal(0, 0.01, centres.shape)
+
+
+@pytest.mark.parametrize("layout", [lattice, clumps])
+def test_dbscan_grid_equals_a_flood_fill_per_setting(frame, any_size, layout):
+    points, radii, needs = layout(), [1.0, 1.5, 2.0], [3, 5]
     found = dbscan_grid(table(frame, points), "id", radii, needs).toPandas().sort_values("id")
     gaps = brute_force.distances(points, points)
     for number, setting in enumerate(settings_grid(radii, needs)):
