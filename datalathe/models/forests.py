@@ -96,26 +96,34 @@ def _shallow_votes(train: DataFrame, test: DataFrame, settings: Sequence[ForestS
     return map_batches(_with_inputs(test), vote, "votes array<double>", keep=["row_id", "label"])
 
 
+def _grow_bagged(tile: Tile, labels: np.ndarray, numbers: np.ndarray, forest: ForestSetting, seed: int) -> Trees:
+    """Grow the trees with these numbers. A tree's bootstrap depends on its number alone, so settings compare fairly."""
+    n, centre, ties = len(labels), labels.mean(), np.random.default_rng(seed)
+    resamples = (np.random.default_rng([seed, number]).integers(n, size=n) for number in numbers)
+    draws = np.stack([np.bincount(resample, minlength=n) for resample in resamples])
+    tree, row = np.nonzero(draws)
+    sums = np.stack([np.ones(len(row)), draws[tree, row], draws[tree, row] * (labels[row] - centre)])
+
+    def break_ties(gains: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return gains * (1 + 1e-9 * ties.random(gains.shape))
+
+    trees = tile.grow(tree, row, sums, forest.levels, forest.min_leaf, break_ties)
+    return trees._replace(value=trees.value + centre)
+
+
 def _team_votes(rows: pa.Table, settings: Sequence[ForestSetting], seed: int) -> pa.Table:
     """Grow one team's share of the trees on the training rows of a tile, and let them vote on its test rows."""
     rows = rows.sort_by("row_id")
     train, test, team = rows.filter(rows["is_train"]), rows.filter(pc.invert(rows["is_train"])), rows["team"][0].as_py()
-    random, votes = np.random.default_rng([seed, team]), np.zeros((test.num_rows, len(settings)))
-
-    def break_ties(gains: np.ndarray, _: np.ndarray) -> np.ndarray:
-        return gains * (1 + 1e-9 * random.random(gains.shape))
-
+    votes = np.zeros((test.num_rows, len(settings)))
     if test.num_rows:
         tile, labels, asked = Tile(to_matrix(train["inputs"])), train["label"].to_numpy(), to_matrix(test["inputs"])
-        n, centre = len(labels), labels.mean()
+        together = max(1, ENTRIES_PER_BATCH // len(labels))
         for forest in _covering(settings):
-            numbers, together = np.arange(team, forest.n_trees, TEAMS), max(1, ENTRIES_PER_BATCH // n)
+            numbers = np.arange(team, forest.n_trees, TEAMS)
             for batch in (numbers[start : start + together] for start in range(0, len(numbers), together)):
-                draws = random.multinomial(n, np.full(n, 1 / n), len(batch))
-                tree, row = np.nonzero(draws)
-                sums = np.stack([np.ones(len(row)), draws[tree, row], draws[tree, row] * (labels[row] - centre)])
-                trees = tile.grow(tree, row, sums, forest.levels, forest.min_leaf, break_ties)
-                votes += _votes(trees._replace(value=trees.value + centre), batch, forest.min_leaf, asked, settings)
+                trees = _grow_bagged(tile, labels, batch, forest, seed)
+                votes += _votes(trees, batch, forest.min_leaf, asked, settings)
     return pa.table({"row_id": test["row_id"], "label": test["label"], "votes": from_matrix(votes)})
 
 
