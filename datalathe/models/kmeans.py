@@ -13,7 +13,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import constant_array
@@ -68,8 +68,9 @@ def _weighted_sample(sites: DataFrame, moments: Moments, seed: int) -> tuple[np.
     """A priority sample that favours remote points (Bachem, Lucic and Krause, 2018), so small groups get seeds."""
     remoteness = squared_distance("vector", constant_array(moments.mean.tolist(), "double"))
     importance = F.col("weight") * (1 + remoteness / (float(moments.scatter.trace()) / moments.n or 1.0))
-    ranked = sites.withColumn("importance", importance)
-    ranked = ranked.withColumn("priority", F.col("importance") / seeded_uniform(seed, "vector"))
+    # Hashing in single precision keeps a point's draw when its scaling differs in the last digit between runs.
+    draw = seeded_uniform(seed, F.col("vector").cast("array<float>"))
+    ranked = sites.withColumn("importance", importance).withColumn("priority", F.col("importance") / draw)
     contenders = ranked.where(F.col("priority") >= sites.count() / (4 * SEED_SAMPLE))
     drawn = contenders.orderBy(F.desc("priority")).limit(SEED_SAMPLE + 1).toArrow()
     bar = drawn["priority"][-1].as_py() if drawn.num_rows > SEED_SAMPLE else 0.0
@@ -114,12 +115,16 @@ def fit_kmeans(points: DataFrame, ks: Sequence[int], restarts: int, seed: int =
         results, moving = zip(moving, _lloyd_pass(sites, [starts[at] for at in moving]), strict=True), []
         for at, sums in results:
             before, starts[at] = starts[at], _moved(starts[at], sums)
-            quality[at] = (np.any(sums[:, -2] == 0), sums[:, -1].sum())
+            sizes, costs = sums[:, -2:].T
+            quality[at] = (not sizes.all(), costs.sum())
             if np.square(starts[at] - before).sum() > at_rest:
                 moving.append(at)
         if not moving:
             break
-    return {len(starts[at]): starts[at] for at in sorted(quality, key=quality.get, reverse=True)}
+    best = {}
+    for at in sorted(quality, key=quality.get):
+        best.setdefault(len(starts[at]), starts[at])
+    return best
 
 
 def assign_clusters(points: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
@@ -136,7 +141,7 @@ def assign_clusters(points: DataFrame, centres: dict[int, np.ndarray]) -> DataFr
     return assigned.select(*points.columns, F.explode(by_k).alias("k", "cluster"))
 
 
-def _coordinates(centres: dict[int, np.ndarray]) -> Iterator:
+def _coordinates(centres: dict[int, np.ndarray]) -> Iterator[Column]:
     width = max((found.shape[1] for found in centres.values()), default=1)
     return (F.get("vector", at) for at in range(width))
 
