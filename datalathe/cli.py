@@ -57,6 +57,10 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _polling_every(seconds: str) -> Pace:
+    return Pace(poll_seconds=int(seconds))
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         kind = parameter.annotation.removesuffix(" | None")
@@ -66,7 +70,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(f"--{name.replace('_', '-')}", required=required, help=note, **_OPTION_TYPES[kind])
         elif kind == "Pace":
             note = "keep running and look for new files this often"
-            command.add_argument("--poll-seconds", dest=name, type=lambda text: Pace(poll_seconds=int(text)), help=note)
+            command.add_argument("--poll-seconds", dest=name, metavar="SECONDS", type=_polling_every, help=note)
     command.add_argument("--cores", type=int, help="run locally on this many cores")
     command.add_argument("--result-dir", help="write the result as Parquet instead of showing its first rows")
 

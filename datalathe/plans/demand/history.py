@@ -75,7 +75,7 @@ class HistoryStore:
                 keyless = batch.where(~has_key()).select(F.to_csv(F.struct("*")), F.lit("missing_key"))
                 self.quarantine.append(keyless.toDF("raw", "reason"), name)
 
-        steps = [lambda: self.current.merge(batch.where(has_key()), current_rows), set_aside]
+        steps = [lambda: self.current.merge(batch.where(has_key()), current_rows, name), set_aside]
         return run_concurrently(batch.sparkSession, steps)[0]
 
 
@@ -121,8 +121,10 @@ def demand_history_upsert(
     """
     history = read_history(spark, data_dir)
     store = HistoryStore(spark, output_dir or scratch_folder(spark, "demand-history"))
-    store.merge(history.where(loaded_before(replay_from)), f"before{replay_from:%Y%m%d}")
-    start = store.current.read().select(*SERIES_DAY, F.struct("sales").alias("start"))
+    opening = f"before{replay_from:%Y%m%d}"
+    if not (store.current.has_commit(opening) and store.quarantine.has_commit(opening)):
+        store.merge(history.where(loaded_before(replay_from)), opening)
+    start = store.current.read_commit(opening).select(*SERIES_DAY, F.struct("sales").alias("start"))
 
     later = history.where(~loaded_before(replay_from))
     months = later.select(F.trunc(F.col("loaded_at").cast("date"), "month")).distinct()

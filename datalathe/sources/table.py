@@ -58,9 +58,9 @@ class Table:
         return self._scan([folder for name in names for folder in live.get(name, ())])
 
     def read_commit(self, tag: str) -> DataFrame:
-        """The rows that the change with this tag wrote."""
-        tagged = (done for done in list_commits(self.spark, self.path) if done.tag == tag)
-        return self._scan([folder for done in tagged for folder in self._listing(done).values()])
+        """The rows that the first change with this tag wrote."""
+        tagged = [done for done in list_commits(self.spark, self.path) if done.tag == tag]
+        return self._scan(list(self._listing(tagged[0]).values()) if tagged else [])
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -18,6 +18,9 @@ from datalathe.sources.readers import CSV_OPTIONS, table_path
 from datalathe.sources.schemas import SCHEMAS
 from datalathe.sources.table import Table
 
+# By default Spark skips a new file whose modification time is a week older than the newest one's.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,7 +38,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATC
     path = table_path(spark, data_dir, name)
     file_format = path.rpartition(".")[2].replace("jsonl", "json")
     options = {"maxFilesPerTrigger": pace.files_per_batch, **(CSV_OPTIONS if file_format == "csv" else {})}
-    reader = spark.readStream.format(file_format).schema(SCHEMAS[name]).options(**options)
+    reader = spark.readStream.format(file_format).schema(SCHEMAS[name]).options(maxFileAge=_ANY_AGE, **options)
     # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
     return reader.load(path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 

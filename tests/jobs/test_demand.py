@@ -55,6 +55,15 @@ def test_merging_is_blind_to_order_and_replays(spark, tmp_path):
     assert history.HistoryStore(spark, f"{tmp_path}/demand_history").quarantine.read().count() == 1
 
 
+def test_a_repeated_replay_reports_the_same_outcomes(spark, tmp_path):
+    start = [sale("2017-11-01", 1, "2017-11-02"), sale("2017-11-02", None, "2017-11-03")]
+    later = [sale(f"2017-11-0{day}", None, "2017-12-09") for day in (1, 2, 3)]
+    folder = write_input(tmp_path, "demand_history", start + later)
+    for _ in range(2):
+        final = history.demand_history_upsert(spark, folder, str(tmp_path / "out"))
+        assert [row[-1] for row in rows(final)] == ["updated", "unchanged", "inserted"]
+
+
 def test_refresh_handles_new_series_and_a_span_that_grows_both_ways(spark, tmp_path):
     start = [sale(f"2015-{month:02}-{day:02}", day, "2017-01-01") for month in (3, 4) for day in range(1, 29)]
     start += [sale("2016-09-01", 4, "2017-01-01", item=2)]

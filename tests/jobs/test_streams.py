@@ -1,6 +1,7 @@
-"""Arrival order, repeats, batch boundaries, crashes and restarts do not change what a stream leaves behind."""
+"""Arrival order, repeats, old files, batch boundaries and crashes do not change what a stream leaves behind."""
 
 import datetime as dt
+import os
 from contextlib import contextmanager
 
 import numpy as np
@@ -47,6 +48,7 @@ def run_in_overlapping_parts(spark, data_dir, tmp_path, monkeypatch, job, name,
     deliver(source, name, tmp_path, "first", draw < 0.6)
     job(*arguments, pace=FILE_BY_FILE)
     deliver(source, name, tmp_path, "second", draw > 0.4)
+    os.utime(tmp_path / f"{name}.parquet" / "second.parquet", (0, 0))
     with crash_after_writing(monkeypatch, crash_after):
         job(*arguments, pace=FILE_BY_FILE)
     return job(*arguments, pace=FILE_BY_FILE)
