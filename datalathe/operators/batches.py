@@ -101,6 +101,18 @@ def limited(batches: Iterable[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterat
             yield batch.slice(start, rows)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in non-empty tables, each closed as soon as it has ``rows``."""
+    held: list[pa.RecordBatch] = []
+    for batch in limited(batches, rows):
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def map_batches(
     df: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from datalathe.operators.batches import gathered
 from datalathe.operators.joins import Lookup, lookup
-from datalathe.runtime import checkpoint
+from datalathe.runtime import checkpoint, parallelism
 
 TASK_EDGES = 500_000
 
@@ -24,30 +28,45 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return labels
 
 
-def _label_small_graph(edges: pa.Table) -> pa.Table:
-    nodes, (a, b) = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    component = nodes[merge_labels(np.arange(len(nodes)), a, b)]
-    return pa.table({"graph": pa.repeat(edges["graph"][0], len(nodes)), "node": nodes, "component": component})
+def _offer_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node the lowest-ranked node that it reaches over the edges at hand."""
+    for edges in gathered(batches, TASK_EDGES):
+        graphs, a, b, rank_a, rank_b = (column.to_numpy() for column in edges.columns)
+        for graph in np.unique(graphs):
+            own = graphs == graph
+            ranks, seen_at, ends = np.unique([rank_a[own], rank_b[own]], return_index=True, return_inverse=True)
+            nodes, hosts = np.concatenate([a[own], b[own]])[seen_at], merge_labels(np.arange(len(ranks)), *ends)
+            offers = {"graph": np.full(len(nodes), graph), "node": nodes, "host": nodes[hosts], "rank": ranks[hosts]}
+            yield pa.record_batch(offers)
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
-    """Label the nodes of ``(graph int, a bigint, b bigint)`` edges as ``(graph, node, component)``.
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return checkpoint(edges.select("graph", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
-    A component is named after one of its nodes. A graph too large for one task is contracted first:
-    every node merges into the node with the lowest hash around it, which keeps connectivity and removes
-    a constant share of the nodes (Boegeholz, Brand and Todor, 2020). Long chains cost no extra passes.
-    """
-    edges = checkpoint(edges.select("graph", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    largest = edges.groupBy("graph").count().agg(F.max("count")).first()[0] or 0
-    if largest <= TASK_EDGES:
-        return edges.groupBy("graph").applyInArrow(_label_small_graph, "graph int, node bigint, component bigint")
-
-    lower = F.when(F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select("graph", F.explode(F.array("a", "b")).alias("node"), lower.alias("host"))
-    choices = offers.groupBy("graph", "node").agg(F.min_by("host", F.xxhash64(F.lit(seed), "host")).alias("host"))
-    hosts = Lookup(choices, ["graph", "node"])
+
+def _contract(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
+    # The hash of a single long is a permutation, so no two nodes share a rank.
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    tasks = max(parallelism(edges), math.ceil(n_edges / TASK_EDGES))
+    offers = ranked.coalesce(tasks).mapInArrow(_offer_hosts, "graph int, node bigint, host bigint, rank bigint")
+    hosts = Lookup(offers.groupBy("graph", "node").agg(F.min_by("host", "rank").alias("host")), ["graph", "node"])
     for end in ("a", "b"):
         edges = hosts.attach(edges.withColumnRenamed(end, "node")).drop("node").withColumnRenamed("host", end)
-    merged = connected_components(edges.where(F.col("a") != F.col("b")), seed + 1).withColumnRenamed("node", "host")
-    labelled = lookup(hosts.table, merged, ["graph", "host"])
+    remaining = _distinct_edges(edges.where(F.col("a") != F.col("b")))
+    if not (n_remaining := remaining.count()):
+        return hosts.table.withColumnRenamed("host", "component")
+    merged = _contract(remaining, n_remaining, seed + 1).withColumnRenamed("node", "host")
+    labelled = lookup(hosts.table, merged, ["graph", "host"], rescan=True)
     return labelled.select("graph", "node", F.coalesce("component", "host").alias("component"))
+
+
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+    """Label the nodes of ``(graph int, a bigint, b bigint)`` edges as ``(graph, node, component)``.
+
+    A component is named after one of its nodes. The graph is contracted until no edge is left: every
+    node merges into the node with the lowest hash around it, which keeps connectivity and removes a
+    constant share of the nodes (Boegeholz, Brand and Todor, 2020). Each task first follows the edges that
+    it happens to hold, which saves rounds. Long chains cost no extra passes.
+    """
+    edges = _distinct_edges(edges)
+    return _contract(edges, edges.count(), seed)
