@@ -106,7 +106,7 @@ def _sift(windows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The filter is a table of at most ``SIEVE_ROWS`` 64-bit words, however large the benchmark is.
     """
-    word = F.pmod(F.shiftright("hash", 18), F.lit(SIEVE_ROWS)).alias("word")
+    word = F.shiftright("hash", 18).bitwiseAND(SIEVE_ROWS - 1).alias("word")
     mask = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))") for n in (0, 6, 12)))
     sieve = wanted.groupBy(word).agg(F.bit_or(mask).alias("bits"))
     return windows.select("*", word).join(F.broadcast(sieve), "word").where(F.col("bits").bitwiseAND(mask) == mask)
