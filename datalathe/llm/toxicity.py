@@ -120,7 +120,8 @@ class ToxicityModel:
     def tag(self, text: ColumnLike) -> Column:
         """A struct of ``score``, ``toxic_tokens``, ``spans`` and the ``evidence`` behind the score.
 
-        The evidence is the probability that any token is toxic and the root of the expected toxic share.
+        The evidence is the highest marginal of a token and the root of the mean one. Neither grows with the mere
+        length of a clean text.
         """
 
         def tag_all(texts: pa.Array) -> list:
@@ -128,9 +129,9 @@ class ToxicityModel:
             pairs, _ = _marginals(self.weights, _find(self.features, _features(words)), _firsts(words))
             toxic = pairs[:, 1].sum(axis=0)
             expected = np.bincount(words.owners, toxic, len(texts))
-            # The posterior is itself a Markov chain, so the path of clean tags is a product of its steps.
-            all_clean = np.bincount(words.owners, -np.log1p(pairs[0, 1] / pairs[0, 0]), len(texts))
-            evidence = np.column_stack([-np.expm1(all_clean), np.sqrt(expected / words.counts.clip(1))])
+            peak = np.zeros(len(texts))
+            np.maximum.at(peak, words.owners, toxic)
+            evidence = np.column_stack([peak, np.sqrt(expected / words.counts.clip(1))])
             logits = self.scale[0] + evidence @ self.scale[1:]
             return [np.exp(-np.logaddexp(0, -logits)), expected, _spans(words, toxic >= 0.5), from_matrix(evidence)]
 
