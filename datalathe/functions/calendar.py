@@ -10,16 +10,38 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.columns import ColumnLike, as_column
 
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_FORM = "yyyy-MM-dd"
+# Ways to write a date or a period: the whole text's shape, and the first day in terms of its groups.
+DATE_FORMS = {
+    ISO_FORM: ("([0-9]{4}-[0-9]{2}-[0-9]{2})", "$1"),
+    "MM/dd/yyyy": ("([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$1-$2"),
+    "Qn yyyy": ("Q[1-4] ([0-9]{4})", "$1-01-01"),
+    "yyyy": ("([0-9]{4})", "$1-01-01"),
+}
 _SATURDAY = 5
 
 
-def parse_date(column: ColumnLike, pattern: str | None = None) -> Column:
-    """A real calendar date written as yyyy-MM-dd, or as ``pattern`` if one is given; otherwise null."""
+def _read_form(text: Column, form: str) -> Column:
+    if form not in DATE_FORMS:
+        return F.try_to_date(text, form)
+    shape, first_day = DATE_FORMS[form]
+    written = text if form == ISO_FORM else F.regexp_replace(text, shape, first_day)
+    day = F.when(text.rlike(rf"\A(?!.*0000){shape}\z"), written.try_cast("date"))
+    return F.add_months(day, 3 * F.substring(text, 2, 1).try_cast("int") - 3) if form.startswith("Q") else day
+
+
+def parse_date(column: ColumnLike, *forms: str) -> Column:
+    """The real date, or a period's first day, in the first of the forms that fits; otherwise null.
+
+    A form is one of ``DATE_FORMS`` or any of Spark's date patterns. The default is yyyy-MM-dd.
+    """
     text = F.trim(as_column(column).cast("string"))
-    if pattern is not None:
-        return F.try_to_date(text, pattern)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.coalesce(*(_read_form(text, form) for form in forms or [ISO_FORM]))
+
+
+def date_form(column: ColumnLike, *forms: str) -> Column:
+    """Which of the forms ``parse_date`` reads the text in; null if none fits."""
+    return F.coalesce(*(F.when(parse_date(column, form).isNotNull(), form) for form in forms))
 
 
 def week_start(column: ColumnLike) -> Column:

@@ -120,8 +120,8 @@ def coerce_numeric(df: DataFrame, threshold: float = NUMERIC_SHARE, exclude: Seq
     return df.withColumns({name: parse_number(name) for name in text if rows and counts[name] / rows >= threshold})
 
 
-def coerce_dates(df: DataFrame, name: str, position: str, pattern: str | None = None) -> DataFrame:
-    """Make column ``name`` a date, null where it is none.
+def coerce_dates(df: DataFrame, name: str, position: str, *forms: str) -> DataFrame:
+    """Make column ``name`` a date, null where it is none in any of the ``forms`` of ``parse_date``.
 
     A table that lacks the column gets successive quarter ends in the order of ``position``. A date given
     as ``year`` with an optional ``month`` or ``quarter`` becomes the first day of that period.
@@ -131,12 +131,12 @@ def coerce_dates(df: DataFrame, name: str, position: str, pattern: str | None =
         quarter_end = F.last_day(F.add_months(F.lit(FIRST_QUARTER_END), months))
         return row_index(df, [position], name="_quarter").withColumn(name, quarter_end).drop("_quarter")
     parts = {part: parse_number(part).try_cast("int") for part in ("year", "quarter", "month") if part in df.columns}
-    if name in parts and "year" in parts and pattern is None:
+    if name in parts and "year" in parts and not forms:
         quarter = F.regexp_extract("quarter", "[1-4]", 0).try_cast("int") if "quarter" in parts else F.lit(1)
         written = F.format_string("%04d-%02d-01", parts["year"], parts.get("month", quarter * 3 - 2))
         return df.withColumn(name, parse_date(written)).drop(*(part for part in parts if part != name))
     if isinstance(df.schema[name].dataType, StringType | NumericType):
-        return df.withColumn(name, parse_date(name, pattern))
+        return df.withColumn(name, parse_date(name, *forms))
     return df.withColumn(name, F.to_date(name))
 
 
@@ -156,11 +156,16 @@ class SalesTable:
 
 
 def clean_sales_table(
-    raw: DataFrame, position: str = "line_no", numeric: Sequence[str] = (), text: Sequence[str] = ()
+    raw: DataFrame,
+    position: str = "line_no",
+    numeric: Sequence[str] = (),
+    text: Sequence[str] = (),
+    date_forms: Sequence[str] = (),
 ) -> SalesTable:
     """Type a text export and drop its repeated lines and those without a date or a target.
 
-    Columns named in ``numeric`` or ``text`` are typed as declared; the others by their content.
+    Columns named in ``numeric`` or ``text`` are typed as declared; the others by their content. Dates are
+    yyyy-MM-dd unless ``date_forms`` are named.
     """
     named = normalize_names(raw)
     names = [name for name in named.columns if name != position]
@@ -168,7 +173,8 @@ def clean_sales_table(
     date, target = roles["date"] or "date", roles["target"]
     declared = {name: parse_number(name) for name in names if name in (*numeric, target)}
     declared[position] = F.col(position).cast("long")
-    typed = coerce_dates(coerce_numeric(named.withColumns(declared), exclude=[date, *text]), date, position)
+    typed = coerce_numeric(named.withColumns(declared), exclude=[date, *text])
+    typed = coerce_dates(typed, date, position, *date_forms)
     if date in ROLE_WORDS["date"]:
         typed, date = typed.withColumnRenamed(date, "date"), "date"
     # Naming the aggregated position keeps this filter above the typing, which it would otherwise repeat.

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from datalathe.functions.columns import as_column, quoted
 from datalathe.operators.ordering import row_index
 from datalathe.runtime import checkpoint
-from datalathe.sources.commits import exists
-from datalathe.sources.schemas import SCHEMAS
+from datalathe.sources.commits import exists, list_commits
+from datalathe.sources.schemas import PROSE_TABLES, SCHEMAS
 
 FORMATS = ("parquet", "csv", "jsonl", "txt")
 CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
@@ -30,8 +31,9 @@ def first_existing(spark: SparkSession, paths: str | Sequence[str]) -> str:
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where table ``name`` lies in ``data_dir``: a file or folder that is named for it and for its format."""
-    return first_existing(spark, [f"{data_dir}/{name}.{extension}" for extension in FORMATS])
+    """Where table ``name`` lies in ``data_dir``: under its name and format, or as an ingest job has left it."""
+    loaded = [done.path for done in list_commits(spark, f"{data_dir}/{name}")[-1:]]
+    return first_existing(spark, [*(f"{data_dir}/{name}.{extension}" for extension in FORMATS), *loaded])
 
 
 def _match_columns(found: Sequence[str], schema: StructType, path: str) -> dict[str, str]:
@@ -52,25 +54,48 @@ def conform(df: DataFrame, schema: str, origin: str) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: str | None = None, **options) -> DataFrame:
-    """Read the first existing of ``paths``; an empty field is null and an unreadable one fails the job.
+def _existing(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    named = list(dict.fromkeys([paths] if isinstance(paths, str) else paths))
+    missing = [path for path in named if not exists(spark, path)]
+    if missing or not named:
+        raise FileNotFoundError(f"These inputs are missing: {', '.join(missing) or 'none was named'}")
+    return named
 
-    Declared columns are found by header. Without a schema every column is read as text.
+
+def _csv_reader(spark: SparkSession, path: str, multi_line: bool) -> DataFrameReader:
+    reader = spark.read.options(**CSV_OPTIONS)
+    if not multi_line:
+        return reader
+    # Naming the line end keeps the parser from rewriting carriage returns inside quoted fields.
+    reader = reader.options(multiLine=True, lineSep="\n")
+    header = spark.read.text(path, lineSep="\n").first()
+    return reader.option("lineSep", "\r\n") if header and header.value.endswith("\r") else reader
+
+
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read all of ``paths``. An empty field is null; an unreadable field or a missing path fails the job.
+
+    Declared columns are found by header. Without a schema every column is read as text. With ``multi_line``,
+    quoted fields may hold line breaks, at the price that a file is read by a single task. If the records
+    themselves end in CR LF, that pair is read as a line feed inside fields too.
     """
-    path = first_existing(spark, paths)
-    text = spark.read.options(**{**CSV_OPTIONS, "mode": "FAILFAST", **options}).csv(path)
-    return text if schema is None else conform(text, schema, path)
 
+    def read(path: str) -> DataFrame:
+        text = _csv_reader(spark, path, multi_line).csv(path, mode="FAILFAST")
+        return text if schema is None else conform(text, schema, path)
 
-def read_csv_leniently(spark: SparkSession, paths: str | Sequence[str], schema: str) -> DataFrame:
-    """Like ``read_csv``, but keep bad rows: ``problem`` says what is wrong and ``raw`` holds what was read."""
-    path = first_existing(spark, paths)
-    declared = StructType.fromDDL(schema)
-    found = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    return reduce(DataFrame.unionByName, map(read, _existing(spark, paths)))
+
+
+def _read_leniently(spark: SparkSession, path: str, declared: StructType, multi_line: bool) -> DataFrame:
+    reader = _csv_reader(spark, path, multi_line)
+    found = reader.csv(path).columns
     headers = _match_columns(found, declared, path)
     types = {headers[field.name]: field.dataType for field in declared}
     layout = StructType([StructField(header, types.get(header, StringType())) for header in (*found, _MALFORMED)])
-    rows = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=_MALFORMED).schema(layout).csv(path)
+    rows = reader.schema(layout).csv(path, columnNameOfCorruptRecord=_MALFORMED)
 
     line = F.col(_MALFORMED)
     text = F.from_csv(line, ", ".join(f"{quoted(header)} string" for header in found), {"escape": '"'})
@@ -85,6 +110,14 @@ def read_csv_leniently(spark: SparkSession, paths: str | Sequence[str], schema:
     )
 
 
+def read_csv_leniently(
+    spark: SparkSession, paths: str | Sequence[str], schema: str, multi_line: bool = False
+) -> DataFrame:
+    """Like ``read_csv``, but keep bad rows: ``problem`` says what is wrong and ``raw`` holds what was read."""
+    parts = (_read_leniently(spark, path, StructType.fromDDL(schema), multi_line) for path in _existing(spark, paths))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def number_lines(scan: DataFrame, name: str = "line_no") -> DataFrame:
     """Number the rows of a file scan from 1, by file name and then by place in the file."""
     place = {
@@ -101,23 +134,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(spark.read.text(first_existing(spark, path))).withColumnRenamed("value", "text")
 
 
-def read_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_file(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
     """Read a file or folder in the format that its extension names; anything else is taken as Parquet."""
     if path.endswith(".csv"):
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, multi_line)
     if path.endswith(".jsonl"):
         return spark.read.schema(schema).json(path, mode="FAILFAST")
     return conform(read_lines(spark, path) if path.endswith(".txt") else spark.read.parquet(path), schema, path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the declared input tables from a data folder."""
-    return read_file(spark, table_path(spark, data_dir, name), SCHEMAS[name])
+def read_table(spark: SparkSession, data_dir: str, name: str, multi_line: bool | None = None) -> DataFrame:
+    """Read one of the declared input tables from a data folder. By default only prose may span lines in CSV."""
+    spans_lines = name in PROSE_TABLES if multi_line is None else multi_line
+    return read_file(spark, table_path(spark, data_dir, name), SCHEMAS[name], spans_lines)
 
 
 def read_corpus(spark: SparkSession, path: str, id_column: str, text: str, limit: int | None = None) -> DataFrame:
     """The id and whole text of every document of a corpus, or, for a trial, of the first ``limit`` by id."""
-    corpus = read_file(spark, first_existing(spark, path), f"{quoted(id_column)} bigint, {quoted(text)} string")
+    schema = f"{quoted(id_column)} bigint, {quoted(text)} string"
+    corpus = read_file(spark, first_existing(spark, path), schema, multi_line=True)
     return corpus if limit is None else corpus.orderBy(id_column).limit(limit)
 
 

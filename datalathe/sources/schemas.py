@@ -29,3 +29,5 @@ SCHEMAS = {
     "labels": "doc_id bigint, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
+# The tables whose texts often hold line breaks.
+PROSE_TABLES = ("qa_passages", "documents")
