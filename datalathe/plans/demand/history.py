@@ -13,7 +13,7 @@ from datalathe.operators.panel import Panel
 from datalathe.runtime import collect_at_most, run_concurrently, scratch_folder
 from datalathe.sources.readers import read_csv_leniently, read_file, read_table
 from datalathe.sources.schemas import SCHEMAS
-from datalathe.sources.table import MAX_PARTITIONS, Table
+from datalathe.sources.table import MAX_PARTITIONS, KeyedTable, Table
 
 SERIES = ["store", "item"]
 SERIES_DAY = [*SERIES, "sale_date"]
@@ -60,11 +60,11 @@ class HistoryStore:
     """The current rows, partitioned by month of sale, and a quarantine for rows that cannot be used."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str = _CURRENT_SCHEMA):
-        self.current = Table(spark, f"{path}/current", schema, year_month("sale_date"))
+        self.current = KeyedTable(spark, f"{path}/current", schema, SERIES_DAY, year_month("sale_date"))
         self.quarantine = Table(spark, f"{path}/quarantine", "raw string, reason string")
 
     def merge(self, batch: DataFrame, name: str) -> list[str]:
-        """Take in a batch and return the months that it touched; only those are rewritten.
+        """Take in a batch and return the months that it touched; only its series-days are written.
 
         The winning version does not depend on the order of batches, and ``name`` keeps a replayed batch
         from being quarantined twice.
@@ -75,8 +75,14 @@ class HistoryStore:
                 keyless = batch.where(~has_key()).select(F.to_csv(F.struct("*")), F.lit("missing_key"))
                 self.quarantine.append(keyless.toDF("raw", "reason"), name)
 
-        steps = [lambda: self.current.merge(batch.where(has_key()), current_rows, name), set_aside]
-        return run_concurrently(batch.sparkSession, steps)[0]
+        def take_in() -> list[str]:
+            usable = batch.where(has_key()).select(*self.current.schema.names)
+            months = self.current.partitions_of(usable)
+            rivals = self.current.read_matching(usable.select(*SERIES_DAY), months)
+            self.current.upsert(current_rows(rivals.union(usable)), name)
+            return months
+
+        return run_concurrently(batch.sparkSession, [take_in, set_aside])[0]
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +97,7 @@ def read_batch(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_demand_files(spark: SparkSession, paths: Sequence[str], output_dir: str | None = None) -> DataFrame:
-    """Load raw CSV files into the stored history, with one current row per series and day.
+    """Load all the named CSV files into the stored history, with one current row per series and day.
 
     Unreadable rows and rows without a key go to the quarantine with a reason. Returns the stored table.
     """

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from datalathe.runtime import collect_at_most, small_frame
-from datalathe.sources.commits import Commit, commit, list_commits, matching_paths
+from datalathe.sources.commits import Commit, commit, folder_bytes, list_commits, matching_paths
 
 MAX_PARTITIONS = 200_000
 _PARTITION = "part"
 _ONLY_PARTITION = "all"
+# How many of a partition's earlier folders stay in use after a commit of some kind; by default none.
+_FOLDERS_KEPT = {"append": None, "tail": 1}
 
 
 class Table:
@@ -53,9 +55,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, optionally of some partitions only. Later commits do not change the result."""
-        live = self._live_folders()
-        names = live if partitions is None else partitions
-        return self._scan([folder for name in names for folder in live.get(name, ())])
+        return self._combine(self._folders_of(partitions))
 
     def read_commit(self, tag: str) -> DataFrame:
         """The rows that the first change with this tag wrote."""
@@ -80,20 +80,23 @@ class Table:
         self.replace_partitions(resolve(self.read(touched).unionByName(rows.select(*self.schema.names))), tag)
         return touched
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
-        """Insert ``rows``, replacing stored rows with the same keys. The keys must determine the partition."""
-        kept = self.read(self.partitions_of(rows)).join(rows, list(keys), "left_anti")
-        self.replace_partitions(kept.unionByName(rows.select(*self.schema.names)), tag)
-
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose keys are not stored yet."""
         return rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
 
     def compact(self, max_folders: int = 16) -> None:
-        """Rewrite the partitions that many small appends have scattered."""
-        scattered = [name for name, folders in self._live_folders().items() if len(folders) > max_folders]
-        if scattered:
-            self.replace_partitions(self.read(scattered))
+        """Rewrite the partitions that many small appends have scattered.
+
+        As long as a partition's first folder is larger than all later ones together, only those are merged. So
+        a large partition is not rewritten until it has doubled.
+        """
+        scattered = {name: folders for name, folders in self._live_folders().items() if len(folders) > max_folders}
+        sizes = {name: [folder_bytes(self.spark, folder) for folder in folders] for name, folders in scattered.items()}
+        doubled = [name for name, (first, *later) in sizes.items() if sum(later) >= first]
+        if doubled:
+            self.replace_partitions(self.read(doubled))
+        if tails := [folders[1:] for name, folders in scattered.items() if name not in doubled]:
+            self._write(self._combine(tails), "tail")
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for the owner's retention policy to clear."""
@@ -101,6 +104,13 @@ class Table:
         commits = list_commits(self.spark, self.path)
         return [folder for done in commits for folder in self._listing(done).values() if folder not in live]
 
+    def _folders_of(self, partitions: Collection[str] | None) -> list[list[str]]:
+        return [folders for name, folders in self._live_folders().items() if partitions is None or name in partitions]
+
+    def _combine(self, partitions: Sequence[Sequence[str]]) -> DataFrame:
+        """The rows of some partitions, each given as its folders from old to new."""
+        return self._scan([folder for folders in partitions for folder in folders])
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], self.schema)
@@ -125,5 +135,46 @@ class Table:
             if done.kind == "snapshot":
                 live = {}
             for name, folder in self._listing(done).items():
-                live[name] = [*live.get(name, ()), folder] if done.kind == "append" else [folder]
+                live[name] = [*live.get(name, [])[: _FOLDERS_KEPT.get(done.kind, 0)], folder]
         return live
+
+
+class KeyedTable(Table):
+    """A table with one row per never-null key, which must determine the partition.
+
+    An upsert appends only the changed rows, and readers take the newest row of each key. Partitions that have not
+    changed since they were last compacted are read as they are.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str],
+        partition: Column | None = None,
+    ):
+        super().__init__(spark, path, schema, partition)
+        self.keys = list(keys)
+
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Insert ``rows``, which have distinct keys, in place of the stored rows with those keys."""
+        self.compact()
+        self.append(rows, tag)
+
+    def read_matching(self, wanted: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows that agree with one of ``wanted``, which has some of the keys. Only those are resolved."""
+        return self._combine(self._folders_of(partitions), lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
+
+    def _combine(
+        self, partitions: Sequence[Sequence[str]], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        settled = narrow(self._scan([folders[0] for folders in partitions if len(folders) == 1]))
+        settled = settled.select(*self.schema.names)
+        changed = [folder for folders in partitions if len(folders) > 1 for folder in folders]
+        if not changed:
+            return settled
+        # Folder names begin with the number of their commit, so the last path holds the newest row.
+        versions = narrow(self._scan(changed).withColumn("_file", F.col("_metadata.file_path")))
+        newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.names), "_file").alias("_row"))
+        return settled.union(newest.select("_row.*"))

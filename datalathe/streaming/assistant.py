@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from datalathe.operators.joins import Lookup
 from datalathe.operators.routing import route_requests
-from datalathe.runtime import checkpoint, scratch_folder
-from datalathe.sources.table import Table
+from datalathe.runtime import scratch_folder
+from datalathe.sources.table import KeyedTable, Table
 from datalathe.streaming.runner import CATCH_UP, Pace, add_once, read_stream, record_once, run_stream
 
 # The request that closes a session.
 EXIT_WORD = "exit"
-SESSION_BUCKETS = 16
 
 _MOMENT = "struct<received_at: timestamp_ntz, request_id: bigint>"
 
@@ -40,7 +39,7 @@ def stream_request_routing(
     return hourly.read()
 
 
-def _updated_sessions(fresh: DataFrame, sessions: Table, requests: Table) -> DataFrame:
+def _updated_sessions(fresh: DataFrame, sessions: KeyedTable, requests: Table) -> DataFrame:
     """The new state of the sessions that got ``fresh`` requests.
 
     Counts are carried forward. Only when a late exit lands before requests that were already counted
@@ -53,7 +52,7 @@ def _updated_sessions(fresh: DataFrame, sessions: Table, requests: Table) -> Dat
         F.max(moment).alias("latest"),
         F.count("*").alias("n_requests"),
     )
-    stored = sessions.read(sessions.partitions_of(fresh)).select("session_id", F.struct("*").alias("old"))
+    stored = sessions.read_matching(arrived.select("session_id")).select("session_id", F.struct("*").alias("old"))
     close = F.least("close", "old.close")
     recount = (~close.eqNullSafe(F.col("old.close")) & (close < F.col("old.latest"))).eqNullSafe(True)
     merged = arrived.join(stored, "session_id", "left").select(
@@ -86,12 +85,12 @@ def stream_agent_sessions(
         f"session_id bigint, started_at timestamp_ntz, close {_MOMENT}, latest {_MOMENT}, "
         "n_requests bigint, n_answered bigint"
     )
-    sessions = Table(spark, f"{folder}/sessions", schema, F.pmod(F.xxhash64("session_id"), F.lit(SESSION_BUCKETS)))
+    sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["session_id"])
 
     def apply(batch: DataFrame, tag: str) -> None:
         fresh = record_once(requests, batch.distinct(), "request_id", tag)
         if not sessions.has_commit(tag):
-            sessions.upsert(checkpoint(_updated_sessions(fresh, sessions, requests)), ["session_id"], tag)
+            sessions.upsert(_updated_sessions(fresh, sessions, requests), tag)
 
     arriving = read_stream(spark, data_dir, "agent_requests", pace).dropna(subset=["session_id"])
     marked = arriving.withColumn("is_exit", F.lower("query_text").eqNullSafe(EXIT_WORD)).drop("query_text")

@@ -10,7 +10,7 @@ from datalathe.operators.seasonality import daily_totals
 from datalathe.plans.demand.features import stored_features_on
 from datalathe.plans.demand.history import SERIES, SERIES_DAY, HistoryStore, has_key
 from datalathe.runtime import checkpoint, scratch_folder
-from datalathe.sources.table import Table
+from datalathe.sources.table import KeyedTable
 from datalathe.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
@@ -21,13 +21,14 @@ def stream_demand_daily_totals(
     folder = output_dir or scratch_folder(spark, "daily-totals")
     history = HistoryStore(spark, f"{folder}/history")
     schema = "store bigint, sale_date date, n_items bigint, n_missing bigint, total_sales bigint"
-    totals = Table(spark, f"{folder}/totals", schema, year_month("sale_date"))
+    totals = KeyedTable(spark, f"{folder}/totals", schema, ["store", "sale_date"], year_month("sale_date"))
 
     def apply(batch: DataFrame, tag: str) -> None:
-        changed_months = history.current.read(history.merge(batch, tag))
-        daily = daily_totals(changed_months, "sale_date", "sales", ["store"])
+        months = history.merge(batch, tag)
+        changed_days = history.current.read_matching(batch.where(has_key()).select(*totals.keys).distinct(), months)
+        daily = daily_totals(changed_days, "sale_date", "sales", ["store"])
         counted = daily.withColumn("n_missing", F.col("n_rows") - F.col("n_values"))
-        totals.replace_partitions(counted.withColumnsRenamed({"n_rows": "n_items", "total": "total_sales"}))
+        totals.upsert(counted.withColumnsRenamed({"n_rows": "n_items", "total": "total_sales"}), tag)
 
     run_stream(read_stream(spark, data_dir, "demand_history", pace), apply, folder, pace)
     return totals.read()
@@ -43,15 +44,16 @@ def stream_demand_next_day_features(
         "store bigint, item bigint, feature_date date, lag_7 bigint, lag_364 bigint, roll_mean_7 double, "
         "roll_mean_28 double, roll_mean_365 double, roll_std_28 double, trend_ratio double"
     )
-    features = Table(spark, f"{folder}/features", schema)
+    features = KeyedTable(spark, f"{folder}/features", schema, SERIES)
 
     def apply(batch: DataFrame, tag: str) -> None:
         history.merge(batch, tag)
         arrived = batch.where(has_key()).groupBy(*SERIES).agg(F.date_add(F.max("sale_date"), 1).alias("day_after"))
         next_day = F.greatest("day_after", "feature_date").alias("sale_date")
-        wanted = checkpoint(arrived.join(features.read(), SERIES, "left").select(*SERIES, next_day))
+        stored = features.read_matching(arrived.select(*SERIES))
+        wanted = checkpoint(arrived.join(stored, SERIES, "left").select(*SERIES, next_day))
         fresh = stored_features_on(history, wanted.select(*SERIES_DAY)).withColumnRenamed("sale_date", "feature_date")
-        features.upsert(checkpoint(fresh.select(*features.schema.names)), SERIES)
+        features.upsert(fresh, tag)
 
     run_stream(read_stream(spark, data_dir, "demand_history", pace), apply, folder, pace)
     return features.read()

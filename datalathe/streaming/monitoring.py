@@ -60,12 +60,15 @@ def stream_drift_monitor(
 ) -> DataFrame:
     """Maintain the daily drift of each model's confidence from its baseline, which needs no labels.
 
-    The baseline is fitted and saved on the first start, from the rows before ``monitor_from``.
+    The baseline is fitted and saved on the first start, from the rows before ``monitor_from``. The job
+    fails, and saves nothing, as long as there are none.
     """
     folder = output_dir or scratch_folder(spark, "drift-monitor")
     is_monitored = F.col("scored_at") >= F.lit(monitor_from).cast("timestamp_ntz")
     if not list_commits(spark, f"{folder}/baseline"):
         early = _confidences(read_table(spark, data_dir, "prediction_log").where(~is_monitored)).distinct()
+        if early.isEmpty():
+            raise ValueError(f"There are no predictions before {monitor_from} to take the baseline from.")
         write_parquet(fit_baseline(early, "confidence", ["model"]), f"{folder}/baseline")
     baseline, month = read_published(spark, f"{folder}/baseline"), year_month("day")
     schema = "prediction_id bigint, model string, day date, confidence double"

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from datalathe.plans.retrieval.jobs import rag_index_build
 from datalathe.sources import table
+from datalathe.sources.commits import latest_output
 from datalathe.streaming import assistant, demand, indexing, monitoring, sql
 from datalathe.streaming.runner import Pace
 from tests.compare import assert_matches_sql, assert_same_table
@@ -86,3 +87,36 @@ def test_a_late_earlier_exit_moves_the_close(spark, tmp_path):
     for part, arriving, expected in (("a", first, (on(4), 2, 1)), ("b", [(2, 7, on(2), "EXIT")], (on(2), 1, 3))):
         folder = write_input(tmp_path, "agent_requests", arriving, part)
         assert rows(assistant.stream_agent_sessions(spark, folder, str(tmp_path / "out"))) == [(7, on(1), *expected)]
+
+
+NOON = dt.datetime(2024, 3, 1, 12)
+# For each stream: its input, a made-up row with a key of its own, and the tables that the row changes.
+GROWING = {
+    assistant.stream_agent_sessions: ("agent_requests", lambda n: (n, n, NOON, "hello"), ["sessions"]),
+    demand.stream_demand_daily_totals: (
+        "demand_history",
+        lambda n: (NOON.date(), n, 1, 5, NOON),
+        ["history/current", "totals"],
+    ),
+    demand.stream_demand_next_day_features: ("demand_history", lambda n: (NOON.date(), 1, n, 5, NOON), ["features"]),
+    indexing.stream_rag_indexing: ("qa_passages", lambda n: (n, None, f"passage {n}", None), [""]),
+}
+
+
+@pytest.mark.parametrize("job", GROWING, ids=lambda job: job.__name__)
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, job):
+    name, row, tables = GROWING[job]
+    for part, numbers in (("a", range(200)), ("b", range(200, 210))):
+        result = job(spark, write_input(tmp_path, name, list(map(row, numbers)), part), str(tmp_path / "out"))
+    assert result.count() == 210
+    for changed in tables:
+        assert spark.read.parquet(latest_output(spark, str(tmp_path / "out" / changed))).count() == 10
+
+
+def test_the_drift_monitor_waits_for_a_baseline(spark, tmp_path):
+    late, early = ((day, "m", dt.datetime(2024, 3, day), 0, [0.1] * 10) for day in (9, 1))
+    folder = write_input(tmp_path, "prediction_log", [late], "a")
+    with pytest.raises(ValueError, match="no predictions before 2024-03-08"):
+        monitoring.stream_drift_monitor(spark, folder, str(tmp_path / "out"))
+    write_input(tmp_path, "prediction_log", [early], "b")
+    assert monitoring.stream_drift_monitor(spark, folder, str(tmp_path / "out")).count() == 1

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from datalathe.runtime import collect_at_most
 from datalathe.sources import commits, readers, writers
-from datalathe.sources.table import Table
+from datalathe.sources.table import KeyedTable, Table
 from datalathe.sources.vectors import VectorCollection
 from tests.helpers import rows, values
 
@@ -12,7 +12,25 @@ from tests.helpers import rows, values
 def test_csv_round_trip_keeps_quotes_spaces_and_nulls(spark, frame, tmp_path):
     records = [(1, 'Isles, "Outer"'), (2, " padded "), (3, None)]
     folder = writers.write_csv(frame("id int, name string", records), str(tmp_path), ["id"])
-    assert rows(readers.read_csv(spark, [str(tmp_path / "absent"), folder], "id int, name string")) == records
+    assert rows(readers.read_csv(spark, folder, "id int, name string")) == records
+
+
+def test_quoted_line_breaks_survive_a_round_trip(spark, frame, tmp_path):
+    records = list(enumerate(["a\nb", "\r\n\r\n", "lone\rreturn", "end\r", '\\"\n,\\', "\n# note\n\n"]))
+    folder = writers.write_csv(frame("id int, name string", records), str(tmp_path))
+    assert rows(readers.read_csv(spark, folder, "id int, name string", multi_line=True)) == records
+    (tmp_path / "documents.csv").write_bytes(b'doc_id,text\r\n1,"a\nb"\r\n2,c\r\n')
+    assert rows(readers.read_table(spark, str(tmp_path), "documents")) == [(1, "a\nb"), (2, "c")]
+
+
+def test_every_named_file_is_read_and_a_missing_one_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("Y,x\n4,3\n")
+    paths = [str(tmp_path / name) for name in ("absent.csv", "a.csv", "b.csv")]
+    for read in (readers.read_csv, readers.read_csv_leniently):
+        assert rows(read(spark, paths[1:], "x int, y int").select("x", "y")) == [(1, 2), (3, 4)]
+        with pytest.raises(FileNotFoundError, match="missing: .*absent.csv$"):
+            read(spark, paths, "x int, y int")
 
 
 def test_csv_columns_are_found_by_trimmed_header(spark, tmp_path):
@@ -61,15 +79,26 @@ def test_a_saved_model_comes_back_with_its_values(spark, frame, tmp_path):
     assert (model.labels, meta) == (["b", "a"], {"best_round": 12})
 
 
-def test_an_upsert_rewrites_only_the_touched_partition(spark, frame, tmp_path):
-    schema = "id int, x string"
-    table = Table(spark, str(tmp_path), schema, F.col("id") % 2)
-    table.replace_all(frame(schema, [(1, "old"), (2, "old"), (3, "old")]))
+def test_an_upsert_writes_only_the_changed_rows(spark, frame, tmp_path):
+    schema = "x string, id int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], F.col("id") % 2)
+    table.replace_all(frame(schema, [("old", 1), ("old", 2), ("old", 3)]))
     earlier = table.read()
-    table.upsert(frame(schema, [(1, "new"), (5, "new")]), ["id"], tag="fix")
-    assert rows(table.read()) == [(1, "new"), (2, "old"), (3, "old"), (5, "new")]
-    assert sorted(values(table.read_commit("fix"), "id")) == [1, 3, 5]
-    assert earlier.count() == 3 and len(table.superseded_folders()) == 1
+    table.upsert(frame(schema, [(None, 1), ("new", 5)]), tag="fix")
+    assert rows(table.read()) == [(None, 1), ("new", 5), ("old", 2), ("old", 3)]
+    assert rows(table.read_matching(frame("id int", [1, 2, 2, 9]))) == [(None, 1), ("old", 2)]
+    assert sorted(values(table.read_commit("fix"), "id")) == [1, 5] and earlier.count() == 3
+
+
+def test_compaction_merges_small_changes_and_leaves_a_large_base_alone(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, x long", ["id"])
+    table.replace_all(spark.range(20_000).withColumn("x", F.xxhash64("id")))
+    for version in range(3):
+        table.upsert(frame("id long, x long", [(0, version), (version + 1, version)]))
+    table.compact(max_folders=2)
+    assert spark.read.parquet(commits.latest_output(spark, str(tmp_path))).count() == 4
+    assert rows(table.read().where("id < 4")) == [(0, 2), (1, 0), (2, 1), (3, 2)]
+    assert table.read().count() == 20_000 and len(table.superseded_folders()) == 3
 
 
 def test_compaction_keeps_the_rows(spark, frame, tmp_path):
