@@ -1,170 +1,73 @@
-"""Random forest regression of ``label`` on ``features``, with every input offered at each split.
+"""Random forest regression of ``label`` on ``features`` by MLlib, with every input offered at each split.
 
-Forests of limited depth are MLlib's. A fully grown tree, though, has about as many nodes as there are
-rows, so such a forest cannot be gathered in one place as MLlib would. For those, a shallow MLlib tree cuts
-the input space into regions, the rows are shuffled by region, and each task finishes the trees of its
-region and applies them to the test rows that fall there (Gieseke and Igel, 2018).
-
-A smaller forest is a prefix of a larger one and a shallow tree the top of a deep one, so one set of trees
-per leaf size serves a whole grid of settings.
+MLlib holds a forest's nodes on the driver, and a fully grown tree has about as many as there are rows. A forest
+is therefore grown a grove of trees at a time; each grove votes on the test rows and is then let go. A smaller
+forest is the first groves of a larger one, so settings that differ only in their number of trees share them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from threading import BoundedSemaphore
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.models.fitted_trees import read_trees
-from datalathe.models.trees import ENTRIES_PER_BATCH, MAX_DEPTH, Tile, Trees
-from datalathe.operators.batches import from_matrix, map_batches, to_matrix
+from datalathe.functions.columns import constant_array
 from datalathe.operators.reshape import append_rows
-from datalathe.operators.tiling import by_task
-from datalathe.runtime import checkpoint, small_frame
+from datalathe.runtime import checkpoint, map_concurrently, tasks_for
+
+MAX_DEPTH = 30
+GROVE_TREES = 25
+BINS = 32
 
-REGION_ROWS = 32_768
-MAX_TOP_DEPTH = 12
-TEAMS = 8
-# MLlib's default of 32 lumps the whole tail of a skewed input together, where squared errors are largest.
-BINS = 256
+_SHALLOW = 10
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 30_000, 300_000
+_STATISTICS_MB = 32
+# Searches fit their folds side by side, so the groves that are in memory at once are limited across all threads.
+_GROWING = BoundedSemaphore(6)
 
 
 class ForestSetting(NamedTuple):
-    """The size of a forest. A ``max_depth`` of 0 means unlimited."""
+    """The size of a forest. A ``max_depth`` of 0 means as deep as MLlib goes."""
 
     n_trees: int = 150
     max_depth: int = 0
     min_leaf: int = 1
 
-    @property
-    def levels(self) -> int:
-        """The depth to grow to."""
-        return self.max_depth or MAX_DEPTH
+
+def laid_out_for_trees(train: DataFrame) -> DataFrame:
+    """The rows in an order and partitioning that depend on them alone. MLlib samples by position."""
+    n, draw = train.count(), F.xxhash64(*train.drop("features").columns)
+    if n == 0:
+        raise ValueError("There are no rows to fit.")
+    return checkpoint(train.repartition(tasks_for(n, _MIN_TASK_ROWS, _MAX_TASK_ROWS), draw).sortWithinPartitions(draw))
 
 
 def fit_forest_regressor(train: DataFrame, setting: ForestSetting, seed: int = 42) -> RandomForestRegressionModel:
-    """A forest as an MLlib model that can be saved and reused. Suited to limited depths."""
+    """A forest as an MLlib model that can be saved and reused."""
     return RandomForestRegressor(
         numTrees=setting.n_trees,
-        maxDepth=setting.levels,
+        maxDepth=setting.max_depth or MAX_DEPTH,
         minInstancesPerNode=setting.min_leaf,
         featureSubsetStrategy="all",
         maxBins=BINS,
+        maxMemoryInMB=_STATISTICS_MB,
         seed=seed,
     ).fit(train)
 
 
-def _covering(settings: Sequence[ForestSetting]) -> Iterator[ForestSetting]:
-    """For each leaf size, the smallest forest that contains all those asked for."""
-    for min_leaf in sorted({setting.min_leaf for setting in settings}):
-        alike = [setting for setting in settings if setting.min_leaf == min_leaf]
-        yield ForestSetting(max(one.n_trees for one in alike), max(one.levels for one in alike), min_leaf)
-
-
-def _votes(
-    trees: Trees, numbers: np.ndarray, min_leaf: int, inputs: np.ndarray, settings: Sequence[ForestSetting]
-) -> np.ndarray:
-    """What the trees with these ``numbers`` add to each row's prediction under each setting."""
-    by_depth = {
-        depth: trees.value.ravel()[trees.descend(inputs, depth)] for depth in {setting.levels for setting in settings}
-    }
-    shares = [((numbers < one.n_trees) & (one.min_leaf == min_leaf)) / one.n_trees for one in settings]
-    return np.column_stack([by_depth[one.levels] @ share for one, share in zip(settings, shares, strict=True)])
-
-
-def _with_inputs(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("inputs", vector_to_array(F.col("features"))).drop("features")
-
-
-def _shallow_votes(train: DataFrame, test: DataFrame, settings: Sequence[ForestSetting], seed: int) -> DataFrame:
-    spark = train.sparkSession
-    forests = {one: read_trees(spark, [fit_forest_regressor(train, one, seed)]) for one in _covering(settings)}
-
-    def vote(batch: pa.RecordBatch) -> list[pa.Array]:
-        inputs = to_matrix(batch["inputs"])
-        parts = (_votes(forests[one], np.arange(one.n_trees), one.min_leaf, inputs, settings) for one in forests)
-        return [from_matrix(sum(parts))]
-
-    return map_batches(_with_inputs(test), vote, "votes array<double>", keep=["row_id", "label"])
-
-
-def _grow_bagged(tile: Tile, labels: np.ndarray, numbers: np.ndarray, forest: ForestSetting, seed: int) -> Trees:
-    """Grow the trees with these numbers. A tree's bootstrap depends on its number alone, so settings compare fairly."""
-    n, centre, ties = len(labels), labels.mean(), np.random.default_rng(seed)
-    resamples = (np.random.default_rng([seed, number]).integers(n, size=n) for number in numbers)
-    draws = np.stack([np.bincount(resample, minlength=n) for resample in resamples])
-    tree, row = np.nonzero(draws)
-    sums = np.stack([np.ones(len(row)), draws[tree, row], draws[tree, row] * (labels[row] - centre)])
-
-    def break_ties(gains: np.ndarray, _: np.ndarray) -> np.ndarray:
-        return gains * (1 + 1e-9 * ties.random(gains.shape))
-
-    trees = tile.grow(tree, row, sums, forest.levels, forest.min_leaf, break_ties)
-    return trees._replace(value=trees.value + centre)
-
-
-def _team_votes(rows: pa.Table, settings: Sequence[ForestSetting], seed: int) -> pa.Table:
-    """Grow one team's share of the trees on the training rows of a tile, and let them vote on its test rows."""
-    rows = rows.sort_by("row_id")
-    train, test, team = rows.filter(rows["is_train"]), rows.filter(pc.invert(rows["is_train"])), rows["team"][0].as_py()
-    votes = np.zeros((test.num_rows, len(settings)))
-    if test.num_rows:
-        tile, labels, asked = Tile(to_matrix(train["inputs"])), train["label"].to_numpy(), to_matrix(test["inputs"])
-        together = max(1, ENTRIES_PER_BATCH // len(labels))
-        for forest in _covering(settings):
-            numbers = np.arange(team, forest.n_trees, TEAMS)
-            for batch in (numbers[start : start + together] for start in range(0, len(numbers), together)):
-                trees = _grow_bagged(tile, labels, batch, forest, seed)
-                votes += _votes(trees, batch, forest.min_leaf, asked, settings)
-    return pa.table({"row_id": test["row_id"], "label": test["label"], "votes": from_matrix(votes)})
-
-
-def _deal_to_teams(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Give each team every ``region`` as tiles of bounded size, and count the resulting tasks.
-
-    A region with too many training rows is dealt into shards, differently for each team. A shard with
-    too many test rows is repeated over lanes.
-    """
-    plan, n_tiles = [], 0
-    for region, n_train, n_rows in sorted(rows.groupBy("region").agg(F.count_if("is_train"), F.count("*")).collect()):
-        shards = math.ceil(n_train / REGION_ROWS)
-        lanes = max(1, math.ceil((n_rows - n_train) / shards / REGION_ROWS))
-        plan.append((region, shards, lanes, n_tiles))
-        n_tiles += shards * lanes
-    layout = small_frame(rows.sparkSession, plan, "region double, shards int, lanes int, first int")
-    own_lane = F.array(F.pmod(F.hash("row_id"), "lanes"))
-    lanes = F.when(F.col("is_train"), F.sequence(F.lit(0), F.col("lanes") - 1)).otherwise(own_lane)
-    tile = F.col("first") + F.pmod(F.xxhash64("row_id", "team"), "shards") * F.col("lanes") + F.col("lane")
-    dealt = (
-        rows.join(F.broadcast(layout), "region")
-        .withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(TEAMS - 1))))
-        .withColumn("lane", F.explode(lanes))
-        .select((tile * TEAMS + F.col("team")).alias("task"), "team", "row_id", "is_train", "label", "inputs")
-    )
-    return dealt, n_tiles * TEAMS
-
-
-def _regional_votes(
-    train: DataFrame, test: DataFrame, top_depth: int, settings: Sequence[ForestSetting], seed: int
-) -> DataFrame:
-    rows = train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
-    if top_depth:
-        top = DecisionTreeRegressor(maxDepth=top_depth, minInstancesPerNode=REGION_ROWS // 8, seed=seed)
-        rows = top.setLeafCol("region").fit(train).transform(rows).drop("prediction")
-    else:
-        rows = rows.withColumn("region", F.lit(0.0))
-    below = [setting._replace(max_depth=setting.levels - top_depth) for setting in settings]
-    teams = by_task(*_deal_to_teams(checkpoint(_with_inputs(rows))))
-    schema = "row_id bigint, label double, votes array<double>"
-    return teams.applyInArrow(lambda tile: _team_votes(tile, below, seed), schema)
+def _groves(settings: Sequence[ForestSetting]) -> Iterator[tuple[int, ForestSetting]]:
+    """The number of each grove's first tree, and its size. Shallow trees are small, so their groves can be large."""
+    for depth, min_leaf in sorted({setting[1:] for setting in settings}):
+        sizes = {setting.n_trees for setting in settings if setting[1:] == (depth, min_leaf)}
+        starts = range(0, max(sizes), max(sizes) if 0 < depth <= _SHALLOW else GROVE_TREES)
+        for start, stop in pairwise(sorted({*starts, *sizes})):
+            yield start, ForestSetting(stop - start, depth, min_leaf)
 
 
 def forest_predictions(
@@ -174,22 +77,16 @@ def forest_predictions(
 
     Returns ``setting`` (its position in the list), ``row_id``, ``label`` and ``prediction``.
     """
-    train, test = (rows.select("row_id", "features", "label") for rows in (train, test))
-    n = train.count()
-    if n == 0:
-        raise ValueError("There are no rows to fit.")
-    top_depth = min(MAX_TOP_DEPTH, math.ceil(math.log2(max(1, n / REGION_ROWS))))
-    # With a single region there is no top tree, and the shallow trees come free as the tops of the deep ones.
-    shallow = [at for at, setting in enumerate(settings) if top_depth and setting.levels <= MAX_TOP_DEPTH]
-    deep = [at for at in range(len(settings)) if at not in shallow]
-
-    def listed(votes: DataFrame, positions: list[int]) -> DataFrame:
-        by_setting = F.map_from_arrays(F.lit(positions), "votes")
-        return votes.select("row_id", "label", F.explode(by_setting).alias("setting", "vote"))
-
-    parts = []
-    if shallow:
-        parts.append(listed(_shallow_votes(train, test, [settings[at] for at in shallow], seed), shallow))
-    if deep:
-        parts.append(listed(_regional_votes(train, test, top_depth, [settings[at] for at in deep], seed), deep))
-    return append_rows(parts).groupBy("setting", "row_id", "label").agg(F.sum("vote").alias("prediction"))
+    train = laid_out_for_trees(train.select("row_id", "features", "label"))
+
+    def votes(planned: tuple[int, ForestSetting]) -> DataFrame:
+        start, grove = planned
+        served = (at for at, setting in enumerate(settings) if setting[1:] == grove[1:] and setting.n_trees > start)
+        with _GROWING:
+            model = fit_forest_regressor(train, grove, int(np.random.default_rng([seed, start]).integers(2**31)))
+            voted = checkpoint(model.transform(test).select("row_id", "label", "prediction"))
+        return voted.withColumns({"setting": F.explode(constant_array(served, "int")), "trees": F.lit(grove.n_trees)})
+
+    all_votes = append_rows(map_concurrently(train.sparkSession, votes, _groves(settings)))
+    mean = F.sum(F.col("prediction") * F.col("trees")) / F.sum("trees")
+    return all_votes.groupBy("setting", "row_id", "label").agg(mean.alias("prediction"))

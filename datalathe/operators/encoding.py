@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import ColumnLike, as_column, constant_array
 from datalathe.functions.numeric import finite
 from datalathe.operators.cleaning import drop_missing
-from datalathe.operators.joins import lookup
+from datalathe.operators.joins import Lookup, lookup
 from datalathe.operators.ordering import row_index
 from datalathe.operators.profiling import category_counts, commonest_value, summarize_columns
 from datalathe.operators.quantiles import quantile_edges
 from datalathe.operators.reshape import to_long
-from datalathe.runtime import collect_at_most
 
-MAX_DENSE_FEATURES = 4096
+_CATEGORY = ("_input", "_category")
 
 
 class Scale(NamedTuple):
@@ -92,14 +92,6 @@ def fit_label_codes(df: DataFrame, column: str) -> DataFrame:
     return row_index(drop_missing(df.select(column)).distinct(), [column], name=f"{column}_code")
 
 
-def fit_target_codes(df: DataFrame, column: str, target: str, max_codes: int) -> DataFrame:
-    """Number the values of a column by their mean target. Beyond ``max_codes``, similar values share a code."""
-    means = drop_missing(df, [column]).groupBy(column).agg(F.avg(target).alias("_mean"))
-    ranked = row_index(means, ["_mean", column], name="_rank", size="_size")
-    code = F.floor(F.col("_rank") * F.least("_size", F.lit(max_codes)) / F.col("_size"))
-    return ranked.select(column, code.alias(f"{column}_code"))
-
-
 def label_encode(df: DataFrame, column: str, codes: DataFrame) -> DataFrame:
     """Add ``<column>_code``, which is null for a value that the codes were not fitted on."""
     return lookup(df, codes, [column])
@@ -110,10 +102,14 @@ def label_decode(df: DataFrame, column: str, codes: DataFrame) -> DataFrame:
     return lookup(df, codes, [f"{column}_code"])
 
 
-def one_hot(column: ColumnLike, categories: Sequence[str]) -> Column:
-    """One indicator per category, none dropped; a value that is not listed gives all zeros."""
-    value = as_column(column).cast("string")
-    return F.transform(constant_array(categories, "string"), lambda category: value.eqNullSafe(category).cast("double"))
+def one_hot(df: DataFrame, codes: Mapping[str, int]) -> DataFrame:
+    """Turn code columns, each with that many codes, into sparse indicator vectors. A null code gives all zeros."""
+    for name, size in codes.items():
+        # Null takes one further code, which as the last is dropped.
+        declared = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+        df = df.select("*", F.coalesce(name, F.lit(size)).alias("_code", metadata=declared)).drop(name)
+        df = OneHotEncoder(inputCol="_code", outputCol=name).fit(df).transform(df).drop("_code")
+    return df
 
 
 def fit_preprocessor(
@@ -152,35 +148,28 @@ def fit_preprocessor(
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Fitted statistics as column expressions: median fill and standard scaling, mode fill and one-hot encoding."""
+    """Median fill and standard scaling, mode fill and one-hot encoding.
+
+    Only one statistic per input is held here. The categories stay in the table ``codes``, however many they are.
+    """
 
     scales: dict[str, Scale]
     modes: dict[str, str]
-    categories: dict[str, list[str]]
-
-    @classmethod
-    def from_rows(cls, statistics: Iterable[Row]) -> Preprocessor:
-        """Build from collected rows of ``fit_preprocessor``."""
-        fitted = cls({}, {}, {})
-        for row in sorted(statistics, key=lambda row: (row.column_name, row.category or "")):
-            if row.category is None:
-                fitted.scales[row.column_name] = Scale(row.center, row.spread, row.fill)
-                continue
-            fitted.categories.setdefault(row.column_name, []).append(row.category)
-            if row.is_fill:
-                fitted.modes[row.column_name] = row.category
-        return fitted
+    sizes: dict[str, int]
+    codes: Lookup | None
 
     @classmethod
     def from_table(cls, statistics: DataFrame) -> Preprocessor:
-        """Build from the result of ``fit_preprocessor``, if it is narrow enough for a dense vector."""
-        return cls.from_rows(collect_at_most(statistics, MAX_DENSE_FEATURES, "features in a dense vector"))
-
-    @classmethod
-    def per_fold(cls, statistics: DataFrame, folds: int) -> list[Preprocessor]:
-        """Build one for each fold from statistics that were fitted with the key ``fold``."""
-        rows = collect_at_most(statistics, folds * MAX_DENSE_FEATURES, "features in the dense vectors of all folds")
-        return [cls.from_rows(row for row in rows if row.fold == fold) for fold in range(folds)]
+        """Build from the result of ``fit_preprocessor``, which should be cheap to read again."""
+        is_numeric = F.col("category").isNull()
+        fills = sorted(statistics.where(is_numeric | F.col("is_fill")).collect(), key=lambda row: row.column_name)
+        scales = {row.column_name: Scale(row.center, row.spread, row.fill) for row in fills if row.category is None}
+        modes = {row.column_name: row.category for row in fills if row.category is not None}
+        if not modes:
+            return cls(scales, modes, {}, None)
+        known = statistics.where(~is_numeric).select("column_name", "category")
+        codes = Lookup(row_index(known, ["category"], ["column_name"], "code").toDF(*_CATEGORY, "_code"), _CATEGORY)
+        return cls(scales, modes, dict(codes.table.groupBy(_CATEGORY[0]).count().collect()), codes)
 
     def scaled(self) -> dict[str, Column]:
         """Each numeric input, filled and standardised."""
@@ -190,10 +179,19 @@ class Preprocessor:
         """Each text input, with its most frequent value in place of null."""
         return {name: F.coalesce(as_column(name).cast("string"), F.lit(mode)) for name, mode in self.modes.items()}
 
-    def vector(self) -> Column:
-        """All features as one array: the numeric ones by name, then the indicators."""
-        indicators = (one_hot(value, self.categories[name]) for name, value in self.filled().items())
-        return F.concat(F.array(*self.scaled().values()).cast("array<double>"), *indicators)
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the MLlib vector ``features``: the numeric inputs by name, then the indicators, sparse where that pays.
+
+        It is a single zero if no input had any value.
+        """
+        numbers = list(self.scaled().values()) if self.scales or self.modes else [F.lit(0.0)]
+        parts, codes = {f"_number_{at}": number for at, number in enumerate(numbers)}, {}
+        for name, value in self.filled().items():
+            codes[code := f"_code_{len(codes)}"] = self.sizes[name]
+            keyed = df.withColumns(dict(zip(_CATEGORY, (F.lit(name), value), strict=True)))
+            df = self.codes.attach(keyed).withColumnRenamed("_code", code).drop(*_CATEGORY)
+        assembler = VectorAssembler(inputCols=[*parts, *codes], outputCol="features")
+        return assembler.transform(one_hot(df.withColumns(parts), codes)).drop(*parts, *codes)
 
 
 def encode_long(df: DataFrame, statistics: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -201,15 +199,16 @@ def encode_long(df: DataFrame, statistics: DataFrame, keep: Sequence[str]) -> Da
 
     Indicators are named ``column=value`` and listed only where they are 1.
     """
-    is_numeric = F.col("category").isNull()
-    fills = Preprocessor.from_table(statistics.where(is_numeric | F.col("is_fill")))
+    fills = Preprocessor.from_table(statistics)
 
     def cells(columns: Mapping[str, Column], value: str, value_type: str) -> DataFrame:
         listed = df.select(*keep, F.posexplode(F.array(*columns.values()).cast(f"array<{value_type}>")))
         name = F.get(constant_array(columns, "string"), "pos")
         return listed.select(*keep, name.alias("column_name"), F.col("col").alias(value))
 
-    known = statistics.where(~is_numeric).select("column_name", "category")
-    seen = lookup(cells(fills.filled(), "category", "string"), known, known.columns, "left_semi", rescan=True)
-    indicators = seen.select(*keep, F.concat_ws("=", "column_name", "category"), F.lit(1.0))
-    return cells(fills.scaled(), "value", "double").union(indicators).withColumnRenamed("column_name", "feature")
+    numbers = cells(fills.scaled(), "value", "double").withColumnRenamed("column_name", "feature")
+    if fills.codes is None:
+        return numbers
+    given = cells(fills.filled(), "category", "string").toDF(*keep, *_CATEGORY)
+    seen = fills.codes.attach(given, "left_semi", rescan=True)
+    return numbers.union(seen.select(*keep, F.concat_ws("=", *_CATEGORY), F.lit(1.0)))

@@ -22,6 +22,7 @@ from datalathe.plans.deliveries.preparation import (
     ModelTable,
     add_report_features,
     clean_export,
+    column_types,
     read_clean,
     read_export,
     series_keys,
@@ -95,12 +96,15 @@ def study_sales_export(
     paths: Sequence[str],
     output_dir: str | None = None,
     grid: Sequence[ForestSetting] = FOREST_GRID,
+    date_forms: Sequence[str] = (),
 ) -> DataFrame:
     """Clean the first existing of several sales exports, and rank three regressors on its last fifth.
 
-    Also writes missing rates, correlations, the best model's holdout predictions and a four-period forecast.
+    Dates are yyyy-MM-dd unless other forms are named. Also writes the columns' shares of numbers, missing rates,
+    correlations, the best model's holdout predictions and a four-period forecast.
     """
-    cleaned = clean_export(read_export(spark, paths)).checkpointed()
+    export = read_export(spark, paths)
+    cleaned = clean_export(export, date_forms).checkpointed()
     table = ModelTable.of(cleaned)
     search, holdout = _tune(table, grid)
 
@@ -122,6 +126,7 @@ def study_sales_export(
     best = predictions.where(F.col("model") == leaderboard.where(F.col("place") == 1).first().model)
     measures = numeric_columns(cleaned.rows.drop(POSITION))
     reports = {
+        "column_types": column_types(export),
         "missing_rates": missing_profile(cleaned.rows),
         "correlations": target_correlations(cleaned.rows, measures, cleaned.target),
         "leaderboard": leaderboard,
@@ -132,6 +137,8 @@ def study_sales_export(
     return leaderboard
 
 
-def deliveries_regression_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deliveries_regression_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Sequence[ForestSetting] = FOREST_GRID
+) -> DataFrame:
     """The leaderboard of ridge, a default forest and a tuned forest for the deliveries in a data folder."""
-    return study_sales_export(spark, [table_path(spark, data_dir, "vehicle_deliveries")], output_dir)
+    return study_sales_export(spark, [table_path(spark, data_dir, "vehicle_deliveries")], output_dir, grid)

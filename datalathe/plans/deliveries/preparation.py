@@ -31,10 +31,10 @@ CALENDAR = ("year", "quarter", "month")
 TRAILING = (*(f"lag_{rows}" for rows in LAG_ROWS), *(f"roll_mean_{rows}" for rows in ROLLING_ROWS), "pct_change")
 
 
-def read_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_export(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """The first existing of several exports, with whatever columns it has. Lines are numbered if they are not."""
     path = first_existing(spark, paths)
-    export = spark.read.parquet(path) if path.endswith(".parquet") else read_csv(spark, path)
+    export = spark.read.parquet(path) if path.endswith(".parquet") else read_csv(spark, path, multi_line=multi_line)
     return export if POSITION in cleaning.normalize_names(export).columns else number_lines(export, POSITION)
 
 
@@ -42,9 +42,23 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, table_path(spark, data_dir, "vehicle_deliveries"))
 
 
-def clean_export(export: DataFrame) -> SalesTable:
+def clean_export(export: DataFrame, date_forms: Sequence[str] = ()) -> SalesTable:
     """Type an export and drop its repeated and unusable lines."""
-    return cleaning.clean_sales_table(export, POSITION, NUMBER_COLUMNS, TEXT_COLUMNS)
+    return cleaning.clean_sales_table(export, POSITION, NUMBER_COLUMNS, TEXT_COLUMNS, date_forms)
+
+
+def column_types(export: DataFrame) -> DataFrame:
+    """Each text column's share of numbers, and whether typing it by that share would change a ``fixed_type``."""
+    named = cleaning.normalize_names(export).drop(POSITION)
+    n, numbers = cleaning.count_numbers(named, [name for name, kind in named.dtypes if kind == "string"])
+    rows = []
+    for name, count in numbers.items():
+        share = count / n if n else None
+        by_share = "number" if (share or 0) >= cleaning.NUMERIC_SHARE else "text"
+        fixed = "number" if name in NUMBER_COLUMNS else "text" if name in TEXT_COLUMNS else None
+        rows.append((name, share, fixed, fixed not in (None, by_share)))
+    schema = "column_name string, number_share double, fixed_type string, share_disagrees boolean"
+    return small_frame(export.sparkSession, rows, schema)
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> SalesTable:

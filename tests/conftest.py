@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from datalathe.models import dbscan, forests
+from datalathe.models import dbscan
 from datalathe.operators import batches, cells, components, joins
 from datalathe.runtime import small_frame
 from datalathe.session import get_session
@@ -15,8 +15,14 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = get_session(cores=4, settings={"spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # The tests run many small jobs once each, which the optimising compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = get_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -42,7 +48,6 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(components, "TASK_EDGES", 40)
     monkeypatch.setattr(dbscan, "TASK_EDGES", 400)
     monkeypatch.setattr(dbscan, "HUBS", 60)
-    monkeypatch.setattr(forests, "REGION_ROWS", 160)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -4,6 +4,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from datalathe.models.linear import fit_ridge
+from datalathe.models.selection import encode_folds
 from datalathe.operators import encoding, splits
 from tests.helpers import NAN, rows, values
 
@@ -29,9 +31,25 @@ def test_label_codes_round_trip_and_leave_unseen_values_null(frame):
     assert rows(encoding.label_decode(encoded.drop("name"), "name", codes)) == [(None, None), (1, "pear")]
 
 
-def test_target_codes_group_similar_values(frame):
-    df = frame("shop int, sold int", [(shop, -shop) for shop in range(6)])
-    assert rows(encoding.fit_target_codes(df, "shop", "sold", 3)) == [(0, 2), (1, 2), (2, 1), (3, 1), (4, 0), (5, 0)]
+def test_ridge_on_ten_thousand_categories_equals_an_independent_solve(frame):
+    random = np.random.default_rng(0)
+    kind, x = np.arange(30_000) % 10_000, random.normal(size=30_000)
+    y = 100 + 20 * x + 50 * random.normal(size=10_000)[kind] + random.normal(size=30_000)
+    roles = ["train"] * 25_000 + ["test"] * 5_000
+    records = list(zip(range(30_000), [0] * 30_000, roles, x.tolist(), map(str, kind), y.tolist(), strict=True))
+    table = frame("id int, fold int, role string, x double, kind string, label double", records)
+    (fold,) = encode_folds(table, 1, ["x"], ["kind"], keep=["id"])
+    assert fold.preprocessor.sizes == {"kind": 10_000} and fold.test.first().features.numNonzeros() == 2
+
+    # The indicators are orthogonal, so they can be eliminated from the normal equations one by one.
+    dense, known = np.column_stack([np.ones(30_000), x / x[:25_000].std(), y]), slice(25_000)
+    sums = np.column_stack([np.bincount(kind[known], column) for column in dense[known].T])
+    shrunk = sums / (np.bincount(kind[known]) + 1)[:, None]
+    reduced = dense[known].T @ dense[known] - sums.T @ shrunk
+    weights = np.linalg.solve(reduced[:2, :2] + np.diag([0, 1]), reduced[:2, 2])
+    expected = dense[:, :2] @ weights + (shrunk[:, 2] - shrunk[:, :2] @ weights)[kind]
+    found = values(fit_ridge(fold.train).transform(fold.test).orderBy("id"), "prediction")
+    np.testing.assert_allclose(found, expected[25_000:], atol=0.01, rtol=0)
 
 
 def test_dense_and_sparse_encodings_agree(frame):
@@ -40,7 +58,8 @@ def test_dense_and_sparse_encodings_agree(frame):
     test = frame(schema, [(5, NAN, 1.0, None), (6, 9.0, 1.0, "unseen")])
     statistics = encoding.fit_preprocessor(train, ["x", "empty"], ["kind"])
     low, high = (np.array([2, 9]) - 3.5) / np.std([1, 2, 9, 2])
-    dense = values(test, encoding.Preprocessor.from_table(statistics).vector())
+    vectors = values(encoding.Preprocessor.from_table(statistics).transform(test).orderBy("id"), "features")
+    dense = [vector.toArray() for vector in vectors]
     np.testing.assert_allclose(dense, [[low, 1, 0], [high, 0, 0]])
     sparse = rows(encoding.encode_long(test, statistics, ["id"]))
     assert sparse == [(5, "kind=a", 1), (5, "x", pytest.approx(low)), (6, "x", pytest.approx(high))]
