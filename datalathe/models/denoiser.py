@@ -12,7 +12,7 @@ from datalathe.operators.batches import from_matrix, map_batches, sum_over_batch
 from datalathe.operators.linalg import spectrum, vector_moments
 
 CODE_SIZE = 64
-_ROWS_PER_CODE_NUMBER = 6
+RIDGE = 4.0
 
 
 def _encode(noisy: np.ndarray, encoder: np.ndarray) -> np.ndarray:
@@ -28,21 +28,24 @@ class Denoiser:
     mean_image: np.ndarray
 
 
-def fit_denoiser(pairs: DataFrame, noisy: str, clean: str, code_size: int = CODE_SIZE) -> Denoiser:
-    """Encode on the principal directions of the clean images, and decode by least squares from the noisy codes.
+def fit_denoiser(
+    pairs: DataFrame, noisy: str, clean: str, code_size: int = CODE_SIZE, ridge: float = RIDGE
+) -> Denoiser:
+    """Encode on the principal directions of the clean images, and decode by ridge regression on the noisy codes.
 
-    The code is narrowed on few images, where a wider one would learn their noise.
+    The penalty keeps the decoder from learning the noise of a few images, and fades as there are more.
     """
     moments = vector_moments(pairs, clean)
     if moments is None:
         raise ValueError("There are no images to learn from.")
-    encoder = spectrum(moments.scatter)[1][: min(code_size, moments.n // _ROWS_PER_CODE_NUMBER)]
+    encoder = spectrum(moments.scatter)[1][:code_size]
 
     def normal_equations(batch: pa.RecordBatch) -> list[np.ndarray]:
         codes = _encode(to_matrix(batch[noisy]), encoder)
         return [codes.T @ codes, codes.T @ to_matrix(batch[clean])]
 
-    decoder = np.linalg.lstsq(*sum_over_batches(pairs.select(noisy, clean), normal_equations))[0]
+    gram, cross = sum_over_batches(pairs.select(noisy, clean), normal_equations)
+    decoder = np.linalg.solve(gram + np.diag([ridge] * len(encoder) + [0]), cross)
     return Denoiser(encoder, decoder, moments.mean)
 
 

@@ -1,14 +1,10 @@
-from itertools import product
-
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from datalathe.models import boosting, classifiers, network
+from datalathe.models import boosting, classifiers, forests, network
 from datalathe.models.forests import ForestSetting, forest_predictions
-from datalathe.models.trees import Tile
 from datalathe.operators.batches import softmax
 from datalathe.operators.inference import apply_model
 from datalathe.operators.metrics import rmse
@@ -23,32 +19,8 @@ def examples(frame, inputs, labels, as_vector=True):
     return rows.where("row_id % 4 > 0"), rows.where("row_id % 4 = 0")
 
 
-def grow_one_tree(inputs, target, max_depth, min_leaf):
-    ones = np.ones(len(target))
-    entries = np.zeros(len(target), dtype=int), np.arange(len(target)), np.stack([ones, ones, target])
-    trees = Tile(inputs).grow(*entries, max_depth, min_leaf, lambda gains, _: gains)
-    return trees.value[trees.descend(inputs)[:, 0], 0]
-
-
-def test_a_tree_takes_the_best_split_at_every_node():
-    def exhaustive(x, y, depth):
-        sides = (x[:, feature] <= x[row, feature] for row, feature in product(*map(range, x.shape)))
-        allowed = [left for left in sides if depth and 3 <= left.sum() <= len(y) - 3]
-        fitted = np.full(len(y), y.mean())
-        if allowed:
-            left = min(allowed, key=lambda left: sum(y[side].var() * side.sum() for side in (left, ~left)))
-            for side in (left, ~left):
-                fitted[side] = exhaustive(x[side], y[side], depth - 1)
-        return fitted
-
-    random = np.random.default_rng(0)
-    inputs = np.column_stack([random.normal(size=90), *(random.integers(0, levels, 90) for levels in (5, 2, 1))])
-    target = inputs[:, :3].sum(axis=1) + random.normal(size=90)
-    np.testing.assert_allclose(grow_one_tree(inputs, target, 5, 3), exhaustive(inputs, target, 5))
-    np.testing.assert_allclose(grow_one_tree(inputs, target, 30, 1), target)
-
-
-def test_deep_forests_beat_shallow_ones_on_held_out_rows(frame, any_size):
+def test_deep_forests_beat_shallow_ones_on_held_out_rows(frame, monkeypatch):
+    monkeypatch.setattr(forests, "GROVE_TREES", 8)
     inputs = np.random.default_rng(0).uniform(-2, 2, (1200, 3))
     inputs[::3] = 1
     target = np.sin(2 * inputs[:, 0]) * 5 + inputs[:, 1] ** 2
@@ -66,10 +38,18 @@ def test_tree_classifiers_learn_three_classes_from_few_or_many_inputs(frame, wid
         assert np.mean(values(model.transform(test), F.col("label") == F.col("prediction"))) > 0.9
 
 
+def test_a_smaller_forest_is_the_same_whether_or_not_it_shares_its_trees(frame):
+    inputs = np.random.default_rng(0).uniform(-2, 2, (200, 2))
+    small, split = ForestSetting(5, 2), examples(frame, inputs, inputs.prod(axis=1))
+    alone, shared = (forest_predictions(*split, grid).toPandas() for grid in ([small], [small, ForestSetting(9, 2)]))
+    shared = shared.pivot(index="row_id", columns="setting", values="prediction")
+    assert list(alone.sort_values("row_id").prediction) == list(shared[0]) != list(shared[1])
+
+
 def test_importances_favour_the_informative_input_and_ignore_a_constant(frame):
     inputs = np.random.default_rng(0).uniform(0, 1, (400, 3)) * [1, 1, 0]
     train, _ = examples(frame, inputs, inputs[:, 1] > 0.5)
-    noise, signal, constant = classifiers.fit_forest_classifier(train, 2, n_trees=40).importances()
+    noise, signal, constant = classifiers.fit_forest_classifier(train, 2, n_trees=40).featureImportances.toArray()
     assert signal > 0.8 and constant == 0 and noise + signal == pytest.approx(1)
 
 
@@ -78,30 +58,47 @@ def test_patience_ignores_scores_after_the_stop(scores, best):
     assert boosting.best_until_stop(scores, patience=2) == best
 
 
-def test_boosting_uses_categories_and_missing_values_and_survives_saving(spark, frame, tmp_path):
+def test_boosting_tells_200_categories_apart_uses_missing_values_and_survives_saving(spark, frame, tmp_path):
     random = np.random.default_rng(0)
-    category, x, is_missing = random.integers(0, 8, 1600), random.uniform(0, 1, 1600), random.random(1600) < 0.2
-    target = 10 * (category % 2) + np.where(is_missing, -8, 6 * x) + random.normal(size=1600)
+    category, x, is_missing = random.integers(0, 200, 4000), random.uniform(0, 1, 4000), random.random(4000) < 0.2
+    target = 30 * (category % 2) + np.where(is_missing, -8, 6 * x) + random.normal(size=4000)
     inputs = np.column_stack([category.astype(float), np.where(is_missing, None, x)])
     train, valid = examples(frame, inputs, target, as_vector=False)
-    settings = boosting.BoostingSettings(rate=0.3, max_depth=3, min_leaf=5, patience=5, max_rounds=42, trees_per_pass=5)
-    model, scores = boosting.fit_with_early_stopping(train, valid, rmse, settings, categorical=[0])
-    assert min(scores) == scores[model.rounds - 1] < 1.15 and len(scores) == min(model.rounds + 5, 42)
+    settings = boosting.BoostingSettings(rate=0.3, max_depth=3, min_leaf=5, patience=3, max_rounds=24)
+    model, scores = boosting.fit_with_early_stopping(train, valid, rmse, settings, {0: 200})
+    assert min(scores) == scores[model.rounds - 1] < 1.15 and len(scores) == min(model.rounds + 3, 24)
+    by_code = model.stages()(np.column_stack([[*range(200), -1, 5000], np.zeros(202)]))[:, -1]
+    assert list(by_code[:200] > 15) == [False, True] * 100 and np.isfinite(by_code).all()
 
     model.save(spark, str(tmp_path / "model"))
     loaded = boosting.BoostedTrees.load(spark, str(tmp_path / "model"))
     assert loaded.transform(valid).agg(rmse("label", "prediction")).first()[0] == pytest.approx(min(scores))
 
 
-def test_growing_trees_together_is_as_accurate_as_one_at_a_time(frame):
+def test_each_round_fits_the_residuals_of_the_one_before_at_the_rate(frame):
     random = np.random.default_rng(0)
-    inputs = random.uniform(-2, 2, (3000, 4))
-    train, test = examples(frame, inputs, inputs[:, 0] * 3 + inputs[:, 1] ** 2 + random.normal(size=3000))
-    together = boosting.fit_boosted_trees(train.drop("features"), 60, boosting.BoostingSettings(max_depth=4))
-    successive = GBTRegressor(maxIter=30, maxDepth=4, minInstancesPerNode=50, stepSize=0.025).fit(train)
-    scored = together.transform(test.drop("features")), successive.transform(test)
-    ours, theirs = (rows.agg(rmse("label", "prediction")).first()[0] for rows in scored)
-    assert together.rounds == 60 and ours < 1.05 * theirs
+    inputs = random.uniform(-2, 2, (800, 2))
+    target = inputs[:, 0] * 3 + inputs[:, 1] ** 2 + random.normal(size=800)
+    train, _ = examples(frame, inputs, target, as_vector=False)
+    model = boosting.fit_boosted_trees(train, 6, boosting.BoostingSettings(max_depth=2, row_share=1))
+    inputs, target, gain = *(np.delete(column, np.s_[::4], axis=0) for column in (inputs, target)), 0
+    stages = np.column_stack([np.zeros(600), model.stages()(inputs)]).T
+    for before, after, rate in zip(stages, stages[1:], [1] + [0.05] * 5, strict=False):
+        residuals, leaves = target - before, np.unique((after - before).round(9), return_inverse=True)[1]
+        means = (np.bincount(leaves, residuals) / np.bincount(leaves))[leaves]
+        np.testing.assert_allclose(after - before, rate * means, atol=1e-9)
+        gain += 600 * (residuals.var() - (residuals - means).var())
+    gains, splits = model.gains(2)
+    assert gains.sum() == pytest.approx(gain) and 6 <= splits.sum() <= 18
+
+
+def test_gradients_do_not_depend_on_the_shards(frame):
+    inputs = np.random.default_rng(0).normal(size=(80, 4))
+    train, _ = examples(frame, inputs, inputs[:, 0] > 0, as_vector=False)
+    net, kept = network.initial_network([4, 8, 2]), np.delete(inputs, np.s_[::4], axis=0)
+    found = network.mean_gradients(train.withColumn("label", F.col("label").cast("int")).repartition(7), net, "inputs")
+    for summed, whole in zip(found, net.gradients(kept, (kept[:, 0] > 0) * 1), strict=True):
+        np.testing.assert_allclose(summed, whole, atol=1e-6)
 
 
 def test_network_gradients_agree_with_finite_differences():
@@ -124,12 +121,16 @@ def test_training_stops_early_and_restores_the_best_state(frame):
     inputs = np.random.default_rng(0).normal(size=(4000, 4))
     train, valid = examples(frame, inputs, inputs[:, 0] > 0, as_vector=False)
     train, valid = (rows.withColumn("label", F.col("label").cast("int")) for rows in (train, valid))
-    start = network.initial_network([4, 128, 2])
-    _, score, _ = network.fit_mlp(lambda _: train, valid, start, "inputs", epochs=4)
+    start = network.initial_network([4, 512, 2])
+
+    def steps(epoch):
+        return network.random_batches(train, "row_id", 5, epoch)
+
+    _, score, _ = network.fit_mlp(steps, valid, start, "inputs", epochs=4)
     assert score.accuracy > 0.9
 
     contrary = valid.withColumn("label", 1 - F.col("label"))
-    best, score, history = network.fit_mlp(lambda _: train, contrary, start, "inputs", epochs=9, patience=2)
+    best, score, history = network.fit_mlp(lambda _: [train], contrary, start, "inputs", epochs=9, patience=2)
     assert len(history) == 3 and score == history[0] == pytest.approx(network.evaluate(contrary, best, "inputs"))
 
 
