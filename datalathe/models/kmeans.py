@@ -1,15 +1,14 @@
 """k-means with many starts, all of which share their passes over the data.
 
 MLlib fits one start at a time, so 20 starts for each of seven k would scan the table thousands of times.
-Here each start is first settled on a small weighted sample, and then one Lloyd pass over all rows moves
-the centres of every start that has not converged yet.
+Here each start is first settled on a weighted sample of its own, and then one Lloyd pass over all rows
+moves the centres of every start that has not converged yet.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,8 @@ from datalathe.operators.batches import (
     to_matrix,
 )
 from datalathe.operators.linalg import Moments, vector_moments
-from datalathe.runtime import checkpoint, parallelism, tasks_for
+from datalathe.operators.tiling import by_task
+from datalathe.runtime import checkpoint, tasks_for
 
 SEED_SAMPLE = 2048
 MAX_PASSES = 300
@@ -64,33 +64,34 @@ def _seed_centres(sample: np.ndarray, weights: np.ndarray, k: int, random: np.ra
     return centres[np.lexsort(centres.T)]
 
 
-def _weighted_sample(sites: DataFrame, moments: Moments, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample that favours remote points (Bachem, Lucic and Krause, 2018), so small groups get seeds."""
+def _starts(sites: DataFrame, moments: Moments, ks: Sequence[int], restarts: int, seed: int) -> list[np.ndarray]:
+    """The starting centres of every start and k; a k above the number of distinct points is lowered to it.
+
+    Each start draws a priority sample of its own from the whole table. It favours remote points (Bachem, Lucic
+    and Krause, 2018), so that small groups get seeds.
+    """
+
+    def settle(drawn: pa.Table) -> pa.Table:
+        drawn, start = drawn.sort_by([("priority", "descending")]), drawn["task"][0].as_py()
+        bar = drawn["priority"][SEED_SAMPLE].as_py() if drawn.num_rows > SEED_SAMPLE else 0.0
+        kept = drawn.slice(0, SEED_SAMPLE)
+        weights = kept["weight"].to_numpy() * np.maximum(1, bar / kept["importance"].to_numpy())
+        sample, sizes = to_matrix(kept["vector"]), sorted({min(k, kept.num_rows) for k in ks})
+        found = (_seed_centres(sample, weights, k, np.random.default_rng([seed, k, start])) for k in sizes)
+        return pa.table({"centres": [centres.ravel() for centres in found]})
+
     remoteness = squared_distance("vector", constant_array(moments.mean.tolist(), "double"))
     importance = F.col("weight") * (1 + remoteness / (float(moments.scatter.trace()) / moments.n or 1.0))
     # Hashing in single precision keeps a point's draw when its scaling differs in the last digit between runs.
-    draw = seeded_uniform(seed, F.col("vector").cast("array<float>"))
-    ranked = sites.withColumn("importance", importance).withColumn("priority", F.col("importance") / draw)
-    contenders = ranked.where(F.col("priority") >= sites.count() / (4 * SEED_SAMPLE))
-    drawn = contenders.orderBy(F.desc("priority")).limit(SEED_SAMPLE + 1).toArrow()
-    bar = drawn["priority"][-1].as_py() if drawn.num_rows > SEED_SAMPLE else 0.0
-    kept = drawn.slice(0, SEED_SAMPLE)
-    return to_matrix(kept["vector"]), kept["weight"].to_numpy() * np.maximum(1, bar / kept["importance"].to_numpy())
-
-
-def _starts(sites: DataFrame, moments: Moments, ks: Sequence[int], restarts: int, seed: int) -> list[np.ndarray]:
-    """The distinct starting centres for every k; a k above the number of distinct points is lowered to it."""
-    sample, weights = _weighted_sample(sites, moments, seed)
-    runs = list(product(range(restarts), sorted({min(k, len(sample)) for k in ks})))
-
-    def settle(batch: pa.RecordBatch) -> list[pa.Array]:
-        chosen = (runs[number] for number in batch["id"].to_pylist())
-        found = (_seed_centres(sample, weights, k, np.random.default_rng([seed, k, start])) for start, k in chosen)
-        return [pa.array([centres.ravel() for centres in found])]
-
-    numbers = sites.sparkSession.range(len(runs), numPartitions=min(len(runs), parallelism(sites)))
-    distinct = {tuple(row.centres) for row in map_batches(numbers, settle, "centres array<double>").collect()}
-    return [np.reshape(centres, (-1, sample.shape[1])) for centres in sorted(distinct)]
+    draw = seeded_uniform(seed, "task", F.col("vector").cast("array<float>"))
+    contenders = (
+        sites.withColumn("importance", importance)
+        .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))))
+        .withColumn("priority", F.col("importance") / draw)
+        .where(F.col("priority") >= sites.count() / (4 * SEED_SAMPLE))
+    )
+    settled = by_task(contenders, restarts).applyInArrow(settle, "centres array<double>")
+    return [np.reshape(row.centres, (-1, len(moments.mean))) for row in sorted(settled.collect())]
 
 
 def _lloyd_pass(sites: DataFrame, starts: Sequence[np.ndarray]) -> list[np.ndarray]:

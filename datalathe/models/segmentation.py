@@ -25,7 +25,7 @@ def choose_k(points: DataFrame, id_column: str, ks: Sequence[int], restarts: int
     distinct = points.select("vector").distinct().limit(max(ks) + 1).count()
     centres = fit_kmeans(points, [k for k in ks if k < distinct], restarts, seed)
     assigned = checkpoint(assign_clusters(points.select(F.col(id_column).alias("id"), "vector"), centres))
-    scores = dict(silhouette(assigned.withColumnRenamed("k", "run"), seed).dropna().collect())
+    scores = dict(silhouette(assigned.withColumnRenamed("k", "run"), seed=seed).drop("n").dropna().collect())
     best = max(sorted(scores), key=scores.get, default=None)
     rows = [(*row, scores.get(row.k), row.k == best) for row in sorted(clustering_costs(assigned, centres).collect())]
     schema = "k int, n bigint, sizes array<bigint>, cost double, silhouette double, chosen boolean"
@@ -49,7 +49,8 @@ def dbscan_search(
     less noise, then to the smaller radius, then to fewer neighbours.
     """
     spark, settings = points.sparkSession, settings_grid(radii, min_samples)
-    labelled = checkpoint(dbscan_grid(points.select(id_column, "vector"), id_column, radii, min_samples))
+    points = points.select(id_column, "vector")
+    labelled = checkpoint(dbscan_grid(points, id_column, radii, min_samples).drop("vector"))
     is_noise = F.col("cluster") == NOISE
     signature = F.bit_xor(F.xxhash64(id_column, "cluster"))
     tallies = labelled.groupBy("setting").agg(F.max("cluster") + 1, *map(F.count_if, (is_noise, ~is_noise)), signature)
@@ -60,9 +61,9 @@ def dbscan_search(
             twins[setting] = first_with.setdefault(signed, setting)
 
     # Neighbouring settings often give the very same clustering, which is scored once.
-    members = labelled.where(F.col("setting").isin(*first_with.values()) & ~is_noise)
+    members = labelled.where(F.col("setting").isin(*first_with.values()) & ~is_noise).join(points, id_column)
     members = members.select("setting", id_column, "cluster", "vector").toDF("run", "id", "cluster", "vector")
-    measured = dict(silhouette(members).collect()) if twins else {}
+    measured = dict(silhouette(members).drop("n").collect()) if twins else {}
     scores = {setting: measured[twin] for setting, twin in twins.items()}
     best = min(scores, key=lambda setting: (-scores[setting], counts[setting][1], setting), default=None)
     rows = [(*setting, *counts[at], scores.get(at), at == best) for at, setting in enumerate(settings)]

@@ -1,15 +1,16 @@
-"""Silhouettes with plain Euclidean distance, at a cost that is linear in the number of rows.
-
-Every row is scored. Its mean distance to a cluster is exact while the cluster has at most ``PANEL_ROWS``
-members. For a larger one, the mean distance from the cluster's centre to its members is still exact,
-and only how much farther the row is than that centre is measured on a random panel of members. By the
-triangle inequality this difference never exceeds the mean distance itself, so even extreme outliers
-leave a relative standard error below 1 / sqrt(PANEL_ROWS).
+"""Mean silhouettes with plain Euclidean distance, to a given tolerance, without comparing all pairs.
+
+Two seeded samples follow from the tolerance ``t``. About ``(2 / t) ** 2`` rows of each mean are scored; as a
+silhouette lies between -1 and 1, that leaves a standard error of at most ``t / 2``. And a row is compared with
+about ``(1 / t) ** 2`` members of each cluster. The mean distance from a cluster's centre to its members is exact,
+and only how much farther the row is than that centre is measured on this panel. By the triangle inequality the
+difference never exceeds the mean distance itself, so even extreme outliers leave a relative standard error
+below ``t``. The scored rows are bounded and the panels are part of the table, so the work is linear in the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,12 @@ from datalathe.operators.joins import lookup
 from datalathe.operators.tiling import Side, meet_in_tiles
 from datalathe.runtime import checkpoint, collect_at_most
 
-PANEL_ROWS = 2048
+TOLERANCE = 0.02
 TILE_POINTS = 8192
 MAX_RUNS = 10_000
 
+_SCORED = ("run", "id", "cluster", "group_rows")
+
 
 def _offsets(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.linalg.norm(to_matrix(batch["vector"]) - to_matrix(batch["centre"]), axis=1)]
@@ -45,34 +48,43 @@ def _mean_distances(points: pa.Table, panels: pa.Table) -> Iterator[pa.RecordBat
         own = np.where(is_own & (size > 1), means * size / np.maximum(size - 1, 1), np.inf).min(axis=1)
         other = np.where(is_own, np.inf, means).min(axis=1)
         found = {"own": pa.array(own, mask=np.isinf(own)), "other": pa.array(other, mask=np.isinf(other))}
-        yield pa.record_batch({name: batch[name] for name in ("run", "id", "cluster")} | found)
+        yield pa.record_batch({name: batch[name] for name in _SCORED} | found)
 
 
-def silhouette_values(labelled: DataFrame, seed: int = 42) -> DataFrame:
-    """The ``silhouette`` of every ``(run int, id, cluster, vector)`` row; each run is one clustering.
+def silhouette_values(
+    labelled: DataFrame, by: Sequence[str] = ("run",), tolerance: float = TOLERANCE, seed: int = 42
+) -> DataFrame:
+    """The ``silhouette`` of enough ``(run int, id, cluster, vector)`` rows for the mean of each group ``by``.
 
+    Each run is one clustering, and ``group_rows`` is the size of the row's group before sampling.
     A point alone in its cluster scores 0, and all points of a run with a single cluster score null.
     """
     keys = ["run", "cluster"]
     (width,) = labelled.select(F.size("vector")).first() or (1,)
     centre = F.array(*(F.avg(F.get("vector", at)) for at in range(width)))
     centres = labelled.groupBy(*keys).agg(F.count("*").alias("size"), centre.alias("centre"))
-    centred, kept = lookup(labelled, centres, keys), [*keys, "id", "vector", "size"]
+    centres = centres.join(centres.groupBy(*by).agg(F.sum("size").alias("group_rows")), list(by))
+    centred, kept = lookup(labelled, centres, keys), [*_SCORED, "vector", "size"]
     points = checkpoint(map_batches(centred, _offsets, "offset double", kept))
     radii = points.groupBy(*keys).agg(F.avg("offset").alias("mean_offset"))
-    on_panel = seeded_uniform(seed, "id") * F.col("size") <= PANEL_ROWS
+    on_panel = seeded_uniform(seed, "id") * F.col("size") <= tolerance**-2
+    is_scored = seeded_uniform(seed + 1, "id") * F.col("group_rows") <= (2 / tolerance) ** 2
 
-    counts = collect_at_most(points.groupBy("run").agg(F.count("*"), F.count_if(on_panel)), MAX_RUNS, "clusterings")
-    scored = Side(points.drop("size", "offset"), TILE_POINTS, "id")
+    tallies = points.groupBy("run").agg(F.count_if(is_scored), F.count_if(on_panel))
+    counts = collect_at_most(tallies, MAX_RUNS, "clusterings")
+    scored = Side(points.where(is_scored).drop("size", "offset"), TILE_POINTS, "id")
     # Cutting by cluster keeps each panel in one piece.
-    panels = Side(points.where(on_panel).join(radii, keys), 4 * PANEL_ROWS, "cluster")
-    schema = labelled.select("run", "id", "cluster").schema.toNullable().toDDL() + ", own double, other double"
+    panels = Side(points.where(on_panel).join(radii, keys), TILE_POINTS, "cluster")
+    schema = points.select(*_SCORED).schema.toNullable().toDDL() + ", own double, other double"
     partial = meet_in_tiles(scored, panels, "run", {row.run: row[1:] for row in counts}, _mean_distances, schema)
     a, b = F.min("own"), F.min("other")
     value = F.when(b.isNotNull(), F.coalesce(safe_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
-    return partial.groupBy("run", "id", "cluster").agg(value.alias("silhouette"))
+    return partial.groupBy(*_SCORED).agg(value.alias("silhouette"))
 
 
-def silhouette(labelled: DataFrame, seed: int = 42) -> DataFrame:
-    """The mean ``silhouette`` of each ``run``."""
-    return silhouette_values(labelled, seed).groupBy("run").agg(F.avg("silhouette").alias("silhouette"))
+def silhouette(
+    labelled: DataFrame, by: Sequence[str] = ("run",), tolerance: float = TOLERANCE, seed: int = 42
+) -> DataFrame:
+    """The exact row count ``n`` and the mean ``silhouette`` of each run, or of each run and cluster."""
+    groups = silhouette_values(labelled, by, tolerance, seed).groupBy(*by, F.col("group_rows").alias("n"))
+    return groups.agg(F.avg("silhouette").alias("silhouette"))

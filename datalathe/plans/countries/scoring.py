@@ -94,11 +94,14 @@ def country_priority_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's size, its code in sorted label order and its neediest country, to check how the cuts fell."""
-    tier = "priority_tier"
+    tier, code = "priority_tier", "priority_tier_code"
     scored = add_priority(read_countries(spark, data_dir)).select(tier, "country", "priority_score")
-    sizes = encoding.label_encode(profiling.value_counts(scored, tier), tier, encoding.fit_label_codes(scored, tier))
-    neediest = best_row(scored, ["priority_score", "country"], [False, True], [tier])
-    return sizes.join(neediest, tier).toDF(tier, "n", "code", "neediest_country", "top_score")
+    codes = encoding.fit_label_codes(scored, tier)
+    coded = encoding.label_encode(scored, tier, codes).drop(tier)
+    neediest = best_row(coded, ["priority_score", "country"], [False, True], [code])
+    summary = profiling.value_counts(coded, code).join(neediest, code).toDF(code, "n", "neediest_country", "top_score")
+    named = encoding.label_decode(summary, tier, codes)
+    return named.select(tier, "n", F.col(code).alias("code"), "neediest_country", "top_score")
 
 
 def country_pca(spark: SparkSession, data_dir: str) -> DataFrame:

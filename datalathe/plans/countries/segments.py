@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.models.dbscan import dbscan
 from datalathe.models.kmeans import kmeans
 from datalathe.models.segmentation import Segment, SegmentNames, choose_k, cluster_profile, dbscan_search, name_segments
-from datalathe.models.silhouette import silhouette_values
+from datalathe.models.selection import Learner
+from datalathe.models.silhouette import TOLERANCE, silhouette
 from datalathe.operators.joins import lookup
-from datalathe.plans.countries.classification import compare_tier_classifiers
+from datalathe.plans.countries.classification import LEARNERS, compare_tier_classifiers
 from datalathe.plans.countries.scoring import (
     INDICATORS,
     add_priority,
@@ -78,11 +81,12 @@ def country_segment_profiles(spark: SparkSession, data_dir: str, k: int = N_SEGM
     return profile.select(*profile.columns[:2], total, *profile.columns[2:])
 
 
-def country_tier_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_tier_silhouette(spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE) -> DataFrame:
     """How well the priority tiers separate in indicator space, for each tier and for ``all``."""
     points = standardized_points(add_priority(read_countries(spark, data_dir)))
     tiers = points.select(F.lit(0), "country", "priority_tier", "vector").toDF("run", "id", "cluster", "vector")
-    means = silhouette_values(tiers).rollup("cluster").agg(F.count("*"), F.avg("silhouette"))
+    by_tier = silhouette(tiers, ["run", "cluster"], tolerance)
+    means = by_tier.rollup("cluster").agg(F.sum("n"), F.sum(F.col("n") * F.col("silhouette")) / F.sum("n"))
     return means.toDF("tier", "n", "silhouette").fillna({"tier": "all"})
 
 
@@ -98,7 +102,9 @@ def country_dbscan_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return dbscan_search(_points(spark, data_dir), "country", RADII, MIN_SAMPLES).report
 
 
-def segment_report(countries: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+def segment_report(
+    countries: DataFrame, learners: Mapping[str, Learner] = LEARNERS
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Score, classify and cluster distinct countries; returns their rows and the evidence for each choice."""
     scored = checkpoint(add_priority(countries))
     points = standardized_points(scored)
@@ -113,7 +119,7 @@ def segment_report(countries: DataFrame) -> tuple[DataFrame, dict[str, DataFrame
         labels = search.labels if search.chosen else dbscan(located, "country", DEFAULT_EPS, DEFAULT_MIN_SAMPLES)
         return labels.select("country", F.col("cluster").alias("dbscan_cluster")), search.report
 
-    steps = [by_centres, by_density, lambda: compare_tier_classifiers(scored)]
+    steps = [by_centres, by_density, lambda: compare_tier_classifiers(scored, learners)]
     (clusters, profile), (dense_groups, density_report), classifiers = run_concurrently(scored.sparkSession, steps)
     segments = lookup(clusters, profile.select("cluster", *Segment._fields), ["cluster"])
     joined = classifiers.predict(scored).join(segments, "country", "left").join(dense_groups, "country", "left")
@@ -123,12 +129,14 @@ def segment_report(countries: DataFrame) -> tuple[DataFrame, dict[str, DataFrame
     return checkpoint(joined.select("country", *priority, *clustering)), evidence
 
 
-def country_intelligence_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def country_intelligence_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learners: Mapping[str, Learner] = LEARNERS
+) -> DataFrame:
     """One row per country: score, tier, predicted tier, both clusterings, segment name and recommended action.
 
     The table is written as CSV, neediest first, beside the data profile and the evidence for each choice.
     """
-    result, evidence = segment_report(read_countries(spark, data_dir))
+    result, evidence = segment_report(read_countries(spark, data_dir), learners)
     reports = {
         "countries": result.orderBy(F.desc_nulls_last("priority_score"), "country"),
         "data_quality": quality_profile(read_indicators(spark, data_dir)),

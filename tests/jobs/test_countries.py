@@ -1,12 +1,20 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
+from datalathe.models.kmeans import fit_kmeans
 from datalathe.plans.countries import classification, scoring, segments, sql
 from tests import brute_force
 from tests.compare import run_sql
 from tests.helpers import read_input, read_report
 
 INDICATORS = list(scoring.INDICATORS)
+# Small ensembles, because every level of every boosted tree is a Spark job and the jobs fit each model six times.
+QUICK = classification.LEARNERS | {
+    "random_forest": partial(classification.LEARNERS["random_forest"], n_trees=30),
+    "boosted_trees": partial(classification.LEARNERS["boosted_trees"], rounds=4, rate=0.3),
+}
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +88,11 @@ def test_every_k_gets_a_cheap_clustering(spark, data_dir, points):
     found = segments.country_choose_k(spark, data_dir).collect()
     assert [row.k for row in found] == list(range(2, 9))
     assert [row for row in found if row.chosen] == [max(found, key=lambda row: row.silhouette)]
+    located = scoring.standardized_points(scoring.read_countries(spark, data_dir))
+    centres, gaps = fit_kmeans(located, range(2, 9), 20), brute_force.distances(points, points)
     for row in found:
+        labels = brute_force.distances(points, centres[row.k]).argmin(axis=1)
+        assert row.silhouette == pytest.approx(brute_force.silhouettes(gaps, labels).mean(), abs=0.02)
         assert sum(row.sizes) == row.n_countries == len(points) and len(row.sizes) == row.k
         assert row.cost <= 1.05 * brute_force.kmeans_cost(points, row.k, 20)
 
@@ -88,7 +100,7 @@ def test_every_k_gets_a_cheap_clustering(spark, data_dir, points):
 @pytest.fixture(scope="module")
 def report(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("countries")
-    return by_country(segments.country_intelligence_report(spark, data_dir, str(folder))), folder
+    return by_country(segments.country_intelligence_report(spark, data_dir, str(folder), QUICK)), folder
 
 
 def test_the_report_covers_every_country(report, countries):
@@ -110,6 +122,24 @@ def test_the_reported_classifiers_beat_chance(report, countries):
     assert len(confusion) == 9 and accuracy == pytest.approx(board.test_accuracy.iloc[0])
 
 
+def test_the_comparison_and_the_confusion_counts_agree_with_the_report(spark, data_dir, report):
+    board = classification.country_classifier_comparison(spark, data_dir, learners=QUICK).toPandas()
+    board, reported = (table.sort_values("place") for table in (board, read_report(report[1] / "model_comparison")))
+    assert list(board.model) == list(reported.model) and list(board.test_f1) == pytest.approx(list(reported.test_f1))
+    assert list(board.cv_f1_std) == pytest.approx([np.std(scores) for scores in board.fold_f1])
+
+    cells = classification.country_tier_confusion(spark, data_dir, QUICK).toPandas()
+    counts = cells.pivot(index="actual_tier", columns="predicted_tier", values="n")
+    assert set(cells.model) == {board.model.iloc[0]} and counts.shape == (3, 3)
+    assert cells.groupby("actual_tier").support.max().equals(counts.sum(axis=1))
+    assert np.mean(2 * np.diag(counts) / (counts.sum() + counts.sum(axis=1))) == pytest.approx(board.test_f1.iloc[0])
+
+
+def test_the_density_search_on_its_own_equals_the_reported_one(spark, data_dir, report):
+    alone = segments.country_dbscan_search(spark, data_dir).toPandas()
+    np.testing.assert_allclose(alone.astype(float), read_report(report[1] / "density_search").astype(float))
+
+
 def test_the_reported_density_search_equals_separate_runs(report, points):
     search, gaps = read_report(report[1] / "density_search"), brute_force.distances(points, points)
     assert len(search) == 48 and search.silhouette[search.chosen].item() == search.silhouette.max()

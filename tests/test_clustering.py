@@ -61,7 +61,6 @@ def labelled(frame, points, *clusterings):
 
 
 def test_silhouettes_of_small_clusters_are_exact(frame, monkeypatch):
-    monkeypatch.setattr(silhouette, "PANEL_ROWS", 10)
     monkeypatch.setattr(silhouette, "TILE_POINTS", 40)
     points, labels = blobs([50, 51]), np.arange(101) // 10
     found = silhouette.silhouette_values(labelled(frame, points, labels, np.zeros(101))).toPandas().sort_values("id")
@@ -70,15 +69,27 @@ def test_silhouettes_of_small_clusters_are_exact(frame, monkeypatch):
     assert found.silhouette[found.run == 1].isna().all()
 
 
-def test_panels_stay_accurate_despite_an_extreme_outlier(frame, monkeypatch):
-    monkeypatch.setattr(silhouette, "PANEL_ROWS", 300)
+def test_panels_stay_accurate_despite_an_extreme_outlier(frame):
     points, labels = blobs([1500, 1500]), np.repeat([0, 1], 1500)
     points[0] = 5000
     expected = brute_force.silhouettes(brute_force.distances(points, points), labels).mean()
-    found = silhouette.silhouette(labelled(frame, points, labels)).first()
+    found = silhouette.silhouette(labelled(frame, points, labels), tolerance=0.06).first()
     assert found.silhouette == pytest.approx(expected, abs=0.01)
 
 
+def test_thousands_of_small_clusters_are_scored_without_comparing_all_pairs(frame):
+    random, labels = np.random.default_rng(0), np.arange(6000) // 3
+    points = random.uniform(0, 100, (2000, 2))[labels] + random.normal(0, 0.5, (6000, 2))
+    gaps = (brute_force.distances(part, points) for part in np.split(points, 12))
+    means = np.vstack([part.reshape(-1, 2000, 3).mean(axis=2) for part in gaps])
+    own = means[np.arange(6000), labels] * 1.5
+    means[np.arange(6000), labels] = np.inf
+    expected = np.mean((means.min(axis=1) - own) / np.maximum(means.min(axis=1), own))
+    scored = silhouette.silhouette_values(labelled(frame, points, labels), tolerance=0.04).toPandas()
+    assert len(scored) < 3000 and set(scored.group_rows) == {6000}
+    assert scored.silhouette.mean() == pytest.approx(expected, abs=0.02)
+
+
 def test_kmeans_finds_a_tiny_remote_group_beyond_its_sample(frame):
     points = np.vstack([blobs([3000, 3000]), [[900, 900, 900]] * 2])
     found = kmeans(table(frame, points), "id", 3, restarts=3).toPandas().sort_values("id")
