@@ -1,7 +1,11 @@
-"""Divide vectors into cells around fitted centres, and send queries only to the cells that concern them."""
+"""Divide vectors into cells around fitted centres, and send queries only to the cells that concern them.
+
+A table of n rows gets the root of n cells, which balances the search among the centres against that in a cell.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,15 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.operators.batches import from_mask, map_batches, nearest_centres, squared_distances, to_matrix
+from datalathe.operators.batches import (
+    MATRIX_ENTRIES,
+    from_mask,
+    map_batches,
+    nearest_centres,
+    squared_distances,
+    to_matrix,
+)
 from datalathe.operators.splits import bounded_sample
 from datalathe.operators.tiling import Comparison, Side, meet_in_tiles
 from datalathe.runtime import checkpoint
 
-CELL_ROWS = 2048
-MIN_CELLS, MAX_CELLS = 16, 4096
 TILE_ROWS = 8192
-_SAMPLE_PER_CELL = 16
+# The centres are fitted on this many rows per cell, but on no more than the bound, which still leaves one each.
+SAMPLE_PER_CELL, MAX_SAMPLE = 16, 2**18
 _CENTRE_PASSES = 8
 _ROUNDING_SLACK = 1e-6
 
@@ -35,7 +45,7 @@ def _fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CellMap:
-    """The centre, radius and row count of at most ``MAX_CELLS`` cells; a row belongs to its nearest centre."""
+    """The centre, radius and row count of each cell; a row belongs to its nearest centre."""
 
     centres: np.ndarray
     radii: np.ndarray
@@ -67,27 +77,34 @@ class CellMap:
         return at_least <= np.reshape(reach, (-1, 1)) + _ROUNDING_SLACK * np.sqrt(squared.max(axis=1, keepdims=True))
 
 
-def divide_into_cells(corpus: DataFrame) -> tuple[DataFrame, CellMap | None]:
-    """Add ``cell`` to checkpointed rows that have a ``vector``. The map is ``None`` if there are no rows."""
-    n = corpus.count()
-    if n == 0:
-        return corpus.withColumn("cell", F.lit(0)), None
-    cells = min(max(MIN_CELLS, n // CELL_ROWS), MAX_CELLS)
-    sample = bounded_sample(corpus.select("vector"), "vector", cells * _SAMPLE_PER_CELL, n).toArrow()
-    centres = _fit_centres(to_matrix(sample["vector"]), cells)
+def place_in_cells(rows: DataFrame, cell_map: CellMap) -> tuple[DataFrame, CellMap]:
+    """Add ``cell`` to further rows that have a ``vector``, and count them into the map. The centres stay."""
+    centres = cell_map.centres
 
     def place(batch: pa.RecordBatch) -> list[np.ndarray]:
         vectors = to_matrix(batch["vector"])
         owners = nearest_centres(vectors, centres)
         return [owners.astype(np.int32), np.linalg.norm(vectors - centres[owners], axis=1)]
 
-    placed = checkpoint(map_batches(corpus, place, "cell int, _offset double", keep=corpus.columns))
-    radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), dtype=np.int64)
+    placed = checkpoint(map_batches(rows, place, "cell int, _offset double", keep=rows.columns))
+    radii, sizes = cell_map.radii.copy(), cell_map.sizes.copy()
     for cell, radius, size in placed.groupBy("cell").agg(F.max("_offset"), F.count("*")).collect():
-        radii[cell], sizes[cell] = radius, size
+        radii[cell], sizes[cell] = max(radii[cell], radius), sizes[cell] + size
     return placed.drop("_offset"), CellMap(centres, radii, sizes)
 
 
+def divide_into_cells(corpus: DataFrame) -> tuple[DataFrame, CellMap | None]:
+    """Add ``cell`` to stored or checkpointed rows that have a ``vector``. The map is ``None`` if there are no rows."""
+    n = corpus.count()
+    if n == 0:
+        return corpus.withColumn("cell", F.lit(0)), None
+    cells = math.ceil(math.sqrt(n))
+    size = max(cells, min(cells * SAMPLE_PER_CELL, MAX_SAMPLE))
+    sample = bounded_sample(corpus.select("vector"), "vector", size, n).toArrow()
+    centres = _fit_centres(to_matrix(sample["vector"]), cells)
+    return place_in_cells(corpus, CellMap(centres, np.zeros(len(centres)), np.zeros(len(centres), np.int64)))
+
+
 def visit_cells(
     queries: DataFrame,
     members: DataFrame,
@@ -98,10 +115,12 @@ def visit_cells(
 ) -> DataFrame:
     """Send queries to the cells that ``choose`` marks, and ``compare`` them there with the cells' members.
 
-    The first column of each side identifies its rows.
+    The first column of each side identifies its rows. Members of cells that no query visits are not read.
     """
-    routed = map_batches(queries, lambda batch: [from_mask(choose(batch))], "cells array<int>", keep=queries.columns)
+    at_once = math.ceil(MATRIX_ENTRIES / len(cell_map.centres))
+    routed = map_batches(queries, lambda rows: [from_mask(choose(rows))], "cells array<int>", queries.columns, at_once)
     visits = checkpoint(routed).select(*queries.columns, F.explode("cells").alias("cell"))
     sizes = {cell: (visitors, cell_map.sizes[cell]) for cell, visitors in visits.groupBy("cell").count().collect()}
-    sides = (Side(rows, TILE_ROWS, rows.columns[0]) for rows in (visits, members))
+    visited = members.where(f"cell in ({', '.join(map(str, [-1, *sizes]))})")
+    sides = (Side(rows, TILE_ROWS, rows.columns[0]) for rows in (visits, visited))
     return meet_in_tiles(*sides, "cell", sizes, compare, schema)

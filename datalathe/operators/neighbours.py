@@ -1,6 +1,6 @@
 """Nearest neighbours between tables of vectors, without joining all pairs.
 
-A query travels only to the cells or hash buckets that can hold its neighbours, is compared there with one
+A query travels only to the cells that can hold its neighbours, is compared there with one
 bounded tile at a time, and leaves each with at most ``k`` hits.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from datalathe.operators.batches import BATCH_ROWS, limited, to_matrix, with_distances
 from datalathe.operators.cells import CellMap, divide_into_cells, visit_cells
-from datalathe.operators.hashing import fit_hash_tables, visit_buckets
 from datalathe.operators.joins import FINGERPRINT, with_fingerprint
 from datalathe.operators.ordering import top_k
 from datalathe.operators.splits import bounded_sample
@@ -52,9 +51,8 @@ def _best_hits(hits: DataFrame, k: int) -> DataFrame:
     return top_k(hits, ["distance", "neighbor_id"], k, ["query_id"])
 
 
-def _search_cells(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, choose: Callable) -> DataFrame:
-    hits = visit_cells(queries, members, cell_map, choose, partial(_best_in_tile, k=k), _hit_schema(queries, members))
-    return _best_hits(hits, k)
+def _tile_hits(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, choose: Callable) -> DataFrame:
+    return visit_cells(queries, members, cell_map, choose, partial(_best_in_tile, k=k), _hit_schema(queries, members))
 
 
 def search_exactly(
@@ -62,19 +60,19 @@ def search_exactly(
 ) -> DataFrame:
     """The true ``k`` nearest members within the squared ``max_distance``.
 
-    A first visit to the query's own cell bounds its k-th distance, and that bound rules out other cells.
+    A first visit to the query's own cell bounds its k-th distance, and that bound rules out most other cells.
     """
 
     def own_cells(batch: pa.RecordBatch) -> np.ndarray:
         return cell_map.closest(to_matrix(batch["vector"]), 1, k)
 
-    def cells_in_reach(batch: pa.RecordBatch) -> np.ndarray:
-        return cell_map.within(to_matrix(batch["vector"]), batch["reach"].to_numpy())
+    def others_in_reach(batch: pa.RecordBatch) -> np.ndarray:
+        return cell_map.within(to_matrix(batch["vector"]), batch["reach"].to_numpy()) & ~own_cells(batch)
 
-    first = _search_cells(queries, members, cell_map, k, own_cells)
+    first = checkpoint(_best_hits(_tile_hits(queries, members, cell_map, k, own_cells), k))
     bounds = first.groupBy("query_id").agg(F.sqrt(F.least(F.max("distance"), F.lit(max_distance))).alias("reach"))
-    hits = _search_cells(queries.join(bounds, "query_id"), members, cell_map, k, cells_in_reach)
-    return hits.where(F.col("distance") <= max_distance)
+    further = _tile_hits(queries.join(bounds, "query_id"), members, cell_map, k, others_in_reach)
+    return _best_hits(first.drop("place").union(further).where(F.col("distance") <= max_distance), k)
 
 
 def _sampled_neighbours(sample: DataFrame, members: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,35 +91,41 @@ def _sampled_neighbours(sample: DataFrame, members: DataFrame, k: int) -> tuple[
     return to_matrix(asked["vector"])[found["query_id"].to_numpy()], to_matrix(found["vector"])
 
 
-def search_approximately(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, recall: float) -> DataFrame:
-    """About the share ``recall`` of the true ``k`` nearest members.
-
-    The true neighbours of some sampled queries show how many cells a query must visit for that. If hash
-    tables reach the same recall with less work, as on very large corpora, they are used instead.
-    """
+def cells_for_recall(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, recall: float) -> int:
+    """How many cells a query must visit to find that share of its neighbours, measured on a sample of queries."""
     n_queries = queries.count()
     if n_queries == 0:
-        return _no_hits(queries, members)
-    asked, wanted = _sampled_neighbours(bounded_sample(queries, "query_id", CALIBRATION_QUERIES, n_queries), members, k)
-    cells = cell_map.cells_needed(asked, wanted, recall)
-    distances_per_query = (cell_map.closest(asked, cells, k) @ cell_map.sizes).mean()
-    hashing = fit_hash_tables(asked, wanted, cell_map.sizes.sum(), recall, distances_per_query)
+        return 1
+    sample = bounded_sample(queries, "query_id", CALIBRATION_QUERIES, n_queries)
+    return cell_map.cells_needed(*_sampled_neighbours(sample, members, k), recall)
+
+
+def search_index(
+    queries: DataFrame,
+    members: DataFrame,
+    cell_map: CellMap | None,
+    k: int,
+    recall: float | None = None,
+    cells: int | None = None,
+) -> DataFrame:
+    """``nearest`` among members that already lie in cells, so that nothing is fitted.
+
+    A query visits its nearest ``cells`` cells if that number is given, else as many as ``recall`` takes, which
+    costs one scan of all members to measure. With neither, the search is exact.
+    """
+    queries = queries.select("query_id", "vector")
 
     def nearest_cells(batch: pa.RecordBatch) -> np.ndarray:
         return cell_map.closest(to_matrix(batch["vector"]), cells, k)
 
-    if hashing is None:
-        return _search_cells(queries, members, cell_map, k, nearest_cells)
-    found = visit_buckets(queries, members, hashing, partial(_best_in_tile, k=k), _hit_schema(queries, members))
-    hits = checkpoint(_best_hits(found.distinct(), k))
-    # A query whose buckets were nearly empty still gets its k neighbours, from the cells.
-    served = hits.where(F.col("place") == k).select("query_id")
-    late = _search_cells(queries.join(served, "query_id", "left_anti"), members, cell_map, k, nearest_cells)
-    return hits.join(served, "query_id", "left_semi").unionByName(late)
-
-
-def _no_hits(queries: DataFrame, members: DataFrame) -> DataFrame:
-    return small_frame(queries.sparkSession, [], f"{_hit_schema(queries, members)}, place int")
+    if cell_map is None:
+        hits = small_frame(queries.sparkSession, [], f"{_hit_schema(queries, members)}, place int")
+    elif recall is None and cells is None:
+        hits = search_exactly(queries, members, cell_map, k)
+    else:
+        cells = cells or cells_for_recall(queries, members, cell_map, k, recall)
+        hits = _best_hits(_tile_hits(queries, members, cell_map, k, nearest_cells), k)
+    return hits.select("query_id", "place", "neighbor_id", "distance")
 
 
 def nearest(queries: DataFrame, corpus: DataFrame, k: int, recall: float | None = None) -> DataFrame:
@@ -130,17 +134,9 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, recall: float | None
     Returns ``query_id``, ``place``, ``neighbor_id`` and the squared Euclidean ``distance``; ties go to the
     smaller id. The search is exact, unless a ``recall`` allows it to miss some of the true neighbours.
     """
-    queries = queries.select("query_id", "vector")
     # Of equal vectors only the k smallest ids can ever be returned, however many copies there are.
     candidates = top_k(with_fingerprint(corpus, "vector"), ["neighbor_id"], k, FINGERPRINT)
-    members, cell_map = divide_into_cells(checkpoint(candidates.select("neighbor_id", "vector")))
-    if cell_map is None:
-        hits = _no_hits(queries, members)
-    elif recall is None:
-        hits = search_exactly(queries, members, cell_map, k)
-    else:
-        hits = search_approximately(queries, members, cell_map, k, recall)
-    return hits.select("query_id", "place", "neighbor_id", "distance")
+    return search_index(queries, *divide_into_cells(checkpoint(candidates.select("neighbor_id", "vector"))), k, recall)
 
 
 def nearest_others(vectors: DataFrame, id_column: str, vector: str, k: int, recall: float | None = None) -> DataFrame:

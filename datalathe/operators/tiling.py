@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from datalathe.operators.joins import Lookup
 from datalathe.runtime import parallelism, small_frame
 
 GROUPS_PER_PARTITION = 16
@@ -77,20 +76,3 @@ def meet_in_tiles(
         return by_task(_place_in_tiles(side.rows.join(F.broadcast(layout), group), side, own, other, [task]), n_tasks)
 
     return _compare_tiles(deal(left, "_left", "_right"), deal(right, "_right", "_left"), compare, schema)
-
-
-def meet_in_buckets(left: Side, right: Side, bucket: str, compare: Comparison, schema: str) -> DataFrame:
-    """``meet_in_tiles`` for any number of groups, most of which fit one tile. Both sides must be cheap to rescan."""
-    marked = left.rows.select(bucket, F.lit(True).alias("is_left")).union(right.rows.select(bucket, F.lit(False)))
-
-    def pieces(belongs: Column, side: Side) -> Column:
-        return F.greatest(F.ceil(F.count_if(belongs) / side.tile_rows), F.lit(1)).cast("int")
-
-    counts = marked.groupBy(bucket).agg(pieces(F.col("is_left"), left), pieces(~F.col("is_left"), right))
-    crowded = Lookup(counts.toDF(bucket, "_lefts", "_rights").where("_lefts > 1 or _rights > 1"), [bucket])
-
-    def deal(side: Side, own: str, other: str) -> GroupedData:
-        counted = crowded.attach(side.rows, rescan=True).fillna(1, ["_lefts", "_rights"])
-        return _place_in_tiles(counted, side, own, other).groupBy(bucket, "_left", "_right")
-
-    return _compare_tiles(deal(left, "_left", "_right"), deal(right, "_right", "_left"), compare, schema)

@@ -11,12 +11,13 @@ from datalathe.functions.text import strip_white_space
 from datalathe.operators import retrieval
 from datalathe.operators.inference import ModelLoader, apply_model
 from datalathe.operators.joins import lookup
-from datalathe.operators.neighbours import nearest
+from datalathe.operators.neighbours import search_index
 from datalathe.operators.retrieval import Encoder, extractive_model, hashed_encoder
 from datalathe.runtime import checkpoint, scratch_folder, small_frame, spread
-from datalathe.sources.readers import read_corpus, read_table, table_path
+from datalathe.sources.readers import read_corpus, read_csv_leniently, read_table, table_path
+from datalathe.sources.schemas import SCHEMAS
 from datalathe.sources.vectors import VectorCollection
-from datalathe.sources.writers import publish
+from datalathe.sources.writers import publish, write_parquet
 
 HITS_PER_QUESTION = 2
 SEARCH_RECALL = 0.97
@@ -41,10 +42,11 @@ def check_encoder(collection: VectorCollection, encoder: Encoder) -> None:
 
 
 def index_passages(passages: DataFrame, collection: VectorCollection, encoder: Encoder, load_no: int = 1) -> None:
-    """Chunk passages, and embed and store only the chunks that the collection does not have yet."""
+    """Chunk passages, and embed, store and index only the chunks that the collection does not have yet."""
     check_encoder(collection, encoder)
-    new_chunks = collection.unseen(retrieval.chunk_documents(passages, "qa_id", "context"))
+    new_chunks = collection.unseen(retrieval.chunk_documents(passages, "qa_id", "context"), passages)
     collection.append(encoder(new_chunks, "chunk_text"), load_no)
+    collection.update_index()
 
 
 def check_searchable(collection: VectorCollection, encoder: Encoder) -> None:
@@ -63,13 +65,17 @@ def retrieve_prompts(
     encoder: Encoder = hashed_encoder,
     k: int = HITS_PER_QUESTION,
     recall: float | None = SEARCH_RECALL,
+    cells: int | None = None,
 ) -> DataFrame:
-    """The ``k`` nearest chunks of each non-blank ``(qa_id, question)``, and the prompt that quotes them."""
+    """The ``k`` nearest chunks of each non-blank ``(qa_id, question)``, and the prompt that quotes them.
+
+    The stored index is searched as it is; ``search_index`` explains ``recall`` and ``cells``.
+    """
     check_encoder(collection, encoder)
     stored = collection.read_vectors().withColumn("neighbor_id", F.struct(*collection.ids))
     asked = questions.select("qa_id", "question").where(strip_white_space("question") != "")
     queries = checkpoint(encoder(asked, "question").select("qa_id", "embedding").toDF("query_id", "vector"))
-    hits = checkpoint(nearest(queries, stored.select("neighbor_id", F.col("embedding").alias("vector")), k, recall))
+    hits = checkpoint(search_index(queries, *collection.read_index(), k, recall, cells))
 
     texts = stored.select("neighbor_id", "chunk_text").join(hits.select("neighbor_id").distinct(), "neighbor_id")
     hit = F.struct("place", "neighbor_id.qa_id", "neighbor_id.chunk_no", "distance", "chunk_text")
@@ -91,6 +97,18 @@ def answer_questions(prompts: DataFrame, language_model: ModelLoader) -> DataFra
     return prompts.withColumn("answer", apply_model("prompt", language_model, "string")).drop("prompt", "distances")
 
 
+def ingest_passage_files(spark: SparkSession, paths: Sequence[str], corpus_dir: str) -> DataFrame:
+    """Load CSV files of questions and passages, whose quoted fields may span lines, into a data folder for indexing.
+
+    Texts arrive character for character. Unreadable records and those without an id go to the quarantine
+    with a reason. Returns the stored table.
+    """
+    records = checkpoint(read_csv_leniently(spark, paths, SCHEMAS["qa_passages"], multi_line=True))
+    reason = F.coalesce("problem", F.when(F.col("qa_id").isNull(), "missing_key")).alias("reason")
+    write_parquet(records.where(reason.isNotNull()).select("raw", reason), f"{corpus_dir}/quarantine")
+    return publish(records.where(reason.isNull()).drop("problem", "raw"), f"{corpus_dir}/qa_passages")
+
+
 def rag_chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every passage into overlapping chunks of at most 500 characters."""
     return retrieval.chunk_documents(_read_passages(spark, data_dir), "qa_id", "context")
@@ -121,30 +139,53 @@ def rag_index_append(
     return collection.read_vectors().withColumn("dimensions", F.size("embedding")).drop("embedding")
 
 
-def rag_retrieve_prompts(
-    spark: SparkSession, data_dir: str, collection_dir: str | None = None, encoder: Encoder = hashed_encoder
+def search_collection(
+    spark: SparkSession,
+    data_dir: str,
+    collection_dir: str,
+    recall: float = SEARCH_RECALL,
+    cells: int | None = None,
+    encoder: Encoder = hashed_encoder,
 ) -> DataFrame:
-    """Retrieve two chunks for every question and fill the answer prompt with them.
+    """Retrieve two chunks of a stored collection for every question, and fill the answer prompt with them.
 
-    The job fails if there is no collection at ``collection_dir``. Without that argument it builds one first.
+    The job fails if there is no collection. Naming the number of cells to visit spares measuring the recall.
     """
-    collection = open_collection(spark, collection_dir or scratch_folder(spark, "collection"))
-    if collection_dir is None:
-        index_passages(_read_passages(spark, data_dir), collection, encoder)
-    return retrieve_prompts(spread(read_table(spark, data_dir, "qa_passages")), collection, encoder)
+    questions = spread(read_table(spark, data_dir, "qa_passages"))
+    return retrieve_prompts(questions, open_collection(spark, collection_dir), encoder, recall=recall, cells=cells)
 
 
-def rag_answer_questions(
+def answer_from_collection(
     spark: SparkSession,
     data_dir: str,
-    collection_dir: str | None = None,
+    collection_dir: str,
     output_dir: str | None = None,
+    recall: float = SEARCH_RECALL,
+    cells: int | None = None,
     language_model: ModelLoader = extractive_model,
     encoder: Encoder = hashed_encoder,
 ) -> DataFrame:
-    """Answer every question from its retrieved chunks, and write the answers with their sources.
+    """Answer every question from the chunks of a stored collection, and write the answers with their sources.
 
     ``language_model`` loads a function from prompts to answers. The default only quotes the context.
     """
-    prompts = rag_retrieve_prompts(spark, data_dir, collection_dir, encoder)
+    prompts = search_collection(spark, data_dir, collection_dir, recall, cells, encoder)
     return publish(answer_questions(prompts, language_model), output_dir or scratch_folder(spark, "answers"))
+
+
+def _new_collection(spark: SparkSession, data_dir: str) -> str:
+    folder = scratch_folder(spark, "collection")
+    index_passages(_read_passages(spark, data_dir), open_collection(spark, folder), hashed_encoder)
+    return folder
+
+
+def rag_retrieve_prompts(spark: SparkSession, data_dir: str, recall: float = SEARCH_RECALL) -> DataFrame:
+    """Index a folder's passages and then build the prompts for its questions, in one go."""
+    return search_collection(spark, data_dir, _new_collection(spark, data_dir), recall)
+
+
+def rag_answer_questions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float = SEARCH_RECALL
+) -> DataFrame:
+    """Index a folder's passages and then answer its questions, in one go."""
+    return answer_from_collection(spark, data_dir, _new_collection(spark, data_dir), output_dir, recall)

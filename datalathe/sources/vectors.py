@@ -1,13 +1,20 @@
-"""A lasting collection of text chunks and their vectors."""
+"""A lasting collection of text chunks and their vectors, with a stored index for searching it."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.functions.tensors import is_finite_vector
+from datalathe.operators.batches import from_matrix, to_matrix
+from datalathe.operators.cells import CellMap, divide_into_cells, place_in_cells
+from datalathe.sources.commits import commit, list_commits
 from datalathe.sources.table import Table
 
+# The index is built anew once the collection has grown by this factor, which keeps the work in proportion.
+REINDEX_GROWTH = 1.25
+
 
 class VectorCollection:
     """Chunks identified by their document and their ``chunk_no`` in it; ``load_no`` says which load brought them."""
@@ -18,9 +25,14 @@ class VectorCollection:
         schema = f"{document_id} bigint, chunk_no int, chunk_text string, embedding array<float>, load_no int"
         self.table = Table(spark, path, schema)
 
-    def unseen(self, chunks: DataFrame) -> DataFrame:
-        """Those of ``chunks`` whose ids are not stored yet; only they need to be embedded."""
-        return self.table.unseen(chunks, self.ids)
+    def unseen(self, chunks: DataFrame, documents: DataFrame) -> DataFrame:
+        """Those of the ``documents``' chunks whose ids are not stored yet; only they need to be embedded.
+
+        Stored files outside the documents' range of ids are skipped, so rising ids are checked against next to nothing.
+        """
+        lowest, highest = documents.agg(F.min(self.ids[0]), F.max(self.ids[0])).first()
+        stored = self.table.read().where(F.col(self.ids[0]).between(F.lit(lowest), F.lit(highest)))
+        return chunks.join(stored, self.ids, "left_anti")
 
     def append(self, new_chunks: DataFrame, load_no: int) -> None:
         """Store embedded chunks that came from ``unseen``, creating the collection if it is absent.
@@ -34,13 +46,55 @@ class VectorCollection:
         checked = F.when(is_finite_vector("embedding", self.dimensions), F.col("embedding")).otherwise(refusal)
         stamped = new_chunks.withColumns({"embedding": checked.cast("array<float>"), "load_no": F.lit(load_no)})
         self.table.append(stamped)
+        self.table.compact()
 
     def add_vectors(self, chunks: DataFrame, load_no: int = 1) -> None:
         """Store already embedded chunks, skipping ids that are there."""
-        self.append(self.unseen(chunks), load_no)
+        self.append(self.unseen(chunks, chunks), load_no)
 
     def read_vectors(self) -> DataFrame:
         """All stored chunks."""
         if not self.table.exists():
             raise FileNotFoundError(f"There is no vector collection at {self.table.path}; build the index first.")
         return self.table.read()
+
+    def update_index(self) -> None:
+        """Store the cells' centres, and the vectors in the order of their cells, unless the index is recent enough."""
+        spark, vectors, stored = self.table.spark, self._members(), self._stored_index()
+        if vectors.count() <= REINDEX_GROWTH * (stored[1].sizes.sum() if stored else 0):
+            return
+        members, cells = divide_into_cells(vectors)
+        columns = [range(len(cells.sizes)), from_matrix(cells.centres), cells.radii, cells.sizes]
+        described = spark.createDataFrame(pa.table(columns, ["cell", "centre", "radius", "size"]))
+
+        def write(folder: str) -> None:
+            described.write.parquet(f"{folder}/map")
+            members.orderBy("cell", "neighbor_id").write.parquet(f"{folder}/members")
+
+        commit(spark, f"{self.table.path}/index", write)
+
+    def read_index(self) -> tuple[DataFrame, CellMap | None]:
+        """All chunks as ``(neighbor_id, vector, cell)``, and the map of the cells; ``None`` if there are no chunks.
+
+        Chunks that came after the index was stored are put into its cells on the fly.
+        """
+        vectors, stored = self._members(), self._stored_index()
+        if stored is None:
+            return divide_into_cells(vectors)
+        members, cells = stored
+        if vectors.count() == cells.sizes.sum():
+            return members, cells
+        later, cells = place_in_cells(vectors.join(members, "neighbor_id", "left_anti"), cells)
+        return members.union(later), cells
+
+    def _members(self) -> DataFrame:
+        return self.read_vectors().select(F.struct(*self.ids), "embedding").toDF("neighbor_id", "vector")
+
+    def _stored_index(self) -> tuple[DataFrame, CellMap] | None:
+        spark = self.table.spark
+        versions = list_commits(spark, f"{self.table.path}/index")
+        if not versions:
+            return None
+        cells = spark.read.parquet(f"{versions[-1].path}/map").toArrow().sort_by("cell")
+        cell_map = CellMap(to_matrix(cells["centre"]), cells["radius"].to_numpy(), cells["size"].to_numpy())
+        return spark.read.parquet(f"{versions[-1].path}/members"), cell_map

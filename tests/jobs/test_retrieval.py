@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from datalathe.operators import cells
 from datalathe.operators.retrieval import hashed_encoder
 from datalathe.plans.retrieval import jobs
+from datalathe.sources.writers import read_published
 from tests import brute_force
 from tests.helpers import matrix, read_input, rows, write_input
 
@@ -37,7 +39,7 @@ def test_the_index_holds_exactly_the_chunks_of_every_passage(spark, data_dir, in
 
 def test_retrieval_finds_near_chunks_and_usually_the_right_passage(spark, data_dir, index):
     chunks, passages = index[0], read_input(data_dir, "qa_passages").set_index("qa_id")
-    found = hashed_encoder(jobs.rag_retrieve_prompts(spark, data_dir, index[1]), "question").toPandas()
+    found = hashed_encoder(jobs.search_collection(spark, data_dir, index[1]), "question").toPandas()
     assert sorted(found.qa_id) == sorted(passages.index[passages.question.str.strip().str.len() > 0])
     asked, stored = matrix(found.embedding), matrix(chunks.embedding)
     gaps = np.square(asked).sum(axis=1)[:, None] - 2 * asked @ stored.T + np.square(stored).sum(axis=1)
@@ -67,10 +69,38 @@ def test_answers_come_from_the_supplied_or_the_quoting_model(spark, tmp_path):
     folder = write_input(tmp_path, "qa_passages", PASSAGES)
     quoted = jobs.rag_answer_questions(spark, folder).select("qa_id", "answer")
     assert rows(quoted) == [(1, "The ferry leaves at dawn."), (2, "Pears ripen in autumn.")]
-    echoed = jobs.rag_answer_questions(spark, folder, language_model=lambda: lambda prompts: [p[-7:] for p in prompts])
+    assert rows(jobs.rag_retrieve_prompts(spark, folder).select("qa_id", "hit_qa_ids"))[0] == (1, [1, 3])
+
+    def load_echo():
+        return lambda prompts: [prompt[-7:] for prompt in prompts]
+
+    jobs.rag_index_build(spark, folder, f"{folder}/collection")
+    echoed = jobs.answer_from_collection(spark, folder, f"{folder}/collection", language_model=load_echo)
     assert rows(echoed.select("answer")) == [("Answer:",)] * 2
 
 
+def test_retrieval_fits_nothing_and_finds_chunks_that_came_after_the_index(spark, tmp_path, monkeypatch):
+    others = [(n, "Filler", f"Nothing of note, number {n}.", None) for n in range(10, 30)]
+    folder, collection = write_input(tmp_path, "qa_passages", others), str(tmp_path / "collection")
+    jobs.rag_index_build(spark, folder, collection)
+    monkeypatch.delattr(cells, "_fit_centres")
+    jobs.rag_index_build(spark, write_input(tmp_path, "qa_passages", PASSAGES, "later"), collection)
+    found = jobs.search_collection(spark, folder, collection, recall=1.0)
+    assert rows(found.select("qa_id", F.get("hit_qa_ids", 0))) == [(1, 1), (2, 2)]
+    assert jobs.search_collection(spark, folder, collection, cells=1).where("size(distances) = 2").count() == 2
+
+
+def test_ingested_passages_keep_every_character_and_can_be_indexed(spark, tmp_path):
+    # The second file has broken records on purpose.
+    (tmp_path / "a.csv").write_bytes(b'qa_id,title,context,question\n1," a\\","x\r\n\n""y"",\r",""\n2,,,\n')
+    (tmp_path / "b.csv").write_bytes(b'question,context,title,qa_id\nNULL,"z\n",t,3\nq,"c\nd",t,\nq,c,t,x7\nshort\n')
+    stored = jobs.ingest_passage_files(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], f"{tmp_path}/corpus")
+    assert rows(stored) == [(1, " a\\", 'x\r\n\n"y",\r', None), (2, None, None, None), (3, "t", "z\n", "NULL")]
+    reasons = rows(read_published(spark, f"{tmp_path}/corpus/quarantine").select("reason"))
+    assert reasons == [("malformed_row",), ("missing_key",), ("unreadable_qa_id",)]
+    assert rows(jobs.rag_index_build(spark, f"{tmp_path}/corpus").select("qa_id")) == [(1,), (3,)]
+
+
 def test_retrieval_needs_the_collection(spark, data_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="build the index first"):
-        jobs.rag_retrieve_prompts(spark, data_dir, str(tmp_path))
+        jobs.search_collection(spark, data_dir, str(tmp_path))

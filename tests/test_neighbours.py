@@ -1,10 +1,9 @@
 import numpy as np
 import pytest
 
-from datalathe.operators import hashing, neighbours
 from datalathe.operators.cells import divide_into_cells
 from datalathe.operators.components import connected_components
-from datalathe.operators.neighbours import nearest, nearest_others
+from datalathe.operators.neighbours import cells_for_recall, nearest, nearest_others
 from tests import brute_force
 from tests.helpers import rows
 
@@ -30,22 +29,17 @@ def test_bounds_rule_out_most_cells_of_clustered_vectors(frame):
     assert cell_map.within(points, 3.0).mean() < 0.2
 
 
-@pytest.fixture(params=["cells", "hash tables"])
-def any_index(request, monkeypatch):
-    if request.param == "hash tables":
-        monkeypatch.setattr(hashing, "BUCKET_ROWS", 12)
-        monkeypatch.setattr(neighbours, "fit_hash_tables", lambda *sample: hashing.fit_hash_tables(*sample[:4], np.inf))
+def test_the_share_of_pairs_compared_falls_as_the_corpus_grows(frame):
+    shares = []
+    for n in (500, 4000, 32_000):
+        asked, points = np.split(np.random.default_rng(n).normal(size=(n + 200, 12)), [200])
+        members, cell_map = divide_into_cells(table(frame, points, "neighbor_id"))
+        cells = cells_for_recall(table(frame, asked, "query_id"), members, cell_map, 2, 0.9)
+        shares.append((cell_map.closest(asked, cells, 2) @ cell_map.sizes).mean() / n)
+    assert shares[0] > shares[1] > shares[2] and shares[2] < shares[0] / 2
 
 
-def test_hashing_is_chosen_only_where_it_saves_work():
-    random = np.random.default_rng(0)
-    asked = random.normal(size=(300, 64))
-    wanted = 0.7 * asked + 0.7 * random.normal(size=asked.shape)
-    assert hashing.fit_hash_tables(asked, wanted, 10**4, 0.9, budget=10**4 / 4) is None
-    assert hashing.fit_hash_tables(asked, wanted, 10**8, 0.9, budget=10**8 / 20).tables < 1000
-
-
-def test_approximate_search_reaches_its_recall(frame, any_index):
+def test_approximate_search_reaches_its_recall(frame):
     points = np.random.default_rng(0).normal(size=(1200, 12))
     points[:150] = 1 + points[:150] / 1000
     found = nearest_others(table(frame, points), "id", "vector", 2, recall=0.9).toPandas()
