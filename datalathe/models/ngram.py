@@ -97,22 +97,44 @@ def training_scores(ngrams: DataFrame, model: NextWordModel, max_context: int =
     return every.join(F.broadcast(scores), "max_context", "left").fillna(0, ["n_examples"])
 
 
+def _longest_known(rows: DataFrame, known: Lookup, max_context: int) -> DataFrame:
+    """Replace ``tail`` by ``state``: the longest run of its last words that the model knows as a context."""
+    rows = rows.withColumn("state", F.lit(""))
+    for words in range(1, max_context + 1):
+        rows = known.attach(rows.withColumn("context", _last_words("tail", words)), rescan=True)
+        rows = rows.withColumn("state", F.coalesce("known", "state")).drop("context", "known")
+    return rows.drop("tail")
+
+
+def _advance(walks: DataFrame, leap: Lookup) -> DataFrame:
+    """Continue ``(start, words, state)`` walks by the walk in ``leap`` that starts where each of them ends."""
+    joined = leap.attach(walks.select("start", "words", "state").toDF("origin", "so_far", "start"), rescan=True)
+    return joined.select("origin", F.concat("so_far", "words"), "state").toDF("start", "words", "state")
+
+
 def generate_text(
     seeds: DataFrame, text: str, model: NextWordModel, next_words: int = 10, max_context: int = MAX_CONTEXT
 ) -> DataFrame:
-    """Add ``generated``: each seed extended word by word with the likeliest word after its longest known context."""
-    best = model.transitions.where("is_best").select("context", "next_word")
-    fallback = best.where(F.col("context") == "").first()
-    after = Lookup(best.where(F.col("context") != "").toDF("_context", "_next"), ["_context"])
-    rows = seeds.withColumns({"generated": F.col(text), "_tail": F.array_join(tokenize(text), " ")})
-    for _ in range(next_words if fallback else 0):
-        for words in range(max_context, 0, -1):
-            rows = after.attach(rows.withColumn("_context", _last_words("_tail", words)))
-            rows = rows.withColumnRenamed("_next", f"_after_{words}")
-        word = F.coalesce(*(f"_after_{words}" for words in range(max_context, 0, -1)), F.lit(fallback.next_word))
-        rows = rows.select(
-            *seeds.columns,
-            F.concat_ws(" ", "generated", word).alias("generated"),
-            F.concat_ws(" ", _last_words("_tail", max_context), word).alias("_tail"),
-        )
-    return rows.drop("_tail")
+    """Add ``generated``: each seed extended word by word with the likeliest word after its longest known context.
+
+    That context also decides the next one, so the back-off is resolved once into a table of single steps. Joining
+    the table to itself doubles the length of its walks, and the distinct endings of the seeds take one leap for
+    each binary digit of ``next_words``. The seeds themselves are joined just once.
+    """
+    best = checkpoint(model.transitions.where("is_best").select("context", "next_word"))
+    known = Lookup(best.select("context", F.col("context").alias("known")), ["context"])
+    word = F.concat(F.lit(" "), "next_word")
+    steps = best.select("context", word, F.ltrim(F.concat("context", word))).toDF("start", "words", "tail")
+    steps = _longest_known(steps, known, max_context)
+
+    keyed = seeds.withColumn("_ending", F.substring_index(F.array_join(tokenize(text), " "), " ", -max_context))
+    keyed = keyed.fillna({"_ending": ""})
+    endings = keyed.select("_ending", F.lit(""), "_ending").toDF("start", "words", "tail").distinct()
+    walks = _longest_known(checkpoint(endings), known, max_context)
+    for digit in range(next_words.bit_length()):
+        leap = Lookup(steps, ["start"])
+        if next_words >> digit & 1:
+            walks = _advance(checkpoint(walks), leap)
+        steps = _advance(leap.table, leap) if next_words >> digit > 1 else None
+    extended = lookup(keyed, walks.select("start", "words").toDF("_ending", "_words"), ["_ending"])
+    return extended.select(*seeds.columns, F.concat_ws("", text, "_words").alias("generated"))

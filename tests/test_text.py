@@ -54,6 +54,17 @@ def test_examples_are_padded_or_keep_their_tail(frame):
     assert rows(sequences.next_word_examples(encoded, "ids", max_len=3))[-1] == (4, [6, 7], 8)
 
 
+def test_leaps_give_the_same_text_as_single_steps(frame):
+    model = ngram.fit_next_word(ngram.count_ngrams(frame("line_no long, text string", LINES), "text", "line_no"))
+    best = dict(model.transitions.where("is_best").select("context", "next_word").collect())
+    seeds = frame("seed string", ["b", "x y c b", "solo"])
+    for seed, generated in ngram.generate_text(seeds, "seed", model, next_words=7).collect():
+        words = seed.split()
+        for _ in range(7):
+            words.append(next(best[context] for context in (" ".join(words[-2:]), words[-1], "") if context in best))
+        assert generated == " ".join(words)
+
+
 def test_generation_backs_off_to_shorter_contexts(frame, any_size):
     model = ngram.fit_next_word(ngram.count_ngrams(frame("line_no long, text string", LINES), "text", "line_no"))
     generated = ngram.generate_text(frame("seed string", ["A c", "unknown c", "solo"]), "seed", model, next_words=2)
