@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from datalathe.plans.assistant import jobs as assistant_jobs
 from datalathe.plans.countries import classification, scoring, segments
-from datalathe.plans.deliveries import modelling, preparation
-from datalathe.plans.demand import analysis, features, forecasting, history
+from datalathe.plans.deliveries import ingest, modelling, preparation
+from datalathe.plans.demand import analysis, features, forecasting, history, planning
 from datalathe.plans.embeddings import jobs as embedding_jobs
 from datalathe.plans.evaluation import jobs as evaluation_jobs
 from datalathe.plans.images import jobs as image_jobs
@@ -26,8 +26,8 @@ from datalathe.streaming import assistant, demand, indexing, monitoring
 from datalathe.streaming.runner import Pace
 
 _JOB_MODULES = (
-    *(history, features, analysis, forecasting),
-    *(preparation, modelling),
+    *(history, features, analysis, forecasting, planning),
+    *(ingest, preparation, modelling),
     *(scoring, classification, segments),
     *(staff_jobs, image_jobs, training, embedding_jobs, evaluation_jobs, language_jobs, retrieval_jobs, assistant_jobs),
     *(assistant, demand, indexing, monitoring),

@@ -4,7 +4,7 @@ _NUMBERS = ("units_sold", "production_units", "avg_price_usd", "battery_kwh", "r
 _COLUMNS = ("report_date", "dealer", "territory", "model", *_NUMBERS, "source_type", "trim_code")
 
 
-def _number(text: str) -> str:
+def as_number(text: str) -> str:
     bare = f"trim(replace(replace({text}, ',', ''), '$', ''), ' ')"
     return f"""CASE WHEN regexp_full_match({bare}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                      AND isfinite(TRY_CAST({bare} AS DOUBLE)) THEN TRY_CAST({bare} AS DOUBLE) END"""
@@ -14,7 +14,7 @@ SCHEMA_DETECTION = f"""
 SELECT column_name, list_position({list(_COLUMNS)}, column_name)::INT AS ordinal,
        CASE column_name WHEN 'report_date' THEN 'date' WHEN 'units_sold' THEN 'target'
                         WHEN 'avg_price_usd' THEN 'price' END AS role,
-       count({_number("cell")}) AS number_rows, number_rows / count(*) AS number_share,
+       count({as_number("cell")}) AS number_rows, number_rows / count(*) AS number_share,
        CASE WHEN role = 'date' THEN 'date' WHEN role = 'target' OR number_share >= 0.7 THEN 'number'
             ELSE 'text' END AS inferred_type
 FROM vehicle_deliveries UNPIVOT INCLUDE NULLS (cell FOR column_name IN ({", ".join(_COLUMNS)})) GROUP BY column_name
@@ -25,7 +25,7 @@ SELECT min(line_no) AS line_no, * EXCLUDE (line_no)
 FROM (SELECT * REPLACE (
           CASE WHEN regexp_full_match(trim(report_date, ' '), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                THEN TRY_CAST(report_date AS DATE) END AS report_date,
-          {", ".join(f"{_number(name)} AS {name}" for name in _NUMBERS)})
+          {", ".join(f"{as_number(name)} AS {name}" for name in _NUMBERS)})
       FROM vehicle_deliveries)
 WHERE report_date IS NOT NULL AND units_sold IS NOT NULL GROUP BY ALL
 """

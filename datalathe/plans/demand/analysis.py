@@ -12,6 +12,7 @@ from datalathe.functions.columns import constant_array
 from datalathe.functions.numeric import safe_divide, sign_band
 from datalathe.operators import seasonality, windows
 from datalathe.operators.drift import psi
+from datalathe.operators.encoding import fit_label_codes, label_encode
 from datalathe.operators.joins import Lookup
 from datalathe.operators.linalg import matmul
 from datalathe.operators.ordering import top_k
@@ -78,6 +79,26 @@ def demand_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return report.read()
 
 
+def demand_store_item_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, items_per_sheet: int = 1000
+) -> DataFrame:
+    """Each store's mean daily sales of all items, in the order of the item ids, with null where it sold none.
+
+    The table is also exported with one column per item, in as many sheets side by side as the items need.
+    """
+    means = checkpoint(_known_sales(spark, data_dir).groupBy(*SERIES).agg(F.avg("sales").alias("mean")))
+    items, folder = fit_label_codes(means, "item"), output_dir or scratch_folder(spark, "store-item-means")
+    cells, n_items = label_encode(means, "item", items), items.count()
+    for sheet, first in enumerate(range(0, n_items, items_per_sheet), start=1):
+        shown = cells.where(F.col("item_code").between(first, first + items_per_sheet - 1))
+        write_csv(seasonality.pivot_mean(shown, *SERIES, "mean"), f"{folder}/sheet_{sheet}", ["store"])
+
+    by_code = F.map_from_entries(F.collect_list(F.struct("item_code", "mean")))
+    stores = cells.groupBy("store").agg(F.count("*").alias("n_items"), by_code.alias("means"))
+    line = F.transform(F.sequence(F.lit(0), F.lit(n_items - 1)), lambda code: F.try_element_at("means", code))
+    return stores.select("store", "n_items", line.alias("mean_sales"))
+
+
 def demand_approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap profile of the raw feed per month and overall, from fixed-size sketches in a single scan."""
     rows = read_history(spark, data_dir).where(has_key() & F.col("sales").isNotNull())

@@ -213,3 +213,10 @@ SELECT store, item, k AS sales, observed,
        CASE WHEN bottom < top THEN n * exp(-0.5 * ((k - m) / s) ** 2) / (s * sqrt(2 * pi())) END AS normal_expected
 FROM (SELECT *, count(*) AS observed FROM counted GROUP BY ALL) JOIN laws USING (store, item)
 """
+
+STORE_ITEM_MEANS = f"""
+WITH means AS (SELECT store, item, avg(sales) AS mean FROM ({_KNOWN_SALES}) GROUP BY ALL)
+SELECT store, count(mean) AS n_items, list(mean ORDER BY item) AS mean_sales
+FROM (SELECT DISTINCT store FROM means) CROSS JOIN (SELECT DISTINCT item FROM means) LEFT JOIN means USING (store, item)
+GROUP BY store
+"""

@@ -51,8 +51,8 @@ def employee_high_earners(
     stop: int | None = None,
 ) -> DataFrame:
     """A department's high earners numbered by falling salary; ``start`` and ``stop`` select a page of them."""
-    conditions = F.col("department") == department, F.col("salary") > above
-    earners = cleaning.filter_rows(_read_staff(spark, data_dir), *conditions, require=["salary"])
+    members = cleaning.rows_at(_read_staff(spark, data_dir), "department", [department])
+    earners = cleaning.filter_rows(members, F.col("salary") > above, require=["salary"])
     return slice_rows(earners.select("employee_id", "name", "salary"), [F.desc("salary"), "employee_id"], start, stop)
 
 

@@ -1,12 +1,16 @@
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from datalathe.models.forests import ForestSetting
-from datalathe.plans.deliveries import modelling, sql
+from datalathe.plans.deliveries import ingest, modelling, sql
+from datalathe.sources.schemas import SCHEMAS
+from datalathe.sources.writers import read_published
 from tests import brute_force
 from tests.compare import run_sql
-from tests.helpers import read_report
+from tests.helpers import read_report, rows
 
 
 @pytest.fixture(scope="module")
@@ -41,16 +45,51 @@ def test_trend_forecasts_equal_one_ridge_fit_per_series(spark, data_dir, feature
 
 
 def test_forest_tuning_picks_the_lowest_error_and_beats_the_mean(spark, data_dir, features):
-    tuned = modelling.deliveries_forest_tuning(spark, data_dir).toPandas()
+    grid = [setting._replace(n_trees=setting.n_trees // 10) for setting in modelling.FOREST_GRID]
+    tuned = modelling.deliveries_forest_tuning(spark, data_dir, grid).toPandas()
     assert len(tuned) == 12 and set(tuned.n_folds) == {3} and tuned.mean_rmse.nunique() == 12
     assert list(tuned.is_best) == list(tuned.index == tuned.mean_rmse.idxmin()) == list(tuned.holdout_rmse.notna())
     train, test = np.split(features.units_sold.to_numpy(), [len(features) * 4 // 5])
     assert tuned.holdout_rmse.max() < np.sqrt(np.square(test - train.mean()).mean())
 
 
+def test_the_study_beats_the_mean_and_reports_shares_of_numbers(spark, data_dir, features, tmp_path):
+    board = modelling.deliveries_regression_study(spark, data_dir, str(tmp_path), [ForestSetting(8, 5)]).toPandas()
+    train, test = np.split(features.units_sold.to_numpy(), [len(features) * 4 // 5])
+    assert list(board.mean_rmse) == pytest.approx([np.sqrt(np.square(test - train.mean()).mean())] * 3)
+    assert (board.rmse < board.mean_rmse).all() and list(board.r2) == pytest.approx(1 - board.rmse**2 / test.var())
+    detected = run_sql(sql.SCHEMA_DETECTION, data_dir).to_pandas()
+    types = read_report(tmp_path / "column_types").dropna().merge(detected, on="column_name")
+    assert len(types) == 10 and list(types.number_share_x) == pytest.approx(list(types.number_share_y))
+    assert list(types.share_disagrees) == list(types.fixed_type != types.inferred_type)
+
+
+def test_the_ingest_accounts_for_every_line(spark, tmp_path):
+    # The lines are made up for the test, and some are faulty on purpose.
+    dates = ["2020-04-01", "04/01/2020", " Q2 2020 ", "2020", "02/30/2020", "q2 2020", "0000", "4/1/2020", "2020", "?"]
+    units = ['"1,200"', "$1200", "1.2e3", "0", "1", "1", "1", "1", "12d", ""]
+    lines = [f'{n},{day},"A, ""B""\nC",,,{sold},,,,,,' for n, (day, sold) in enumerate(zip(dates, units, strict=True))]
+    header = ",".join(column.split()[0] for column in SCHEMAS["vehicle_deliveries"].split(","))
+    (tmp_path / "export.csv").write_text("\n".join([header, *lines]))
+    found = ingest.ingest_deliveries_export(spark, str(tmp_path / "export.csv"), str(tmp_path))
+    april, january = dt.date(2020, 4, 1), dt.date(2020, 1, 1)
+    assert [row[1:] for row in rows(found)] == [
+        (april, "yyyy-MM-dd", 1200, "kept", None),
+        (april, "MM/dd/yyyy", 1200, "repeated", 0),
+        (april, "Qn yyyy", 1200, "repeated", 0),
+        (january, "yyyy", 0, "kept", None),
+        *[(None, None, 1, "bad_date", None)] * 4,
+        (january, "yyyy", None, "bad_target", None),
+        (None, None, None, "bad_date", None),
+    ]
+    kept, set_aside = (read_published(spark, str(tmp_path / name)) for name in ("deliveries", "quarantine"))
+    assert rows(kept.select("line_no", "dealer")) == [(0, 'A, "B"\nC'), (3, 'A, "B"\nC')]
+    assert rows(set_aside.select("line_no", "report_date")) == [(n, dates[n]) for n in range(10) if n not in (0, 3)]
+
+
 def write_export(path, months):
     days = pd.date_range("2018-01-01", periods=months, freq="MS")
-    lines = [f'{day:%Y-%m-%d},"{1000 + 400 * (n % 2):,}",${90 - n % 2},{"ns"[n % 2]}' for n, day in enumerate(days)]
+    lines = [f'{day:%d.%m.%Y},"{1000 + 400 * (n % 2):,}",${90 - n % 2},{"ns"[n % 2]}' for n, day in enumerate(days)]
     path.write_text("\n".join([" Period Date ,Total Sales,Avg Price ($),Region", *lines, lines[0], "soon,1,1,n"]))
     return str(path)
 
@@ -58,7 +97,7 @@ def write_export(path, months):
 def test_the_study_works_on_an_export_with_unknown_headers(spark, tmp_path):
     paths = [str(tmp_path / "absent.csv"), write_export(tmp_path / "export.csv", 64)]
     grid = [ForestSetting(8, 2), ForestSetting(8)]
-    board = modelling.study_sales_export(spark, paths, str(tmp_path), grid).toPandas()
+    board = modelling.study_sales_export(spark, paths, str(tmp_path), grid, ["dd.MM.yyyy"]).toPandas()
     assert set(board.model) == {"ridge", "random_forest", "tuned_forest"}
     assert set(zip(board.train_rows, board.test_rows, strict=True)) == {(48, 12)}
     assert board.sort_values("place").rmse.is_monotonic_increasing and (board.rmse < board.mean_rmse).all()
@@ -69,4 +108,4 @@ def test_the_study_works_on_an_export_with_unknown_headers(spark, tmp_path):
 
 def test_the_study_fails_when_no_rows_are_left(spark, tmp_path):
     with pytest.raises(ValueError, match="No rows are left"):
-        modelling.study_sales_export(spark, [write_export(tmp_path / "export.csv", 3)])
+        modelling.study_sales_export(spark, [write_export(tmp_path / "export.csv", 3)], date_forms=["dd.MM.yyyy"])

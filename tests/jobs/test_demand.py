@@ -5,13 +5,13 @@ import pytest
 
 from datalathe.models.boosting import BoostingSettings
 from datalathe.operators.metrics import smape
-from datalathe.plans.demand import analysis, features, forecasting, history, sql
+from datalathe.plans.demand import analysis, features, forecasting, history, planning, sql
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_table, run_sql
 from tests.helpers import read_input, read_report, rows, write_input
 
-# Few, large steps: these tests are about the jobs, and the learner has tests of its own.
-QUICK = BoostingSettings(rate=0.15, max_rounds=30, patience=10)
+# Few, large steps, for the jobs that only repeat the training which is tested with its real settings.
+QUICK = BoostingSettings(rate=0.15, max_rounds=12, patience=10)
 
 
 def sale(day, sales, loaded, store=1, item=1):
@@ -35,9 +35,13 @@ def test_ingest_quarantines_bad_rows_and_can_be_rerun(spark, tmp_path):
         "1,3,2017-01-01,many,2017-01-02 01:00:00\n"
         "1,3\n"
     )
+    (tmp_path / "more.csv").write_text("item,store,sale_date,sales,loaded_at\n4,1,2017-01-01,6,2017-01-02 01:00:00\n")
+    paths = [str(tmp_path / name) for name in ("feed.csv", "more.csv")]
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
+        history.ingest_demand_files(spark, [str(tmp_path / "absent.csv"), *paths])
     for _ in range(2):
-        stored = history.ingest_demand_files(spark, [str(tmp_path / "feed.csv")], str(tmp_path / "out"))
-    assert rows(stored.select("item", "sales", "versions")) == [(1, None, 2), (2, -4, 2)]
+        stored = history.ingest_demand_files(spark, paths, str(tmp_path / "out"))
+    assert rows(stored.select("item", "sales", "versions")) == [(1, None, 2), (2, -4, 2), (4, 6, 1)]
     reasons = rows(history.HistoryStore(spark, str(tmp_path / "out")).quarantine.read().select("reason"))
     assert reasons == [("malformed_row",), ("missing_key",), ("unreadable_sale_date",), ("unreadable_sales",)]
 
@@ -70,7 +74,8 @@ def test_refresh_handles_new_series_and_a_span_that_grows_both_ways(spark, tmp_p
     later = [sale("2015-04-02", None, "2017-12-05"), sale("2015-02-20", 3, "2017-12-05", store=2)]
     later += [sale("2016-10-03", 8, "2018-01-05", item=2)]
     folder, stored = write_input(tmp_path, "demand_history", start + later), str(tmp_path / "out")
-    assert_matches_sql(features.demand_features_refresh(spark, folder, stored), sql.FEATURES_REFRESH, folder)
+    for _ in range(2):
+        assert_matches_sql(features.demand_features_refresh(spark, folder, stored), sql.FEATURES_REFRESH, folder)
 
     for store, batch in ((stored, later), (str(tmp_path / "new"), start + later)):
         features.refresh_demand_features(spark, write_batch(tmp_path / str(len(batch)), batch), "again", store)
@@ -119,7 +124,7 @@ def test_stationarity_statistics_equal_separate_regressions(spark, data_dir):
 @pytest.fixture(scope="module")
 def trained(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("demand")
-    report = forecasting.demand_model_training(spark, data_dir, str(folder / "model"), str(folder), settings=QUICK)
+    report = forecasting.demand_model_training(spark, data_dir, str(folder / "model"), str(folder))
     return folder, report.first()
 
 
@@ -131,12 +136,35 @@ def test_training_beats_last_week_and_saves_a_model_that_reproduces_its_score(sp
     assert model.trees.rounds == report.best_round and valid.dropna(subset="sales").count() == report.valid_rows
     assert model.score(valid).agg(smape("sales", "forecast")).first()[0] == pytest.approx(report.valid_smape)
     assert read_report(folder / "learning_curve").valid_smape.min() == pytest.approx(report.valid_smape)
-    assert len(read_report(folder / "top_features")) == 20
+    assert len(read_report(folder / "learning_curve")) == report.best_round + 100
+    for key, table in model.codes.items():
+        assert table.select(f"{key}_code").distinct().count() == table.count()
+
+
+def test_the_gains_of_the_saved_model_head_the_training_report(spark, trained):
+    folder, report = trained
+    gains = forecasting.saved_feature_gains(spark, str(folder / "model")).toPandas().sort_values("place")
+    assert sorted(gains.feature) == sorted(forecasting.MODEL_INPUTS) and gains.gain.is_monotonic_decreasing
+    assert list(gains.feature[:20]) == list(read_report(folder / "top_features").sort_values("place").feature)
+    assert ((gains.gain > 0) == (gains.n_splits > 0)).all() and gains.n_splits.sum() <= 127 * report.best_round
+    assert gains.gain[gains.feature.str.match("lag|roll_mean")].sum() > gains.gain.sum() / 2
+
+
+def test_training_and_forecast_run_in_one_go_and_learn_each_item(spark, tmp_path):
+    days = [str(dt.date(2016, 10, 1) + dt.timedelta(offset)) for offset in range(100)]
+    sales = [sale(day, 7 * item, "2017-06-01", item=item) for day in days for item in (1, 2)]
+    folder = write_input(tmp_path, "demand_history", sales)
+    write_input(tmp_path, "demand_requests", [(n, dt.date(2017, 1, 9), 1, n) for n in (1, 2, 3)])
+    few = BoostingSettings(max_rounds=2)
+    answers = forecasting.demand_forecast_submission(spark, folder, settings=few)
+    assert rows(answers) == [(1, True, 7), (2, True, 14), (3, False, None)]
+    gains = forecasting.demand_feature_gains(spark, folder, settings=few).where("n_splits > 0")
+    assert rows(gains.drop("gain")) == [("item", 1, 1, 184, 1)]
 
 
 def test_the_submission_answers_every_request_at_a_plausible_level(spark, data_dir, trained):
     folder, _ = trained
-    answers = forecasting.demand_forecast_submission(spark, data_dir, str(folder / "model"), str(folder / "out"), QUICK)
+    answers = forecasting.forecast_demand(spark, data_dir, str(folder / "model"), str(folder / "out"))
     requests = read_input(data_dir, "demand_requests").merge(answers.toPandas(), on="id", how="left", validate="1:1")
     findings = run_sql(sql.REQUEST_RECONCILIATION, data_dir).to_pandas()
     assert set(requests.id[~requests.known]) == set(findings.id[findings.issue == "unexpected"])
@@ -151,10 +179,59 @@ def test_the_submission_answers_every_request_at_a_plausible_level(spark, data_d
 
 def test_the_submission_needs_a_trained_round_count(spark, data_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="run the job that writes it first"):
-        forecasting.demand_forecast_submission(spark, data_dir, str(tmp_path))
+        forecasting.forecast_demand(spark, data_dir, str(tmp_path))
 
 
 def test_the_backtest_starts_like_the_one_step_forecast(spark, data_dir):
     one_step, recursive = sorted(forecasting.demand_recursive_backtest(spark, data_dir, settings=QUICK).collect())
     assert (one_step.n, *one_step[4:]) == pytest.approx((recursive.n, *recursive[4:]), rel=1e-12)
     assert one_step.rmse != recursive.rmse and max(one_step.rmse, recursive.rmse) < recursive.naive_rmse
+
+
+def test_intervals_cover_the_holdout_and_beat_each_series_own_quantiles(spark, data_dir, tmp_path):
+    found = planning.demand_forecast_intervals(spark, data_dir, str(tmp_path)).toPandas()
+    assert ((0 <= found.p10) & (found.p10 <= found.p50) & (found.p50 <= found.p90)).all()
+    assert set(found.groupby(["run", "store", "item"]).size()) == {90}
+    tested, levels = found.dropna(subset="actual"), np.array(list(planning.QUANTILES.values()))
+    assert 0.02 < (tested.actual < tested.p10).mean() <= 0.2 and 0.02 < (tested.actual > tested.p90).mean() <= 0.2
+
+    def pinball(quantiles):
+        errors = tested.actual.to_numpy()[:, None] - quantiles.to_numpy()
+        return np.maximum(levels * errors, (levels - 1) * errors).mean()
+
+    past = run_sql(f"FROM ({sql.CURRENT_ROWS}) WHERE sale_date < '2017-01-01'", data_dir).to_pandas()
+    naive = past.groupby(["store", "item"]).sales.quantile(levels).unstack()
+    loss = pinball(tested[list(planning.QUANTILES)])
+    assert loss < pinball(naive.loc[list(zip(tested.store, tested["item"], strict=True))])
+    assert read_report(tmp_path / "backtest").pinball_loss.item() == pytest.approx(loss)
+
+
+def test_sales_after_the_origin_do_not_reach_the_intervals(frame):
+    origin, schema = dt.date(2020, 6, 1), "store long, item long, sale_date date, sales long"
+    sales = [(1, 1, origin + dt.timedelta(day), day % 5 if day <= 0 else 900) for day in range(-60, 9)]
+    with_later, without = (planning.forecast_quantiles(frame(schema, part), origin) for part in (sales, sales[:61]))
+    assert rows(with_later) == rows(without)
+
+
+def test_the_hierarchy_has_the_nearest_forecasts_that_add_up(spark, tmp_path):
+    # The first series stopped selling long ago, so its totals pull it below zero, where it must not go.
+    spans = {(1, 1): (40, 300), (1, 2): (0, 20), (1, 3): (4, 90), (2, 1): (5, 400), (2, 2): (0, 9), (3, 1): (0, 400)}
+    sales = [
+        sale(str(dt.date(2017, 12, 31) - dt.timedelta(age)), 9 * store + age % 7 * item, "2018-01-01", store, item)
+        for (store, item), span in spans.items()
+        for age in range(*span)
+    ]
+    folder = write_input(tmp_path, "demand_history", sales)
+    found = planning.demand_hierarchy_forecast(spark, folder).toPandas().sort_values(["sale_date", "store", "item"])
+    rule = run_sql(sql.RECURSIVE_BASELINE, folder).to_pandas().sort_values(["sale_date", "store", "item"])
+    np.testing.assert_allclose(found.base_forecast[found.level == "series"], rule.forecast)
+
+    nodes, (base, forecast) = found[:12], (found[name].to_numpy().reshape(90, 12) for name in found.columns[-2:])
+    pairs = nodes[["store", "item"]].to_numpy()[:, None]
+    members = (np.isnan(pairs) | (pairs == list(spans))).all(axis=2)
+    assert list(nodes.n_series) == list(members.sum(axis=1))
+    series = np.zeros((90, 6))
+    for _ in range(200):
+        series = np.maximum(series - (series @ members.T - base) / members.sum(axis=1) @ members / 3, 0)
+    assert (series == 0).any() and np.abs(forecast - base).max() > 1
+    np.testing.assert_allclose(forecast, series @ members.T, atol=0.01, rtol=0)
