@@ -38,7 +38,7 @@ def _with_holdout(result: DataFrame, held_out: Column) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, verbatim or with other numbers, names or units."""
-    return find_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return find_leaks(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
