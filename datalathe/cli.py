@@ -6,6 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -47,11 +48,11 @@ def _is_job(name: str, function: Callable) -> bool:
     return starts_with_session and signature.return_annotation == "DataFrame" and not name.startswith(("_", "read_"))
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and return a table, readers aside."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and _is_job(name, function)
     }
@@ -75,11 +76,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--result-dir", help="write the result as Parquet instead of showing its first rows")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="datalathe", description="Applied data science jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in available_jobs().items():
+    for name, job in available_jobs(modules).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text, argument_default=argparse.SUPPRESS)
@@ -88,9 +89,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, cores, result_dir = options.pop("job"), options.pop("cores", None), options.pop("result_dir", None)
     result = job(get_session(cores), **options)
     if result_dir is None:
