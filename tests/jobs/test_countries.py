@@ -17,6 +17,12 @@ QUICK = classification.LEARNERS | {
 }
 
 
+@pytest.fixture(scope="module")
+def data_dir(data_dir):
+    """The smallest tables leave seven countries per fold, too few for a score to mean anything."""
+    return data_dir.replace("sf0.001", "sf0.01")
+
+
 @pytest.fixture(scope="module")
 def countries(data_dir):
     tiers = run_sql(sql.PRIORITY_TIERS, data_dir).to_pandas()
