@@ -24,23 +24,24 @@ HASH_BITS = 16
 N_FEATURES = 2**HASH_BITS
 MAX_GRADES = 100
 
-_REPETITION_LEVELS = 10
+# Form carries over to other texts better than vocabulary does, so it is scaled up and the penalty spares it.
+_FORM_SCALE = 3.0
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows, columns and values of a sparse matrix with one row per text.
 
     A word and its shape, which is its case and the marks that follow it, weigh the root of their share of the
-    text. The text's length and its share of repeated word pairs are each one of several levels.
+    text. The text's length is one of several levels, and a last feature is its share of repeated word pairs.
     """
 
-    def tally(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def tally(hashes: np.ndarray, bits: int, scale: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         cells, counts = np.unique(words.owners << bits | (hashes >> (64 - bits)).view(np.int64), return_counts=True)
-        return cells >> bits, cells % 2**bits, np.sqrt(counts / words.counts[cells >> bits])
+        return cells >> bits, cells % 2**bits, scale * np.sqrt(counts / words.counts[cells >> bits])
 
-    def level(kind: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def level(kind: int, levels: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes = extend_hash(extend_hash(levels.astype(np.uint64), 0), kind)
-        return np.arange(len(levels)), (hashes >> (64 - HASH_BITS)).view(np.int64), np.ones(len(levels))
+        return np.arange(len(levels)), (hashes >> (64 - HASH_BITS)).view(np.int64), values
 
     kinds, edges = words.characters.kinds, words.characters.bounds
     gap_ends = np.minimum(np.append(words.starts, edges[-1])[1:], edges[words.owners + 1])
@@ -49,9 +50,9 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     fresh = np.bincount(tally(pairs, 40)[0], minlength=len(words.counts)) / words.counts.clip(1)
     parts = [
         tally(words.hashes, HASH_BITS),
-        tally(shapes, HASH_BITS),
-        level(1, np.log2(1 + words.counts)),
-        level(2, (1 - fresh) * _REPETITION_LEVELS),
+        tally(shapes, HASH_BITS, _FORM_SCALE),
+        level(1, np.log2(1 + words.counts), np.ones(len(fresh))),
+        level(2, np.zeros(len(fresh)), _FORM_SCALE * (1 - fresh)),
     ]
     rows, columns, values = map(np.concatenate, zip(*parts, strict=True))
     return rows.astype(np.int32), columns.astype(np.uint16), values.astype(np.float32)

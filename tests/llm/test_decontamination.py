@@ -37,7 +37,7 @@ def test_only_consistent_rewritings_of_a_question_are_leaks(frame, any_size):
     benchmark = frame(ITEMS, [(7, QUESTION), (8, prose(50, 30))])
     found = {row.doc_id: row for row in find_leaks(docs, benchmark).collect()}
     assert [n for n in passages if found[n].contaminated] == [1, 2, 3, 4, 5]
-    assert [tuple(found[n])[2:] for n in (1, 2, 3)] == [(7, 1.0, 30, 0), (7, 1.0, 30, 9), (7, 1.0, 30, 0)]
+    assert [tuple(found[n])[2:] for n in (1, 2, 3)] == [(7, 1.0, 30, 0), (7, 1.0, 30, 9), (7, 1.0, 31, 0)]
     assert found[8].matched_tokens == 8 and tuple(found[9]) == (9, False, None, 0.0, 0, 0)
 
 

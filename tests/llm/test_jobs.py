@@ -78,9 +78,12 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, frame, corpus_dir)
     assert set(values(mixed)) <= left and Counter(values(mixed, "source")) == {"a": 10, "b": 4}
 
 
-@pytest.mark.parametrize(("stage", "n_kept"), zip(dict(corpus_pipeline.STAGES).values(), [5, 6, 6, 8, 6], strict=True))
-def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, cluttered, corpus_dir, stage, n_kept):
+ODD_ROWS_KEPT = {"language_id": 5, "exact_dedup": 6, "near_dedup": 6, "decontamination": 8, "source_mixing": 6}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, cluttered, corpus_dir, name, stage):
     docs = cluttered(SCHEMAS["documents"], [(n, text, "ka" if n else None, None, None) for n, text in ODD_ROWS])
     kept = stage(spark, docs, corpus_dir)
-    assert kept.columns[: len(docs.columns)] == docs.columns and len(kept.collect()) == n_kept
+    assert kept.columns[: len(docs.columns)] == docs.columns and len(kept.collect()) == ODD_ROWS_KEPT[name]
     assert stage(spark, cluttered(SCHEMAS["documents"], []), corpus_dir).collect() == []
