@@ -1,6 +1,6 @@
 """Random forest regression of ``label`` on ``features`` by MLlib, with every input offered at each split.
 
-MLlib holds a forest's nodes on the driver, and a fully grown tree has about as many as there are rows. A forest
+MLlib holds a forest's nodes in one place, and a fully grown tree has about as many as there are rows. A forest
 is therefore grown a grove of trees at a time; each grove votes on the test rows and is then let go. A smaller
 forest is the first groves of a larger one, so settings that differ only in their number of trees share them.
 """

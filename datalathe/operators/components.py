@@ -66,7 +66,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     A component is named after one of its nodes. The graph is contracted until no edge is left: every
     node merges into the node with the lowest hash around it, which keeps connectivity and removes a
     constant share of the nodes (Boegeholz, Brand and Todor, 2020). Each task first follows the edges that
-    it happens to hold, which saves rounds. Long chains cost no extra passes.
+    it happens to hold, which saves passes. Long chains cost no extra ones.
     """
     edges = _distinct_edges(edges)
     return _contract(edges, edges.count(), seed)

@@ -14,7 +14,7 @@ from datalathe.functions.columns import ColumnLike, as_column
 from datalathe.runtime import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
-MAX_HOT_KEYS = 2_000
+MAX_HOT_KEYS, MAX_HOT_BYTES = 2_000, 64 * 2**20
 FINGERPRINT = ("_hash_1", "_hash_2")
 _FIELD_BYTES = 16
 
@@ -50,13 +50,16 @@ class Lookup:
     The table is measured once, and broadcast if it has at most ``BROADCAST_BYTES``. Of a larger one only
     the entries for the ``MAX_HOT_KEYS`` most frequent keys are broadcast, so their rows never move. The
     other rows are joined by a shuffle in which no key can hold more than one in ``MAX_HOT_KEYS`` rows.
+    Fewer keys count as hot if so many of the widest entry would exceed ``MAX_HOT_BYTES``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpoint(table)
         self.keys = list(keys)
-        size = self.table.agg(F.sum(reduce(add, map(_field_bytes, self.table.schema)))).first()[0] or 0
-        self.is_small = size <= BROADCAST_BYTES
+        row_bytes = reduce(add, map(_field_bytes, self.table.schema))
+        size, widest = self.table.agg(F.sum(row_bytes), F.max(row_bytes)).first()
+        self.is_small = (size or 0) <= BROADCAST_BYTES
+        self.n_hot_keys = min(MAX_HOT_KEYS, MAX_HOT_BYTES // (widest or 1))
 
     def attach(self, rows: DataFrame, how: str = "left", rescan: bool = False) -> DataFrame:
         """Join the table to ``rows``; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -69,7 +72,7 @@ class Lookup:
 
         rows = rows if rescan else checkpoint(rows)
         counts = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
-        hot_keys = F.broadcast(checkpoint(counts.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).drop("_rows")))
+        hot_keys = F.broadcast(checkpoint(counts.orderBy(F.desc("_rows")).limit(self.n_hot_keys).drop("_rows")))
         hot_entries = F.broadcast(join_null_safe(self.table, hot_keys, self.keys, "left_semi"))
         hot, cold = (join_null_safe(rows, hot_keys, self.keys, side) for side in ("left_semi", "left_anti"))
         return hot.join(hot_entries, self.keys, how).unionByName(cold.join(self.table, self.keys, how))
