@@ -47,9 +47,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_holdout(identify_languages(docs, fit_language_model(docs.where(~held_out))), held_out)
 
 
-def url_verdicts(pages: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """Judge every page's URL by the site rules, and otherwise by rules mined from reviewed ``(url, blocked)`` rows."""
-    return judge_urls(pages, mine_block_rules(reviewed), SITE_RULES)
+def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Judge every page's URL by the site rules, and otherwise by rules mined from labelled ``(url, blocked)`` rows."""
+    return judge_urls(pages, mine_block_rules(labelled), SITE_RULES)
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
