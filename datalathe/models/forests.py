@@ -57,6 +57,7 @@ def fit_forest_regressor(train: DataFrame, setting: ForestSetting, seed: int = 4
         featureSubsetStrategy="all",
         maxBins=BINS,
         maxMemoryInMB=_STATISTICS_MB,
+        cacheNodeIds=True,
         seed=seed,
     ).fit(train)
 
