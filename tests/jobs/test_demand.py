@@ -162,14 +162,13 @@ def test_training_and_forecast_run_in_one_go_and_learn_each_item(spark, tmp_path
     assert rows(gains.drop("gain")) == [("item", 1, 1, 184, 1)]
 
 
-def test_the_submission_answers_every_request_at_a_plausible_level(spark, data_dir, trained):
-    folder, _ = trained
-    answers = forecasting.forecast_demand(spark, data_dir, str(folder / "model"), str(folder / "out"))
+def test_the_submission_answers_every_request_at_a_plausible_level(spark, data_dir, tmp_path):
+    answers = forecasting.demand_forecast_submission(spark, data_dir, str(tmp_path), QUICK)
     requests = read_input(data_dir, "demand_requests").merge(answers.toPandas(), on="id", how="left", validate="1:1")
     findings = run_sql(sql.REQUEST_RECONCILIATION, data_dir).to_pandas()
     assert set(requests.id[~requests.known]) == set(findings.id[findings.issue == "unexpected"])
     assert (requests.known == (requests.sales >= 0)).all()
-    assert list(read_report(folder / "out").id) == sorted(requests.id)
+    assert list(read_report(tmp_path / "answers").id) == sorted(requests.id)
 
     recent = run_sql(f"FROM ({sql.CURRENT_ROWS}) QUALIFY sale_date > max(sale_date) OVER () - 28", data_dir).to_pandas()
     levels = [part.groupby(["store", "item"]).sales.mean().dropna() for part in (requests, recent)]
