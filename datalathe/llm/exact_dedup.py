@@ -2,9 +2,10 @@
 
 Copies are combined three times: within each input partition (the partial aggregate), within each salted
 digest group, and among the winners of the salts. Every step groups by the whole text, so the digest only
-decides where rows meet. A text with ``n`` copies is dealt over about ``sqrt(n)`` salts. Digests that are
-too rare to overload a task have one salt and are settled after the second step, so the bulk of the corpus
-is shuffled once.
+decides where rows meet. A text with ``n`` copies is dealt over about ``sqrt(n)`` salts, of which each input
+partition uses only a few. So its copies do combine locally, and rows with one and the same id are spread as
+well. Digests that are too rare to overload a task have one salt and are settled after the second step, so the
+bulk of the corpus is shuffled once.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from datalathe.functions.columns import as_column
 from datalathe.runtime import checkpoint
 
 MAX_SALTED_DIGESTS = 100_000
+SALTS_PER_PARTITION = 16
 
 TextFunction = Callable[[Column], Column]
 
@@ -33,7 +35,9 @@ def _salted(
     # Fewer than MAX_SALTED_DIGESTS digests can have more than this share of the rows, which bounds the broadcast.
     frequent = rows.groupBy("digest").count().where(F.col("count") > max(1, docs.count() // MAX_SALTED_DIGESTS))
     salts = checkpoint(frequent.select("digest", F.ceil(F.sqrt("count")).alias("salts")))
-    return rows.join(F.broadcast(salts), "digest", "left").withColumn("salt", F.pmod(F.xxhash64("id"), "salts"))
+    # The salt does not depend on the order of a partition's rows, so a repeated task deals them out alike.
+    lane = F.xxhash64(F.spark_partition_id(), F.pmod(F.xxhash64("id"), F.lit(SALTS_PER_PARTITION)))
+    return rows.join(F.broadcast(salts), "digest", "left").withColumn("salt", F.pmod(lane, "salts"))
 
 
 def exact_duplicates(
@@ -58,7 +62,7 @@ def exact_duplicates(
     salted = F.col("salt").isNotNull()
     merged = checkpoint(merged.withColumn("content", F.when(salted, F.col("content"))))
 
-    winner, size = F.col("members")[0], F.size("members").cast("long")
+    winner, size = F.col("members")[0].withField("salt", F.col("salt")), F.size("members").cast("long")
     parts = merged.where(salted)
     combined = parts.groupBy("digest", "content").agg(F.max(winner).alias("winner"), F.sum(size).alias("group_size"))
     settled = merged.where(~salted).withColumns({"winner": winner, "group_size": size})
@@ -67,7 +71,7 @@ def exact_duplicates(
         F.col("member.id").alias(id_column),
         F.col("winner.id").alias("keep_id"),
         "group_size",
-        ((F.col("place") == 0) & (F.col("member") == F.col("winner"))).alias("kept"),
+        ((F.col("place") == 0) & F.col("salt").eqNullSafe(F.col("winner.salt"))).alias("kept"),
         "text_sha256",
     )
 

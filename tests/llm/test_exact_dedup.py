@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from datalathe.llm import exact_dedup
 from datalathe.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tests.helpers import rows
+from tests.helpers import rows, values
 from tests.llm.corpus import DOCS, LONG_TEXT, ODD_ROWS
 
 
@@ -23,6 +23,28 @@ def test_groups_follow_the_content_whatever_the_digest_and_the_salting(frame, mo
     assert rows(drop_exact_duplicates(docs, digest=digest)) == [(row[0], texts[row[0]]) for row in expected if row[3]]
 
 
+def merged_group_sizes(docs, monkeypatch):
+    """The result of ``exact_duplicates``, and how many rows each of its salted groups has gathered."""
+    stored, checkpoint = [], exact_dedup.checkpoint
+    monkeypatch.setattr(exact_dedup, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    return exact_duplicates(docs), values(stored[-1], F.size("members"))
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_much_repeated_row_is_not_gathered_in_one_group(spark, monkeypatch, doc_id):
+    docs = spark.range(0, 4000, 1, 20).select(F.lit(doc_id).cast("long").alias("doc_id"), F.lit("hot").alias("text"))
+    found, sizes = merged_group_sizes(docs, monkeypatch)
+    assert sum(sizes) == 4000 and max(sizes) <= 800
+    tally = found.groupBy("keep_id", "group_size", "kept").count()
+    assert rows(tally) == [(doc_id, 4000, False, 3999), (doc_id, 4000, True, 1)]
+
+
+def test_the_copies_in_one_partition_are_combined_before_they_travel(spark, monkeypatch):
+    docs = spark.range(0, 10_000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("hot").alias("text"))
+    found, sizes = merged_group_sizes(docs, monkeypatch)
+    assert 1 < len(sizes) <= 16 and values(found.where("kept"), "doc_id") == [9999]
+
+
 def test_odd_rows_and_clashing_columns(cluttered):
     docs = cluttered(DOCS, [*ODD_ROWS, (1, LONG_TEXT), (2, LONG_TEXT + "."), (None, LONG_TEXT)])
     assert rows(exact_duplicates(docs).drop("text_sha256")) == [
