@@ -34,6 +34,7 @@ from datalathe.llm.warc_format import (
     format_head,
     format_record,
     http_payload,
+    number_in,
     parse_records,
 )
 from datalathe.operators.batches import limited
@@ -190,8 +191,10 @@ def _decode(record: Record) -> tuple:
 
 
 def _segment_number(record: Record) -> int | None:
-    number = record.fields.get("warc-segment-number", "")
-    return int(number) if number.isdecimal() else None
+    """None for a whole record, and 0, which fits nowhere, for a segment whose number cannot be read."""
+    if "warc-segment-number" not in record.fields:
+        return None
+    return number_in(record.fields, "warc-segment-number") or 0
 
 
 def _whole_captures(path: str, content: bytes) -> Iterator[tuple]:
@@ -214,11 +217,13 @@ def _segments(content: bytes) -> Iterator[tuple]:
 def _reassemble(origin: str, segments: list[dict], copies: int) -> list[tuple]:
     numbered = {part["number"]: Record(dict(part["fields"]), part["block"]) for part in segments}
     parts = [numbered[number] for number in sorted(numbered)]
-    fields, total = parts[0].fields | {"warc-record-id": origin}, parts[-1].fields.get("warc-segment-total-length")
-    block = b"".join(part.block for part in parts)
+    fields, block = parts[0].fields | {"warc-record-id": origin}, b"".join(part.block for part in parts)
+    total = number_in(parts[-1].fields, "warc-segment-total-length")
+    if any(part["block"] != numbered[part["number"]].block for part in segments):
+        return [_capture(fields, None, "conflicting_segments")]
     if total is None or sorted(numbered) != list(range(1, len(parts) + 1)):
         return [_capture(fields, None, "missing_segment")]
-    if total != str(len(block)):
+    if total != len(block):
         return [_capture(fields, None, "length_mismatch")]
     return [_decode(Record(fields, block))] * copies
 
@@ -227,10 +232,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``CAPTURE_SCHEMA`` per logical record of the plain or gzipped archives at ``path``.
 
     A revisit has no payload of its own; see ``resolve_revisits``. Damage does not fail the job but is named in
-    ``problem``: ``missing_segment``, ``length_mismatch``, ``bad_chunking`` or ``digest_mismatch``. An archive that
-    breaks off gives its readable records and a row with its path as ``url`` and ``truncated_archive`` or
-    ``malformed_archive``. A record that was written twice comes back twice, and empty archives give no rows.
-    A task holds one compressed archive at a time, which Spark limits to 2 GB.
+    ``problem``: ``missing_segment``, ``conflicting_segments`` (one number, different bytes), ``length_mismatch``,
+    ``bad_chunking`` or ``digest_mismatch``. An archive that breaks off gives its readable records and a row with
+    its path as ``url`` and ``truncated_archive`` or ``malformed_archive``. A record that was written twice comes
+    back twice, and empty archives give no rows. A task holds one compressed archive at a time, which Spark limits
+    to 2 GB.
     """
     files = spark.read.format("binaryFile").load(path)
     whole = _expand(files.select("path", "content"), _whole_captures, CAPTURE_SCHEMA, "payload")

@@ -10,6 +10,8 @@ from typing import BinaryIO, NamedTuple
 LINE_END = b"\r\n"
 HEAD_END = b"\r\n\r\n"
 
+_READ_BYTES = 2**20
+_NUMBER = re.compile(r"[0-9]{1,18}")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
@@ -36,11 +38,28 @@ def parse_fields(head: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, colon, value in pairs if colon}
 
 
+def number_in(fields: Mapping[str, str], name: str) -> int | None:
+    """The value of a numeric field; None if it is missing, or no number of at most 18 digits."""
+    digits = _NUMBER.fullmatch(fields.get(name, ""))
+    return int(digits[0]) if digits else None
+
+
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record without the two line ends that close it."""
     return format_head("WARC/1.1", {**fields, "Content-Length": len(block)}) + block
 
 
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read piece by piece, so that a false length cannot claim more memory than the archive has bytes."""
+    pieces = []
+    while length:
+        if not (piece := stream.read(min(length, _READ_BYTES))):
+            raise Damaged("truncated_archive")
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
+
+
 def parse_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an archive, one at a time. Raises ``Damaged`` where the rest cannot be read."""
     try:
@@ -51,12 +70,10 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
             while (line := stream.readline()).strip():
                 head.append(line)
             fields = parse_fields(b"".join(head))
-            if not head[0].startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
+            length = number_in(fields, "content-length")
+            if not head[0].startswith(b"WARC/") or length is None:
                 raise Damaged("malformed_archive")
-            block = stream.read(length := int(fields["content-length"]))
-            if len(block) < length:
-                raise Damaged("truncated_archive")
-            yield Record(fields, block)
+            yield Record(fields, _read_block(stream, length))
     except (EOFError, OSError, zlib.error) as error:
         raise Damaged("truncated_archive") from error
 

@@ -76,6 +76,23 @@ def test_segments_are_reassembled_in_any_order_and_damage_is_named(spark, tmp_pa
     ]
 
 
+def test_absurd_numbers_and_rival_segments_are_named_as_damage(spark, tmp_path):
+    # These archives are made up, and damaged on purpose.
+    for digits in (15, 25, 5000):
+        endless = b"WARC/1.1\r\nContent-Length: " + b"9" * digits + b"\r\n\r\nshort"
+        (tmp_path / f"{digits}.warc.gz").write_bytes(gzip.compress(endless))
+    later = {"Type": "continuation", "Segment_Origin_ID": "rivals"}
+    rival = record(CHUNKED[20:60].replace(b"note", b"mote"), **later, Segment_Number=2)
+    far = record(b"x", Type="continuation", Record_ID="far", Segment_Origin_ID="gone", Segment_Number="9" * 25)
+    (tmp_path / "a.warc").write_bytes(b"".join([*segments("rivals"), rival, far]))
+    assert rows(read_warc(spark, str(tmp_path)).select("record_id", "payload", "problem")) == [
+        *[(None, None, "malformed_archive")] * 2,
+        (None, None, "truncated_archive"),
+        ("gone", None, "missing_segment"),
+        ("rivals", None, "conflicting_segments"),
+    ]
+
+
 def test_revisits_odd_rows_and_clashing_columns(spark, cluttered, tmp_path, any_size):
     enough, too_short = "é" * 500, "x" * 999
     texts = [(None, LONG_TEXT), (1, enough), (2, enough), (3, too_short), (4, too_short), (5, None), (6, "")]
