@@ -55,18 +55,34 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def list_commits(spark: SparkSession, root: str) -> list[Commit]:
-    """The finished writes under ``root``, oldest first."""
-    names = sorted(marker.split("/")[-2] for marker in matching_paths(spark, f"{root}/*/{_MARKER}"))
+def _folders_after(number: int) -> str:
+    """A glob pattern for the higher numbers: they agree up to some digit, which is greater."""
+    digits = f"{number:08d}"
+    starts = (f"{digits[:at]}[{int(digit) + 1}-9]" for at, digit in enumerate(digits) if digit != "9")
+    return "{" + ",".join(starts) + "}*"
+
+
+def list_commits(spark: SparkSession, root: str, after: int = 0) -> list[Commit]:
+    """The finished writes under ``root``, oldest first. Folders numbered up to ``after`` are not looked into."""
+    markers = matching_paths(spark, f"{root}/{_folders_after(after)}/{_MARKER}")
+    names = sorted(marker.split("/")[-2] for marker in markers)
     matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
     return [Commit(int(match["number"]), match["kind"], match["tag"], f"{root}/{match[0]}") for match in matches]
 
 
 def commit(
-    spark: SparkSession, root: str, write: Callable[[str], object], kind: str = "snapshot", tag: str | None = None
+    spark: SparkSession,
+    root: str,
+    write: Callable[[str], object],
+    kind: str = "snapshot",
+    tag: str | None = None,
+    after: int = 0,
 ) -> str:
-    """Let ``write`` fill the next folder under ``root``, mark it finished and return it. One writer at a time."""
-    number = max((earlier.number for earlier in list_commits(spark, root)), default=0) + 1
+    """Let ``write`` fill the next folder under ``root``, mark it finished and return it. One writer at a time.
+
+    ``after`` may give the number of a write that is known to be finished, which shortens the search for the last.
+    """
+    number = max((earlier.number for earlier in list_commits(spark, root, after)), default=after) + 1
     name = "-".join(filter(None, (f"{number:08d}", kind, tag, uuid.uuid4().hex[:8])))
     if not _FOLDER_NAME.fullmatch(name):
         raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")

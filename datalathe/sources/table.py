@@ -19,11 +19,16 @@ _ONLY_PARTITION = "all"
 _FOLDERS_KEPT = {"append": None, "tail": 1}
 
 
+def _last(commits: Sequence[Commit]) -> int:
+    return commits[-1].number if commits else 0
+
+
 class Table:
     """Rows under ``path``, divided by the never-null expression ``partition``.
 
     A change writes only the partitions it touches, as one commit. A partition consists of the last
-    commit that replaced it and all later appends, so readers never see half a change.
+    commit that replaced it and all later appends, so readers never see half a change. Commits never
+    change, so an open table remembers them and only looks for newer ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition: Column | None = None):
@@ -32,15 +37,16 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._is_partitioned = partition is not None
         self._partition = partition.cast("string") if self._is_partitioned else F.lit(_ONLY_PARTITION)
+        self._known: list[Commit] = []
         self._listings: dict[str, dict[str, str]] = {}
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been committed."""
-        return bool(list_commits(self.spark, self.path))
+        return bool(self._commits())
 
     def has_commit(self, tag: str) -> bool:
         """Whether the change with this tag is already in the table."""
-        return any(done.tag == tag for done in list_commits(self.spark, self.path))
+        return any(done.tag == tag for done in self._commits())
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
@@ -59,7 +65,7 @@ class Table:
 
     def read_commit(self, tag: str) -> DataFrame:
         """The rows that the first change with this tag wrote."""
-        tagged = [done for done in list_commits(self.spark, self.path) if done.tag == tag]
+        tagged = [done for done in self._commits() if done.tag == tag]
         return self._scan(list(self._listing(tagged[0]).values()) if tagged else [])
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -101,8 +107,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for the owner's retention policy to clear."""
         live = {folder for folders in self._live_folders().values() for folder in folders}
-        commits = list_commits(self.spark, self.path)
-        return [folder for done in commits for folder in self._listing(done).values() if folder not in live]
+        return [folder for done in self._commits() for folder in self._listing(done).values() if folder not in live]
 
     def _folders_of(self, partitions: Collection[str] | None) -> list[list[str]]:
         return [folders for name, folders in self._live_folders().items() if partitions is None or name in partitions]
@@ -121,7 +126,12 @@ class Table:
         if self._is_partitioned:
             # Rebalancing merges small partitions into few files and splits a hot one over many tasks.
             placed = placed.hint("rebalance", _PARTITION)
-        commit(self.spark, self.path, placed.write.partitionBy(_PARTITION).parquet, kind, tag)
+        commit(self.spark, self.path, placed.write.partitionBy(_PARTITION).parquet, kind, tag, _last(self._known))
+
+    def _commits(self) -> list[Commit]:
+        known = self._known
+        self._known = current = [*known, *list_commits(self.spark, self.path, _last(known))]
+        return current
 
     def _listing(self, done: Commit) -> dict[str, str]:
         if done.path not in self._listings:
@@ -131,7 +141,7 @@ class Table:
 
     def _live_folders(self) -> dict[str, list[str]]:
         live: dict[str, list[str]] = {}
-        for done in list_commits(self.spark, self.path):
+        for done in self._commits():
             if done.kind == "snapshot":
                 live = {}
             for name, folder in self._listing(done).items():

@@ -72,6 +72,26 @@ def test_an_interrupted_write_stays_invisible(spark, tmp_path):
     assert writers.read_published(spark, str(tmp_path)).count() == 3
 
 
+def test_commits_can_be_listed_from_any_number_on(spark, tmp_path):
+    numbers = [1, 8, 9, 10, 19, 99, 100, 1099, 20_000_000]
+    for number in numbers:
+        commits.commit(spark, str(tmp_path), lambda folder: None, after=number - 1)
+    for after in (0, 11, *numbers):
+        found = commits.list_commits(spark, str(tmp_path), after)
+        assert [done.number for done in found] == [number for number in numbers if number > after]
+
+
+def test_an_open_table_sees_new_commits_without_checking_the_old_ones_again(spark, frame, tmp_path, monkeypatch):
+    reader, writer = (Table(spark, str(tmp_path), "id int") for _ in range(2))
+    writer.append(frame("id int", [1]))
+    assert reader.exists()
+    writer.append(frame("id int", [2]), tag="later")
+    checked, find = [], commits.matching_paths
+    monkeypatch.setattr(commits, "matching_paths", lambda *given: checked.append(find(*given)) or checked[-1])
+    assert reader.has_commit("later") and rows(reader.read()) == [(1,), (2,)]
+    assert [len(markers) for markers in checked] == [1, 0]
+
+
 def test_a_saved_model_comes_back_with_its_values(spark, frame, tmp_path):
     fitted = StringIndexer(inputCol="x", outputCol="code").fit(frame("x string", ["a", "b", "b"]))
     writers.save_model(spark, fitted, str(tmp_path), {"best_round": 12})
