@@ -15,6 +15,7 @@ from datalathe.runtime import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
 MAX_HOT_KEYS, MAX_HOT_BYTES = 2_000, 64 * 2**20
+ROWS_PER_SALT = 100_000
 FINGERPRINT = ("_hash_1", "_hash_2")
 _FIELD_BYTES = 16
 
@@ -85,6 +86,26 @@ def lookup(
     return Lookup(table, keys).attach(rows, how, rescan)
 
 
+def lookup_all(rows: DataFrame, table: DataFrame, keys: Sequence[str], rescan: bool = False) -> DataFrame:
+    """An inner join with a table that may have many rows per key, such as an inverted index.
+
+    A table of at most ``BROADCAST_BYTES`` is broadcast. Otherwise a key gets a salt for every ``ROWS_PER_SALT``
+    of its rows, and its entries are copied to each salt. ``rescan`` is that of ``Lookup.attach``.
+    """
+    entries = Lookup(table, keys)
+    if entries.is_small:
+        return entries.attach(rows, "inner")
+
+    matching = lookup(rows, entries.table.select(*keys).distinct(), keys, "left_semi", rescan)
+    # The checkpoint fixes each row's draw, so equal rows are spread too and a repeated task deals them out alike.
+    drawn = checkpoint(matching.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id())))
+    counts = drawn.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    frequent, salts = Lookup(counts.where(F.col("_salts") > 1), keys), F.coalesce("_salts", F.lit(1))
+    dealt = frequent.attach(drawn, rescan=True).withColumn("_salt", F.pmod("_salt", salts))
+    copied = frequent.attach(entries.table, rescan=True).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+
+
 def map_values(column: ColumnLike, mapping: Mapping) -> Column:
     """Translate codes to labels by a short literal mapping; an unmapped code gives null."""
     entries = F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))

@@ -43,6 +43,7 @@ def as_if_large(spark, monkeypatch):
     """Shrink every size limit, so that small rows take the paths that are meant for large tables."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(batches, "FAN_IN", 2)
     monkeypatch.setattr(cells, "TILE_ROWS", 16)
     monkeypatch.setattr(components, "TASK_EDGES", 40)

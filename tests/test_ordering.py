@@ -86,3 +86,17 @@ def test_task_sums_add_up_through_the_tree(spark, any_size):
 
     assert sum_over_batches(spark.range(100, numPartitions=7), summarize)[0].tolist() == [100, 4950]
     assert sum_over_batches(spark.range(0), summarize) is None
+
+
+def test_every_entry_of_a_key_meets_each_of_its_rows_once(frame, any_size):
+    probes = [("hot", 0)] * 20 + [("hot", 1), ("rare", 2), ("unlisted", 3), (None, 4)]
+    entries = [("hot", "x"), ("hot", "y"), ("hot", "y"), ("rare", "z"), ("unasked", "z"), (None, "z")]
+    joined = joins.lookup_all(frame("key string, n int", probes), frame("key string, entry string", entries), ["key"])
+    expected = [(key, n, entry) for key, n in probes for listed, entry in entries if key and key == listed]
+    assert joined.columns == ["key", "n", "entry"] and rows(joined) == sorted(expected)
+
+
+def test_equal_rows_of_a_hot_key_are_spread_over_the_tasks_of_a_large_lookup(frame, as_if_large):
+    joined = joins.lookup_all(frame("key string", ["hot"] * 400), frame("key string", ["hot"]), ["key"])
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 400 and max(sizes) < 160
