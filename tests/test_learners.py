@@ -75,6 +75,22 @@ def test_boosting_tells_200_categories_apart_uses_missing_values_and_survives_sa
     assert loaded.transform(valid).agg(rmse("label", "prediction")).first()[0] == pytest.approx(min(scores))
 
 
+def test_the_length_of_the_first_fit_does_not_change_the_model(frame, monkeypatch):
+    random = np.random.default_rng(0)
+    inputs = random.uniform(-2, 2, (400, 2))
+    train, valid = examples(frame, inputs, inputs.sum(axis=1) + random.normal(size=400), as_vector=False)
+    settings, curves = boosting.BoostingSettings(rate=0.3, max_depth=1, min_leaf=5, patience=2, max_rounds=7), []
+    for first in (3, 7):
+        monkeypatch.setattr(boosting, "first_fit_rounds", lambda *_, rounds=first: rounds)
+        curves.append(boosting.fit_with_early_stopping(train, valid, rmse, settings)[1])
+    assert len(curves[0]) > 3 and curves[0] == pytest.approx(curves[1])
+
+
+def test_the_first_fit_grows_with_the_rows_until_it_has_all_rounds():
+    rounds = [boosting.first_fit_rounds(n_rows, boosting.BoostingSettings()) for n_rows in (10, 10**6, 10**9)]
+    assert rounds == [200, 600, 3000]
+
+
 def test_each_round_fits_the_residuals_of_the_one_before_at_the_rate(frame):
     random = np.random.default_rng(0)
     inputs = random.uniform(-2, 2, (800, 2))
