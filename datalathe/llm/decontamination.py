@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.columns import as_column
 from datalathe.llm.tables import row_key, unused_name
-from datalathe.operators.joins import lookup
+from datalathe.operators.joins import lookup, lookup_all
 from datalathe.runtime import checkpoint
 
 # English number words, and the units that may follow a number. A unit may also end in "s".
@@ -128,7 +128,8 @@ def _best_matches(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataF
     """The verdict on each ``owner`` whose text has a consistent alignment with some item."""
     wanted = _item_windows(items, rules.window)
     found = F.slice("tokens", F.col("start") + 1, rules.window).alias("found")
-    hits = _sift(_windows(texts, rules.window), wanted).select("owner", "start", "hash", found).join(wanted, "hash")
+    sifted = _sift(_windows(texts, rules.window), wanted).select("owner", "start", "hash", found)
+    hits = lookup_all(sifted, wanted, ["hash"])
 
     pairs = hits.select("*", F.posexplode(F.arrays_zip("pattern", "given", "found")).alias("offset", "pair"))
     token = F.struct(
