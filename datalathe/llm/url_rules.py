@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import as_column
-from datalathe.operators.joins import lookup
+from datalathe.operators.joins import lookup, lookup_all
 from datalathe.runtime import checkpoint, small_frame
 
 ALLOW, BLOCK = "allow", "block"
@@ -55,7 +55,7 @@ def _matching(rows: DataFrame, rules: DataFrame) -> DataFrame:
     The rules form an inverted index in which each is listed once, under its rarest token.
     """
     probes = rows.withColumn("anchor", F.explode("words"))
-    return probes.join(rules, "anchor").where(F.size(F.array_except("tokens", "words")) == 0)
+    return lookup_all(probes, rules, ["anchor"], rescan=True).where(F.size(F.array_except("tokens", "words")) == 0)
 
 
 def _items(occurrences: DataFrame, least_count: float) -> DataFrame:

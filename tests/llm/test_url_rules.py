@@ -33,7 +33,7 @@ def test_mined_rules_equal_those_from_counting_every_combination(mined):
     assert shortest == [["host:free", "path:games"], ["host:lottery"]]
 
 
-def test_mined_rules_block_unseen_urls_unless_a_site_rule_decides(frame, mined):
+def test_mined_rules_block_unseen_urls_unless_a_site_rule_decides(frame, mined, any_size):
     urls = ["free.new/a/GAMES", "free.new/news", "games.new/free", "m.lottery.new", "lottery.gov/"]
     pages = frame(PAGES, [(n, f"http://{url}") for n, url in enumerate([*urls, "free-lottery.new/games"])])
     judged = judge_urls(pages, mined, [SiteRule("allow", "gov")])
