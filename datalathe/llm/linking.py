@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from datalathe.operators.batches import limited
 from datalathe.operators.components import connected_components
+from datalathe.operators.joins import lookup
 from datalathe.runtime import checkpoint
 
 # Given the payloads of some rows, a function that picks from the positions ``others`` those similar to ``one``.
@@ -77,7 +78,7 @@ def _against_every_block(crowded: DataFrame) -> DataFrame:
         F.max_by("class", F.struct("load", "class")).alias("largest"),
         F.ceil(F.sum("load") - F.max("load")).alias("pieces"),
     )
-    rows = crowded.join(checkpoint(unsettled.where(F.col("pieces") > 0)), "group")
+    rows = lookup(crowded, unsettled.where(F.col("pieces") > 0), ["group"], "inner", rescan=True)
     blocks, pieces = F.col("blocks"), F.col("pieces")
     as_member = F.transform(F.sequence(F.lit(0), pieces - 1), lambda piece: piece * blocks + _piece("blocks"))
     as_outsider = F.sequence(_piece("pieces") * blocks, (_piece("pieces") + 1) * blocks - 1)
@@ -98,7 +99,7 @@ def connect_within_groups(
     be similar to any other of them; they are spared the meeting with every block.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"))
-    placed = checkpoint(members.join(sizes.where(F.col("size") > 1).drop("size"), "group"))
+    placed = checkpoint(lookup(members, sizes.where(F.col("size") > 1).drop("size"), ["group"], "inner", rescan=True))
     ring = F.array(_piece("blocks"), (_piece("blocks") + 1) % F.col("blocks"))
     tiles = F.when(F.col("blocks") > 2, ring).otherwise(F.array(F.lit(0))).alias("tiles")
     unlinked = placed.select("group", "node", F.col("node").alias("class"), tiles)
