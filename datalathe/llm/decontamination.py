@@ -3,10 +3,12 @@
 Both sides are rewritten as templates, in which such values become typed slots. Windows of the templates
 are joined by hash, and windows at the same offset form an alignment. An alignment counts if its slots are
 consistent: what is one value in the question is one value in the document, and two names stay two names.
+A question that consists of values alone has no wording to know it by, and is found only with its own values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -74,44 +76,110 @@ def _is_slot(token: Column) -> Column:
     return token.startswith("<")
 
 
-def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """Each template window of ``(owner, text)`` rows with its ``start``, ``hash`` and the words behind it."""
-    templates = texts.select("owner", tokens_of(F.col("text")).alias("tokens"))
-    templates = templates.withColumn("template", template_of(F.col("tokens")))
-    starts = F.when(F.size("tokens") >= width, F.sequence(F.lit(0), F.size("tokens") - width))
-    window_hash = F.xxhash64(*(F.get("template", F.col("start") + offset) for offset in range(width)))
-    return templates.withColumn("start", F.explode(starts)).withColumn("hash", window_hash)
+def _readings(texts: DataFrame, kinds: Iterable[bool]) -> DataFrame:
+    """The ``tokens`` and ``template`` of ``(owner, text)`` rows. An ``exact`` reading has single words and no slots."""
+    tokens = texts.select("owner", tokens_of(F.col("text")).alias("tokens"))
+    exact, words = F.col("exact"), F.split(F.lower(F.array_join("tokens", " ")), " ")
+    return (
+        tokens.withColumn("exact", F.explode(F.when(F.size("tokens") > 0, F.lit(list(kinds)))))
+        .withColumn("tokens", F.when(exact, words).otherwise(F.col("tokens")))
+        .withColumn("template", F.when(exact, F.col("tokens")).otherwise(template_of(F.col("tokens"))))
+    )
+
+
+def _windows(readings: DataFrame) -> DataFrame:
+    """A row for each ``start`` at which a window of the reading's ``width`` fits."""
+    last = F.size("tokens") - F.col("width")
+    return readings.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+
+
+def _window_hash(start: Column, widest: int) -> Column:
+    parts = (F.when(F.col("width") > offset, F.get("template", start + offset)) for offset in range(widest))
+    return F.xxhash64("exact", *parts)
+
+
+def _widenings(least: int) -> Column:
+    """The spans that stretch a window over ``least`` of its item's ``literals``; the whole item if it has fewer."""
+    start, stop, spare = F.col("start"), F.col("start") + F.col("width"), F.size("literals") - least
+
+    def rank(place: Column, back: int) -> Column:
+        return F.least(F.greatest(F.size(F.filter("literals", lambda at: at < place)) - back, F.lit(0)), spare)
+
+    def span(first: Column) -> Column:
+        opening, closing = F.get("literals", first), F.get("literals", first + least - 1)
+        return F.array(F.least(start, opening), F.greatest(stop, closing + 1))
+
+    spans = F.transform(F.sequence(rank(stop, least), rank(start, 0)), span)
+    return F.when(spare >= 0, spans).otherwise(F.array(F.array(F.lit(0), F.size("tokens"))))
 
 
 def _item_windows(items: DataFrame, width: int) -> DataFrame:
-    """The windows of the benchmark that are at least half literal, and how many tokens of their item they reach."""
+    """The spans of the benchmark to look for, each under the ``hash`` of the window ``lead`` tokens into it.
+
+    A window that is mostly slots would fit any table or list of names, so it is widened until it holds half a
+    window of literals. Its item is also indexed word for word, which needs no literals at all.
+    """
     # A copy in one case throughout shows no names, so each item is indexed in lower case as well.
     renderings = items.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
     distinct = renderings.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    windows = _windows(distinct.select(row_key("item_id", "text").alias("owner"), "text"), width).select(
-        F.col("owner").alias("item"),
-        F.col("start").alias("item_start"),
-        "hash",
-        F.slice("template", F.col("start") + 1, width).alias("pattern"),
-        F.slice("tokens", F.col("start") + 1, width).alias("given"),
+    readings = _readings(distinct.select(row_key("item_id", "text").alias("owner"), "text"), (False, True))
+    literals = F.array_compact(F.transform("template", lambda token, place: F.when(~_is_slot(token), place)))
+    windows = _windows(readings.withColumns({"width": F.lit(width), "literals": literals}))
+
+    least, start = (width + 1) // 2, F.col("start")
+    telling = F.size(F.filter(F.slice("template", start + 1, width), lambda token: ~_is_slot(token))) >= least
+    vague = windows.where(~F.col("exact") & ~telling).select("owner").distinct()
+    plain = F.array(F.array(start, start + F.col("width")))
+    span = F.explode(F.when(F.col("exact") | telling, plain).when(F.size("literals") > 0, _widenings(least)))
+    first, length = F.col("span")[0], F.col("span")[1] - F.col("span")[0]
+    pattern = F.slice("template", first + 1, length)
+    lead = F.least(F.array_position(F.transform(pattern, _is_slot), False).cast("int") - 1, length - F.col("width"))
+    spans = windows.withColumn("span", span).select(
+        "owner",
+        "exact",
+        "width",
+        F.size("tokens").alias("item_tokens"),
+        first.alias("item_start"),
+        lead.alias("lead"),
+        _window_hash(first + lead, width).alias("hash"),
+        pattern.alias("pattern"),
+        F.slice("tokens", first + 1, length).alias("given"),
     )
-    telling = windows.where(F.size(F.filter("pattern", _is_slot)) * 2 <= width)
-    places = F.explode(F.sequence("item_start", F.col("item_start") + width - 1)).alias("place")
-    lengths = telling.select("item", places).groupBy("item").agg(F.count_distinct("place").alias("item_tokens"))
-    return checkpoint(telling.join(lengths, "item"))
+    kept = spans.where(~F.col("exact")).distinct().union(spans.where("exact").join(vague, "owner", "left_semi"))
+    return checkpoint(kept.withColumn("item", F.col("owner").withField("exact", F.col("exact"))).drop("owner"))
 
 
 def _sift(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop nearly all windows whose hash is not wanted before any is shuffled, by a blocked Bloom filter.
 
-    The filter is a table of at most ``SIEVE_ROWS`` 64-bit words, however large the benchmark is.
+    The filter is a table of at most ``SIEVE_ROWS`` 64-bit words, however large the benchmark is. It also tells how
+    many tokens ``before`` and ``after`` a window's start the wanted spans can reach.
     """
     word = F.shiftright("hash", 18).bitwiseAND(SIEVE_ROWS - 1).alias("word")
     mask = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))") for n in (0, 6, 12)))
-    sieve = wanted.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    reach = F.max("lead").alias("before"), F.max(F.size("pattern") - F.col("lead")).alias("after")
+    sieve = wanted.groupBy(word).agg(F.bit_or(mask).alias("bits"), *reach)
     return windows.select("*", word).join(F.broadcast(sieve), "word").where(F.col("bits").bitwiseAND(mask) == mask)
 
 
+def _hits(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Each wanted span with every ``owner`` and ``start`` at which its pattern occurs, and the words ``found``."""
+    widths = {False: [width]} | dict(wanted.groupBy("exact").agg(F.collect_set("width")).collect())
+    own_widths = F.coalesce(*(F.when(F.col("exact") == exact, F.lit(own)) for exact, own in widths.items()))
+    windows = _windows(_readings(texts, widths).withColumn("width", F.explode(own_widths)))
+    start = F.col("start")
+    origin = F.greatest(start - F.col("before"), F.lit(0))
+    near = (F.slice(name, origin + 1, start - origin + F.col("after")).alias(name) for name in ("tokens", "template"))
+    sifted = _sift(windows.withColumn("hash", _window_hash(start, width)), wanted)
+    joined = lookup_all(sifted.select("owner", "start", "hash", origin.alias("origin"), *near), wanted, ["hash"])
+
+    def spanned(name: str) -> Column:
+        return F.slice(name, F.greatest(start - F.col("origin"), F.lit(0)) + 1, F.size("pattern"))
+
+    placed = joined.withColumn("start", start - F.col("lead"))
+    return placed.where((start >= 0) & (spanned("template") == F.col("pattern"))).withColumn("found", spanned("tokens"))
+
+
 def _consistency(slots: Column) -> Column:
     """One less the conflicts per slot: values that gained a second reading, and names that fell together."""
 
@@ -126,11 +194,7 @@ def _consistency(slots: Column) -> Column:
 
 def _best_matches(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     """The verdict on each ``owner`` whose text has a consistent alignment with some item."""
-    wanted = _item_windows(items, rules.window)
-    found = F.slice("tokens", F.col("start") + 1, rules.window).alias("found")
-    sifted = _sift(_windows(texts, rules.window), wanted).select("owner", "start", "hash", found)
-    hits = lookup_all(sifted, wanted, ["hash"])
-
+    hits = _hits(texts, _item_windows(items, rules.window), rules.window)
     pairs = hits.select("*", F.posexplode(F.arrays_zip("pattern", "given", "found")).alias("offset", "pair"))
     token = F.struct(
         (F.col("item_start") + F.col("offset")).alias("place"),

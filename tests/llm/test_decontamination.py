@@ -41,6 +41,35 @@ def test_only_consistent_rewritings_of_a_question_are_leaks(frame, any_size):
     assert found[8].matched_tokens == 8 and tuple(found[9]) == (9, False, None, 0.0, 0, 0)
 
 
+def test_questions_dense_in_values_are_found_verbatim_and_with_other_values(frame, any_size):
+    # Questions that are made up for the test.
+    race = "Ann runs 3 km in 20 minutes. Bob runs 5 km in 30 minutes. Who is faster?"
+    median = "Find the median: 12, 15, 18, 22, 27, 31, 35, 40, 44, 52, 58, 63."
+    debts = "{} owes {} $5, {} owes {} $7, {} pays {} $2, {} pays {} $1."
+    series, table = (", ".join(map(str, range(first, first + 12))) for first in (100, 200))
+    items = [race, median, debts.format(*["Ann", "Bob"] * 4), series, f"{series} are sorted by which simple rule?"]
+    passages = [
+        (race, 0),
+        (race.upper(), 0),
+        ("Mary Jo runs 4 miles in 25 minutes. Dan runs 6 miles in 50 minutes. Who is faster?", 0),
+        (median, 1),
+        (f"Find the median: {table}.", 1),
+        (debts.format(*["Cat", "Dan"] * 4), 2),
+        (series, 3),
+        (f"{table} are sorted by which simple rule?", 4),
+        (debts.format(*"Cat Dan Eve Fay Gus Hal Ida Jon".split()), None),
+        (f"{table}, {table} are sold", None),
+        (f"Find the total: {table}.", None),
+        (f"a running median: {table}.", None),
+    ]
+    docs = frame(DOCS, [(n, f"{prose(n, n)}. {text} {prose(-n, n)}") for n, (text, _) in enumerate(passages)])
+    benchmark = frame(ITEMS, list(enumerate(items)))
+    leaks = rows(find_leaks(docs, benchmark).where("contaminated").drop("contaminated"))
+    assert [row[:3] for row in leaks] == [(n, item, 1.0) for n, (_, item) in enumerate(passages) if item is not None]
+    assert [row[0] for row in leaks if row[-1] == 0] == [0, 1, 3, 6]
+    assert rows(drop_leaks(docs, benchmark).select("doc_id")) == [(8,), (9,), (10,), (11,)]
+
+
 def test_verbatim_passages_are_found_even_when_the_sieve_is_full(frame, monkeypatch):
     monkeypatch.setattr(decontamination, "SIEVE_ROWS", 2)
     items = [(n, prose(n, 8 + n)) for n in range(30)]
@@ -56,9 +85,9 @@ def test_odd_rows_and_clashing_columns(cluttered):
     benchmark = cluttered(ITEMS, [(5, QUESTION), (4, QUESTION), (4, QUESTION), (1, None), (None, ""), (2, numbers)])
     found = find_leaks(docs, benchmark)
     assert found.count() == len(ODD_ROWS) + 4
-    assert rows(found.where("contaminated").select("doc_id", "item_id")) == [(None, 4), (1, 4), (905, 4)]
+    assert rows(found.where("contaminated").select("doc_id", "item_id")) == [(None, 4), (1, 4), (2, 2), (905, 4)]
     clean = drop_leaks(docs, benchmark)
-    assert clean.columns == docs.columns and clean.count() == len(ODD_ROWS) + 1
+    assert clean.columns == docs.columns and clean.count() == len(ODD_ROWS)
 
 
 def test_empty_tables(frame):
