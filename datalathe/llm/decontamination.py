@@ -117,20 +117,22 @@ def _item_windows(items: DataFrame, width: int) -> DataFrame:
     """The spans of the benchmark to look for, each under the ``hash`` of the window ``lead`` tokens into it.
 
     A window that is mostly slots would fit any table or list of names, so it is widened until it holds half a
-    window of literals. Its item is also indexed word for word, which needs no literals at all.
+    window of literals. Its item is also indexed word for word, which needs no literals at all. An item shorter than
+    a window is one window of its own ``width``; with too few literals it is indexed word for word only.
     """
     # A copy in one case throughout shows no names, so each item is indexed in lower case as well.
     renderings = items.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
     distinct = renderings.groupBy("text").agg(F.min("item_id").alias("item_id"))
     readings = _readings(distinct.select(row_key("item_id", "text").alias("owner"), "text"), (False, True))
     literals = F.array_compact(F.transform("template", lambda token, place: F.when(~_is_slot(token), place)))
-    windows = _windows(readings.withColumns({"width": F.lit(width), "literals": literals}))
+    windows = _windows(readings.withColumns({"width": F.least(F.size("tokens"), F.lit(width)), "literals": literals}))
 
     least, start = (width + 1) // 2, F.col("start")
     telling = F.size(F.filter(F.slice("template", start + 1, width), lambda token: ~_is_slot(token))) >= least
     vague = windows.where(~F.col("exact") & ~telling).select("owner").distinct()
     plain = F.array(F.array(start, start + F.col("width")))
-    span = F.explode(F.when(F.col("exact") | telling, plain).when(F.size("literals") > 0, _widenings(least)))
+    has_form = (F.size("literals") > 0) & (F.col("width") == width)
+    span = F.explode(F.when(F.col("exact") | telling, plain).when(has_form, _widenings(least)))
     first, length = F.col("span")[0], F.col("span")[1] - F.col("span")[0]
     pattern = F.slice("template", first + 1, length)
     lead = F.least(F.array_position(F.transform(pattern, _is_slot), False).cast("int") - 1, length - F.col("width"))
@@ -231,9 +233,10 @@ def find_leaks(
 
     The match is given by ``item_id``, ``coverage``, ``matched_tokens`` and ``changed_slots``, which is 0 for a
     verbatim copy. Ties go to the fewest changes and then the lowest ``item_id``. Texts of any length are
-    searched whole. Null and empty texts, and those shorter than a window, match nothing on either side;
-    neither does an empty benchmark. Without a match ``item_id`` is null and the figures are 0. Rows with null
-    or repeated ids are each judged by their own text. Other columns are ignored.
+    searched whole. An item shorter than a window must occur whole, and with its own values unless it has half a
+    window of other words. Texts without words, null or not, match nothing on either side; neither does an empty
+    benchmark. Without a match ``item_id`` is null and the figures are 0. Rows with null or repeated ids are each
+    judged by their own text. Other columns are ignored.
     """
     verdicts = _match_documents(docs, benchmark, id_column, text, rules)
     judged = lookup(docs.select(row_key(id_column, text).alias("owner")), verdicts, ["owner"])

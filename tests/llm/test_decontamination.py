@@ -70,6 +70,25 @@ def test_questions_dense_in_values_are_found_verbatim_and_with_other_values(fram
     assert rows(drop_leaks(docs, benchmark).select("doc_id")) == [(8,), (9,), (10,), (11,)]
 
 
+def test_questions_shorter_than_a_window_are_found_whole(frame):
+    # Questions that are made up for the test.
+    items = ["When did Martin Luther King visit New York City?", "Define entropy.", "How many legs do 3 spiders have?"]
+    passages = [
+        (items[0], 0),
+        (f"{prose(1, 20)} Pub Quiz {items[0]} {prose(2, 20)}", 0),
+        (items[1], 1),
+        (f"{prose(3, 20)} {items[1].upper()}", 1),
+        (f"How many legs do twelve spiders have? {prose(4, 20)}", 2),
+        ("Why did Bob visit Paris?", None),
+        ("Low entropy. Define energy.", None),
+        ("How many legs do 3 spiders", None),
+    ]
+    docs = frame(DOCS, [(n, text) for n, (text, _) in enumerate(passages)])
+    leaks = find_leaks(docs, frame(ITEMS, list(enumerate(items)))).where("contaminated")
+    expected = [(n, item, 1.0) for n, (_, item) in enumerate(passages) if item is not None]
+    assert rows(leaks.select("doc_id", "item_id", "coverage")) == expected
+
+
 def test_verbatim_passages_are_found_even_when_the_sieve_is_full(frame, monkeypatch):
     monkeypatch.setattr(decontamination, "SIEVE_ROWS", 2)
     items = [(n, prose(n, 8 + n)) for n in range(30)]
