@@ -28,6 +28,7 @@ from datalathe.runtime import checkpoint, small_frame
 MAX_MARKERS = 50_000
 MAX_FEATURES = 200_000
 SPANS = "array<struct<start: int, stop: int>>"
+UNKNOWN = -1
 
 _PREFIX_CHARS = 5
 # The weights are the prior of a toxic token, a table of tags after a clean, a toxic or no token, and the features.
@@ -38,6 +39,7 @@ _RIDGE = 0.05
 _MARKER_PRECISION = 0.9
 _LEAST_EVIDENCE = 6.0
 _EXPLAINED_AWAY = 0.2
+_TINY = 1e-100
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -63,6 +65,11 @@ def _features(words: Words) -> np.ndarray:
     return np.stack([extend_hash(hashes, kind) for kind, hashes in enumerate([words.hashes, prefixes, before, after])])
 
 
+def _forms(words: Words) -> np.ndarray:
+    """The features that belong to the token itself: the word and its start."""
+    return _features(words)[:2]
+
+
 def _spans(words: Words, tagged: np.ndarray) -> pa.ListArray:
     """For each text, the character offsets of its runs of tagged tokens."""
     continued = tagged & np.roll(tagged, 1) & ~_firsts(words)
@@ -83,6 +90,14 @@ def _tags(words: Words, spans: pa.ListArray) -> np.ndarray:
     return reached[words.stops - 1] > reached[words.starts - 1]
 
 
+def _known_tags(words: Words, batch: pa.RecordBatch) -> np.ndarray:
+    """1 inside a span and 0 outside, but ``UNKNOWN`` throughout a toxic text in which no token is marked."""
+    tags = _tags(words, batch["spans"])
+    toxic = batch["toxic"].cast(pa.bool_()).fill_null(False).to_numpy(zero_copy_only=False)
+    unmarked = toxic & (np.bincount(words.owners, tags, len(toxic)) == 0)
+    return np.where(unmarked[words.owners], UNKNOWN, tags).astype(np.int8)
+
+
 def _marginals(weights: np.ndarray, features: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, float]:
     scores = weights[_PRIOR] + np.append(weights[_FEATURES], 0).take(features).sum(axis=0)
     table = np.exp(weights[_TRANSITIONS].reshape(3, 2, 1))
@@ -100,13 +115,25 @@ def _counts(pairs: np.ndarray, features: np.ndarray, firsts: np.ndarray, size: i
 
 
 def chain_slope(weights: np.ndarray, block: Arrays) -> Slope:
-    """The negative log-likelihood of some tagged texts; its gradient is expected less observed counts."""
+    """The negative log-likelihood of some tagged texts; its gradient is expected less observed counts.
+
+    Of a text whose tags are ``UNKNOWN`` it is only known that some token is toxic, so every path counts as observed
+    but the one that is clean throughout.
+    """
     features, firsts, tags = block
     pairs, log_sum = _marginals(weights, features, firsts)
-    states = np.stack([~tags, tags])
+    states = np.stack([tags <= 0, tags > 0])
     actual = (np.roll(states, 1, axis=1)[:, None] & states).astype(float)
     observed, expected, spread = (_counts(p, features, firsts, len(weights)) for p in (actual, pairs, pairs - pairs**2))
-    return Slope(log_sum - weights @ observed, expected - observed, spread + np.abs(expected - observed) / 4)
+    loss = log_sum - weights @ observed
+    if (unknown := tags == UNKNOWN).any():
+        own, owners = pairs[..., unknown], firsts[unknown].cumsum() - 1
+        log_clean = -np.bincount(owners, np.log1p(own[0, 1] / own[0, 0].clip(_TINY))).clip(_TINY)
+        log_odds = log_clean - np.log(-np.expm1(log_clean))
+        moved = (own - actual[..., unknown]) * (1 + np.exp(log_odds))[owners]
+        observed = observed + _counts(moved, features[:, unknown], firsts[unknown], len(weights))
+        loss += log_odds.sum()
+    return Slope(loss, expected - observed, spread + np.abs(expected - observed) / 4)
 
 
 @dataclass(frozen=True)
@@ -156,9 +183,10 @@ def mark_spans(
 ) -> DataFrame:
     """``(text, spans, toxic)`` for at most about ``max_rows`` documents that ``labels`` calls toxic (1) or not (0).
 
-    A word is a marker if the labels of the documents that hold it are far likelier given that it makes a
-    document toxic than by chance. A toxic document's spans are its markers, except those that a much stronger
-    one explains away. Copies of a text count once, and rows with a null id or label are skipped.
+    A word or a word's start is a marker if the labels of the documents that hold it are far likelier given that it
+    makes a document toxic than by chance. A toxic document's spans are its words with a marker, except those that a
+    much stronger one explains away. Starts also fit harmless words, so they count only in a document that has no
+    whole word as a marker. Copies of a text count once, and rows with a null id or label are skipped.
     """
     given = labels.select(as_column(id_column).alias("id"), as_column(label).cast("boolean").alias("label"))
     sample = labelled_sample(docs.select(*map(as_column, (id_column, text))).toDF("id", "text"), given, max_rows)
@@ -166,9 +194,10 @@ def mark_spans(
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches):
             words = Words(batch["text"])
-            once = np.unique(extend_hash(words.hashes, words.owners.astype(np.uint64)), return_index=True)[1]
-            labelled = batch["label"].take(words.owners[once])
-            yield pa.record_batch({"hash": words.hashes[once].view(np.int64), "label": labelled})
+            forms = _forms(words)
+            hashes, owners = forms.ravel(), np.tile(words.owners, len(forms))
+            once = np.unique(extend_hash(hashes, owners.astype(np.uint64)), return_index=True)[1]
+            yield pa.record_batch({"hash": hashes[once].view(np.int64), "label": batch["label"].take(owners[once])})
 
     toxic, clean = F.count_if("label"), F.count_if(~F.col("label"))
     base_rate = sample.agg((toxic + 1) / (toxic + clean + 2)).first()[0]
@@ -180,7 +209,9 @@ def mark_spans(
 
     def marked(texts: pa.Array) -> list[pa.Array]:
         words, best = Words(texts), np.zeros(len(texts))
-        strength = np.append(strengths, 0)[_find(markers, words.hashes)]
+        by_word, by_start = np.append(strengths, 0)[_find(markers, _forms(words))]
+        explained = np.bincount(words.owners, by_word, len(texts)) > 0
+        strength = np.where(explained[words.owners], by_word, by_start)
         np.maximum.at(best, words.owners, strength)
         return [_spans(words, strength > _EXPLAINED_AWAY * best[words.owners])]
 
@@ -201,23 +232,29 @@ def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 def fit_toxicity_model(examples: DataFrame, max_passes: int = 25) -> ToxicityModel:
     """Learn from all rows of ``(text, spans, toxic)``; a token is toxic if it overlaps one of its text's spans.
 
-    The field knows the ``MAX_FEATURES`` features that are most often seen on a toxic token, twice at least. Null
-    counts as an empty text or no spans. Without any toxic token the model tags nothing.
+    A toxic text without a span is taken to hold a toxic token at some unknown place. The field knows the
+    ``MAX_FEATURES`` features that are most often seen on a toxic token, or else in such a text, twice at least. Null
+    counts as an empty text or no spans. Without any toxic text or token the model tags nothing.
     """
     examples = checkpoint(examples.select("text", "spans", "toxic"))
 
     def toxic_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches):
             words = Words(batch["text"])
-            yield pa.record_batch({"hash": _features(words)[:, _tags(words, batch["spans"])].ravel().view(np.int64)})
+            tags = _known_tags(words, batch)
+            hashes = _features(words)[:, tags != 0]
+            marked = np.tile(tags[tags != 0] > 0, len(hashes))
+            yield pa.record_batch({"hash": hashes.ravel().view(np.int64), "marked": marked})
 
-    seen = examples.where(F.size("spans") > 0).mapInArrow(toxic_features, "hash long")
-    counted = seen.groupBy("hash").agg(F.count("*").alias("strength"))
-    features, _ = _strongest(counted.where(F.col("strength") > 1), MAX_FEATURES)
+    suspect = examples.where((F.size("spans") > 0) | F.col("toxic").cast("boolean"))
+    seen = suspect.mapInArrow(toxic_features, "hash long, marked boolean")
+    counted = seen.groupBy("hash").agg(F.count("*").alias("times"), F.count_if("marked").alias("marked"))
+    strength = (F.col("marked") - 1 / F.col("times")).alias("strength")
+    features, _ = _strongest(counted.where(F.col("times") > 1).select("hash", strength), MAX_FEATURES)
 
     def encode(batch: pa.RecordBatch) -> Arrays:
         words = Words(batch["text"])
-        return _find(features, _features(words)), _firsts(words), _tags(words, batch["spans"])
+        return _find(features, _features(words)), _firsts(words), _known_tags(words, batch)
 
     weights = np.zeros(_FEATURES.start + len(features))
     weights[_PRIOR] = _RARE

@@ -1,12 +1,13 @@
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
 
 from datalathe.llm.chain import forward_backward
-from datalathe.llm.toxicity import SPANS, chain_slope, fit_toxicity_model, mark_spans, score_toxicity
+from datalathe.llm.toxicity import SPANS, UNKNOWN, chain_slope, fit_toxicity_model, mark_spans, score_toxicity
 from datalathe.runtime import small_frame
 from tests.helpers import rows
 from tests.llm.corpus import DOCS, LONG_TEXT, ODD_ROWS, prose
@@ -53,6 +54,35 @@ def test_the_gradient_equals_finite_differences():
     assert at.loss > 0 and at.gradient == pytest.approx(differences, abs=1e-3)
 
 
+def test_unknown_tags_stand_for_every_path_with_a_toxic_token():
+    draw = np.random.default_rng(1)
+    features, firsts, weights = draw.integers(0, 6, (4, 8)), np.arange(8) % 3 == 0, draw.normal(size=12)
+    block = features, firsts, np.array([UNKNOWN] * 3 + [0, 1, 1] + [UNKNOWN] * 2)
+    paths = [path for path in product((0, 1), repeat=8) if any(path[:3]) and path[3:6] == (0, 1, 1) and any(path[6:])]
+    likelihood = sum(np.exp(-chain_slope(weights, (features, firsts, np.array(path))).loss) for path in paths)
+    at = chain_slope(weights, block)
+    differences = [(chain_slope(weights + step, block).loss - at.loss) / 1e-6 for step in np.eye(12) * 1e-6]
+    assert at.loss == pytest.approx(-np.log(likelihood)) and at.gradient == pytest.approx(differences, abs=1e-3)
+
+
+def test_unseen_toxic_texts_are_recalled_in_languages_with_few_labels(frame):
+    # Insults that are made up for the test: a common one, one whose ending never repeats, and a rare one.
+    insults, labelled = {"ka": "grumf", "sch": "blörk{}", "жу": "снарп"}, {"ka": 30, "sch": 6, "жу": 3}
+
+    def text(seed: int, language: str, toxic: bool) -> str:
+        return f"{prose(seed, 10, language)} {insults[language].format(seed) * toxic} {prose(~seed * 7, 10, language)}"
+
+    cases = list(enumerate((language, n < labelled[language]) for language in insults for n in range(60)))
+    docs = frame(DOCS, [(n, text(n, *case)) for n, case in cases])
+    examples = mark_spans(docs, frame(LABELS, [(n, int(toxic)) for n, (_, toxic) in cases]))
+    unseen = dict(enumerate(list(product(insults, (False, True))) * 10, 5000))
+    held_out = frame(DOCS, [(n, text(n, *case)) for n, case in unseen.items()])
+    scored = score_toxicity(held_out, fit_toxicity_model(examples))
+    flagged = Counter(unseen[row.doc_id] for row in scored.collect() if row.score >= 0.5)
+    assert flagged == {(language, True): 10 for language in insults}
+    assert examples.where("size(spans) > 0").count() == labelled["ka"] + labelled["sch"]
+
+
 def test_document_labels_teach_it_to_score_unseen_texts_and_point_at_the_words(frame, model):
     texts = {n: "😀 " + (prose(n, 60) if n % 2 else with_insults(n)) for n in range(1000, 1040)}
     for row in score_toxicity(frame(DOCS, list(texts.items())), model).collect():
