@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from datalathe.functions.columns import constant_array
 from datalathe.llm.decontamination import find_leaks
 from datalathe.llm.exact_dedup import exact_duplicates
+from datalathe.llm.extraction import extract_main_text
 from datalathe.llm.language import fit_language_model, identify_languages
 from datalathe.llm.mixing import plan_mix, repeating_weights, word_count
 from datalathe.llm.near_dedup import near_duplicates
+from datalathe.llm.periodic_runs import RUN_FIELDS, WORD_BREAK, find_periodic_runs
 from datalathe.llm.quality import fit_quality_model, grade_quality
 from datalathe.llm.tables import in_fold, read_corpus_table
 from datalathe.llm.toxicity import fit_toxicity_model, mark_spans, score_toxicity
 from datalathe.llm.url_rules import ALLOW, BLOCK, SiteRule, judge_urls, mine_block_rules
 from datalathe.llm.warc import read_warc, resolve_revisits, write_warc
+from datalathe.llm.whitening import fit_whitening, identity_error, quantize, whiten
 from datalathe.runtime import scratch_folder, spread
 
 SITE_RULES = (
@@ -26,6 +30,7 @@ SITE_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.3
 POOR, OFFENSIVE, GOOD = range(3)
+QUANTIZATION_STEPS, WHITENED_COMPONENTS = 64, 32
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +107,51 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus, in which the sources weigh 5, 2 and 1 in turn and repeat at most 3 times."""
     weights = repeating_weights(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     return plan_mix(_documents(spark, data_dir), weights, word_count("text"))
+
+
+def whitening_report(vectors: DataFrame, components: int = WHITENED_COMPONENTS) -> DataFrame:
+    """Whiten integer ``(vec_id, vector)`` rows, and list every component of each with the figures that check it."""
+    model = fit_whitening(vectors, components)
+    whitened = whiten(vectors, model)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(constant_array(model.explained, "double"), "place").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, components: int = WHITENED_COMPONENTS, steps: float = QUANTIZATION_STEPS
+) -> DataFrame:
+    """Quantise all embeddings to so many steps per unit, and give each as its leading whitened components."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("vector", quantize("embedding", steps))
+    return whiten(vectors, fit_whitening(vectors, components))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page, without the menus, adverts and comments around it."""
+    return extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the collapsed words."""
+    ranks = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
+    longest = F.array_min(ranks)["run"]
+    listed = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", *(run[name] for name in RUN_FIELDS)))
+    return find_periodic_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in RUN_FIELDS),
+        F.floor(1000 * longest["length"] / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(F.trim(F.regexp_replace("collapsed", WORD_BREAK, " ")), 256).alias("collapsed_sha256"),
+    )
+
+
+def collapsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the stretches in which a document repeats itself four times or more, and cut each down to one period."""
+    return find_periodic_runs(_documents(spark, data_dir))
