@@ -8,7 +8,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +34,15 @@ def matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_list()).astype(float)
 
 
+def examples(frame, inputs: np.ndarray, labels: np.ndarray, as_vector: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Rows to learn from, and every fourth to test on."""
+    records = [(n, row, float(label)) for n, (row, label) in enumerate(zip(inputs.tolist(), labels, strict=True))]
+    table = frame("row_id long, inputs array<double>, label double", records)
+    if as_vector:
+        table = table.withColumn("features", array_to_vector(F.col("inputs")))
+    return table.where("row_id % 4 > 0"), table.where("row_id % 4 = 0")
+
+
 def write_input(folder: Path, name: str, records: list[tuple], part: str = "part-0") -> str:
     """Add one file of rows to an input table, and return the data folder."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
