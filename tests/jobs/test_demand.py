@@ -3,15 +3,16 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from datalathe.models.boosting import BoostingSettings
+from datalathe.models.residual_trees import BoostingSettings
 from datalathe.operators.metrics import smape
-from datalathe.plans.demand import analysis, features, forecasting, history, planning, sql
+from datalathe.plans.demand import analysis, ensemble, features, forecasting, history, planning, sql
+from datalathe.sources.writers import read_published
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_table, run_sql
 from tests.helpers import read_input, read_report, rows, write_input
 
 # Few, large steps, for the jobs that only repeat the training which is tested with its real settings.
-QUICK = BoostingSettings(rate=0.15, max_rounds=12, patience=10)
+QUICK = BoostingSettings(rate=0.3, max_rounds=12, patience=10)
 
 
 def sale(day, sales, loaded, store=1, item=1):
@@ -155,7 +156,7 @@ def test_training_and_forecast_run_in_one_go_and_learn_each_item(spark, tmp_path
     sales = [sale(day, 7 * item, "2017-06-01", item=item) for day in days for item in (1, 2)]
     folder = write_input(tmp_path, "demand_history", sales)
     write_input(tmp_path, "demand_requests", [(n, dt.date(2017, 1, 9), 1, n) for n in (1, 2, 3)])
-    few = BoostingSettings(max_rounds=2)
+    few = BoostingSettings(rate=1, max_rounds=1)
     answers = forecasting.demand_forecast_submission(spark, folder, settings=few)
     assert rows(answers) == [(1, True, 7), (2, True, 14), (3, False, None)]
     gains = forecasting.demand_feature_gains(spark, folder, settings=few).where("n_splits > 0")
@@ -187,6 +188,33 @@ def test_the_backtest_starts_like_the_one_step_forecast(spark, data_dir):
     assert one_step.rmse != recursive.rmse and max(one_step.rmse, recursive.rmse) < recursive.naive_rmse
 
 
+def test_the_blend_has_the_best_weight_and_both_models_beat_the_last_value(spark, data_dir, tmp_path):
+    found = ensemble.demand_forecast_ensemble(spark, data_dir, str(tmp_path), settings=QUICK).toPandas()
+    (weight,), tested = set(found.weight), found.dropna(subset="actual")
+    assert set(found.groupby(["run", "store", "item"]).size()) == {90} and set(tested.run) == {"backtest"}
+    assert (found[list(ensemble.MEMBERS)] >= 0).all(axis=None)
+    np.testing.assert_allclose(found.forecast, weight * found.tree_forecast + (1 - weight) * found.sequence_forecast)
+
+    def error(share):
+        blended = share * tested.tree_forecast + (1 - share) * tested.sequence_forecast
+        return 200 * ((tested.actual - blended).abs() / (tested.actual.abs() + blended)).fillna(0).mean()
+
+    assert error(weight) < min(map(error, np.linspace(0, 1, 1001))) + 0.01
+    reported = read_report(tmp_path / "holdout").set_index("method").smape
+    assert list(reported[[*ensemble.MEMBERS, "forecast"]]) == pytest.approx([error(1), error(0), error(weight)])
+    assert read_published(spark, f"{tmp_path}/forecast").count() == (found.run == "future").sum()
+
+    past = run_sql(f"FROM ({sql.CURRENT_ROWS}) WHERE sale_date < '2017-01-01' ORDER BY sale_date", data_dir).to_pandas()
+    tested = tested.merge(past.groupby(["store", "item"]).sales.last().reset_index())
+    errors = np.square(tested[[*ensemble.MEMBERS, "sales"]].sub(tested.actual, axis=0)).mean()
+    assert errors.idxmax() == "sales"
+
+
+def test_without_scored_rows_the_trees_get_all_the_weight(frame):
+    unscored = frame("actual long, tree_forecast double, sequence_forecast double", [(None, 1.0, 2.0)])
+    assert ensemble.best_weight(unscored) == 1
+
+
 def test_intervals_cover_the_holdout_and_beat_each_series_own_quantiles(spark, data_dir, tmp_path):
     found = planning.demand_forecast_intervals(spark, data_dir, str(tmp_path)).toPandas()
     assert ((0 <= found.p10) & (found.p10 <= found.p50) & (found.p50 <= found.p90)).all()
