@@ -1,6 +1,7 @@
 """Exact DBSCAN for a whole grid of settings, without listing the pairs of neighbours.
 
-In dense data nearly all pairs are neighbours, so the work is arranged around three facts:
+Points meet by an equi-join on the cells of a grid. In dense data nearly all pairs are neighbours, so the work is
+arranged around four facts:
 
 * Whether a point is core, and which clusters a non-core point touches, follows from its few nearest points.
 * Points that are joined at the strictest setting share a cluster at every setting, and so act as one node.
@@ -15,6 +16,7 @@ level on, for all larger radii.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import product
 
@@ -25,13 +27,13 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.columns import constant_array
 from datalathe.operators.batches import from_matrix, map_batches, squared_distances, to_matrix, with_distances
-from datalathe.operators.cells import CellMap, divide_into_cells, visit_cells
 from datalathe.operators.components import TASK_EDGES, connected_components, merge_labels
+from datalathe.operators.grid import Grid
 from datalathe.operators.joins import FINGERPRINT, lookup, with_fingerprint
-from datalathe.operators.neighbours import search_exactly
+from datalathe.operators.neighbours import search_grid
 from datalathe.operators.ordering import row_index
 from datalathe.operators.splits import bounded_sample
-from datalathe.runtime import checkpoint
+from datalathe.runtime import checkpoint, small_frame
 
 NOISE = -1
 HUBS = 1024
@@ -81,18 +83,20 @@ def _thin_links(links: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_spanning_links(a, b, links["level"].to_numpy(), nodes, links["need"][0].as_py())])
 
 
-def _nearest_sites(sites: DataFrame, cell_map: CellMap, limits: np.ndarray, needs: Sequence[int]) -> DataFrame:
-    """Each site's nearest sites, itself included, with the ``level`` of the link and the site's ``core_from``."""
-    members = sites.select(F.struct("site", "weight").alias("neighbor_id"), "vector", "cell")
-    queries = sites.select(F.col("site").alias("query_id"), "vector")
-    hits = search_exactly(queries, members, cell_map, needs[-1], float(limits[-1]))
+def _nearest_sites(sites: DataFrame, grid: Grid, limits: np.ndarray, needs: Sequence[int]) -> DataFrame:
+    """Each site's nearest sites, itself included, with the ``level`` of the link and the site's ``core_from``.
+
+    For a site that is core at every setting, any that are within the smallest radius will do.
+    """
+    members = sites.select(F.struct("site", "weight").alias("neighbor_id"), "vector", "block", "piece")
+    hits = search_grid(members, grid, needs[-1], float(limits[0]))
     outward = Window.partitionBy("query_id").orderBy("place")
     level = F.size(F.filter(constant_array(limits.tolist(), "double"), lambda limit: limit < F.col("distance")))
     ranked = hits.withColumns({"level": level, "seen": F.sum("neighbor_id.weight").over(outward)})
     whole = outward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     core_from = (F.min(F.when(F.col("seen") >= need, F.col("level")).otherwise(len(limits))) for need in needs)
     return ranked.select(
-        F.col("query_id").alias("site"),
+        F.col("query_id.site").alias("site"),
         F.col("neighbor_id.site").alias("other"),
         "level",
         F.array(*(lowest.over(whole) for lowest in core_from)).alias("core_from"),
@@ -122,7 +126,8 @@ def _merge_into_nodes(sites: DataFrame, near: DataFrame, limit: float) -> DataFr
     merged = connected_components(firm.select(F.lit(0), "site", "other").toDF("graph", "a", "b"))
     joined = rated.join(merged.select(F.col("node").alias("site"), "component"), "site", "left")
     is_hub = F.array_contains(constant_array(hubs["site"].to_pylist(), "bigint"), F.col("site")).alias("is_hub")
-    return joined.select("site", "vector", "cell", "core_from", F.coalesce("component", "site").alias("node"), is_hub)
+    node = F.coalesce("component", "site").alias("node")
+    return joined.select("site", "vector", "block", "piece", "core_from", node, is_hub)
 
 
 def _levels_to_search(hubs: pa.Table, largest: int, limits: np.ndarray) -> dict[int, int]:
@@ -137,24 +142,20 @@ def _levels_to_search(hubs: pa.Table, largest: int, limits: np.ndarray) -> dict[
     return joined_from
 
 
-def _links_between_nodes(cores: DataFrame, cell_map: CellMap, limits: np.ndarray) -> DataFrame:
+def _links_between_nodes(cores: DataFrame, grid: Grid, limits: np.ndarray) -> DataFrame:
     """``(need, a, b, level)`` links that connect nodes exactly as all pairs of neighbouring core points would."""
     largest = cores.groupBy("node").count().agg(F.max_by("node", "count")).first()[0]
     levels = _levels_to_search(cores.where("is_hub").toArrow(), largest, limits)
-    sole_node, occupied = np.full(len(cell_map.sizes), -1), np.zeros(len(cell_map.sizes), dtype=bool)
-    for cell, lowest, highest in cores.groupBy("cell").agg(F.min("node"), F.max("node")).collect():
-        sole_node[cell], occupied[cell] = lowest if lowest == highest else -1, True
-
-    def cells_with_other_nodes(batch: pa.RecordBatch) -> np.ndarray:
-        searched = np.array([levels.get(node, len(limits)) for node in batch["node"].to_pylist()])
-        foreign = occupied & (batch["node"].to_numpy()[:, None] != sole_node) & (searched[:, None] > 0)
-        return foreign & cell_map.within(to_matrix(batch["vector"]), np.sqrt(limits[searched - 1]))
+    shortened = [(node, math.sqrt(limits[level - 1]) if level else -1.0) for node, level in levels.items()]
+    reaches = F.broadcast(small_frame(cores.sparkSession, shortened, "node bigint, reach double"))
+    searching = cores.where(F.col("node") != F.lit(largest)).join(reaches, "node", "left").fillna({"reach": grid.width})
+    visitors = searching.where(F.col("reach") >= 0).select("site", "vector", "core_from", "node", "reach")
 
     def compare(visitors: pa.Table, residents: pa.Table) -> Iterator[pa.RecordBatch]:
         return _tile_links(visitors, residents, limits)
 
-    schema, searching = "need int, a bigint, b bigint, level int", cores.where(F.col("node") != F.lit(largest))
-    links = checkpoint(visit_cells(searching.drop("cell"), cores, cell_map, cells_with_other_nodes, compare, schema))
+    schema = "need int, a bigint, b bigint, level int"
+    links = checkpoint(grid.visit(visitors.withColumn("own", F.col("node")), cores, "node", compare, schema))
     shard = F.pmod(F.xxhash64("a", "b"), F.lit(links.count() // TASK_EDGES + 1)).alias("shard")
     distinct = links.groupBy("need", "a", "b").agg(F.min("level").alias("level"))
     return distinct.select("*", shard).groupBy("need", "shard").applyInArrow(_thin_links, schema)
@@ -206,14 +207,16 @@ def dbscan_grid(points: DataFrame, id_column: str, radii: Sequence[float], min_s
     distinct = marked.groupBy(*FINGERPRINT).agg(
         F.first("vector").alias("vector"), F.min(id_column).alias("first"), F.count("*").alias("weight")
     )
-    sites, cell_map = divide_into_cells(row_index(distinct, ["first"], name="site").drop("first"))
-    if cell_map is None:
+    sites = row_index(distinct, ["first"], name="site").drop("first")
+    grid = Grid.over(sites, math.sqrt(limits[-1]))
+    if grid is None:
         return points.withColumns({"setting": F.lit(0), "cluster": F.lit(NOISE), "point_type": F.lit("noise")})
 
-    near = checkpoint(_nearest_sites(sites, cell_map, limits, needs))
+    sites = grid.place(sites, "site")
+    near = checkpoint(_nearest_sites(sites, grid, limits, needs))
     nodes = checkpoint(_merge_into_nodes(sites, near, limits[0]))
     cores = nodes.where(F.get("core_from", 0) < len(limits))
-    clusters = _number_clusters(cores, _links_between_nodes(cores, cell_map, limits), len(limits), len(needs))
+    clusters = _number_clusters(cores, _links_between_nodes(cores, grid, limits), len(limits), len(needs))
     labels = _label_sites(near, nodes, clusters, len(limits), len(needs)).join(sites, "site")
     labelled = lookup(marked, labels.select(*FINGERPRINT, "labels"), FINGERPRINT)
     return labelled.select(*points.columns, F.inline("labels"))

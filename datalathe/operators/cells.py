@@ -8,37 +8,46 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from datalathe.functions.numeric import seeded_uniform
 from datalathe.operators.batches import (
     MATRIX_ENTRIES,
     from_mask,
     map_batches,
     nearest_centres,
     squared_distances,
+    sum_over_batches,
     to_matrix,
 )
-from datalathe.operators.splits import bounded_sample
 from datalathe.operators.tiling import Comparison, Side, meet_in_tiles
 from datalathe.runtime import checkpoint
 
 TILE_ROWS = 8192
-# The centres are fitted on this many rows per cell, but on no more than the bound, which still leaves one each.
-SAMPLE_PER_CELL, MAX_SAMPLE = 16, 2**18
+SAMPLE_PER_CELL = 16
 _CENTRE_PASSES = 8
 _ROUNDING_SLACK = 1e-6
 
 
-def _fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
-    centres = sample[:cells].copy()
+def _cell_sums(batch: pa.RecordBatch, centres: np.ndarray) -> list[np.ndarray]:
+    vectors, sums = to_matrix(batch["vector"]), np.zeros_like(centres)
+    owners = nearest_centres(vectors, centres)
+    np.add.at(sums, owners, vectors)
+    return [sums, np.bincount(owners, minlength=len(centres))]
+
+
+def _fit_centres(vectors: DataFrame, n: int, cells: int) -> np.ndarray:
+    """Lloyd's passes over about ``SAMPLE_PER_CELL`` of the ``n`` rows per cell. Only the centres leave the tasks."""
+    draw = seeded_uniform(0, *vectors.columns)
+    sample = checkpoint(vectors.where(draw * n <= SAMPLE_PER_CELL * cells).hint("rebalance"))
+    centres = to_matrix(sample.orderBy(draw).limit(cells).toArrow()["vector"])
     for _ in range(_CENTRE_PASSES):
-        owners, sums = nearest_centres(sample, centres), np.zeros_like(centres)
-        np.add.at(sums, owners, sample)
-        sizes = np.bincount(owners, minlength=len(centres))
+        sums, sizes = sum_over_batches(sample.select("vector"), partial(_cell_sums, centres=centres))
         centres = sums[sizes > 0] / sizes[sizes > 0, None]
     return centres
 
@@ -94,14 +103,11 @@ def place_in_cells(rows: DataFrame, cell_map: CellMap) -> tuple[DataFrame, CellM
 
 
 def divide_into_cells(corpus: DataFrame) -> tuple[DataFrame, CellMap | None]:
-    """Add ``cell`` to stored or checkpointed rows that have a ``vector``. The map is ``None`` if there are no rows."""
+    """Add ``cell`` to distinct stored or checkpointed rows with a ``vector``. Without rows, the map is ``None``."""
     n = corpus.count()
     if n == 0:
         return corpus.withColumn("cell", F.lit(0)), None
-    cells = math.ceil(math.sqrt(n))
-    size = max(cells, min(cells * SAMPLE_PER_CELL, MAX_SAMPLE))
-    sample = bounded_sample(corpus.select("vector"), "vector", size, n).toArrow()
-    centres = _fit_centres(to_matrix(sample["vector"]), cells)
+    centres = _fit_centres(corpus, n, math.ceil(math.sqrt(n)))
     return place_in_cells(corpus, CellMap(centres, np.zeros(len(centres)), np.zeros(len(centres), np.int64)))
 
 

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.operators.batches import BATCH_ROWS, limited, to_matrix, with_distances
-from datalathe.operators.cells import CellMap, divide_into_cells, visit_cells
+from datalathe.operators.batches import BATCH_ROWS, MATRIX_ENTRIES, gathered, map_batches, to_matrix, with_distances
+from datalathe.operators.cells import TILE_ROWS, CellMap, divide_into_cells, visit_cells
+from datalathe.operators.grid import Grid
 from datalathe.operators.joins import FINGERPRINT, with_fingerprint
 from datalathe.operators.ordering import top_k
 from datalathe.operators.splits import bounded_sample
@@ -55,10 +56,8 @@ def _tile_hits(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int
     return visit_cells(queries, members, cell_map, choose, partial(_best_in_tile, k=k), _hit_schema(queries, members))
 
 
-def search_exactly(
-    queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, max_distance: float = math.inf
-) -> DataFrame:
-    """The true ``k`` nearest members within the squared ``max_distance``.
+def search_exactly(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int) -> DataFrame:
+    """The true ``k`` nearest members.
 
     A first visit to the query's own cell bounds its k-th distance, and that bound rules out most other cells.
     """
@@ -70,25 +69,40 @@ def search_exactly(
         return cell_map.within(to_matrix(batch["vector"]), batch["reach"].to_numpy()) & ~own_cells(batch)
 
     first = checkpoint(_best_hits(_tile_hits(queries, members, cell_map, k, own_cells), k))
-    bounds = first.groupBy("query_id").agg(F.sqrt(F.least(F.max("distance"), F.lit(max_distance))).alias("reach"))
+    bounds = first.groupBy("query_id").agg(F.sqrt(F.max("distance")).alias("reach"))
     further = _tile_hits(queries.join(bounds, "query_id"), members, cell_map, k, others_in_reach)
-    return _best_hits(first.drop("place").union(further).where(F.col("distance") <= max_distance), k)
+    return _best_hits(first.drop("place").union(further), k)
+
+
+def search_grid(placed: DataFrame, grid: Grid, k: int, near_enough: float = 0.0) -> DataFrame:
+    """Each of the ``(neighbor_id, vector)`` rows on a grid with its ``k`` nearest within its width, itself included.
+
+    A row first looks in its own piece. If it finds ``k`` there within the squared distance ``near_enough``, it takes
+    those; so the denser the points are, the fewer of them travel.
+    """
+    queries = placed.select(F.col("neighbor_id").alias("query_id"), "vector", F.col("piece").alias("own"))
+    schema, limit = _hit_schema(queries, placed), grid.width**2
+
+    def within_piece(piece: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_best_in_tile(piece.append_column("query_id", piece["neighbor_id"]), piece, k))
 
+    first = checkpoint(placed.groupBy("piece").applyInArrow(within_piece, schema))
+    bound = F.least(F.when(F.count("*") == k, F.max("distance")), F.lit(math.inf))
+    unsettled = first.groupBy("query_id").agg(bound.alias("bound")).where(F.col("bound") > near_enough)
+    searching = queries.join(unsettled, "query_id").withColumn("reach", F.sqrt(F.least("bound", F.lit(limit))))
+    further = grid.visit(searching, placed, "piece", partial(_best_in_tile, k=k), schema)
+    return _best_hits(first.union(further).where(F.col("distance") <= limit), k)
 
-def _sampled_neighbours(sample: DataFrame, members: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of a few queries and, row by row, of their true neighbours, from a scan of all members."""
-    asked = sample.toArrow()
-    asked = asked.set_column(0, "query_id", pa.array(np.arange(asked.num_rows)))
+
+def scan_nearest(sample: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The true ``k`` nearest members of a bounded sample of queries, which goes to every task of one scan."""
+    asked = sample.select("query_id", "vector").toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in limited(batches):
-            yield from _best_in_tile(asked, pa.Table.from_batches([batch]), k)
+        for tile in gathered(batches, TILE_ROWS):
+            yield from _best_in_tile(asked, tile, k)
 
-    schema = _hit_schema(sample.withColumn("query_id", F.lit(0).cast("long")), members)
-    truth = F.broadcast(_best_hits(members.mapInArrow(scan, schema), k))
-    found = members.join(truth, "neighbor_id").select("query_id", "place", "vector").toArrow()
-    found = found.sort_by([("query_id", "ascending"), ("place", "ascending")])
-    return to_matrix(asked["vector"])[found["query_id"].to_numpy()], to_matrix(found["vector"])
+    return _best_hits(members.select("neighbor_id", "vector").mapInArrow(scan, _hit_schema(sample, members)), k)
 
 
 def cells_for_recall(queries: DataFrame, members: DataFrame, cell_map: CellMap, k: int, recall: float) -> int:
@@ -96,8 +110,19 @@ def cells_for_recall(queries: DataFrame, members: DataFrame, cell_map: CellMap,
     n_queries = queries.count()
     if n_queries == 0:
         return 1
-    sample = bounded_sample(queries, "query_id", CALIBRATION_QUERIES, n_queries)
-    return cell_map.cells_needed(*_sampled_neighbours(sample, members, k), recall)
+    sample = checkpoint(bounded_sample(queries, "query_id", CALIBRATION_QUERIES, n_queries))
+    truth = scan_nearest(sample, members, k).join(sample.withColumnRenamed("vector", "asked"), "query_id")
+    pairs = members.join(F.broadcast(truth), "neighbor_id").select("asked", "vector").toArrow()
+    return cell_map.cells_needed(*map(to_matrix, pairs.columns), recall)
+
+
+def members_compared(queries: DataFrame, cell_map: CellMap, k: int, cells: int) -> DataFrame:
+    """For each ``query_id``, how many members it is ``compared`` with when it visits so many cells."""
+
+    def visited(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [cell_map.closest(to_matrix(batch["vector"]), cells, k) @ cell_map.sizes]
+
+    return map_batches(queries, visited, "compared bigint", ["query_id"], MATRIX_ENTRIES // len(cell_map.sizes) + 1)
 
 
 def search_index(

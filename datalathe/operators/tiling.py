@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from datalathe.runtime import parallelism, small_frame
+from datalathe.operators.joins import Lookup
+from datalathe.runtime import parallelism, shuffle_tasks, small_frame
 
 GROUPS_PER_PARTITION = 16
 
@@ -76,3 +77,19 @@ def meet_in_tiles(
         return by_task(_place_in_tiles(side.rows.join(F.broadcast(layout), group), side, own, other, [task]), n_tasks)
 
     return _compare_tiles(deal(left, "_left", "_right"), deal(right, "_right", "_left"), compare, schema)
+
+
+def meet_in_slices(left: Side, right: DataFrame, group: str, compare: Comparison, schema: str) -> DataFrame:
+    """``meet_in_tiles`` for any number of groups, each of which is small in ``right``. Nothing is collected.
+
+    ``left`` is read more than once, and so should be stored or checkpointed.
+    """
+    counts = left.rows.groupBy(group).agg(F.ceil(F.count("*") / left.tile_rows).cast("int").alias("_lefts"))
+    layout = Lookup(counts.withColumn("_rights", F.lit(1)), [group])
+
+    def deal(side: Side, own: str, other: str) -> GroupedData:
+        placed = _place_in_tiles(layout.attach(side.rows, "inner", rescan=True), side, own, other)
+        return placed.repartition(shuffle_tasks(placed), group, "_left").groupBy(group, "_left")
+
+    whole = left._replace(rows=right, cut_by=group)
+    return _compare_tiles(deal(left, "_left", "_right"), deal(whole, "_right", "_left"), compare, schema)

@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
+from datalathe.operators import grid
 from datalathe.operators.cells import divide_into_cells
 from datalathe.operators.components import connected_components
-from datalathe.operators.neighbours import cells_for_recall, nearest, nearest_others
+from datalathe.operators.neighbours import cells_for_recall, nearest, nearest_others, search_grid
 from tests import brute_force
 from tests.helpers import rows
 
@@ -22,6 +23,19 @@ def test_exact_search_with_ties_and_a_hot_group_of_copies(frame, any_size):
     assert rows(nearest_others(table(frame, points), "id", "vector", 2)) == expected
 
 
+def test_a_dense_cell_is_split_and_the_grid_loses_no_neighbour_in_reach(frame, as_if_large):
+    points = np.random.default_rng(0).normal(size=(240, 5))
+    points[::3] = 0.5 + points[::3] / 100
+    corpus = table(frame, points, "neighbor_id")
+    cells = grid.Grid.over(corpus, 1.5)
+    placed = cells.place(corpus, "neighbor_id")
+    assert max(size for _, size in rows(placed.groupBy("piece").count())) <= grid.PIECE_ROWS
+    gaps = brute_force.distances(points, points)
+    closest = np.ndenumerate(gaps.argsort(axis=1)[:, :4])
+    expected = [(query, place + 1, other) for (query, place), other in closest if gaps[query, other] <= 1.5]
+    assert rows(search_grid(placed, cells, 4).select("query_id", "place", "neighbor_id")) == expected
+
+
 def test_bounds_rule_out_most_cells_of_clustered_vectors(frame):
     random = np.random.default_rng(0)
     points = random.normal(size=(800, 8)) + 30 * random.normal(size=(16, 8))[random.integers(0, 16, 800)]
