@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from datalathe.functions.text import strip_white_space
 from datalathe.operators import retrieval
 from datalathe.operators.inference import ModelLoader, apply_model
 from datalathe.operators.joins import lookup
-from datalathe.operators.neighbours import search_index
 from datalathe.operators.retrieval import Encoder, extractive_model, hashed_encoder
 from datalathe.runtime import checkpoint, scratch_folder, small_frame, spread
 from datalathe.sources.readers import read_corpus, read_csv_leniently, read_table, table_path
@@ -59,23 +60,30 @@ def check_searchable(collection: VectorCollection, encoder: Encoder) -> None:
             raise RuntimeError("A test search did not find a chunk that is stored.")
 
 
+def _asked(questions: DataFrame) -> DataFrame:
+    return questions.select("qa_id", "question").where(strip_white_space("question") != "")
+
+
+def encode_questions(questions: DataFrame, collection: VectorCollection, encoder: Encoder) -> DataFrame:
+    """The non-blank ``(qa_id, question)`` rows as ``(query_id, vector)``, ready to search the collection with."""
+    check_encoder(collection, encoder)
+    return checkpoint(encoder(_asked(questions), "question").select("qa_id", "embedding").toDF("query_id", "vector"))
+
+
 def retrieve_prompts(
     questions: DataFrame,
     collection: VectorCollection,
     encoder: Encoder = hashed_encoder,
     k: int = HITS_PER_QUESTION,
-    recall: float | None = SEARCH_RECALL,
+    recall: float = SEARCH_RECALL,
     cells: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest chunks of each non-blank ``(qa_id, question)``, and the prompt that quotes them.
 
-    The stored index is searched as it is; ``search_index`` explains ``recall`` and ``cells``.
+    The stored index is searched as it is; ``VectorCollection.search`` explains ``recall`` and ``cells``.
     """
-    check_encoder(collection, encoder)
-    stored = collection.read_vectors().withColumn("neighbor_id", F.struct(*collection.ids))
-    asked = questions.select("qa_id", "question").where(strip_white_space("question") != "")
-    queries = checkpoint(encoder(asked, "question").select("qa_id", "embedding").toDF("query_id", "vector"))
-    hits = checkpoint(search_index(queries, *collection.read_index(), k, recall, cells))
+    stored, asked = collection.read_vectors().withColumn("neighbor_id", F.struct(*collection.ids)), _asked(questions)
+    hits = checkpoint(collection.search(encode_questions(asked, collection, encoder), k, recall, cells))
 
     texts = stored.select("neighbor_id", "chunk_text").join(hits.select("neighbor_id").distinct(), "neighbor_id")
     hit = F.struct("place", "neighbor_id.qa_id", "neighbor_id.chunk_no", "distance", "chunk_text")
@@ -149,7 +157,8 @@ def search_collection(
 ) -> DataFrame:
     """Retrieve two chunks of a stored collection for every question, and fill the answer prompt with them.
 
-    The job fails if there is no collection. Naming the number of cells to visit spares measuring the recall.
+    The job fails if there is no collection. The default encoder's sparse vectors are searched exactly. For dense
+    ones, naming the number of cells to visit spares measuring the recall.
     """
     questions = spread(read_table(spark, data_dir, "qa_passages"))
     return retrieve_prompts(questions, open_collection(spark, collection_dir), encoder, recall=recall, cells=cells)
@@ -173,7 +182,8 @@ def answer_from_collection(
     return publish(answer_questions(prompts, language_model), output_dir or scratch_folder(spark, "answers"))
 
 
-def _new_collection(spark: SparkSession, data_dir: str) -> str:
+def index_in_scratch(spark: SparkSession, data_dir: str) -> str:
+    """Index a folder's passages in a collection of their own, and return where it lies."""
     folder = scratch_folder(spark, "collection")
     index_passages(_read_passages(spark, data_dir), open_collection(spark, folder), hashed_encoder)
     return folder
@@ -181,11 +191,11 @@ def _new_collection(spark: SparkSession, data_dir: str) -> str:
 
 def rag_retrieve_prompts(spark: SparkSession, data_dir: str, recall: float = SEARCH_RECALL) -> DataFrame:
     """Index a folder's passages and then build the prompts for its questions, in one go."""
-    return search_collection(spark, data_dir, _new_collection(spark, data_dir), recall)
+    return search_collection(spark, data_dir, index_in_scratch(spark, data_dir), recall)
 
 
 def rag_answer_questions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float = SEARCH_RECALL
 ) -> DataFrame:
     """Index a folder's passages and then answer its questions, in one go."""
-    return answer_from_collection(spark, data_dir, _new_collection(spark, data_dir), output_dir, recall)
+    return answer_from_collection(spark, data_dir, index_in_scratch(spark, data_dir), output_dir, recall)

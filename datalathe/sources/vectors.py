@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,33 @@ from pyspark.sql import functions as F
 from datalathe.functions.tensors import is_finite_vector
 from datalathe.operators.batches import from_matrix, to_matrix
 from datalathe.operators.cells import CellMap, divide_into_cells, place_in_cells
+from datalathe.operators.neighbours import cells_for_recall, members_compared, search_index
+from datalathe.operators.postings import InvertedIndex, build_index, nonzero_share, search_postings
+from datalathe.runtime import checkpoint
 from datalathe.sources.commits import commit, list_commits
 from datalathe.sources.table import Table
 
 # The index is built anew once the collection has grown by this factor, which keeps the work in proportion.
 REINDEX_GROWTH = 1.25
+# Posting lists pay if at most this share of the values is not 0.
+SPARSE_SHARE = 0.35
+
+
+def _write_postings(vectors: DataFrame, folder: str) -> None:
+    for name, table in build_index(vectors)._asdict().items():
+        table.write.parquet(f"{folder}/{name}")
+
+
+def _fresh_postings(vectors: DataFrame) -> InvertedIndex:
+    return InvertedIndex(*map(checkpoint, build_index(vectors)))
+
+
+def _write_cells(vectors: DataFrame, folder: str) -> None:
+    members, cells = divide_into_cells(vectors)
+    columns = [range(len(cells.sizes)), from_matrix(cells.centres), cells.radii, cells.sizes]
+    described = vectors.sparkSession.createDataFrame(pa.table(columns, ["cell", "centre", "radius", "size"]))
+    described.write.parquet(f"{folder}/map")
+    members.orderBy("cell", "neighbor_id").write.parquet(f"{folder}/members")
 
 
 class VectorCollection:
@@ -58,43 +82,41 @@ class VectorCollection:
             raise FileNotFoundError(f"There is no vector collection at {self.table.path}; build the index first.")
         return self.table.read()
 
-    def update_index(self) -> None:
-        """Store the cells' centres, and the vectors in the order of their cells, unless the index is recent enough."""
-        spark, vectors, stored = self.table.spark, self._members(), self._stored_index()
-        if vectors.count() <= REINDEX_GROWTH * (stored[1].sizes.sum() if stored else 0):
-            return
-        members, cells = divide_into_cells(vectors)
-        columns = [range(len(cells.sizes)), from_matrix(cells.centres), cells.radii, cells.sizes]
-        described = spark.createDataFrame(pa.table(columns, ["cell", "centre", "radius", "size"]))
-
-        def write(folder: str) -> None:
-            described.write.parquet(f"{folder}/map")
-            members.orderBy("cell", "neighbor_id").write.parquet(f"{folder}/members")
+    def members(self) -> DataFrame:
+        """All stored chunks as ``(neighbor_id, vector)``."""
+        return self.read_vectors().select(F.struct(*self.ids), "embedding").toDF("neighbor_id", "vector")
 
-        commit(spark, f"{self.table.path}/index", write)
+    def update_index(self) -> None:
+        """Store a new index unless the last is recent enough: posting lists for sparse vectors, else cells."""
+        spark, vectors, folder = self.table.spark, self.members(), self._index_folder()
+        if vectors.count() > REINDEX_GROWTH * (spark.read.parquet(f"{folder}/members").count() if folder else 0):
+            write = _write_postings if nonzero_share(vectors) <= SPARSE_SHARE else _write_cells
+            commit(spark, f"{self.table.path}/index", partial(write, vectors))
 
-    def read_index(self) -> tuple[DataFrame, CellMap | None]:
-        """All chunks as ``(neighbor_id, vector, cell)``, and the map of the cells; ``None`` if there are no chunks.
+    def search(self, queries: DataFrame, k: int, recall: float, cells: int | None = None) -> DataFrame:
+        """The ``k`` nearest chunks of checkpointed ``(query_id, vector)`` rows, as ``search_postings`` gives them.
 
-        Chunks that came after the index was stored are put into its cells on the fly.
+        Sparse vectors are searched exactly. Among dense ones a query visits ``cells`` cells, or as many as ``recall``
+        takes. Chunks that came after the index was stored are added to it on the fly.
         """
-        vectors, stored = self._members(), self._stored_index()
-        if stored is None:
-            return divide_into_cells(vectors)
-        members, cells = stored
-        if vectors.count() == cells.sizes.sum():
-            return members, cells
-        later, cells = place_in_cells(vectors.join(members, "neighbor_id", "left_anti"), cells)
-        return members.union(later), cells
-
-    def _members(self) -> DataFrame:
-        return self.read_vectors().select(F.struct(*self.ids), "embedding").toDF("neighbor_id", "vector")
-
-    def _stored_index(self) -> tuple[DataFrame, CellMap] | None:
-        spark = self.table.spark
-        versions = list_commits(spark, f"{self.table.path}/index")
-        if not versions:
-            return None
-        cells = spark.read.parquet(f"{versions[-1].path}/map").toArrow().sort_by("cell")
-        cell_map = CellMap(to_matrix(cells["centre"]), cells["radius"].to_numpy(), cells["size"].to_numpy())
-        return spark.read.parquet(f"{versions[-1].path}/members"), cell_map
+        spark, vectors, folder = self.table.spark, self.members(), self._index_folder()
+        if folder is None:
+            return search_postings(queries, _fresh_postings(vectors), k)
+        indexed = spark.read.parquet(f"{folder}/members")
+        later = vectors.join(indexed, "neighbor_id", "left_anti") if vectors.count() > indexed.count() else None
+        if "cell" not in indexed.columns:
+            index = InvertedIndex(spark.read.parquet(f"{folder}/segments"), indexed)
+            return search_postings(queries, index if later is None else index.union(_fresh_postings(later)), k)
+
+        stored = spark.read.parquet(f"{folder}/map").toArrow().sort_by("cell")
+        cell_map = CellMap(to_matrix(stored["centre"]), stored["radius"].to_numpy(), stored["size"].to_numpy())
+        if later is not None:
+            later, cell_map = place_in_cells(later, cell_map)
+            indexed = indexed.union(later)
+        cells = cells or cells_for_recall(queries, indexed, cell_map, k, recall)
+        hits = search_index(queries, indexed, cell_map, k, cells=cells)
+        return hits.join(members_compared(queries, cell_map, k, cells), "query_id")
+
+    def _index_folder(self) -> str | None:
+        versions = list_commits(self.table.spark, f"{self.table.path}/index")
+        return versions[-1].path if versions else None

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from datalathe.models import dbscan
-from datalathe.operators import batches, cells, components, joins
+from datalathe.operators import batches, cells, components, grid, joins, postings
 from datalathe.runtime import small_frame
 from datalathe.session import get_session
 
@@ -46,6 +46,11 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(batches, "FAN_IN", 2)
     monkeypatch.setattr(cells, "TILE_ROWS", 16)
+    monkeypatch.setattr(grid, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(grid, "PIECE_ROWS", 10)
+    monkeypatch.setattr(grid, "TILE_ROWS", 8)
+    monkeypatch.setattr(postings, "SEGMENT_VECTORS", 70)
+    monkeypatch.setattr(postings, "TILE_SEGMENTS", 8)
     monkeypatch.setattr(components, "TASK_EDGES", 40)
     monkeypatch.setattr(dbscan, "TASK_EDGES", 400)
     monkeypatch.setattr(dbscan, "HUBS", 60)

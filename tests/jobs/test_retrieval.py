@@ -3,11 +3,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from datalathe.operators import cells
-from datalathe.operators.retrieval import hashed_encoder
-from datalathe.plans.retrieval import jobs
+from datalathe.operators.retrieval import hashed_encoder, model_encoder
+from datalathe.plans.retrieval import evaluation, jobs
 from datalathe.sources.writers import read_published
 from tests import brute_force
-from tests.helpers import matrix, read_input, rows, write_input
+from tests.helpers import matrix, read_input, read_report, rows, write_input
 
 # Passages and questions made up for the tests.
 PASSAGES = [
@@ -43,7 +43,7 @@ def test_retrieval_finds_near_chunks_and_usually_the_right_passage(spark, data_d
     assert sorted(found.qa_id) == sorted(passages.index[passages.question.str.strip().str.len() > 0])
     asked, stored = matrix(found.embedding), matrix(chunks.embedding)
     gaps = np.square(asked).sum(axis=1)[:, None] - 2 * asked @ stored.T + np.square(stored).sum(axis=1)
-    assert np.mean(matrix(found.distances) <= np.partition(gaps, 1)[:, 1:2] + 1e-9) >= 0.93
+    np.testing.assert_allclose(matrix(found.distances), np.sort(gaps)[:, :2], atol=1e-9)
     first_hits = passages.context[found.hit_qa_ids.str[0]].to_numpy()
     assert np.mean(first_hits == passages.context[found.qa_id].to_numpy()) >= 0.5
 
@@ -79,15 +79,52 @@ def test_answers_come_from_the_supplied_or_the_quoting_model(spark, tmp_path):
     assert rows(echoed.select("answer")) == [("Answer:",)] * 2
 
 
-def test_retrieval_fits_nothing_and_finds_chunks_that_came_after_the_index(spark, tmp_path, monkeypatch):
+def load_dense_model():
+    """A stand-in for a sentence model: the sum of a random vector for each word."""
+
+    def embed(text):
+        total = sum(np.random.default_rng(list(word.encode())).normal(size=384) for word in text.lower().split())
+        return (total / np.linalg.norm(total)).tolist()
+
+    return lambda texts: list(map(embed, texts))
+
+
+@pytest.mark.parametrize("encoder", [hashed_encoder, model_encoder(load_dense_model)], ids=["sparse", "dense"])
+def test_retrieval_fits_nothing_and_finds_chunks_that_came_after_the_index(spark, tmp_path, monkeypatch, encoder):
     others = [(n, "Filler", f"Nothing of note, number {n}.", None) for n in range(10, 30)]
     folder, collection = write_input(tmp_path, "qa_passages", others), str(tmp_path / "collection")
-    jobs.rag_index_build(spark, folder, collection)
+    jobs.rag_index_build(spark, folder, collection, encoder)
     monkeypatch.delattr(cells, "_fit_centres")
-    jobs.rag_index_build(spark, write_input(tmp_path, "qa_passages", PASSAGES, "later"), collection)
-    found = jobs.search_collection(spark, folder, collection, recall=1.0)
+    jobs.rag_index_build(spark, write_input(tmp_path, "qa_passages", PASSAGES, "later"), collection, encoder)
+    found = jobs.search_collection(spark, folder, collection, recall=1.0, encoder=encoder)
     assert rows(found.select("qa_id", F.get("hit_qa_ids", 0))) == [(1, 1), (2, 2)]
-    assert jobs.search_collection(spark, folder, collection, cells=1).where("size(distances) = 2").count() == 2
+    report = evaluation.evaluate_collection(spark, folder, collection, cells=1, encoder=encoder).collect()
+    assert [row[:4] for row in report] == [(1, 2, 22, 23), (2, 2, 22, 23)] and 2 / 23 <= report[0].compared_share < 1
+    assert len(list(tmp_path.glob("collection/index/*/segments"))) == (encoder is hashed_encoder)
+
+
+def test_the_evaluation_counts_own_passages_and_few_pairs_are_scored(spark, data_dir, index, tmp_path):
+    passages = read_input(data_dir, "qa_passages").set_index("qa_id")
+    found = jobs.search_collection(spark, data_dir, index[1]).toPandas()
+    found = found[found.qa_id.isin(index[0].index.get_level_values("qa_id"))]
+    own = np.array([passages.context[row.hit_qa_ids] == passages.context[row.qa_id] for row in found.itertuples()])
+    report = evaluation.evaluate_collection(spark, data_dir, index[1], str(tmp_path)).collect()
+    sizes = len(found), len(passages) - len(found), len(index[0])
+    assert [row[:-1] for row in report] == [(k, *sizes, own[:, :k].any(axis=1).mean(), 1.0) for k in (1, 2)]
+    assert 0 < report[0].compared_share == report[1].compared_share < 0.5 and len(read_report(tmp_path)) == 2
+
+
+def test_the_measured_recall_notices_hits_that_are_not_the_nearest(frame):
+    members = frame("neighbor_id long, vector array<double>", [(n, [float(n)]) for n in range(4)])
+    queries = frame("query_id long, vector array<double>", [(1, [0.0]), (2, [3.0])])
+    hits = frame("query_id long, place int, distance double", [(1, 1, 0.0), (1, 2, 1.0), (2, 1, 1.0), (2, 2, 9.0)])
+    assert evaluation.index_recalls(hits, queries, members, 2) == {1: 0.5, 2: 0.75}
+
+
+@pytest.mark.parametrize(("first", "n_chunks"), [(2, 1), (3, 0)])
+def test_without_questions_to_judge_the_shares_are_null(spark, tmp_path, first, n_chunks):
+    report = evaluation.rag_retrieval_evaluation(spark, write_input(tmp_path, "qa_passages", PASSAGES[first:]))
+    assert rows(report) == [(k, 0, 4 - first, n_chunks, None, None, None) for k in (1, 2)]
 
 
 def test_ingested_passages_keep_every_character_and_can_be_indexed(spark, tmp_path):
@@ -101,6 +138,7 @@ def test_ingested_passages_keep_every_character_and_can_be_indexed(spark, tmp_pa
     assert rows(jobs.rag_index_build(spark, f"{tmp_path}/corpus").select("qa_id")) == [(1,), (3,)]
 
 
-def test_retrieval_needs_the_collection(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("job", [jobs.search_collection, evaluation.evaluate_collection])
+def test_retrieval_needs_the_collection(spark, data_dir, tmp_path, job):
     with pytest.raises(FileNotFoundError, match="build the index first"):
-        jobs.search_collection(spark, data_dir, str(tmp_path))
+        job(spark, data_dir, str(tmp_path))
