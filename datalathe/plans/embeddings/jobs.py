@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from datalathe.functions.tensors import is_finite_vector
+from datalathe.operators.descent import approximate_neighbours
 from datalathe.operators.linalg import covariance_spectrum, low_rank
 from datalathe.operators.neighbours import nearest_others
 from datalathe.sources.readers import read_table
@@ -31,6 +32,8 @@ def vector_nearest_exact(spark: SparkSession, data_dir: str, k: int = 2) -> Data
     return nearest_others(_read_vectors(spark, data_dir), "vec_id", "embedding", k)
 
 
-def vector_nearest_approx(spark: SparkSession, data_dir: str, k: int = 2, recall: float = 0.9) -> DataFrame:
-    """Near neighbours of every embedding, searching only as many cells as the wanted recall needs."""
-    return nearest_others(_read_vectors(spark, data_dir), "vec_id", "embedding", k, recall)
+def vector_nearest_approx(
+    spark: SparkSession, data_dir: str, k: int = 2, recall: float = 0.9, seed: int = 42
+) -> DataFrame:
+    """Near neighbours of every embedding, from a neighbour graph that is refined until it has the wanted recall."""
+    return approximate_neighbours(_read_vectors(spark, data_dir), "vec_id", "embedding", k, recall, seed)
