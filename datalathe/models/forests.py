@@ -1,36 +1,35 @@
 """Random forest regression of ``label`` on ``features`` by MLlib, with every input offered at each split.
 
-MLlib holds a forest's nodes in one place, and a fully grown tree has about as many as there are rows. A forest
-is therefore grown a grove of trees at a time; each grove votes on the test rows and is then let go. A smaller
-forest is the first groves of a larger one, so settings that differ only in their number of trees share them.
+Each grove votes on the test rows while it is in memory. A smaller forest is the first groves of a larger one, so
+settings that differ only in their number of trees share them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
-from threading import BoundedSemaphore
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import constant_array
+from datalathe.models.groves import (
+    MAX_DEPTH,
+    NODE_BUDGET,
+    Forest,
+    Grove,
+    GroveModel,
+    grow_groves,
+    laid_out_for_trees,
+    save_grove,
+)
 from datalathe.operators.reshape import append_rows
-from datalathe.runtime import checkpoint, map_concurrently, tasks_for
+from datalathe.runtime import checkpoint, map_concurrently
 
-MAX_DEPTH = 30
-GROVE_TREES = 25
 BINS = 32
 
-_SHALLOW = 10
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 30_000, 300_000
-_STATISTICS_MB = 32
-# Searches fit their folds side by side, so the groves that are in memory at once are limited across all threads.
-_GROWING = BoundedSemaphore(6)
-
 
 class ForestSetting(NamedTuple):
     """The size of a forest. A ``max_depth`` of 0 means as deep as MLlib goes."""
@@ -40,54 +39,52 @@ class ForestSetting(NamedTuple):
     min_leaf: int = 1
 
 
-def laid_out_for_trees(train: DataFrame) -> DataFrame:
-    """The rows in an order and partitioning that depend on them alone. MLlib samples by position."""
-    n, draw = train.count(), F.xxhash64(*train.drop("features").columns)
-    if n == 0:
-        raise ValueError("There are no rows to fit.")
-    return checkpoint(train.repartition(tasks_for(n, _MIN_TASK_ROWS, _MAX_TASK_ROWS), draw).sortWithinPartitions(draw))
-
-
-def fit_forest_regressor(train: DataFrame, setting: ForestSetting, seed: int = 42) -> RandomForestRegressionModel:
-    """A forest as an MLlib model that can be saved and reused."""
-    return RandomForestRegressor(
-        numTrees=setting.n_trees,
-        maxDepth=setting.max_depth or MAX_DEPTH,
-        minInstancesPerNode=setting.min_leaf,
-        featureSubsetStrategy="all",
-        maxBins=BINS,
-        maxMemoryInMB=_STATISTICS_MB,
-        cacheNodeIds=True,
-        seed=seed,
-    ).fit(train)
-
-
-def _groves(settings: Sequence[ForestSetting]) -> Iterator[tuple[int, ForestSetting]]:
-    """The number of each grove's first tree, and its size. Shallow trees are small, so their groves can be large."""
-    for depth, min_leaf in sorted({setting[1:] for setting in settings}):
-        sizes = {setting.n_trees for setting in settings if setting[1:] == (depth, min_leaf)}
-        starts = range(0, max(sizes), max(sizes) if 0 < depth <= _SHALLOW else GROVE_TREES)
-        for start, stop in pairwise(sorted({*starts, *sizes})):
-            yield start, ForestSetting(stop - start, depth, min_leaf)
-
-
-def forest_predictions(
-    train: DataFrame, test: DataFrame, settings: Sequence[ForestSetting], seed: int = 42
-) -> DataFrame:
-    """Fit a forest per setting and predict ``test``; both have a unique ``row_id``, ``features`` and ``label``.
-
-    Returns ``setting`` (its position in the list), ``row_id``, ``label`` and ``prediction``.
-    """
-    train = laid_out_for_trees(train.select("row_id", "features", "label"))
-
-    def votes(planned: tuple[int, ForestSetting]) -> DataFrame:
-        start, grove = planned
-        served = (at for at, setting in enumerate(settings) if setting[1:] == grove[1:] and setting.n_trees > start)
-        with _GROWING:
-            model = fit_forest_regressor(train, grove, int(np.random.default_rng([seed, start]).integers(2**31)))
+class FittedForests(NamedTuple):
+    """The test rows' ``setting`` (its position), ``row_id``, ``label`` and ``prediction``, and any kept forests."""
+
+    predictions: DataFrame
+    forests: list[Forest]
+
+
+def _shared_trees(settings: Sequence[ForestSetting]) -> Iterator[tuple[range, list[int]]]:
+    """Ranges of trees, each with the positions of the settings that contain it."""
+    for shape in sorted({setting[1:] for setting in settings}):
+        sizes = {at: setting.n_trees for at, setting in enumerate(settings) if setting[1:] == shape}
+        for start, stop in pairwise(sorted({0, *sizes.values()})):
+            yield range(start, stop), [at for at, size in sizes.items() if size >= stop]
+
+
+def fit_forest_regressors(
+    train: DataFrame,
+    test: DataFrame,
+    settings: Sequence[ForestSetting],
+    seed: int = 42,
+    node_budget: int = NODE_BUDGET,
+    keep: bool = True,
+) -> FittedForests:
+    """Fit a forest per setting and predict ``test``; both have a unique ``row_id``, ``features`` and ``label``."""
+    spark, train = train.sparkSession, laid_out_for_trees(train.select("row_id", "features", "label"))
+
+    def grow(shared: tuple[range, list[int]]) -> list[tuple[DataFrame, list[int], Grove | None]]:
+        trees, served = shared
+
+        def vote(model: GroveModel) -> tuple[DataFrame, list[int], Grove | None]:
             voted = checkpoint(model.transform(test).select("row_id", "label", "prediction"))
-        return voted.withColumns({"setting": F.explode(constant_array(served, "int")), "trees": F.lit(grove.n_trees)})
+            tags = {"setting": F.explode(constant_array(served, "int")), "trees": F.lit(model.getNumTrees)}
+            return voted.withColumns(tags), served, save_grove(spark, model) if keep else None
+
+        _, depth, min_leaf = settings[served[0]]
+        shape = {"maxDepth": depth or MAX_DEPTH, "minInstancesPerNode": min_leaf, "maxBins": BINS}
+        learner = RandomForestRegressor(featureSubsetStrategy="all", seed=seed, **shape)
+        return grow_groves(train, learner, trees, vote, node_budget)
+
+    grown = [entry for entries in map_concurrently(spark, grow, _shared_trees(settings)) for entry in entries]
+    mean = (F.sum(F.col("prediction") * F.col("trees")) / F.sum("trees")).alias("prediction")
+    predictions = append_rows(votes for votes, _, _ in grown).groupBy("setting", "row_id", "label").agg(mean)
+    kept = range(len(settings) if keep else 0)
+    return FittedForests(predictions, [Forest([grove for _, served, grove in grown if at in served]) for at in kept])
+
 
-    all_votes = append_rows(map_concurrently(train.sparkSession, votes, _groves(settings)))
-    mean = F.sum(F.col("prediction") * F.col("trees")) / F.sum("trees")
-    return all_votes.groupBy("setting", "row_id", "label").agg(mean.alias("prediction"))
+def forest_predictions(train: DataFrame, test: DataFrame, settings: Sequence[ForestSetting]) -> DataFrame:
+    """The predictions of ``fit_forest_regressors`` alone, for a search that needs none of its forests again."""
+    return fit_forest_regressors(train, test, settings, keep=False).predictions

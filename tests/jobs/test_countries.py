@@ -128,6 +128,13 @@ def test_the_reported_classifiers_beat_chance(report, countries):
     assert len(confusion) == 9 and accuracy == pytest.approx(board.test_accuracy.iloc[0])
 
 
+@pytest.mark.parametrize("name", ["random_forest", "boosted_trees"])
+def test_each_ensemble_beats_chance_on_the_holdout_at_its_full_size(spark, data_dir, name):
+    cells = classification.country_tier_confusion(spark, data_dir, {name: classification.LEARNERS[name]}).toPandas()
+    counts = cells.pivot(index="actual_tier", columns="predicted_tier", values="n")
+    assert np.mean(2 * np.diag(counts) / (counts.sum() + counts.sum(axis=1))) > 0.55
+
+
 def test_the_comparison_and_the_confusion_counts_agree_with_the_report(spark, data_dir, report):
     board = classification.country_classifier_comparison(spark, data_dir, learners=QUICK).toPandas()
     board, reported = (table.sort_values("place") for table in (board, read_report(report[1] / "model_comparison")))

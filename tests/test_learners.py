@@ -1,26 +1,15 @@
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from datalathe.models import boosting, classifiers, forests, network
-from datalathe.models.forests import ForestSetting, forest_predictions
-from datalathe.operators.batches import softmax
+from datalathe.models import classifiers, network, perceptron
+from datalathe.models.forests import ForestSetting, fit_forest_regressors, forest_predictions
 from datalathe.operators.inference import apply_model
-from datalathe.operators.metrics import rmse
-from tests.helpers import values
+from datalathe.sources.writers import load_model, save_model
+from tests.helpers import examples, values
 
 
-def examples(frame, inputs, labels, as_vector=True):
-    records = [(n, row, float(label)) for n, (row, label) in enumerate(zip(inputs.tolist(), labels, strict=True))]
-    rows = frame("row_id long, inputs array<double>, label double", records)
-    if as_vector:
-        rows = rows.withColumn("features", array_to_vector(F.col("inputs")))
-    return rows.where("row_id % 4 > 0"), rows.where("row_id % 4 = 0")
-
-
-def test_deep_forests_beat_shallow_ones_on_held_out_rows(frame, monkeypatch):
-    monkeypatch.setattr(forests, "GROVE_TREES", 8)
+def test_deep_forests_beat_shallow_ones_on_held_out_rows(frame):
     inputs = np.random.default_rng(0).uniform(-2, 2, (1200, 3))
     inputs[::3] = 1
     target = np.sin(2 * inputs[:, 0]) * 5 + inputs[:, 1] ** 2
@@ -49,105 +38,53 @@ def test_a_smaller_forest_is_the_same_whether_or_not_it_shares_its_trees(frame):
 def test_importances_favour_the_informative_input_and_ignore_a_constant(frame):
     inputs = np.random.default_rng(0).uniform(0, 1, (400, 3)) * [1, 1, 0]
     train, _ = examples(frame, inputs, inputs[:, 1] > 0.5)
-    noise, signal, constant = classifiers.fit_forest_classifier(train, 2, n_trees=40).featureImportances.toArray()
+    noise, signal, constant = classifiers.fit_forest_classifier(train, 2, n_trees=40).importances
     assert signal > 0.8 and constant == 0 and noise + signal == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("scores", "best"), [([3, 2, 2, 2, 1], 2), ([3, 2, 2, 1, 5], 4), ([np.inf] * 3, 1)])
-def test_patience_ignores_scores_after_the_stop(scores, best):
-    assert boosting.best_until_stop(scores, patience=2) == best
-
-
-def test_boosting_tells_200_categories_apart_uses_missing_values_and_survives_saving(spark, frame, tmp_path):
-    random = np.random.default_rng(0)
-    category, x, is_missing = random.integers(0, 200, 4000), random.uniform(0, 1, 4000), random.random(4000) < 0.2
-    target = 30 * (category % 2) + np.where(is_missing, -8, 6 * x) + random.normal(size=4000)
-    inputs = np.column_stack([category.astype(float), np.where(is_missing, None, x)])
-    train, valid = examples(frame, inputs, target, as_vector=False)
-    settings = boosting.BoostingSettings(rate=0.3, max_depth=3, min_leaf=5, patience=3, max_rounds=24)
-    model, scores = boosting.fit_with_early_stopping(train, valid, rmse, settings, {0: 200})
-    assert min(scores) == scores[model.rounds - 1] < 1.15 and len(scores) == min(model.rounds + 3, 24)
-    by_code = model.stages()(np.column_stack([[*range(200), -1, 5000], np.zeros(202)]))[:, -1]
-    assert list(by_code[:200] > 15) == [False, True] * 100 and np.isfinite(by_code).all()
-
-    model.save(spark, str(tmp_path / "model"))
-    loaded = boosting.BoostedTrees.load(spark, str(tmp_path / "model"))
-    assert loaded.transform(valid).agg(rmse("label", "prediction")).first()[0] == pytest.approx(min(scores))
-
-
-def test_the_length_of_the_first_fit_does_not_change_the_model(frame, monkeypatch):
-    random = np.random.default_rng(0)
-    inputs = random.uniform(-2, 2, (400, 2))
-    train, valid = examples(frame, inputs, inputs.sum(axis=1) + random.normal(size=400), as_vector=False)
-    settings, curves = boosting.BoostingSettings(rate=0.3, max_depth=1, min_leaf=5, patience=2, max_rounds=7), []
-    for first in (3, 7):
-        monkeypatch.setattr(boosting, "first_fit_rounds", lambda *_, rounds=first: rounds)
-        curves.append(boosting.fit_with_early_stopping(train, valid, rmse, settings)[1])
-    assert len(curves[0]) > 3 and curves[0] == pytest.approx(curves[1])
-
-
-def test_the_first_fit_grows_with_the_rows_until_it_has_all_rounds():
-    rounds = [boosting.first_fit_rounds(n_rows, boosting.BoostingSettings()) for n_rows in (10, 10**6, 10**9)]
-    assert rounds == [200, 600, 3000]
-
-
-def test_each_round_fits_the_residuals_of_the_one_before_at_the_rate(frame):
-    random = np.random.default_rng(0)
-    inputs = random.uniform(-2, 2, (800, 2))
-    target = inputs[:, 0] * 3 + inputs[:, 1] ** 2 + random.normal(size=800)
-    train, _ = examples(frame, inputs, target, as_vector=False)
-    model = boosting.fit_boosted_trees(train, 6, boosting.BoostingSettings(max_depth=2, row_share=1))
-    inputs, target, gain = *(np.delete(column, np.s_[::4], axis=0) for column in (inputs, target)), 0
-    stages = np.column_stack([np.zeros(600), model.stages()(inputs)]).T
-    for before, after, rate in zip(stages, stages[1:], [1] + [0.05] * 5, strict=False):
-        residuals, leaves = target - before, np.unique((after - before).round(9), return_inverse=True)[1]
-        means = (np.bincount(leaves, residuals) / np.bincount(leaves))[leaves]
-        np.testing.assert_allclose(after - before, rate * means, atol=1e-9)
-        gain += 600 * (residuals.var() - (residuals - means).var())
-    gains, splits = model.gains(2)
-    assert gains.sum() == pytest.approx(gain) and 6 <= splits.sum() <= 18
-
-
-def test_gradients_do_not_depend_on_the_shards(frame):
-    inputs = np.random.default_rng(0).normal(size=(80, 4))
-    train, _ = examples(frame, inputs, inputs[:, 0] > 0, as_vector=False)
-    net, kept = network.initial_network([4, 8, 2]), np.delete(inputs, np.s_[::4], axis=0)
-    found = network.mean_gradients(train.withColumn("label", F.col("label").cast("int")).repartition(7), net, "inputs")
-    for summed, whole in zip(found, net.gradients(kept, (kept[:, 0] > 0) * 1), strict=True):
-        np.testing.assert_allclose(summed, whole, atol=1e-6)
-
-
-def test_network_gradients_agree_with_finite_differences():
-    random = np.random.default_rng(0)
-    net = network.DenseNetwork([random.normal(size=shape) for shape in ((5, 6), (7, 3))], scale=0.5, shift=-0.1)
-    inputs, labels = random.normal(size=(9, 4)), random.integers(0, 3, 9)
-
-    def loss():
-        return -np.log(softmax(net.activations(inputs)[-1])[np.arange(9), labels]).mean()
-
-    for layer, gradient in zip(net.layers, net.gradients(inputs, labels), strict=True):
-        for at in np.ndindex(layer.shape):
-            before = loss()
-            layer[at] += 1e-7
-            assert (loss() - before) / 1e-7 == pytest.approx(gradient[at], abs=1e-4)
-            layer[at] -= 1e-7
+@pytest.mark.parametrize(("n_rows", "most_groves"), [(400, 3), (4000, 6)])
+def test_ten_times_the_rows_keep_all_trees_within_the_node_budget(frame, n_rows, most_groves):
+    inputs = np.random.default_rng(0).uniform(-2, 2, (n_rows, 3))
+    target = np.sin(2 * inputs[:, 0]) * 5 + inputs[:, 1] ** 2
+    tested, (forest,) = fit_forest_regressors(*examples(frame, inputs, target), [ForestSetting(6)], node_budget=1500)
+    assert forest.trees == 6 and 1 < len(forest.groves) <= most_groves
+    assert all(300 * grove.trees < grove.nodes <= 1500 for grove in forest.groves)
+    assert np.std(values(tested, F.col("label") - F.col("prediction"))) < target.std() / 3
 
 
-def test_training_stops_early_and_restores_the_best_state(frame):
-    inputs = np.random.default_rng(0).normal(size=(4000, 4))
-    train, valid = examples(frame, inputs, inputs[:, 0] > 0, as_vector=False)
-    train, valid = (rows.withColumn("label", F.col("label").cast("int")) for rows in (train, valid))
-    start = network.initial_network([4, 512, 2])
+def test_a_saved_forest_votes_as_it_did_while_growing(spark, frame, tmp_path):
+    inputs = np.random.default_rng(0).uniform(-2, 2, (200, 2))
+    train, test = examples(frame, inputs, inputs.prod(axis=1))
+    tested, (forest,) = fit_forest_regressors(train, test, [ForestSetting(5)], node_budget=800)
+    save_model(spark, forest, str(tmp_path))
+    loaded, _ = load_model(spark, str(tmp_path))
+    assert len(loaded.groves) > 1 and all(grove.path.startswith(str(tmp_path)) for grove in loaded.groves)
+    predictions = [values(rows.orderBy("row_id"), "prediction") for rows in (loaded.transform(test), tested)]
+    np.testing.assert_allclose(*predictions)
 
-    def steps(epoch):
-        return network.random_batches(train, "row_id", 5, epoch)
 
-    _, score, _ = network.fit_mlp(steps, valid, start, "inputs", epochs=4)
-    assert score.accuracy > 0.9
+def test_the_groves_of_a_classifier_vote_together(frame):
+    inputs = np.random.default_rng(0).uniform(0, 1, (600, 2))
+    train, test = examples(frame, inputs, np.digitize(inputs.sum(axis=1), [0.6, 1.1]))
+    forest = classifiers.fit_forest_classifier(train, 3, n_trees=9, node_budget=400)
+    assert len(forest.groves) > 1 and forest.importances == pytest.approx([0.5, 0.5], abs=0.1)
+    assert np.mean(values(forest.transform(test), F.col("label") == F.col("prediction"))) > 0.85
 
+
+def test_a_network_goes_on_from_leg_to_leg_until_it_has_learned_what_one_leg_cannot(frame):
+    inputs = np.random.default_rng(0).normal(size=(1000, 2)) * 3
+    train, valid = examples(frame, inputs, inputs.prod(axis=1) > 0)
+    trained = perceptron.fit_mlp(lambda _: train.coalesce(1), valid, [2, 16, 2], leg_steps=6, tolerance=0.02)
+    assert len(trained.history) > 2 and trained.score.loss < trained.history[0].loss / 2
+    assert trained.score.accuracy > 0.9
+
+
+def test_training_stops_early_and_restores_the_best_state(frame):
+    inputs = np.random.default_rng(0).normal(size=(400, 4))
+    train, valid = examples(frame, inputs, inputs[:, 0] > 0)
     contrary = valid.withColumn("label", 1 - F.col("label"))
-    best, score, history = network.fit_mlp(lambda _: [train], contrary, start, "inputs", epochs=9, patience=2)
-    assert len(history) == 3 and score == history[0] == pytest.approx(network.evaluate(contrary, best, "inputs"))
+    best, score, history = perceptron.fit_mlp(lambda _: train, contrary, [4, 8, 2], 2, patience=2, tolerance=0)
+    assert len(history) == 3 and score == history[0] == pytest.approx(perceptron.evaluate(contrary, best))
 
 
 def test_an_outside_model_gets_bounded_batches_of_arrays(frame):
