@@ -76,3 +76,15 @@ def reconcile_ids(result: DataFrame, expected: DataFrame, keys: Sequence[str]) -
     balance = signed.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
     issue = F.when(F.col("n") > 0, "surplus").otherwise("missing")
     return balance.select(*keys, issue.alias("issue"), F.abs("n").alias("n"))
+
+
+def latest_rows(
+    versions: DataFrame, keys: Sequence[str], among: DataFrame | None = None, order: str = "batch_no"
+) -> DataFrame:
+    """Of each key's rows the one with the highest ``order``, without that column.
+
+    ``among`` has some of the key columns, and limits the work to the keys that agree with one of its rows.
+    """
+    wanted = versions if among is None else versions.join(among, among.columns, "left_semi")
+    latest = wanted.groupBy(*keys).agg(F.max_by(F.struct(*versions.drop(*keys).columns), order).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*versions.drop(order).columns)

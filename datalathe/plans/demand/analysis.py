@@ -22,7 +22,7 @@ from datalathe.operators.reshape import append_rows, to_long, to_wide
 from datalathe.operators.significance import adf_test
 from datalathe.plans.demand.history import SERIES, SERIES_DAY, current_sales, has_key, read_history
 from datalathe.runtime import cached, checkpoint, run_concurrently, scratch_folder
-from datalathe.sources.table import Table
+from datalathe.sources.commits import commit
 from datalathe.sources.writers import write_csv
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -74,9 +74,9 @@ def demand_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None
         _section("month_mean", seasonality.month_profile(daily, "sale_date"), F.col("month"), "mean"),
         _section("series_mean", series, F.concat_ws("/", *SERIES), "mean"),
     ]
-    report = Table(spark, f"{folder}/sections", "section string, label string, value double", F.col("section"))
-    report.replace_all(append_rows(sections))
-    return report.read()
+    report = checkpoint(append_rows(sections))
+    commit(spark, f"{folder}/sections", report.write.partitionBy("section").parquet)
+    return report
 
 
 def demand_store_item_means(

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.functions.calendar import year_month
 from datalathe.operators.panel import Panel
+from datalathe.operators.reshape import latest_rows
 from datalathe.runtime import collect_at_most, run_concurrently, scratch_folder
 from datalathe.sources.readers import read_csv_leniently, read_file, read_table
 from datalathe.sources.schemas import SCHEMAS
-from datalathe.sources.table import MAX_PARTITIONS, KeyedTable, Table
+from datalathe.sources.table import MAX_PARTITIONS, Table
 
 SERIES = ["store", "item"]
 SERIES_DAY = [*SERIES, "sale_date"]
@@ -57,12 +58,17 @@ def date_span(history: DataFrame) -> tuple[dt.date | None, dt.date | None]:
 
 
 class HistoryStore:
-    """The current rows, partitioned by month of sale, and a quarantine for rows that cannot be used."""
+    """The current rows of each batch, partitioned by month of sale, and a quarantine for rows that cannot be used."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str = _CURRENT_SCHEMA):
-        self.current = KeyedTable(spark, f"{path}/current", schema, SERIES_DAY, year_month("sale_date"))
+        self.current = Table(spark, f"{path}/current", schema, year_month("sale_date"))
         self.quarantine = Table(spark, f"{path}/quarantine", "raw string, reason string")
 
+    def read(self, months: Collection[str] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The row that counts for each series-day, optionally of some months and of the keys in ``among`` only."""
+        ranked = self.current.versions(months).withColumn("batch_no", F.struct("loaded_at", "sales", "batch_no"))
+        return latest_rows(ranked.withColumnRenamed("batch_no", "rank"), SERIES_DAY, among, "rank")
+
     def merge(self, batch: DataFrame, name: str) -> list[str]:
         """Take in a batch and return the months that it touched; only its series-days are written.
 
@@ -76,19 +82,16 @@ class HistoryStore:
                 self.quarantine.append(keyless.toDF("raw", "reason"), name)
 
         def take_in() -> list[str]:
-            usable = batch.where(has_key()).select(*self.current.schema.names)
-            months = self.current.partitions_of(usable)
-            rivals = self.current.read_matching(usable.select(*SERIES_DAY), months)
-            self.current.upsert(current_rows(rivals.union(usable)), name)
-            return months
+            self.current.append(current_rows(batch), name)
+            return self.current.partitions_of(batch.where(has_key()))
 
         return run_concurrently(batch.sparkSession, [take_in, set_aside])[0]
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a data folder: the store named ``demand_history`` if there is one, else the raw feed."""
-    stored = HistoryStore(spark, f"{data_dir}/demand_history").current
-    return stored.read() if stored.exists() else read_table(spark, data_dir, "demand_history")
+    stored = HistoryStore(spark, f"{data_dir}/demand_history")
+    return stored.read() if stored.current.exists() else read_table(spark, data_dir, "demand_history")
 
 
 def read_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -105,17 +108,16 @@ def ingest_demand_files(spark: SparkSession, paths: Sequence[str], output_dir: s
     store = HistoryStore(spark, folder, f"{_CURRENT_SCHEMA}, versions bigint")
     rows = read_csv_leniently(spark, paths, SCHEMAS["demand_history"])
     rows = rows.withColumn("reason", F.coalesce("problem", F.when(~has_key(), "missing_key")))
-    usable, rejected = rows.where(F.col("reason").isNull()), rows.where(F.col("reason").isNotNull())
-    run_concurrently(
-        spark, [lambda: store.current.replace_all(current_rows(usable)), lambda: store.quarantine.replace_all(rejected)]
-    )
-    return store.current.read()
+    usable, rejected = current_rows(rows.where(F.col("reason").isNull())), rows.dropna(subset=["reason"])
+    unknown = rejected.select("raw", "reason").exceptAll(store.quarantine.read())
+    run_concurrently(spark, [lambda: store.current.append(usable), lambda: store.quarantine.append(unknown)])
+    return store.read()
 
 
 def merge_demand_batch(spark: SparkSession, batch_path: str, batch_name: str, history_dir: str) -> DataFrame:
     """Merge one delivery of new, late and restated sales into the stored history; returns the months it touched."""
     store = HistoryStore(spark, history_dir)
-    return store.current.read(store.merge(read_batch(spark, batch_path), batch_name))
+    return store.read(store.merge(read_batch(spark, batch_path), batch_name))
 
 
 def demand_history_upsert(
@@ -140,4 +142,4 @@ def demand_history_upsert(
 
     unchanged = F.col("sales").eqNullSafe(F.col("start.sales"))
     outcome = F.when(F.col("start").isNull(), "inserted").when(unchanged, "unchanged").otherwise("updated")
-    return store.current.read().join(start, SERIES_DAY, "left").withColumn("outcome", outcome).drop("start")
+    return store.read().join(start, SERIES_DAY, "left").withColumn("outcome", outcome).drop("start")

@@ -14,14 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 _MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)-(?:(?P<tag>\w+)-)?[0-9a-f]{8}")
+_FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?:(?P<tag>\w+)-)?[0-9a-f]{8}")
 
 
 class Commit(NamedTuple):
     """One finished write. ``tag`` is the writer's own name for it, such as a micro-batch number."""
 
     number: int
-    kind: str
     tag: str | None
     path: str
 
@@ -49,6 +48,12 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of modest size to a new path, which may be on another file system."""
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    files.copy(*_locate(spark, source), *_locate(spark, target), False, False, spark._jsc.hadoopConfiguration())
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -67,23 +72,18 @@ def list_commits(spark: SparkSession, root: str, after: int = 0) -> list[Commit]
     markers = matching_paths(spark, f"{root}/{_folders_after(after)}/{_MARKER}")
     names = sorted(marker.split("/")[-2] for marker in markers)
     matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-    return [Commit(int(match["number"]), match["kind"], match["tag"], f"{root}/{match[0]}") for match in matches]
+    return [Commit(int(match["number"]), match["tag"], f"{root}/{match[0]}") for match in matches]
 
 
 def commit(
-    spark: SparkSession,
-    root: str,
-    write: Callable[[str], object],
-    kind: str = "snapshot",
-    tag: str | None = None,
-    after: int = 0,
+    spark: SparkSession, root: str, write: Callable[[str], object], tag: str | None = None, after: int = 0
 ) -> str:
     """Let ``write`` fill the next folder under ``root``, mark it finished and return it. One writer at a time.
 
     ``after`` may give the number of a write that is known to be finished, which shortens the search for the last.
     """
     number = max((earlier.number for earlier in list_commits(spark, root, after)), default=after) + 1
-    name = "-".join(filter(None, (f"{number:08d}", kind, tag, uuid.uuid4().hex[:8])))
+    name = "-".join(filter(None, (f"{number:08d}", tag, uuid.uuid4().hex[:8])))
     if not _FOLDER_NAME.fullmatch(name):
         raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")
     write(f"{root}/{name}")

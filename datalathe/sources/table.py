@@ -1,8 +1,12 @@
-"""A partitioned Parquet table that batch and streaming jobs can merge into safely."""
+"""A table that grows by plain Parquet batches, each of which counts once it is marked as finished.
+
+Nothing is replaced, merged or compacted. A job whose rows change appends their new versions, and picks those that
+count with an ordinary aggregation such as ``latest_rows``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,181 +14,77 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from datalathe.runtime import collect_at_most, small_frame
-from datalathe.sources.commits import Commit, commit, folder_bytes, list_commits, matching_paths
+from datalathe.sources.commits import Commit, commit, list_commits, matching_paths
 
 MAX_PARTITIONS = 200_000
 _PARTITION = "part"
-_ONLY_PARTITION = "all"
-# How many of a partition's earlier folders stay in use after a commit of some kind; by default none.
-_FOLDERS_KEPT = {"append": None, "tail": 1}
-
-
-def _last(commits: Sequence[Commit]) -> int:
-    return commits[-1].number if commits else 0
 
 
 class Table:
-    """Rows under ``path``, divided by the never-null expression ``partition``.
-
-    A change writes only the partitions it touches, as one commit. A partition consists of the last
-    commit that replaced it and all later appends, so readers never see half a change. Commits never
-    change, so an open table remembers them and only looks for newer ones.
-    """
+    """Rows under ``path``. Each batch is divided by the never-null expression ``partition``, if there is one."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition: Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._is_partitioned = partition is not None
-        self._partition = partition.cast("string") if self._is_partitioned else F.lit(_ONLY_PARTITION)
-        self._known: list[Commit] = []
-        self._listings: dict[str, dict[str, str]] = {}
+        self._partition = partition.cast("string") if self._is_partitioned else F.lit("all")
+        self._known: dict[Commit, dict[str, str]] = {}
 
     def exists(self) -> bool:
-        """Whether anything, even an empty table, has been committed."""
-        return bool(self._commits())
+        """Whether any batch, even an empty one, has been written."""
+        return bool(self._batches())
 
     def has_commit(self, tag: str) -> bool:
-        """Whether the change with this tag is already in the table."""
-        return any(done.tag == tag for done in self._commits())
+        """Whether the batch with this tag is already in the table."""
+        return any(batch.tag == tag for batch in self._batches())
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return list(self._live_folders())
+        return sorted({name for folders in self._batches().values() for name in folders})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong."""
-        if not self._is_partitioned:
-            return [_ONLY_PARTITION]
         names = collect_at_most(rows.select(self._partition).distinct(), MAX_PARTITIONS, "table partitions")
         return [name for (name,) in names]
 
+    def versions(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now, optionally of some partitions only, each with the rising ``batch_no`` that wrote it."""
+        stored = (entry for folders in self._batches().values() for entry in folders.items())
+        return self._scan(folder for name, folder in stored if partitions is None or name in partitions)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, optionally of some partitions only. Later commits do not change the result."""
-        return self._combine(self._folders_of(partitions))
+        """``versions`` without their numbers."""
+        return self.versions(partitions).drop("batch_no")
 
     def read_commit(self, tag: str) -> DataFrame:
-        """The rows that the first change with this tag wrote."""
-        tagged = [done for done in self._commits() if done.tag == tag]
-        return self._scan(list(self._listing(tagged[0]).values()) if tagged else [])
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, "snapshot")
-
-    def replace_partitions(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Make ``rows`` the whole content of the partitions in which they belong."""
-        self._write(rows, "replace", tag)
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows`` without looking at what is stored."""
-        self._write(rows, "append", tag)
-
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], tag: str | None = None) -> list[str]:
-        """Rewrite each touched partition as ``resolve`` of its stored and new rows; returns those partitions."""
-        touched = self.partitions_of(rows)
-        self.replace_partitions(resolve(self.read(touched).unionByName(rows.select(*self.schema.names))), tag)
-        return touched
+        """The rows of the first batch with this tag."""
+        tagged = (folders.values() for batch, folders in self._batches().items() if batch.tag == tag)
+        return self._scan(next(tagged, ())).drop("batch_no")
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose keys are not stored yet."""
         return rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
 
-    def compact(self, max_folders: int = 16) -> None:
-        """Rewrite the partitions that many small appends have scattered.
-
-        As long as a partition's first folder is larger than all later ones together, only those are merged. So
-        a large partition is not rewritten until it has doubled.
-        """
-        scattered = {name: folders for name, folders in self._live_folders().items() if len(folders) > max_folders}
-        sizes = {name: [folder_bytes(self.spark, folder) for folder in folders] for name, folders in scattered.items()}
-        doubled = [name for name, (first, *later) in sizes.items() if sum(later) >= first]
-        if doubled:
-            self.replace_partitions(self.read(doubled))
-        if tails := [folders[1:] for name, folders in scattered.items() if name not in doubled]:
-            self._write(self._combine(tails), "tail")
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new reader needs, for the owner's retention policy to clear."""
-        live = {folder for folders in self._live_folders().values() for folder in folders}
-        return [folder for done in self._commits() for folder in self._listing(done).values() if folder not in live]
-
-    def _folders_of(self, partitions: Collection[str] | None) -> list[list[str]]:
-        return [folders for name, folders in self._live_folders().items() if partitions is None or name in partitions]
-
-    def _combine(self, partitions: Sequence[Sequence[str]]) -> DataFrame:
-        """The rows of some partitions, each given as its folders from old to new."""
-        return self._scan([folder for folders in partitions for folder in folders])
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> None:
-        placed = rows.select(*self.schema.names, self._partition.alias(_PARTITION))
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add ``rows`` as one batch, which readers see whole or not at all."""
+        last = max((batch.number for batch in self._batches()), default=0)
+        placed = rows.select(*self.schema.names, F.lit(last + 1).alias("batch_no"), self._partition.alias(_PARTITION))
         if self._is_partitioned:
             # Rebalancing merges small partitions into few files and splits a hot one over many tasks.
             placed = placed.hint("rebalance", _PARTITION)
-        commit(self.spark, self.path, placed.write.partitionBy(_PARTITION).parquet, kind, tag, _last(self._known))
-
-    def _commits(self) -> list[Commit]:
-        known = self._known
-        self._known = current = [*known, *list_commits(self.spark, self.path, _last(known))]
-        return current
-
-    def _listing(self, done: Commit) -> dict[str, str]:
-        if done.path not in self._listings:
-            folders = matching_paths(self.spark, f"{done.path}/{_PARTITION}=*")
-            self._listings[done.path] = {unquote(folder.rpartition("=")[2]): folder for folder in folders}
-        return self._listings[done.path]
-
-    def _live_folders(self) -> dict[str, list[str]]:
-        live: dict[str, list[str]] = {}
-        for done in self._commits():
-            if done.kind == "snapshot":
-                live = {}
-            for name, folder in self._listing(done).items():
-                live[name] = [*live.get(name, [])[: _FOLDERS_KEPT.get(done.kind, 0)], folder]
-        return live
-
-
-class KeyedTable(Table):
-    """A table with one row per never-null key, which must determine the partition.
-
-    An upsert appends only the changed rows, and readers take the newest row of each key. Partitions that have not
-    changed since they were last compacted are read as they are.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        keys: Sequence[str],
-        partition: Column | None = None,
-    ):
-        super().__init__(spark, path, schema, partition)
-        self.keys = list(keys)
-
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Insert ``rows``, which have distinct keys, in place of the stored rows with those keys."""
-        self.compact()
-        self.append(rows, tag)
-
-    def read_matching(self, wanted: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows that agree with one of ``wanted``, which has some of the keys. Only those are resolved."""
-        return self._combine(self._folders_of(partitions), lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
-
-    def _combine(
-        self, partitions: Sequence[Sequence[str]], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        settled = narrow(self._scan([folders[0] for folders in partitions if len(folders) == 1]))
-        settled = settled.select(*self.schema.names)
-        changed = [folder for folders in partitions if len(folders) > 1 for folder in folders]
-        if not changed:
-            return settled
-        # Folder names begin with the number of their commit, so the last path holds the newest row.
-        versions = narrow(self._scan(changed).withColumn("_file", F.col("_metadata.file_path")))
-        newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.names), "_file").alias("_row"))
-        return settled.union(newest.select("_row.*"))
+        commit(self.spark, self.path, placed.write.partitionBy(_PARTITION).parquet, tag, last)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema, paths = StructType(list(self.schema)).add("batch_no", "integer"), list(folders)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else small_frame(self.spark, [], schema)
+
+    def _batches(self) -> dict[Commit, dict[str, str]]:
+        """The folder of each partition of each batch. Batches never change, so only newer ones are looked for."""
+        known = dict(self._known)
+        for batch in list_commits(self.spark, self.path, max((batch.number for batch in known), default=0)):
+            folders = matching_paths(self.spark, f"{batch.path}/{_PARTITION}=*")
+            known[batch] = {unquote(folder.rpartition("=")[2]): folder for folder in folders}
+        self._known = known
+        return known

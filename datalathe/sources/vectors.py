@@ -70,7 +70,6 @@ class VectorCollection:
         checked = F.when(is_finite_vector("embedding", self.dimensions), F.col("embedding")).otherwise(refusal)
         stamped = new_chunks.withColumns({"embedding": checked.cast("array<float>"), "load_no": F.lit(load_no)})
         self.table.append(stamped)
-        self.table.compact()
 
     def add_vectors(self, chunks: DataFrame, load_no: int = 1) -> None:
         """Store already embedded chunks, skipping ids that are there."""

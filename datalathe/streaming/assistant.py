@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.operators.joins import Lookup
+from datalathe.operators.reshape import latest_rows
 from datalathe.operators.routing import route_requests
 from datalathe.runtime import scratch_folder
-from datalathe.sources.table import KeyedTable, Table
-from datalathe.streaming.runner import CATCH_UP, Pace, add_once, read_stream, record_once, run_stream
+from datalathe.sources.table import Table
+from datalathe.streaming.runner import CATCH_UP, Pace, add_once, add_up, read_stream, record_once, run_stream
 
 # The request that closes a session.
 EXIT_WORD = "exit"
@@ -25,7 +26,7 @@ def stream_request_routing(
     schema = "request_id bigint, received_at timestamp_ntz, response_type string, n_keywords bigint, response string"
     responses = Table(spark, f"{folder}/responses", schema, F.col("received_at").cast("date"))
     schema = "hour_start timestamp_ntz, response_type string, n_requests bigint, n_keywords bigint"
-    hourly = Table(spark, f"{folder}/hourly_counts", schema)
+    hourly, keys = Table(spark, f"{folder}/hourly_counts", schema), ["hour_start", "response_type"]
 
     def apply(batch: DataFrame, tag: str) -> None:
         answered = route_requests(batch.select("request_id", "received_at", "query_text").distinct(), "query_text")
@@ -33,13 +34,13 @@ def stream_request_routing(
         midnight = F.col("received_at").cast("date").cast("timestamp_ntz")
         counts = {"hour_start": F.timestamp_add("HOUR", F.hour("received_at"), midnight), "n_requests": F.lit(1)}
         fresh = record_once(responses, answered, "request_id", tag)
-        add_once(hourly, fresh.withColumns(counts), ["hour_start", "response_type"], tag)
+        add_once(hourly, fresh.withColumns(counts), keys, tag)
 
     run_stream(read_stream(spark, data_dir, "agent_requests", pace), apply, folder, pace)
-    return hourly.read()
+    return add_up(hourly.read(), keys)
 
 
-def _updated_sessions(fresh: DataFrame, sessions: KeyedTable, requests: Table) -> DataFrame:
+def _updated_sessions(fresh: DataFrame, sessions: Table, requests: Table) -> DataFrame:
     """The new state of the sessions that got ``fresh`` requests.
 
     Counts are carried forward. Only when a late exit lands before requests that were already counted
@@ -52,7 +53,8 @@ def _updated_sessions(fresh: DataFrame, sessions: KeyedTable, requests: Table) -
         F.max(moment).alias("latest"),
         F.count("*").alias("n_requests"),
     )
-    stored = sessions.read_matching(arrived.select("session_id")).select("session_id", F.struct("*").alias("old"))
+    stored = latest_rows(sessions.versions(), ["session_id"], arrived.select("session_id"))
+    stored = stored.select("session_id", F.struct("*").alias("old"))
     close = F.least("close", "old.close")
     recount = (~close.eqNullSafe(F.col("old.close")) & (close < F.col("old.latest"))).eqNullSafe(True)
     merged = arrived.join(stored, "session_id", "left").select(
@@ -85,16 +87,17 @@ def stream_agent_sessions(
         f"session_id bigint, started_at timestamp_ntz, close {_MOMENT}, latest {_MOMENT}, "
         "n_requests bigint, n_answered bigint"
     )
-    sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["session_id"])
+    sessions = Table(spark, f"{folder}/sessions", schema)
 
     def apply(batch: DataFrame, tag: str) -> None:
         fresh = record_once(requests, batch.distinct(), "request_id", tag)
         if not sessions.has_commit(tag):
-            sessions.upsert(_updated_sessions(fresh, sessions, requests), tag)
+            sessions.append(_updated_sessions(fresh, sessions, requests), tag)
 
     arriving = read_stream(spark, data_dir, "agent_requests", pace).dropna(subset=["session_id"])
     marked = arriving.withColumn("is_exit", F.lower("query_text").eqNullSafe(EXIT_WORD)).drop("query_text")
     run_stream(marked, apply, folder, pace)
     ignored = F.col("n_requests") - F.col("n_answered") - F.col("close").isNotNull().cast("int")
     closed_at = F.col("close.received_at").alias("closed_at")
-    return sessions.read().select("session_id", "started_at", closed_at, "n_answered", ignored.alias("n_ignored"))
+    states = latest_rows(sessions.versions(), ["session_id"])
+    return states.select("session_id", "started_at", closed_at, "n_answered", ignored.alias("n_ignored"))

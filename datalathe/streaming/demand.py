@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.functions.calendar import year_month
+from datalathe.operators.reshape import latest_rows
 from datalathe.operators.seasonality import daily_totals
 from datalathe.plans.demand.features import stored_features_on
 from datalathe.plans.demand.history import SERIES, SERIES_DAY, HistoryStore, has_key
 from datalathe.runtime import checkpoint, scratch_folder
-from datalathe.sources.table import KeyedTable
+from datalathe.sources.table import Table
 from datalathe.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
@@ -21,17 +22,17 @@ def stream_demand_daily_totals(
     folder = output_dir or scratch_folder(spark, "daily-totals")
     history = HistoryStore(spark, f"{folder}/history")
     schema = "store bigint, sale_date date, n_items bigint, n_missing bigint, total_sales bigint"
-    totals = KeyedTable(spark, f"{folder}/totals", schema, ["store", "sale_date"], year_month("sale_date"))
+    totals, keys = Table(spark, f"{folder}/totals", schema, year_month("sale_date")), ["store", "sale_date"]
 
     def apply(batch: DataFrame, tag: str) -> None:
         months = history.merge(batch, tag)
-        changed_days = history.current.read_matching(batch.where(has_key()).select(*totals.keys).distinct(), months)
+        changed_days = history.read(months, batch.where(has_key()).select(*keys).distinct())
         daily = daily_totals(changed_days, "sale_date", "sales", ["store"])
         counted = daily.withColumn("n_missing", F.col("n_rows") - F.col("n_values"))
-        totals.upsert(counted.withColumnsRenamed({"n_rows": "n_items", "total": "total_sales"}), tag)
+        totals.append(counted.withColumnsRenamed({"n_rows": "n_items", "total": "total_sales"}), tag)
 
     run_stream(read_stream(spark, data_dir, "demand_history", pace), apply, folder, pace)
-    return totals.read()
+    return latest_rows(totals.versions(), keys)
 
 
 def stream_demand_next_day_features(
@@ -44,16 +45,16 @@ def stream_demand_next_day_features(
         "store bigint, item bigint, feature_date date, lag_7 bigint, lag_364 bigint, roll_mean_7 double, "
         "roll_mean_28 double, roll_mean_365 double, roll_std_28 double, trend_ratio double"
     )
-    features = KeyedTable(spark, f"{folder}/features", schema, SERIES)
+    features = Table(spark, f"{folder}/features", schema)
 
     def apply(batch: DataFrame, tag: str) -> None:
         history.merge(batch, tag)
         arrived = batch.where(has_key()).groupBy(*SERIES).agg(F.date_add(F.max("sale_date"), 1).alias("day_after"))
         next_day = F.greatest("day_after", "feature_date").alias("sale_date")
-        stored = features.read_matching(arrived.select(*SERIES))
+        stored = latest_rows(features.versions(), SERIES, arrived.select(*SERIES))
         wanted = checkpoint(arrived.join(stored, SERIES, "left").select(*SERIES, next_day))
         fresh = stored_features_on(history, wanted.select(*SERIES_DAY)).withColumnRenamed("sale_date", "feature_date")
-        features.upsert(fresh, tag)
+        features.append(fresh, tag)
 
     run_stream(read_stream(spark, data_dir, "demand_history", pace), apply, folder, pace)
-    return features.read()
+    return latest_rows(features.versions(), SERIES)

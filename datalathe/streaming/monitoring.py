@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.calendar import year_month
 from datalathe.operators.drift import fit_baseline, measure_drift, snap_to_bins
+from datalathe.operators.reshape import latest_rows
 from datalathe.plans.evaluation.jobs import has_probabilities, is_scorable, with_outcomes
 from datalathe.runtime import scratch_folder
 from datalathe.sources.commits import list_commits
 from datalathe.sources.readers import read_table
 from datalathe.sources.table import Table
 from datalathe.sources.writers import read_published, write_parquet
-from datalathe.streaming.runner import CATCH_UP, Pace, add_once, read_stream, record_once, run_stream
+from datalathe.streaming.runner import CATCH_UP, Pace, add_once, add_up, read_stream, record_once, run_stream
 
 WINDOW_DAYS = 7
 # Predictions before this day are each model's baseline.
@@ -43,7 +44,7 @@ def stream_prediction_accuracy(
     facts = {"day": F.col("scored_at").cast("date"), "is_right": F.col("label") == F.col("predicted")}
     run_stream(scored.withColumns(facts).select(*ledger.schema.names), apply, folder, pace)
     means = {"accuracy": F.col("n_right") / F.col("n"), "log_loss": F.col("total_loss") / F.col("n")}
-    return windows.read().withColumns(means).drop("n_right", "total_loss")
+    return add_up(windows.read(), ["model", "window_start"]).withColumns(means).drop("n_right", "total_loss")
 
 
 def _confidences(predictions: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def stream_drift_monitor(
         if early.isEmpty():
             raise ValueError(f"There are no predictions before {monitor_from} to take the baseline from.")
         write_parquet(fit_baseline(early, "confidence", ["model"]), f"{folder}/baseline")
-    baseline, month = read_published(spark, f"{folder}/baseline"), year_month("day")
+    baseline, month, keys = read_published(spark, f"{folder}/baseline"), year_month("day"), ["model", "day"]
     schema = "prediction_id bigint, model string, day date, confidence double"
     ledger = Table(spark, f"{folder}/predictions", schema, F.col("day"))
     bins = Table(spark, f"{folder}/bin_counts", "model string, day date, confidence double, n bigint", month)
@@ -79,11 +80,12 @@ def stream_drift_monitor(
     def apply(batch: DataFrame, tag: str) -> None:
         fresh = record_once(ledger, batch.distinct(), "prediction_id", tag)
         binned = snap_to_bins(fresh, "confidence", baseline, ["model"]).withColumn("n", F.lit(1))
-        add_once(bins, binned, ["model", "day", "confidence"], tag)
-        counts = bins.read(bins.partitions_of(fresh))
+        add_once(bins, binned, [*keys, "confidence"], tag)
+        changed = bins.read(bins.partitions_of(fresh)).join(fresh.select(*keys).distinct(), keys, "left_semi")
+        counts = add_up(changed, [*keys, "confidence"])
         measured = measure_drift(counts, "confidence", baseline, ["model"], ["day"], weight="n")
-        drift.replace_partitions(measured.withColumnRenamed("n_actual", "n"))
+        drift.append(measured.withColumnRenamed("n_actual", "n"), tag)
 
     arriving = read_stream(spark, data_dir, "prediction_log", pace).where(is_monitored)
     run_stream(_confidences(arriving), apply, folder, pace)
-    return drift.read()
+    return latest_rows(drift.versions(), keys)

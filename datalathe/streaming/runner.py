@@ -53,13 +53,16 @@ def run_stream(stream: DataFrame, apply: Callable[[DataFrame, str], None], folde
 def record_once(ledger: Table, events: DataFrame, id_column: str, tag: str) -> DataFrame:
     """Append the distinct ``events`` whose id the ledger lacks, and return them; a replay returns the same rows."""
     if not ledger.has_commit(tag):
-        ledger.compact()
         ledger.append(ledger.unseen(events, [id_column]), tag)
     return ledger.read_commit(tag)
 
 
+def add_up(increments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of all other columns for each key."""
+    return increments.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in increments.drop(*keys).columns))
+
+
 def add_once(totals: Table, increments: DataFrame, keys: Sequence[str], tag: str) -> None:
-    """Add ``increments`` to the stored sums of all other columns, unless this batch has been added before."""
+    """Store a batch's sums per key, unless it has been added before. ``add_up`` of the table gives the totals."""
     if not totals.has_commit(tag):
-        sums = [F.sum(name).alias(name) for name in totals.schema.names if name not in keys]
-        totals.merge(increments, lambda rows: rows.groupBy(*keys).agg(*sums), tag)
+        totals.append(add_up(increments.select(*totals.schema.names), keys), tag)

@@ -80,7 +80,7 @@ def test_refresh_handles_new_series_and_a_span_that_grows_both_ways(spark, tmp_p
 
     for store, batch in ((stored, later), (str(tmp_path / "new"), start + later)):
         features.refresh_demand_features(spark, write_batch(tmp_path / str(len(batch)), batch), "again", store)
-        assert_matches_sql(features.FeatureStore(spark, store).features.read(), sql.PANEL_FEATURES, folder)
+        assert_matches_sql(features.FeatureStore(spark, store).read(), sql.PANEL_FEATURES, folder)
 
 
 def test_panel_features_need_one_shuffle_after_deduplication(spark, data_dir, capsys):
