@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from datalathe.functions.columns import as_column, quoted
 from datalathe.operators.ordering import row_index
-from datalathe.runtime import checkpoint
+from datalathe.runtime import checkpoint, collect_at_most
 from datalathe.sources.commits import exists, list_commits
 from datalathe.sources.schemas import PROSE_TABLES, SCHEMAS
 
 FORMATS = ("parquet", "csv", "jsonl", "txt")
 CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+MAX_HEADERS = 100
 _MALFORMED = "_malformed"
 
 
@@ -62,14 +64,30 @@ def _existing(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
     return named
 
 
-def _csv_reader(spark: SparkSession, path: str, multi_line: bool) -> DataFrameReader:
-    reader = spark.read.options(**CSV_OPTIONS)
+def _by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """The distinct first lines of the files under a path, with their carriage return if any, and who has each."""
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    placed = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+    files = placed.where(F.col("value").rlike(r"\S")).groupBy("file_path").agg(F.min_by("value", "place").alias("line"))
+    kinds = collect_at_most(files.groupBy("line").agg(F.collect_list("file_path")), MAX_HEADERS, f"headers in {path}")
+    return [(line, sorted(map(unquote, uris))) for line, uris in sorted(kinds)]
+
+
+def _csv_readers(spark: SparkSession, path: str, multi_line: bool) -> list[Callable[..., DataFrame]]:
+    """Functions that together read a path, each from the files that agree in their header and line end."""
+
+    def read(files: str | list[str], **options) -> DataFrame:
+        return spark.read.csv(files, **CSV_OPTIONS, **options)
+
     if not multi_line:
-        return reader
+        return [partial(read, path)]
     # Naming the line end keeps the parser from rewriting carriage returns inside quoted fields.
-    reader = reader.options(multiLine=True, lineSep="\n")
-    header = spark.read.text(path, lineSep="\n").first()
-    return reader.option("lineSep", "\r\n") if header and header.value.endswith("\r") else reader
+    kinds = _by_header(spark, path) or [("", [path])]
+    return [partial(read, files, multiLine=True, lineSep=_line_end(header)) for header, files in kinds]
+
+
+def _line_end(header: str) -> str:
+    return "\r\n" if header.endswith("\r") else "\n"
 
 
 def read_csv(
@@ -78,24 +96,24 @@ def read_csv(
     """Read all of ``paths``. An empty field is null; an unreadable field or a missing path fails the job.
 
     Declared columns are found by header. Without a schema every column is read as text. With ``multi_line``,
-    quoted fields may hold line breaks, at the price that a file is read by a single task. If the records
-    themselves end in CR LF, that pair is read as a line feed inside fields too.
+    quoted fields may hold line breaks, at the price that a file is read by a single task. Each file's records may
+    end in LF or in CR LF.
     """
 
-    def read(path: str) -> DataFrame:
-        text = _csv_reader(spark, path, multi_line).csv(path, mode="FAILFAST")
-        return text if schema is None else conform(text, schema, path)
+    def read(path: str) -> Iterator[DataFrame]:
+        for reader in _csv_readers(spark, path, multi_line):
+            text = reader(mode="FAILFAST")
+            yield text if schema is None else conform(text, schema, path)
 
-    return reduce(DataFrame.unionByName, map(read, _existing(spark, paths)))
+    return reduce(DataFrame.unionByName, (part for path in _existing(spark, paths) for part in read(path)))
 
 
-def _read_leniently(spark: SparkSession, path: str, declared: StructType, multi_line: bool) -> DataFrame:
-    reader = _csv_reader(spark, path, multi_line)
-    found = reader.csv(path).columns
+def _read_leniently(reader: Callable[..., DataFrame], path: str, declared: StructType) -> DataFrame:
+    found = reader().columns
     headers = _match_columns(found, declared, path)
     types = {headers[field.name]: field.dataType for field in declared}
     layout = StructType([StructField(header, types.get(header, StringType())) for header in (*found, _MALFORMED)])
-    rows = reader.schema(layout).csv(path, columnNameOfCorruptRecord=_MALFORMED)
+    rows = reader(schema=layout, columnNameOfCorruptRecord=_MALFORMED)
 
     line = F.col(_MALFORMED)
     text = F.from_csv(line, ", ".join(f"{quoted(header)} string" for header in found), {"escape": '"'})
@@ -114,8 +132,8 @@ def read_csv_leniently(
     spark: SparkSession, paths: str | Sequence[str], schema: str, multi_line: bool = False
 ) -> DataFrame:
     """Like ``read_csv``, but keep bad rows: ``problem`` says what is wrong and ``raw`` holds what was read."""
-    parts = (_read_leniently(spark, path, StructType.fromDDL(schema), multi_line) for path in _existing(spark, paths))
-    return reduce(DataFrame.unionByName, parts)
+    readers = ((reader, path) for path in _existing(spark, paths) for reader in _csv_readers(spark, path, multi_line))
+    return reduce(DataFrame.unionByName, (_read_leniently(*each, StructType.fromDDL(schema)) for each in readers))
 
 
 def number_lines(scan: DataFrame, name: str = "line_no") -> DataFrame:

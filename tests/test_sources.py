@@ -2,9 +2,10 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
+from datalathe.operators.reshape import latest_rows
 from datalathe.runtime import collect_at_most
 from datalathe.sources import commits, readers, writers
-from datalathe.sources.table import KeyedTable, Table
+from datalathe.sources.table import Table
 from datalathe.sources.vectors import VectorCollection
 from tests.helpers import rows, values
 
@@ -23,6 +24,18 @@ def test_quoted_line_breaks_survive_a_round_trip(spark, frame, tmp_path):
     assert rows(readers.read_table(spark, str(tmp_path), "documents")) == [(1, "a\nb"), (2, "c")]
 
 
+def test_a_folder_may_mix_line_ends_and_orders_of_columns(spark, tmp_path):
+    texts = ["a\nb", "c\r\nd", "end\r", "\r\n", "plain"]
+    quoted = [text if text.isalpha() else f'"{text}"' for text in texts]
+    for number, (name, end) in enumerate({"unix.csv": "\n", "dos 50%+.csv": "\r\n", "more.csv": "\n"}.items()):
+        (tmp_path / name).write_bytes(end.join(["id,text", *(f"{number},{text}" for text in quoted), ""]).encode())
+    (tmp_path / "turned.csv").write_bytes("\r\n".join(["text,id", *(f"{text},3" for text in quoted)]).encode())
+    (tmp_path / "empty.csv").touch()
+    for read in (readers.read_csv, readers.read_csv_leniently):
+        found = read(spark, str(tmp_path), "id int, text string", multi_line=True).select("id", "text")
+        assert rows(found) == sorted((number, text) for number in range(4) for text in texts)
+
+
 def test_every_named_file_is_read_and_a_missing_one_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("Y,x\n4,3\n")
@@ -99,34 +112,16 @@ def test_a_saved_model_comes_back_with_its_values(spark, frame, tmp_path):
     assert (model.labels, meta) == (["b", "a"], {"best_round": 12})
 
 
-def test_an_upsert_writes_only_the_changed_rows(spark, frame, tmp_path):
+def test_a_change_writes_only_its_rows_and_the_latest_versions_count(spark, frame, tmp_path):
     schema = "x string, id int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["id"], F.col("id") % 2)
-    table.replace_all(frame(schema, [("old", 1), ("old", 2), ("old", 3)]))
+    table = Table(spark, str(tmp_path), schema, F.col("id") % 2)
+    table.append(frame(schema, [("old", 1), ("old", 2), ("old", 3)]))
     earlier = table.read()
-    table.upsert(frame(schema, [(None, 1), ("new", 5)]), tag="fix")
-    assert rows(table.read()) == [(None, 1), ("new", 5), ("old", 2), ("old", 3)]
-    assert rows(table.read_matching(frame("id int", [1, 2, 2, 9]))) == [(None, 1), ("old", 2)]
+    table.append(frame(schema, [(None, 1), ("new", 5)]), tag="fix")
+    assert rows(latest_rows(table.versions(), ["id"])) == [(None, 1), ("new", 5), ("old", 2), ("old", 3)]
+    assert rows(latest_rows(table.versions(), ["id"], frame("id int", [1, 2, 2, 9]))) == [(None, 1), ("old", 2)]
     assert sorted(values(table.read_commit("fix"), "id")) == [1, 5] and earlier.count() == 3
-
-
-def test_compaction_merges_small_changes_and_leaves_a_large_base_alone(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id long, x long", ["id"])
-    table.replace_all(spark.range(20_000).withColumn("x", F.xxhash64("id")))
-    for version in range(3):
-        table.upsert(frame("id long, x long", [(0, version), (version + 1, version)]))
-    table.compact(max_folders=2)
-    assert spark.read.parquet(commits.latest_output(spark, str(tmp_path))).count() == 4
-    assert rows(table.read().where("id < 4")) == [(0, 2), (1, 0), (2, 1), (3, 2)]
-    assert table.read().count() == 20_000 and len(table.superseded_folders()) == 3
-
-
-def test_compaction_keeps_the_rows(spark, frame, tmp_path):
-    table = Table(spark, str(tmp_path), "id int")
-    for number in range(3):
-        table.append(frame("id int", [number]))
-    table.compact(max_folders=2)
-    assert rows(table.read()) == [(0,), (1,), (2,)] and len(table.superseded_folders()) == 3
+    assert table.partitions() == ["0", "1"] and rows(table.read(["0"])) == [("old", 2)]
 
 
 def test_a_collection_skips_stored_ids_and_refuses_other_lengths(spark, frame, tmp_path):
