@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 
 from datalathe.plans.assistant import jobs as assistant_jobs
 from datalathe.plans.countries import classification, scoring, segments
-from datalathe.plans.deliveries import ingest, modelling, preparation
-from datalathe.plans.demand import analysis, features, forecasting, history, planning
+from datalathe.plans.deliveries import ingest, modelling, preparation, serving
+from datalathe.plans.demand import analysis, ensemble, features, forecasting, history, planning
 from datalathe.plans.embeddings import jobs as embedding_jobs
 from datalathe.plans.evaluation import jobs as evaluation_jobs
 from datalathe.plans.images import jobs as image_jobs
 from datalathe.plans.images import training
 from datalathe.plans.language import jobs as language_jobs
+from datalathe.plans.retrieval import evaluation
 from datalathe.plans.retrieval import jobs as retrieval_jobs
 from datalathe.plans.staff import jobs as staff_jobs
 from datalathe.session import get_session
@@ -27,10 +28,11 @@ from datalathe.streaming import assistant, demand, indexing, monitoring
 from datalathe.streaming.runner import Pace
 
 _JOB_MODULES = (
-    *(history, features, analysis, forecasting, planning),
-    *(ingest, preparation, modelling),
+    *(history, features, analysis, forecasting, ensemble, planning),
+    *(ingest, preparation, modelling, serving),
     *(scoring, classification, segments),
-    *(staff_jobs, image_jobs, training, embedding_jobs, evaluation_jobs, language_jobs, retrieval_jobs, assistant_jobs),
+    *(staff_jobs, image_jobs, training, embedding_jobs, evaluation_jobs, language_jobs),
+    *(retrieval_jobs, evaluation, assistant_jobs),
     *(assistant, demand, indexing, monitoring),
 )
 _OPTION_TYPES = {

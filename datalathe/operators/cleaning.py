@@ -161,8 +161,9 @@ def clean_sales_table(
     numeric: Sequence[str] = (),
     text: Sequence[str] = (),
     date_forms: Sequence[str] = (),
+    needs_target: bool = True,
 ) -> SalesTable:
-    """Type a text export and drop its repeated lines and those without a date or a target.
+    """Type a text export and drop its repeated lines, those without a date and, if it is needed, without a target.
 
     Columns named in ``numeric`` or ``text`` are typed as declared; the others by their content. Dates are
     yyyy-MM-dd unless ``date_forms`` are named.
@@ -178,7 +179,7 @@ def clean_sales_table(
     if date in ROLE_WORDS["date"]:
         typed, date = typed.withColumnRenamed(date, "date"), "date"
     # Naming the aggregated position keeps this filter above the typing, which it would otherwise repeat.
-    rows = drop_duplicate_rows(typed, position).dropna(subset=[position, date, target])
+    rows = drop_duplicate_rows(typed, position).dropna(subset=[position, date, *[target] * needs_target])
     return SalesTable(rows, position, date, target, roles["price"])
 
 

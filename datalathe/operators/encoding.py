@@ -8,11 +8,12 @@ from functools import reduce
 from operator import add
 from typing import NamedTuple
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datalathe.functions.columns import ColumnLike, as_column, constant_array
+from datalathe.functions.columns import ColumnLike, as_column, constant_array, quoted
 from datalathe.functions.numeric import finite
 from datalathe.operators.cleaning import drop_missing
 from datalathe.operators.joins import Lookup, lookup
@@ -20,7 +21,10 @@ from datalathe.operators.ordering import row_index
 from datalathe.operators.profiling import category_counts, commonest_value, summarize_columns
 from datalathe.operators.quantiles import quantile_edges
 from datalathe.operators.reshape import to_long
+from datalathe.runtime import collect_at_most, small_frame
 
+# A saved pipeline holds its categories in memory, as the model after it holds a weight for each.
+MAX_SAVED_CATEGORIES = 1_000_000
 _CATEGORY = ("_input", "_category")
 
 
@@ -36,6 +40,11 @@ class Scale(NamedTuple):
         value = finite(column) if self.fill is None else F.coalesce(finite(column), F.lit(self.fill))
         return (value - self.center) / (self.spread or 1.0)
 
+    def sql(self, name: str) -> str:
+        """``apply`` as a SQL expression."""
+        column, fill = quoted(name), "null" if self.fill is None else f"{self.fill}D"
+        return f"(if(abs({column}) < double('inf'), {column}, {fill}) - {self.center}D) / {self.spread or 1.0}D"
+
 
 def fit_standard_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """The mean and population deviation of each column's finite values."""
@@ -193,6 +202,30 @@ class Preprocessor:
         assembler = VectorAssembler(inputCols=[*parts, *codes], outputCol="features")
         return assembler.transform(one_hot(df.withColumns(parts), codes)).drop(*parts, *codes)
 
+    def pipeline(self, spark: SparkSession, *models: Transformer) -> PipelineModel:
+        """``transform`` as stock MLlib stages, followed by ``models``, so that all can be saved and loaded as one."""
+        numbers = [scale.sql(name) for name, scale in self.scales.items()] if self.scales or self.modes else ["0D"]
+        # A category's text stands in the statement as bytes, which need no escaping. MLlib refuses an empty one.
+        filled = [
+            f"'=' || coalesce(string({quoted(name)}), string(X'{mode.encode().hex()}'))"
+            for name, mode in self.modes.items()
+        ]
+        parts = [f"_number_{at}" for at in range(len(numbers))]
+        texts, codes, marks = ([f"_{kind}_{at}" for at in range(len(filled))] for kind in ("text", "code", "marks"))
+        derived = ", ".join(map("{} AS {}".format, numbers + filled, parts + texts))
+        stages = [SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__")]
+        if self.modes:
+            known = collect_at_most(self.codes.table.orderBy("_code"), MAX_SAVED_CATEGORIES, "categories to save")
+            for name, text, code in zip(self.modes, texts, codes, strict=True):
+                labels = [f"={category}" for column, category, _ in known if column == name]
+                stages.append(StringIndexerModel.from_labels(labels, text, code, handleInvalid="keep"))
+            stages.append(OneHotEncoder(inputCols=codes, outputCols=marks))
+        stages.append(VectorAssembler(inputCols=parts + marks, outputCol="features"))
+        helpers = ", ".join(parts + texts + codes + marks)
+        stages.append(SQLTransformer(statement=f"SELECT * EXCEPT ({helpers}) FROM __THIS__"))
+        no_rows = small_frame(spark, [], ", ".join(f"{quoted(name)} int" for name in ("_", *self.scales, *self.modes)))
+        return PipelineModel([*Pipeline(stages=stages).fit(no_rows).stages, *models])
+
 
 def encode_long(df: DataFrame, statistics: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Apply ``fit_preprocessor`` statistics as sparse ``(feature, value)`` rows, for any number of categories.

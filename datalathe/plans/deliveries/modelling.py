@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from itertools import product, starmap
 from statistics import fmean
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datalathe.models.forests import ForestSetting, forest_predictions
+from datalathe.models.forests import ForestSetting, fit_forest_regressors, forest_predictions
 from datalathe.models.linear import fit_ridge, trend_forecast
 from datalathe.models.selection import Fold, GridResult, compare_models, encode_folds, grid_search
-from datalathe.operators.cleaning import SalesTable, numeric_columns
+from datalathe.operators.cleaning import SalesTable, normalize_names, numeric_columns
 from datalathe.operators.joins import map_values
 from datalathe.operators.metrics import regression_metrics, rmse
 from datalathe.operators.profiling import missing_profile, target_correlations
@@ -27,6 +28,7 @@ from datalathe.plans.deliveries.preparation import (
     read_export,
     series_keys,
 )
+from datalathe.plans.deliveries.serving import SalesModel, score_sales_export
 from datalathe.runtime import checkpoint, scratch_folder, small_frame
 from datalathe.sources.readers import table_path
 from datalathe.sources.writers import write_reports
@@ -49,8 +51,8 @@ def _tune(table: ModelTable, grid: Sequence[ForestSetting]) -> tuple[GridResult,
     return grid_search(folds, grid, forest_predictions, rmse), holdout
 
 
-def _ridge_predictions(holdout: Fold) -> DataFrame:
-    return fit_ridge(holdout.train).transform(holdout.test).select("row_id", "label", "prediction")
+def _predictions(model: Transformer, holdout: Fold) -> DataFrame:
+    return model.transform(holdout.test).select("row_id", "label", "prediction")
 
 
 def _forecast(table: SalesTable, features: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def deliveries_ridge_predictions(spark: SparkSession, data_dir: str) -> DataFram
     if table.holdout.train_end == table.holdout.test_end:
         return small_frame(spark, [], f"{POSITION} bigint, actual double, predicted double")
     (holdout,) = _encode(table, [table.holdout])
-    return _ridge_predictions(holdout).toDF(POSITION, "actual", "predicted")
+    return _predictions(fit_ridge(holdout.train), holdout).toDF(POSITION, "actual", "predicted")
 
 
 def deliveries_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,34 +99,46 @@ def study_sales_export(
     output_dir: str | None = None,
     grid: Sequence[ForestSetting] = FOREST_GRID,
     date_forms: Sequence[str] = (),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Clean the first existing of several sales exports, and rank three regressors on its last fifth.
 
     Dates are yyyy-MM-dd unless other forms are named. Also writes the columns' shares of numbers, missing rates,
-    correlations, the best model's holdout predictions and a four-period forecast.
+    correlations, the best model's holdout predictions and a four-period forecast. That model is saved with its
+    encoding under ``model_dir``, by default ``model`` in the output folder, for ``score_sales_export``.
     """
     export = read_export(spark, paths)
     cleaned = clean_export(export, date_forms).checkpointed()
     table = ModelTable.of(cleaned)
     search, holdout = _tune(table, grid)
 
-    forests = forest_predictions(holdout.train, holdout.test, [DEFAULT_FOREST, search.best])
-    forests = forests.withColumn("model", map_values("setting", {0: "random_forest", 1: "tuned_forest"}))
-    ridge = _ridge_predictions(holdout).withColumn("model", F.lit("ridge"))
-    predictions = checkpoint(forests.drop("setting").unionByName(ridge))
+    tested, forests = fit_forest_regressors(holdout.train, holdout.test, [DEFAULT_FOREST, search.best])
+    models = {"random_forest": forests[0], "tuned_forest": forests[1], "ridge": fit_ridge(holdout.train)}
+    tested = tested.withColumn("model", map_values("setting", dict(enumerate(models)))).drop("setting")
+    predictions = checkpoint(tested.union(_predictions(models["ridge"], holdout).withColumn("model", F.lit("ridge"))))
     training_mean = holdout.train.agg(F.avg("label")).first()[0]
     mean_rmse = holdout.test.agg(rmse("label", F.lit(training_mean))).first()[0]
 
     errors = regression_metrics(predictions, "label", "prediction", ["model"]).select("model", "mae", "rmse", "r2")
     found = {model: rest for model, *rest in errors.collect()}
     sizes = table.holdout.train_end, table.holdout.test_end - table.holdout.train_end
-    models = ("ridge", "random_forest", "tuned_forest")
     rows = [(model, *sizes, *found.get(model, (None, None, None)), mean_rmse) for model in models]
     schema = "model string, train_rows bigint, test_rows bigint, mae double, rmse double, r2 double, mean_rmse double"
     leaderboard = compare_models(small_frame(spark, rows, schema), "rmse", len(rows))
 
-    best = predictions.where(F.col("model") == leaderboard.where(F.col("place") == 1).first().model)
-    measures = numeric_columns(cleaned.rows.drop(POSITION))
+    folder = output_dir or scratch_folder(spark, "deliveries-study")
+    winner, measures = leaderboard.orderBy("place").first().model, numeric_columns(cleaned.rows.drop(POSITION))
+    last = table.rows.where(F.col("row_index") == table.holdout.train_end - 1).first()
+    SalesModel(
+        holdout.preprocessor.pipeline(spark, models[winner]),
+        name=winner,
+        columns=normalize_names(export).columns,
+        numeric=measures,
+        date_forms=date_forms,
+        trained_until=(last[cleaned.date].isoformat(), last[POSITION]),
+    ).save(spark, model_dir or f"{folder}/model")
+
+    best = predictions.where(F.col("model") == winner)
     reports = {
         "column_types": column_types(export),
         "missing_rates": missing_profile(cleaned.rows),
@@ -133,7 +147,7 @@ def study_sales_export(
         "holdout_predictions": best.withColumnsRenamed({"row_id": POSITION, "label": "actual"}),
         "forecast": _forecast(cleaned, table.rows),
     }
-    write_reports(spark, output_dir or scratch_folder(spark, "deliveries-study"), reports)
+    write_reports(spark, folder, reports)
     return leaderboard
 
 
@@ -142,3 +156,13 @@ def deliveries_regression_study(
 ) -> DataFrame:
     """The leaderboard of ridge, a default forest and a tuned forest for the deliveries in a data folder."""
     return study_sales_export(spark, [table_path(spark, data_dir, "vehicle_deliveries")], output_dir, grid)
+
+
+def deliveries_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Sequence[ForestSetting] = FOREST_GRID
+) -> DataFrame:
+    """Run the study on a folder's deliveries, and then score all their lines from the saved copy of its winner."""
+    folder = output_dir or scratch_folder(spark, "deliveries")
+    deliveries_regression_study(spark, data_dir, folder, grid)
+    export = table_path(spark, data_dir, "vehicle_deliveries")
+    return score_sales_export(spark, f"{folder}/model", [export], f"{folder}/scores")

@@ -12,6 +12,8 @@ from datalathe.functions.calendar import calendar_features
 from datalathe.operators import cleaning, windows
 from datalathe.operators.cleaning import SalesTable
 from datalathe.operators.encoding import encode_long, fit_preprocessor
+from datalathe.operators.joins import attach_group_values
+from datalathe.operators.ordering import running
 from datalathe.operators.profiling import correlation_matrix, describe_categorical, target_correlations
 from datalathe.operators.splits import Span, expanding_folds, expanding_spans, ordered_split
 from datalathe.runtime import scratch_folder, small_frame
@@ -71,20 +73,37 @@ def series_keys(table: SalesTable) -> list[str]:
     return [name for name in SERIES if name in table.rows.columns]
 
 
-def add_report_features(table: SalesTable) -> DataFrame:
-    """Add features from the earlier reports of each series, and keep the rows that have all of them."""
+def _add_trailing(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], target: str) -> DataFrame:
+    """Add ``time_index`` and the ``TRAILING`` features, none of which looks at the row's own target."""
 
     def trailing(series: WindowSpec) -> dict[str, Column]:
-        means = {f"roll_mean_{rows}": windows.rolling_mean(table.target, rows, series) for rows in ROLLING_ROWS}
+        means = {f"roll_mean_{rows}": windows.rolling_mean(target, rows, series) for rows in ROLLING_ROWS}
         # Growth is that of the previous report, because the current one's would give the target away.
-        growth = {"pct_change": windows.pct_change(table.target, series, shift=1)}
-        return windows.lags(table.target, LAG_ROWS, series) | means | growth
+        growth = {"pct_change": windows.pct_change(target, series, shift=1)}
+        return windows.lags(target, LAG_ROWS, series) | means | growth
+
+    return windows.add_trailing_columns(rows, keys, order_by, max(*LAG_ROWS, *ROLLING_ROWS), trailing, "time_index")
 
-    order, reach = [table.date, table.position], max(*LAG_ROWS, *ROLLING_ROWS)
-    featured = windows.add_trailing_columns(table.rows, series_keys(table), order, reach, trailing, "time_index")
+
+def add_report_features(table: SalesTable) -> DataFrame:
+    """Add features from the earlier reports of each series, and keep the rows that have all of them."""
+    featured = _add_trailing(table.rows, series_keys(table), [table.date, table.position], table.target)
     return featured.withColumns(calendar_features(table.date, CALENDAR)).dropna(subset=list(TRAILING))
 
 
+def add_line_features(table: SalesTable) -> DataFrame:
+    """The same features for all lines, null where they cannot be had. A line without a target is nobody's history.
+
+    Lines that follow equally many reports of their series share their history, so it is worked out once for them.
+    """
+    keys, reports = series_keys(table), {"_reports": ("sum", F.col(table.target).isNotNull().cast("int"))}
+    lines = running(table.rows, [table.date, table.position], keys, before=reports).fillna(0, ["_reports"])
+    steps = lines.groupBy(*keys, "_reports").agg(F.max(table.target).alias("_target"))
+    features = _add_trailing(steps, keys, ["_reports"], "_target").drop("_target")
+    featured = attach_group_values(lines, features, [*keys, "_reports"]).drop("_reports")
+    return featured.withColumns(calendar_features(table.date, CALENDAR))
+
+
 @dataclass(frozen=True)
 class ModelTable:
     """Feature rows in time order with ``row_index``, ``subset`` and ``label``, and the names of their inputs."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from datalathe.functions.columns import ColumnLike
 from datalathe.runtime import map_concurrently, small_frame
-from datalathe.sources.commits import commit, latest_output
+from datalathe.sources.commits import commit, exists, folder_bytes, latest_output
 
 _CSV_OPTIONS = {
     "header": True,
@@ -63,16 +63,21 @@ def read_settings(spark: SparkSession, folder: str) -> dict:
 
 
 def save_model(spark: SparkSession, model: Transformer, path: str, meta: Mapping | None = None) -> str:
-    """Save a fitted MLlib model together with values that later jobs need."""
+    """Save a fitted MLlib model or pipeline together with values that later jobs need."""
 
     def write(folder: str) -> None:
-        PipelineModel([model]).save(f"{folder}/model")
-        write_settings(spark, meta or {}, f"{folder}/meta")
+        (model if isinstance(model, PipelineModel) else PipelineModel([model])).save(f"{folder}/model")
+        write_settings(spark, {"bytes": folder_bytes(spark, f"{folder}/model"), "values": meta or {}}, f"{folder}/meta")
 
     return commit(spark, path, write)
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[Transformer, dict]:
-    """The newest model saved under ``path``, and its values."""
+    """The newest model saved under ``path``, and its values. Fails if there is none, or if it has lost files."""
     folder = latest_output(spark, path)
-    return PipelineModel.load(f"{folder}/model").stages[0], read_settings(spark, f"{folder}/meta")
+    is_there = all(exists(spark, f"{folder}/{part}") for part in ("meta/part-*", "model"))
+    meta = read_settings(spark, f"{folder}/meta") if is_there else None
+    if meta is None or meta["bytes"] != folder_bytes(spark, f"{folder}/model"):
+        raise FileNotFoundError(f"The model saved in {folder} is incomplete; train it again.")
+    pipeline = PipelineModel.load(f"{folder}/model")
+    return pipeline if len(pipeline.stages) > 1 else pipeline.stages[0], meta["values"]

@@ -1,11 +1,18 @@
 import datetime as dt
+import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
+import datalathe
 from datalathe.models.forests import ForestSetting
-from datalathe.plans.deliveries import ingest, modelling, sql
+from datalathe.operators.cleaning import SalesTable
+from datalathe.plans.deliveries import ingest, modelling, serving, sql
+from datalathe.plans.deliveries.preparation import add_line_features
 from datalathe.sources.schemas import SCHEMAS
 from datalathe.sources.writers import read_published
 from tests import brute_force
@@ -53,17 +60,46 @@ def test_forest_tuning_picks_the_lowest_error_and_beats_the_mean(spark, data_dir
     assert tuned.holdout_rmse.max() < np.sqrt(np.square(test - train.mean()).mean())
 
 
-def test_the_study_beats_the_mean_and_reports_shares_of_numbers(spark, data_dir, features, tmp_path):
-    board = modelling.deliveries_regression_study(spark, data_dir, str(tmp_path), [ForestSetting(8, 5)]).toPandas()
+@pytest.fixture(scope="module")
+def study(spark, data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("study")
+    return folder, modelling.deliveries_model_scoring(spark, data_dir, str(folder), [ForestSetting(8, 5)]).toPandas()
+
+
+def test_the_study_beats_the_mean_and_reports_shares_of_numbers(data_dir, features, study):
+    board = read_report(study[0] / "leaderboard")
     train, test = np.split(features.units_sold.to_numpy(), [len(features) * 4 // 5])
     assert list(board.mean_rmse) == pytest.approx([np.sqrt(np.square(test - train.mean()).mean())] * 3)
     assert (board.rmse < board.mean_rmse).all() and list(board.r2) == pytest.approx(1 - board.rmse**2 / test.var())
     detected = run_sql(sql.SCHEMA_DETECTION, data_dir).to_pandas()
-    types = read_report(tmp_path / "column_types").dropna().merge(detected, on="column_name")
+    types = read_report(study[0] / "column_types").dropna().merge(detected, on="column_name")
     assert len(types) == 10 and list(types.number_share_x) == pytest.approx(list(types.number_share_y))
     assert list(types.share_disagrees) == list(types.fixed_type != types.inferred_type)
 
 
+def test_the_saved_winner_gives_every_line_its_status_and_repeats_its_test_error(data_dir, features, study):
+    scored, winner = study[1].set_index("line_no"), read_report(study[0] / "leaderboard").query("place == 1").iloc[0]
+    clean, n_train = run_sql(sql.CLEAN, data_dir).to_pandas(), len(features) * 4 // 5
+    assert scored.index.is_unique and set(scored.index[scored.actual.notna()]) == set(clean.line_no)
+    assert list(scored.status[features.index]) == ["train"] * n_train + ["test"] * (len(features) - n_train)
+    assert set(scored.status.drop(features.index)) == {"no_features", "unreported"}
+    assert scored.predicted.isna().equals(scored.status == "no_features") and set(scored.model_name) == {winner.model}
+    errors = (scored.actual - scored.predicted)[scored.status == "test"]
+    assert (errors.abs().mean(), np.square(errors).mean() ** 0.5) == pytest.approx((winner.mae, winner.rmse))
+
+
+def test_lines_without_units_get_features_but_give_none(frame):
+    units = [10.0, 20.0, None, 30.0, 60.0, None, None, 50.0, None]
+    lines = [(n, dt.date(2020, n + 1, 1), None, sold) for n, sold in enumerate(units)]
+    typed = frame("line_no long, day date, dealer string, units double", lines)
+    found = add_line_features(SalesTable(typed, "line_no", "day", "units", None))
+    assert rows(found.select("line_no", "time_index", "lag_1", "lag_4", "roll_mean_2", "pct_change"))[4:] == [
+        (4, 3, 30, None, 25, 0.5),
+        *[(n, 4, 60, 10, 45, 1) for n in (5, 6, 7)],
+        (8, 5, 50, 20, 55, pytest.approx(-1 / 6)),
+    ]
+
+
 def test_the_ingest_accounts_for_every_line(spark, tmp_path):
     # The lines are made up for the test, and some are faulty on purpose.
     dates = ["2020-04-01", "04/01/2020", " Q2 2020 ", "2020", "02/30/2020", "q2 2020", "0000", "4/1/2020", "2020", "?"]
@@ -94,16 +130,47 @@ def write_export(path, months):
     return str(path)
 
 
-def test_the_study_works_on_an_export_with_unknown_headers(spark, tmp_path):
-    paths = [str(tmp_path / "absent.csv"), write_export(tmp_path / "export.csv", 64)]
+@pytest.fixture(scope="module")
+def foreign_study(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("foreign")
+    paths = [str(folder / "absent.csv"), write_export(folder / "export.csv", 64)]
     grid = [ForestSetting(8, 2), ForestSetting(8)]
-    board = modelling.study_sales_export(spark, paths, str(tmp_path), grid, ["dd.MM.yyyy"]).toPandas()
+    return folder, modelling.study_sales_export(spark, paths, str(folder), grid, ["dd.MM.yyyy"]).toPandas()
+
+
+def test_the_study_works_on_an_export_with_unknown_headers(foreign_study):
+    folder, board = foreign_study
     assert set(board.model) == {"ridge", "random_forest", "tuned_forest"}
     assert set(zip(board.train_rows, board.test_rows, strict=True)) == {(48, 12)}
     assert board.sort_values("place").rmse.is_monotonic_increasing and (board.rmse < board.mean_rmse).all()
-    assert len(read_report(tmp_path / "holdout_predictions")) == 12
-    assert read_report(tmp_path / "forecast").forecast_date.min() == "2023-05-01"
-    assert list(read_report(tmp_path / "correlations").r) == pytest.approx([1, -1])
+    assert len(read_report(folder / "holdout_predictions")) == 12
+    assert read_report(folder / "forecast").forecast_date.min() == "2023-05-01"
+    assert list(read_report(folder / "correlations").r) == pytest.approx([1, -1])
+
+
+def test_another_process_estimates_an_unreported_line_from_the_saved_forest_alone(spark, foreign_study, tmp_path):
+    shutil.copytree(foreign_study[0] / "model", tmp_path / "model")
+    with open(write_export(tmp_path / "later.csv", 7), "a") as export:
+        export.write("\n01.08.2018,n/a,$89,s")
+    options = ["--model-dir", tmp_path / "model", "--paths", export.name, "--output-dir", tmp_path / "scores"]
+    command = [sys.executable, "-m", "datalathe", "score_sales_export", "--cores", "2", *options]
+    subprocess.run(command, cwd=Path(datalathe.__file__).parents[1], check=True, capture_output=True, timeout=300)
+    scored = rows(read_published(spark, str(tmp_path / "scores")))
+    assert [row[2:] for row in scored[3:]] == [
+        ("no_features", 1400, None),
+        *[("train", units, pytest.approx(units)) for units in (1000, 1400, 1000)],
+        ("unreported", None, pytest.approx(1400)),
+    ]
+    assert scored[0][1].endswith("forest")
+
+
+def test_scoring_refuses_an_absent_or_incomplete_model_and_a_missing_column(spark, foreign_study, tmp_path):
+    model, export = foreign_study[0] / "model", tmp_path / "narrow.csv"
+    export.write_text("Period Date,Total Sales,Region\n01.01.2018,5,n")
+    shutil.copytree(model, tmp_path / "damaged", ignore=shutil.ignore_patterns("*OneHotEncoder*"))
+    for folder, complaint in ((tmp_path, "No finished output"), (tmp_path / "damaged", "incomplete"), (model, "price")):
+        with pytest.raises((FileNotFoundError, ValueError), match=complaint):
+            serving.score_sales_export(spark, str(folder), [str(export)])
 
 
 def test_the_study_fails_when_no_rows_are_left(spark, tmp_path):

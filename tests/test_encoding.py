@@ -3,6 +3,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 
 from datalathe.models.linear import fit_ridge
 from datalathe.models.selection import encode_folds
@@ -65,6 +67,17 @@ def test_dense_and_sparse_encodings_agree(frame):
     assert sparse == [(5, "kind=a", 1), (5, "x", pytest.approx(low)), (6, "x", pytest.approx(high))]
 
 
+def test_a_saved_pipeline_encodes_like_its_preprocessor(spark, frame, tmp_path):
+    schema, awkward = "id int, x double, kind string, lone string", "it's \\ ${a} __THIS__"
+    train = frame(schema, [(1, -1e-7, awkward, "a"), (2, 2.0, awkward, "a"), (3, 9.0, "", None), (4, None, None, "a")])
+    test = train.union(frame(schema, [(5, NAN, "unseen", "b")]))
+    fitted = encoding.Preprocessor.from_table(encoding.fit_preprocessor(train, ["x"], ["kind", "lone"]))
+    fitted.pipeline(spark).save(str(tmp_path / "encoding"))
+    encoded = (model.transform(test) for model in (fitted, PipelineModel.load(str(tmp_path / "encoding"))))
+    expected, found = (table.withColumn("features", vector_to_array(table.features)) for table in encoded)
+    assert found.columns == expected.columns and rows(found.drop("x")) == rows(expected.drop("x"))
+
+
 @pytest.mark.parametrize(("n", "train"), [(0, 0), (1, 1), (4, 3), (35, 28)])
 def test_ordered_split_sizes(spark, n, train):
     split, span = splits.ordered_split(spark.range(n), ["id"])
