@@ -8,7 +8,6 @@ A question that consists of values alone has no wording to know it by, and is fo
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,33 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import as_column
+from datalathe.llm.benchmark_index import index_benchmark
 from datalathe.llm.tables import row_key, unused_name
+from datalathe.llm.templates import is_slot, readings_of, window_hash, windows_of
 from datalathe.operators.joins import lookup, lookup_all
 from datalathe.runtime import checkpoint
 
-# English number words, and the units that may follow a number. A unit may also end in "s".
-NUMBER_WORDS = (
-    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen "
-    "seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million"
-).split()
-UNITS = (
-    "mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch inches ft foot feet "
-    "yard mile mg g kg gram kilogram ton tonne oz ounce lb pound ml l liter litre cup pint quart gallon "
-    "s sec second min minute h hr hour day week month year mph kph cent dollar euro yen rupee percent degree "
-    "watt volt joule calorie byte kb mb gb"
-).split()
-
 SIEVE_ROWS = 2**20
 
-_NAME = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
-_TOKEN = rf"{_NAME}(?: {_NAME}){{0,2}}|[\p{{L}}\p{{M}}]++|\p{{Sc}}?\p{{N}}++(?:[.,:/]\p{{N}}++){{0,6}}%?"
-# These apply in turn to tokens that each follow a tab.
-_PLACEHOLDERS = (
-    (rf"\t(?:[\p{{Sc}}\p{{N}}][^\t]*|(?i:{'|'.join(NUMBER_WORDS)})(?![^\t]))", "\t<number>"),
-    (rf"<number>\t(?i:(?:{'|'.join(UNITS)})s?)(?![^\t])", "<number>\t<unit>"),
-    (r"\t\p{Lu}\p{Ll}[^\t]*", "\t<name>"),
-)
-
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -50,105 +30,19 @@ class LeakRules:
 
     Its consistent alignments, made of windows of ``window`` tokens, must cover ``min_tokens`` of the item's
     tokens or ``min_coverage`` of them. An alignment is consistent if at least ``min_consistency`` of its slots
-    raise no conflict.
+    raise no conflict. Wording that more than ``max_sharers`` items have in common is left out of all counts.
+
+    An item of less than half a window may occur by chance. It counts only if it has more than one word and is rare:
+    in at most ``rare_texts`` documents, or ``rare_share`` of all.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_coverage: float = 0.7
     min_consistency: float = 0.8
-
-
-def tokens_of(text: Column) -> Column:
-    """Words and numbers without punctuation; up to three capitalised words in a row are one token."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
-
-def template_of(tokens: Column) -> Column:
-    """The tokens in lower case, with ``<number>``, ``<unit>`` and, for capitalised words, ``<name>``."""
-    line = F.concat(F.lit("\t"), F.array_join(tokens, "\t"))
-    for pattern, placeholder in _PLACEHOLDERS:
-        line = F.regexp_replace(line, pattern, placeholder)
-    return F.split(F.lower(F.ltrim(line, F.lit("\t"))), "\t")
-
-
-def _is_slot(token: Column) -> Column:
-    return token.startswith("<")
-
-
-def _readings(texts: DataFrame, kinds: Iterable[bool]) -> DataFrame:
-    """The ``tokens`` and ``template`` of ``(owner, text)`` rows. An ``exact`` reading has single words and no slots."""
-    tokens = texts.select("owner", tokens_of(F.col("text")).alias("tokens"))
-    exact, words = F.col("exact"), F.split(F.lower(F.array_join("tokens", " ")), " ")
-    return (
-        tokens.withColumn("exact", F.explode(F.when(F.size("tokens") > 0, F.lit(list(kinds)))))
-        .withColumn("tokens", F.when(exact, words).otherwise(F.col("tokens")))
-        .withColumn("template", F.when(exact, F.col("tokens")).otherwise(template_of(F.col("tokens"))))
-    )
-
-
-def _windows(readings: DataFrame) -> DataFrame:
-    """A row for each ``start`` at which a window of the reading's ``width`` fits."""
-    last = F.size("tokens") - F.col("width")
-    return readings.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-
-
-def _window_hash(start: Column, widest: int) -> Column:
-    parts = (F.when(F.col("width") > offset, F.get("template", start + offset)) for offset in range(widest))
-    return F.xxhash64("exact", *parts)
-
-
-def _widenings(least: int) -> Column:
-    """The spans that stretch a window over ``least`` of its item's ``literals``; the whole item if it has fewer."""
-    start, stop, spare = F.col("start"), F.col("start") + F.col("width"), F.size("literals") - least
-
-    def rank(place: Column, back: int) -> Column:
-        return F.least(F.greatest(F.size(F.filter("literals", lambda at: at < place)) - back, F.lit(0)), spare)
-
-    def span(first: Column) -> Column:
-        opening, closing = F.get("literals", first), F.get("literals", first + least - 1)
-        return F.array(F.least(start, opening), F.greatest(stop, closing + 1))
-
-    spans = F.transform(F.sequence(rank(stop, least), rank(start, 0)), span)
-    return F.when(spare >= 0, spans).otherwise(F.array(F.array(F.lit(0), F.size("tokens"))))
-
-
-def _item_windows(items: DataFrame, width: int) -> DataFrame:
-    """The spans of the benchmark to look for, each under the ``hash`` of the window ``lead`` tokens into it.
-
-    A window that is mostly slots would fit any table or list of names, so it is widened until it holds half a
-    window of literals. Its item is also indexed word for word, which needs no literals at all. An item shorter than
-    a window is one window of its own ``width``; with too few literals it is indexed word for word only.
-    """
-    # A copy in one case throughout shows no names, so each item is indexed in lower case as well.
-    renderings = items.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
-    distinct = renderings.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    readings = _readings(distinct.select(row_key("item_id", "text").alias("owner"), "text"), (False, True))
-    literals = F.array_compact(F.transform("template", lambda token, place: F.when(~_is_slot(token), place)))
-    windows = _windows(readings.withColumns({"width": F.least(F.size("tokens"), F.lit(width)), "literals": literals}))
-
-    least, start = (width + 1) // 2, F.col("start")
-    telling = F.size(F.filter(F.slice("template", start + 1, width), lambda token: ~_is_slot(token))) >= least
-    vague = windows.where(~F.col("exact") & ~telling).select("owner").distinct()
-    plain = F.array(F.array(start, start + F.col("width")))
-    has_form = (F.size("literals") > 0) & (F.col("width") == width)
-    span = F.explode(F.when(F.col("exact") | telling, plain).when(has_form, _widenings(least)))
-    first, length = F.col("span")[0], F.col("span")[1] - F.col("span")[0]
-    pattern = F.slice("template", first + 1, length)
-    lead = F.least(F.array_position(F.transform(pattern, _is_slot), False).cast("int") - 1, length - F.col("width"))
-    spans = windows.withColumn("span", span).select(
-        "owner",
-        "exact",
-        "width",
-        F.size("tokens").alias("item_tokens"),
-        first.alias("item_start"),
-        lead.alias("lead"),
-        _window_hash(first + lead, width).alias("hash"),
-        pattern.alias("pattern"),
-        F.slice("tokens", first + 1, length).alias("given"),
-    )
-    kept = spans.where(~F.col("exact")).distinct().union(spans.where("exact").join(vague, "owner", "left_semi"))
-    return checkpoint(kept.withColumn("item", F.col("owner").withField("exact", F.col("exact"))).drop("owner"))
+    max_sharers: int = 10
+    rare_texts: int = 10
+    rare_share: float = 1e-6
 
 
 def _sift(windows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -168,18 +62,22 @@ def _hits(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """Each wanted span with every ``owner`` and ``start`` at which its pattern occurs, and the words ``found``."""
     widths = {False: [width]} | dict(wanted.groupBy("exact").agg(F.collect_set("width")).collect())
     own_widths = F.coalesce(*(F.when(F.col("exact") == exact, F.lit(own)) for exact, own in widths.items()))
-    windows = _windows(_readings(texts, widths).withColumn("width", F.explode(own_widths)))
+    windows = windows_of(readings_of(texts, widths).withColumn("width", F.explode(own_widths)))
     start = F.col("start")
     origin = F.greatest(start - F.col("before"), F.lit(0))
     near = (F.slice(name, origin + 1, start - origin + F.col("after")).alias(name) for name in ("tokens", "template"))
-    sifted = _sift(windows.withColumn("hash", _window_hash(start, width)), wanted)
+    sifted = _sift(windows.withColumn("hash", window_hash(start, width)), wanted)
     joined = lookup_all(sifted.select("owner", "start", "hash", origin.alias("origin"), *near), wanted, ["hash"])
 
     def spanned(name: str) -> Column:
         return F.slice(name, F.greatest(start - F.col("origin"), F.lit(0)) + 1, F.size("pattern"))
 
-    placed = joined.withColumn("start", start - F.col("lead"))
-    return placed.where((start >= 0) & (spanned("template") == F.col("pattern"))).withColumn("found", spanned("tokens"))
+    def fits_loosely(wanted_token: Column, token: Column) -> Column:
+        return F.when(wanted_token == "<name>", ~is_slot(token)).otherwise(wanted_token == token)
+
+    loosely = F.forall(F.zip_with("pattern", spanned("template"), fits_loosely), lambda fits: fits)
+    fitting = (start >= 0) & F.when(F.col("item.loose"), loosely).otherwise(spanned("template") == F.col("pattern"))
+    return joined.withColumn("start", start - F.col("lead")).where(fitting).withColumn("found", spanned("tokens"))
 
 
 def _consistency(slots: Column) -> Column:
@@ -196,28 +94,35 @@ def _consistency(slots: Column) -> Column:
 
 def _best_matches(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     """The verdict on each ``owner`` whose text has a consistent alignment with some item."""
-    hits = _hits(texts, _item_windows(items, rules.window), rules.window)
+    hits = _hits(texts, index_benchmark(items, rules.window, rules.max_sharers), rules.window)
     pairs = hits.select("*", F.posexplode(F.arrays_zip("pattern", "given", "found")).alias("offset", "pair"))
     token = F.struct(
         (F.col("item_start") + F.col("offset")).alias("place"),
         F.col("pair.pattern"),
         *(F.lower(F.col("pair")[side]).alias(side) for side in ("given", "found")),
     )
+    of_item = "owner", "item", "item_tokens", "own_tokens"
     alignments = (
-        pairs.groupBy("owner", "item", "item_tokens", (F.col("start") - F.col("item_start")).alias("shift"))
+        pairs.where(F.array_contains("own", token["place"]))
+        .groupBy(*of_item, (F.col("start") - F.col("item_start")).alias("shift"))
         .agg(F.collect_set(token).alias("tokens"))
-        .withColumn("slots", F.filter("tokens", lambda aligned: _is_slot(aligned["pattern"])))
+        .withColumn("slots", F.filter("tokens", lambda aligned: is_slot(aligned["pattern"])))
         .where(_consistency(F.col("slots")) >= rules.min_consistency)
     )
-    matches = alignments.groupBy("owner", "item", "item_tokens").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("tokens.place")))).alias("matched_tokens"),
-        F.min(F.size(F.filter("slots", lambda slot: slot["given"] != slot["found"]))).alias("changed_slots"),
-    )
-    coverage = (F.col("matched_tokens") / F.col("item_tokens")).alias("coverage")
-    leaked = (F.col("matched_tokens") >= rules.min_tokens) | (coverage >= rules.min_coverage)
+    matched_tokens = F.size(F.array_distinct(F.flatten(F.collect_set("tokens.place")))).alias("matched_tokens")
+    changed_slots = F.min(F.size(F.filter("slots", lambda slot: slot["given"] != slot["found"]))).alias("changed_slots")
+    matches = checkpoint(alignments.groupBy(*of_item).agg(matched_tokens, changed_slots))
+
+    short = matches.where(2 * F.col("item_tokens") < rules.window).groupBy("item", "item_tokens").count()
+    rare_up_to = max(rules.rare_texts, rules.rare_share * texts.count())
+    everyday = short.where((F.col("item_tokens") == 1) | (F.col("count") > rare_up_to))
+    matches = lookup(matches, everyday.select("item", F.lit(True).alias("everyday")), ["item"], rescan=True)
+    coverage = (F.col("matched_tokens") / F.col("own_tokens")).alias("coverage")
+    covered = (F.col("matched_tokens") >= rules.min_tokens) | (coverage >= rules.min_coverage)
+    leaked = covered & F.col("everyday").isNull()
     item_id = F.col("item.id").alias("item_id")
     match = F.struct(leaked.alias("contaminated"), item_id, coverage, "matched_tokens", "changed_slots")
-    rank = F.struct(~leaked, -coverage, -F.col("matched_tokens"), "changed_slots", "item")
+    rank = F.struct(~leaked, -coverage, "changed_slots", -F.col("matched_tokens"), "item")
     return matches.groupBy("owner").agg(F.min_by(match, rank).alias("best")).select("owner", "best.*")
 
 
@@ -236,7 +141,7 @@ def find_leaks(
     searched whole. An item shorter than a window must occur whole, and with its own values unless it has half a
     window of other words. Texts without words, null or not, match nothing on either side; neither does an empty
     benchmark. Without a match ``item_id`` is null and the figures are 0. Rows with null or repeated ids are each
-    judged by their own text. Other columns are ignored.
+    judged by their own text. Other columns are ignored, and an empty table gives no rows.
     """
     verdicts = _match_documents(docs, benchmark, id_column, text, rules)
     judged = lookup(docs.select(row_key(id_column, text).alias("owner")), verdicts, ["owner"])

@@ -1,7 +1,11 @@
+import random
+
 from pyspark.sql import functions as F
 
 from datalathe.llm import decontamination
-from datalathe.llm.decontamination import drop_leaks, find_leaks, template_of, tokens_of
+from datalathe.llm.benchmark_index import index_benchmark
+from datalathe.llm.decontamination import drop_leaks, find_leaks
+from datalathe.llm.templates import template_of, tokens_of
 from tests.helpers import rows, values
 from tests.llm.corpus import DOCS, LONG_TEXT, ODD_ROWS, prose
 
@@ -37,7 +41,7 @@ def test_only_consistent_rewritings_of_a_question_are_leaks(frame, any_size):
     benchmark = frame(ITEMS, [(7, QUESTION), (8, prose(50, 30))])
     found = {row.doc_id: row for row in find_leaks(docs, benchmark).collect()}
     assert [n for n in passages if found[n].contaminated] == [1, 2, 3, 4, 5]
-    assert [tuple(found[n])[2:] for n in (1, 2, 3)] == [(7, 1.0, 30, 0), (7, 1.0, 30, 9), (7, 1.0, 31, 0)]
+    assert [tuple(found[n])[2:] for n in (1, 2, 3)] == [(7, 1.0, 31, 0), (7, 1.0, 30, 9), (7, 1.0, 31, 0)]
     assert found[8].matched_tokens == 8 and tuple(found[9]) == (9, False, None, 0.0, 0, 0)
 
 
@@ -89,6 +93,63 @@ def test_questions_shorter_than_a_window_are_found_whole(frame):
     assert rows(leaks.select("doc_id", "item_id", "coverage")) == expected
 
 
+def test_copies_are_found_whatever_their_case_and_context(frame):
+    # Questions that are made up for the test.
+    flood = "Days after the flood who rebuilt the bridge"
+    whale = "Who wrote the novel about the white whale and when was it first printed?"
+    apples = "{0} buys {2} apples and gives {3} of them to {1}. How many apples does {0} keep after meeting {1}?"
+    texts = [f"Quiz. {flood}", f"Quiz. 1. {flood}", whale.title(), apples.format("Mary", "Tom", 7, 2).lower()]
+    texts.append("mary buys 7 apples and gives up.")
+    items = frame(ITEMS, list(enumerate([flood, whale, apples.format("Ann", "Bob", 5, 3)])))
+    leaks = find_leaks(frame(DOCS, list(enumerate(texts))), items).where("contaminated")
+    assert rows(leaks.select("doc_id", "item_id")) == [(0, 0), (1, 0), (2, 1), (3, 2)]
+    assert values(leaks.where("changed_slots > 0")) == [3]
+
+
+def test_random_rewritings_are_leaks_exactly_where_a_plain_aligner_finds_an_item(frame):
+    draw, names = random.Random(0), "Ann Bob Cat Dan Eve Fay Gus Hal".split()
+    slots = ["{0}", "{2}", "{1}", "{3} km", "{0}", "{1}"]
+    forms = [" ".join(f"{prose(9 * n + at, 4)} {slot}" for at, slot in enumerate(slots)) for n in range(16)]
+
+    def filled(form: str) -> str:
+        return form.format(*draw.sample(names, 2), *draw.sample(range(99), 2))
+
+    def holds(words: list[str], item: list[str]) -> bool:
+        places = (zip(item, words[start:], strict=False) for start in range(len(words) - len(item) + 1))
+        return any(all(given in (word, *names) or given.isdigit() for given, word in place) for place in places)
+
+    items, cases = list(map(filled, forms[:8])), [str, str.lower, str.upper]
+    texts = [draw.choice(cases)(f"{prose(-n, n % 9)} {filled(draw.choice(forms))} {prose(n, 5)}") for n in range(60)]
+    pairs = ((n, at) for n in range(60) for at in range(8))
+    expected = [(n, at) for n, at in pairs if holds(texts[n].lower().split(), items[at].split())]
+    leaks = find_leaks(frame(DOCS, list(enumerate(texts))), frame(ITEMS, list(enumerate(items)))).where("contaminated")
+    assert rows(leaks.select("doc_id", "item_id")) == expected and 20 < len(expected) < 40
+
+
+def test_wording_that_many_items_share_is_no_evidence_and_no_work(frame):
+    instruction = "Read the question below with care and then answer it in a single word or short phrase."
+    items = frame(ITEMS, [(n, f"{instruction} {prose(n, 6)}") for n in range(200)])
+    texts = [f"{instruction} {prose(1000 + n, 30)}" for n in range(50)] + [f"{instruction} {prose(7, 6)}"]
+    leaks = find_leaks(frame(DOCS, list(enumerate(texts))), items).where("contaminated")
+    assert rows(leaks.select("doc_id", "item_id", "coverage")) == [(50, 7, 1.0)]
+    assert max(n for _, n in rows(index_benchmark(items, 8, 10).groupBy("hash").agg(F.count_distinct("item.id")))) <= 10
+
+
+def test_many_instances_of_one_form_and_items_of_common_wording_alone_are_still_found(frame):
+    instances = [(n, FORM.format("Ann", f"{n} km", "Bob", "500 km", "Ann", "Ann", "Bob")) for n in range(30)]
+    sharing = [(30 + n, f"{prose(0, 12)} {prose(n, n)}") for n in range(15)]
+    texts = [FORM.format("Cat", "77 m", "Dan", "78 m", "Cat", "Cat", "Dan"), instances[12][1]]
+    texts += [prose(0, 12), prose(0, 11)]
+    leaks = find_leaks(frame(DOCS, list(enumerate(texts))), frame(ITEMS, instances + sharing)).where("contaminated")
+    assert rows(leaks.select("doc_id", "item_id")) == [(0, 0), (1, 12), (2, 30)]
+
+
+def test_a_single_word_or_an_everyday_phrase_is_reported_but_no_leak(frame):
+    texts = ["she said yes and left", "see page 42 for more", *(f"{prose(n, 5)} thank you" for n in range(11))]
+    found = find_leaks(frame(DOCS, list(enumerate(texts))), frame(ITEMS, [(1, "Yes"), (2, "42"), (3, "Thank you")]))
+    assert rows(found.select("contaminated", "item_id")) == [(False, 1), (False, 2), *[(False, 3)] * 11]
+
+
 def test_verbatim_passages_are_found_even_when_the_sieve_is_full(frame, monkeypatch):
     monkeypatch.setattr(decontamination, "SIEVE_ROWS", 2)
     items = [(n, prose(n, 8 + n)) for n in range(30)]
