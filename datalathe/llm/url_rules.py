@@ -66,11 +66,11 @@ def _items(occurrences: DataFrame, least_count: float) -> DataFrame:
     counts = occurrences.groupBy("token").agg(
         F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"), F.bit_xor("basket").alias("which")
     )
-    twins = counts.where(F.col("blocked_urls") >= least_count).groupBy("urls", "which")
+    twins = counts.where(F.col("blocked_urls") >= least_count).groupBy("urls", "blocked_urls", "which")
     tokens = F.sort_array(F.collect_list("token"))
     # The padded count in front makes the rarest item of a rule the one that sorts first.
     item = F.concat_ws(" ", F.lpad("urls", 19, "0"), tokens)
-    return twins.agg(tokens[0].alias("token"), item.alias("item")).select("token", "item")
+    return checkpoint(twins.agg(tokens[0].alias("token"), item.alias("item")).drop("which"))
 
 
 def mine_block_rules(
@@ -95,12 +95,18 @@ def mine_block_rules(
         return small_frame(labelled.sparkSession, [], RULE_SCHEMA)
 
     occurrences = baskets.select("basket", "blocked", F.explode(url_tokens(F.col("url"))).alias("token"))
-    items = lookup(occurrences, _items(occurrences, least_count), ["token"], "inner", rescan=True)
+    frequent, confidence = _items(occurrences, least_count), F.col("blocked_urls") / F.col("urls")
+    # An item that is a rule by itself is part of no other, and would only double the combinations to be mined.
+    rule = F.array("item"), F.col("blocked_urls") / total, confidence
+    alone = frequent.where(confidence >= min_confidence).select(*rule)
+    combinable = frequent.where(confidence < min_confidence).select("token", "item")
+    items = lookup(occurrences, combinable, ["token"], "inner", rescan=True)
     outcomes = baskets.select("basket", F.when(F.col("blocked"), BLOCK).alias("item"))
     contents = items.select("basket", "item").union(outcomes)
     transactions = contents.groupBy("basket").agg(F.collect_set("item").alias("items"))
     miner = FPGrowth(minSupport=(least_count - 1e-6) / total, minConfidence=min_confidence)
     found = miner.fit(checkpoint(transactions)).associationRules.where(F.col("consequent") == F.array(F.lit(BLOCK)))
+    found = found.select("antecedent", "support", "confidence").union(alone)
 
     by_rarity = F.regexp_extract_all(F.array_join(F.sort_array("antecedent"), " "), F.lit(r"(\w+:\S+)"))
     tokens, anchor = F.sort_array(by_rarity).alias("tokens"), by_rarity[0].alias("anchor")
@@ -134,7 +140,7 @@ def judge_urls(
     The longest fitting site rule decides and is named in ``rule``. Any other URL is blocked if a mined rule fits.
     ``mined_rule`` shows the most confident one; ties go by support and then by tokens. URLs of any length are
     read whole. A null or empty one, or one without ``://``, has no host, path or tokens and is allowed. Ids
-    are only passed on, and other columns are ignored.
+    are only passed on, other columns are ignored, and no rows give no rows.
     """
     rows = pages.select(as_column(id_column).alias("id"), as_column(url).alias("url"))
     name = F.array_join("tokens", " & ").alias("name")

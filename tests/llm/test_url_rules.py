@@ -1,4 +1,6 @@
+import random
 from itertools import combinations, product
+from statistics import fmean
 
 import pytest
 
@@ -55,6 +57,30 @@ def test_a_busy_site_with_long_urls_gives_one_rule(frame):
     assert len(tokens) == 65 and support == pytest.approx(1 / 3)
 
 
+def test_forty_words_that_nearly_always_occur_together_are_forty_rules(frame):
+    words = [a + b for a, b in product("abcde", "fghijklm")]
+    labelled = [(f"http://blog.test/{'-'.join(other for other in words if other != word)}", True) for word in words]
+    labelled += [(f"http://blog.test/{n}", False) for n in range(80)]
+    assert rows(mine_block_rules(frame(LABELLED, labelled)).select("tokens")) == [([f"path:{word}"],) for word in words]
+
+
+def test_rules_from_noisy_labels_equal_brute_force_and_hold_on_unseen_urls(frame):
+    draw = random.Random(0)
+    baskets = [{f"path:{word}" for word in draw.sample("abcdefgh", 3)} for _ in range(1200)]
+    is_unwanted = ["path:a" in words or {"path:b", "path:c"} <= words for words in baskets]
+    labels = [unwanted != (draw.random() < 0.05) for unwanted in is_unwanted[:800]]
+    urls = [f"http://{n}/{'/'.join(word[-1] for word in words)}" for n, words in enumerate(baskets)]
+    rules = mine_block_rules(frame(LABELLED, list(zip(urls, labels, strict=False))), min_confidence=0.85)
+
+    candidates = {frozenset(some) for words in baskets for n in (1, 2, 3) for some in combinations(words, n)}
+    fits = {rule: [bad for words, bad in zip(baskets, labels, strict=False) if rule <= words] for rule in candidates}
+    good = {rule: fmean(found) for rule, found in fits.items() if sum(found) >= 3 and fmean(found) >= 0.85}
+    shortest = sorted((sorted(rule), good[rule]) for rule in good if not any(other < rule for other in good))
+    assert rows(rules.select("tokens", "confidence")) == [(rule, pytest.approx(share)) for rule, share in shortest]
+    judged = rows(judge_urls(frame(PAGES, list(enumerate(urls))[800:]), rules).select("page_id", "verdict"))
+    assert [verdict == "block" for _, verdict in judged] == is_unwanted[800:]
+
+
 def test_site_rules_odd_rows_and_clashing_columns(cluttered, mined):
     long_path = "/x" * 50_000 + "/games"
     cases = [
