@@ -6,6 +6,7 @@ only the number of documents of each length, so it is solved on that histogram a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,7 +21,8 @@ from datalathe.operators.joins import attach_group_values, join_null_safe
 from datalathe.operators.ordering import row_index, running
 from datalathe.runtime import checkpoint
 
-KNAPSACK_BUDGET = 2**15
+# How much of a budget is left to the knapsack at first, and at most; its table takes ten bytes for each unit.
+FIRST_RESERVE, MAX_RESERVE = 2**15, 2**23
 
 
 def word_count(text: ColumnLike) -> Column:
@@ -60,21 +62,39 @@ def bounded_knapsack(lengths: Sequence[int], counts: Sequence[int], budget: int,
     return taken
 
 
-def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, seed: int = 0) -> list[int]:
-    """``bounded_knapsack`` for a budget of any size, over ascending positive lengths.
-
-    Every length first gives the same share of its documents, which keeps the distribution of lengths. That
-    leaves the knapsack ``KNAPSACK_BUDGET`` plus at most twice the longest length.
-    """
-    total = sum(length * count for length, count in zip(lengths, counts, strict=True))
-    shared = max(0, budget - KNAPSACK_BUDGET - max(lengths, default=0))
-    shares, seen, spent = [], 0, 0
+def _even_shares(lengths: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
+    """About the same share of the documents of each ascending length, within ``budget``."""
+    total, shares, seen, spent = math.sumprod(lengths, counts), [], 0, 0
     for length, count in zip(lengths, counts, strict=True):
         seen += length * count
-        shares.append(min(count, (seen * shared // total - spent) // length))
+        shares.append(min(count, (seen * budget // total - spent) // length))
         spent += shares[-1] * length
+    return shares
+
+
+def fit_budget(
+    lengths: Sequence[int],
+    counts: Sequence[int],
+    budget: int,
+    seed: int = 0,
+    reserve: int = FIRST_RESERVE,
+    max_reserve: int = MAX_RESERVE,
+) -> list[int]:
+    """``bounded_knapsack`` for a budget of any size, over ascending positive lengths.
+
+    Every length first gives the same share of its documents, which keeps the distribution of lengths. That leaves
+    the knapsack the ``reserve`` plus at most twice the longest length. As long as a nearer sum may exist, the reserve
+    is widened. So the result is the nearest there is, unless even a reserve of ``max_reserve`` does not reach it.
+    """
+    shared = max(0, budget - reserve - max(lengths, default=0))
+    shares = _even_shares(lengths, counts, shared)
     left = [count - share for count, share in zip(counts, shares, strict=True)]
-    return [a + b for a, b in zip(shares, bounded_knapsack(lengths, left, budget - spent, seed), strict=True)]
+    rest = bounded_knapsack(lengths, left, budget - math.sumprod(lengths, shares), seed)
+    taken = [share + more for share, more in zip(shares, rest, strict=True)]
+    is_nearest = shared == 0 or 2 * abs(math.sumprod(lengths, taken) - budget) <= math.gcd(*lengths)
+    if is_nearest or reserve >= max_reserve:
+        return taken
+    return fit_budget(lengths, counts, budget, seed, 4 * reserve, max_reserve)
 
 
 def repeating_weights(docs: DataFrame, weights: Sequence[float], source: str = "source") -> DataFrame:
