@@ -23,7 +23,8 @@ def test_tree_classifiers_learn_three_classes_from_few_or_many_inputs(frame, wid
     inputs = np.random.default_rng(0).uniform(0, 1, (600, width))
     train, test = examples(frame, inputs, np.digitize(inputs[:, 1], [0.15, 0.5]))
     forest = classifiers.fit_forest_classifier(train, 3, n_trees=20)
-    for model in (forest, classifiers.fit_boosted_classifier(train, 3, rounds=6)):
+    boosted = (classifiers.fit_boosted_classifier(train, 3, rounds=6, ordered=ordered) for ordered in (False, True))
+    for model in (forest, *boosted):
         assert np.mean(values(model.transform(test), F.col("label") == F.col("prediction"))) > 0.9
 
 
