@@ -70,8 +70,10 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        return self.attach_by_shuffle(rows if rescan else checkpoint(rows), how)
 
-        rows = rows if rescan else checkpoint(rows)
+    def attach_by_shuffle(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """The join for a large table, whatever this one's size. It reads the rows three times."""
         counts = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
         hot_keys = F.broadcast(checkpoint(counts.orderBy(F.desc("_rows")).limit(self.n_hot_keys).drop("_rows")))
         hot_entries = F.broadcast(join_null_safe(self.table, hot_keys, self.keys, "left_semi"))
