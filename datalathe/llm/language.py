@@ -169,6 +169,7 @@ def identify_languages(
     A text of any length is read whole, without a shuffle. It is ambiguous if the runner-up's probability
     comes within ``min_lead``; a tie goes to the language that sorts first. A null text or one without a
     letter is ``und``, scores 0 and is ambiguous. Ids are only passed on, and other columns are ignored.
+    An empty table gives no rows.
     """
     judged = docs.select(as_column(id_column).alias("id"), model.identify(text, min_lead).alias("verdict"))
     return judged.select(F.col("id").alias(id_column), "verdict.*")

@@ -147,6 +147,7 @@ def grade_quality(
     A text is selected if its chance of ``min_grade`` or better is ``min_probability`` or more. Texts of any
     length are read whole, without a shuffle. A null text or one without words has the lowest grade for
     certain. Ids are only passed on, and other columns are ignored.
+    An empty table gives no rows.
     """
     graded = docs.select(as_column(id_column).alias("id"), model.grade(text, min_grade).alias("graded"))
     selected = F.col("graded.tail_probability") >= min_probability

@@ -25,8 +25,8 @@ from datalathe.llm.scanning import Words, extend_hash, short_batches, text_funct
 from datalathe.operators.batches import Arrays, from_matrix
 from datalathe.runtime import checkpoint, small_frame
 
-MAX_MARKERS = 50_000
-MAX_FEATURES = 200_000
+# The markers and the features go to every task. The bound on labelled rows keeps them far below this limit.
+MAX_HASHES = 2_000_000
 SPANS = "array<struct<start: int, stop: int>>"
 UNKNOWN = -1
 
@@ -166,11 +166,13 @@ class ToxicityModel:
         return text_function(tag_all, schema)(as_column(text))
 
 
-def _strongest(table: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``limit`` rows of ``(hash, strength)`` with the most strength, as arrays in the order of the hashes."""
-    top = table.orderBy(F.desc("strength"), "hash").limit(limit).toArrow()
-    hashes = top["hash"].to_numpy().view(np.uint64)
-    return np.sort(hashes), top["strength"].to_numpy()[hashes.argsort()]
+def _by_hash(table: DataFrame, what: str) -> tuple[np.ndarray, np.ndarray]:
+    """All rows of a hash and a number, as arrays in the order of the hashes. None is ever left out."""
+    found = table.limit(MAX_HASHES + 1).toArrow()
+    if found.num_rows > MAX_HASHES:
+        raise ValueError(f"The labelled texts have more than {MAX_HASHES:,} {what}; lower the bound on their rows.")
+    hashes = found[0].to_numpy().view(np.uint64)
+    return np.sort(hashes), found[1].to_numpy()[hashes.argsort()]
 
 
 def mark_spans(
@@ -205,7 +207,7 @@ def mark_spans(
     evidence = toxic * math.log(precision / base_rate) + clean * math.log((1 - precision) / (1 - base_rate))
     occurrences = sample.mapInArrow(distinct_words, "hash long, label boolean")
     weighed = occurrences.groupBy("hash").agg(evidence.alias("strength"))
-    markers, strengths = _strongest(weighed.where(F.col("strength") >= _LEAST_EVIDENCE), MAX_MARKERS)
+    markers, strengths = _by_hash(weighed.where(F.col("strength") >= _LEAST_EVIDENCE), "markers")
 
     def marked(texts: pa.Array) -> list[pa.Array]:
         words, best = Words(texts), np.zeros(len(texts))
@@ -232,25 +234,21 @@ def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 def fit_toxicity_model(examples: DataFrame, max_passes: int = 25) -> ToxicityModel:
     """Learn from all rows of ``(text, spans, toxic)``; a token is toxic if it overlaps one of its text's spans.
 
-    A toxic text without a span is taken to hold a toxic token at some unknown place. The field knows the
-    ``MAX_FEATURES`` features that are most often seen on a toxic token, or else in such a text, twice at least. Null
-    counts as an empty text or no spans. Without any toxic text or token the model tags nothing.
+    A toxic text without a span is taken to hold a toxic token at some unknown place. The field knows every
+    feature that is seen at least twice on a toxic token or in such a text. Null counts as an empty text or no spans.
+    Without any toxic text or token the model tags nothing.
     """
     examples = checkpoint(examples.select("text", "spans", "toxic"))
 
     def toxic_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches):
             words = Words(batch["text"])
-            tags = _known_tags(words, batch)
-            hashes = _features(words)[:, tags != 0]
-            marked = np.tile(tags[tags != 0] > 0, len(hashes))
-            yield pa.record_batch({"hash": hashes.ravel().view(np.int64), "marked": marked})
+            hashes = _features(words)[:, _known_tags(words, batch) != 0]
+            yield pa.record_batch({"hash": hashes.ravel().view(np.int64)})
 
     suspect = examples.where((F.size("spans") > 0) | F.col("toxic").cast("boolean"))
-    seen = suspect.mapInArrow(toxic_features, "hash long, marked boolean")
-    counted = seen.groupBy("hash").agg(F.count("*").alias("times"), F.count_if("marked").alias("marked"))
-    strength = (F.col("marked") - 1 / F.col("times")).alias("strength")
-    features, _ = _strongest(counted.where(F.col("times") > 1).select("hash", strength), MAX_FEATURES)
+    counted = suspect.mapInArrow(toxic_features, "hash long").groupBy("hash").count()
+    features, _ = _by_hash(counted.where(F.col("count") > 1), "features")
 
     def encode(batch: pa.RecordBatch) -> Arrays:
         words = Words(batch["text"])
@@ -270,6 +268,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     The spans are the runs of tokens that are more likely toxic than not, as character offsets from 0 with
     the end excluded. A text of any length is one chain, and nothing is shuffled. A null text or one without
     words has no spans and the lowest score. Ids are only passed on, and other columns are ignored.
+    An empty table gives no rows.
     """
     tagged = docs.select(as_column(id_column).alias("id"), model.tag(text).alias("tags"))
     return tagged.select(F.col("id").alias(id_column), "tags.score", "tags.toxic_tokens", "tags.spans")

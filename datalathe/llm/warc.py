@@ -146,6 +146,7 @@ def write_warc(
     ``revisit_bytes``, the page with the largest id (then URL; null ranks lowest) is the response, and the others
     revisit it. A repeated row is written again. The id goes into the field ``WARC-Page-ID``. In ids and URLs
     white space is percent-encoded, and a null or empty URL becomes ``about:blank``. Other columns are ignored.
+    An empty table gives a folder without records.
 
     The files are written by Spark's text sink, whose commit protocol survives lost executors; hence their names.
     """
@@ -250,8 +251,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolve_revisits(captures: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
-    """Add ``original``: a struct with those columns of the record that a revisit refers to, else null."""
-    captures = checkpoint(captures)
+    """Add or replace ``original``: a struct with those columns of the record that a revisit refers to, else null."""
+    captures = checkpoint(captures.drop("original"))
     revisits, others = captures.where("refers_to is not null"), captures.where("refers_to is null")
     wanted = revisits.select(F.col("refers_to").alias("record_id")).distinct()
     originals = lookup(others, wanted, ["record_id"], "left_semi", rescan=True).dropDuplicates(["record_id"])

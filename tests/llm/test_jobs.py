@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -39,10 +40,12 @@ def test_held_out_languages_are_right(spark, data_dir):
     assert (found.lang_pred == found.lang)[found.held_out].mean() >= 0.95
 
 
-def test_held_out_toxicity_is_mostly_right(spark, data_dir):
+def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_dir):
+    data_dir = str(Path(data_dir).with_name("sf0.1"))
     found = jobs.document_toxicity(spark, data_dir).toPandas().merge(read_input(data_dir, "labels"))
     assert found.held_out.tolist() == in_fold(found.doc_id, 4, 2) and (found.predicted == (found.score >= 0.3)).all()
-    assert (found.predicted == found.toxic)[found.held_out].mean() >= 0.8
+    flagged = found[found.held_out].groupby("toxic").predicted.mean()
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
 
 
 def test_held_out_quality_is_mostly_right(spark, data_dir):

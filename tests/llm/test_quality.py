@@ -36,6 +36,15 @@ def test_the_gradient_equals_finite_differences():
     assert ordinal_slope(np.r_[weights[:-1], 0.5], block).loss == np.inf
 
 
+def test_the_loss_equals_the_likelihood_worked_out_text_by_text():
+    draw = np.random.default_rng(1)
+    dense, ranks, weights = draw.random((9, 5)), draw.integers(0, 4, 9), draw.normal(size=N_FEATURES)
+    cuts, (texts, features) = np.array([-np.inf, -1, 0.5, 1, np.inf]), np.nonzero(dense)
+    chances = [np.diff(1 / (1 + np.exp(row @ weights[:5] - cuts)))[ranks[at]] for at, row in enumerate(dense)]
+    found = ordinal_slope(np.r_[weights, cuts[1:-1]], (texts, features, dense.ravel(), ranks))
+    assert found.loss == pytest.approx(-np.log(chances).sum())
+
+
 def test_the_descent_finds_the_bottom_of_a_badly_scaled_bowl():
     root = np.random.default_rng(0).normal(size=(12, 6)) * 10.0 ** np.arange(6)
     bowl, bottom = root.T @ root, np.arange(6.0)

@@ -117,3 +117,10 @@ def test_empty_tables(frame, model):
     ((_, score, _, spans),) = rows(score_toxicity(frame(DOCS, [(1, with_insults(1))]), untaught))
     assert score < 0.3 and spans == []
     assert rows(score_toxicity(frame(DOCS, []), model)) == []
+
+
+def test_too_many_features_are_refused_and_not_cut(frame, monkeypatch):
+    monkeypatch.setattr("datalathe.llm.toxicity.MAX_HASHES", 20)
+    unmarked = frame("text string, spans array<struct<start: int, stop: int>>, toxic int", [(prose(1, 50), [], 1)] * 2)
+    with pytest.raises(ValueError, match="more than 20 features"):
+        fit_toxicity_model(unmarked)

@@ -109,3 +109,9 @@ def test_revisits_odd_rows_and_clashing_columns(spark, cluttered, tmp_path, any_
 
 def test_no_rows(spark, frame, tmp_path):
     assert rows(resolve_revisits(read_warc(spark, write_warc(frame(PAGES, []), str(tmp_path))))) == []
+
+
+def test_a_column_named_original_is_replaced(frame):
+    schema = "record_id string, refers_to string, size int, original int"
+    captures = frame(schema, [("a", None, 5, 0), ("b", "a", 0, 0)])
+    assert rows(resolve_revisits(captures, ["size"]).select("record_id", "original.size")) == [("a", None), ("b", 5)]
