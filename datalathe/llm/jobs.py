@@ -52,6 +52,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_holdout(identify_languages(docs, fit_language_model(docs.where(~held_out))), held_out)
 
 
+def revision_token_counts(docs: DataFrame, edits: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
+    """Every document's token count as given and after its edits, with the characters that were encoded again."""
+    # Only this job needs the optional tokenizer packages.
+    from datalathe.llm.token_counts import Vocabulary, build_revised_trees
+
+    return build_revised_trees(docs, edits, Vocabulary.load(vocabulary_path)).select(
+        "doc_id",
+        (F.col("n_tokens") - F.col("token_change")).alias("n_tokens"),
+        F.col("n_tokens").alias("edited_tokens"),
+        F.length("text").cast("long").alias("edited_chars"),
+        "encoded_chars",
+    )
+
+
 def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     """Judge every page's URL by the site rules, and otherwise by rules mined from labelled ``(url, blocked)`` rows."""
     return judge_urls(pages, mine_block_rules(labelled), SITE_RULES)

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from datalathe.functions.columns import as_column
 from datalathe.llm.scanning import short_batches
+from datalathe.operators.joins import Lookup
 
 LEAF_CHARS = 256
 MAX_VOCABULARY_BYTES = 32 * 2**20
@@ -188,16 +189,39 @@ def _next_version(count: Counter, text: str, chars: list[int], tokens: list[int]
     return revised, tree.chars, tree.tokens, tree.tokens[1], tree.tokens[1] - before, encoded
 
 
+def _revised_version(count: Counter, text: str, edits: list[dict] | None) -> tuple:
+    tree = TokenTree.of(text, count)
+    return _next_version(count, text, tree.chars, tree.tokens, edits)
+
+
+def _texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    return docs.select(as_column(id_column).alias("id"), F.coalesce(as_column(text), F.lit("")).alias("text"))
+
+
+def _with_edits(rows: DataFrame, edits: DataFrame, id_column: str) -> DataFrame:
+    """Add the distinct ``edits`` of each row's ``id``. They grow with the corpus, so only a hot id's are broadcast."""
+    start = F.greatest(F.col("start"), F.lit(0))
+    revisions = (
+        edits.where(F.col("start").isNotNull() & as_column(id_column).isNotNull())
+        .select(as_column(id_column), start, F.greatest("stop", start), F.coalesce("replacement", F.lit("")))
+        .toDF("id", "start", "stop", "replacement")
+        .groupBy("id", "start", "replacement")
+        .agg(F.max("stop").alias("stop"))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct(*Edit._fields)).alias("edits"))
+    )
+    return Lookup(revisions, ["id"]).attach_by_shuffle(rows)
+
+
 def build_token_trees(
     docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row per input row: its id and the columns of ``TREE_SCHEMA``, where ``n_tokens`` is the count.
 
     Store the result to apply edits later. Texts of any length are counted whole and without a shuffle; null
-    counts as empty and has no tokens. Ids are only passed on, and other columns are ignored.
+    counts as empty and has no tokens. Ids are only passed on, other columns are ignored, and no rows give no rows.
     """
-    rows = docs.select(as_column(id_column).alias("id"), F.coalesce(as_column(text), F.lit("")).alias("text"))
-    return _map_trees(rows, id_column, vocabulary, _first_version)
+    return _map_trees(_texts(docs, id_column, text), id_column, vocabulary, _first_version)
 
 
 def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id") -> DataFrame:
@@ -207,17 +231,16 @@ def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: Vocabulary, id_c
     character goes once, and the replacements follow in the order of start, stop and text. Repeated edits count
     once, so a document's edits never outnumber its characters before and after. A null ``stop`` inserts and a
     null ``replacement`` deletes; edits without a ``start`` or a known id are ignored. Repeated rows of a
-    document all get its edits. ``token_change`` and ``encoded_chars`` tell what the revision did and cost.
+    document all get its edits, and no trees give no rows. ``token_change`` and ``encoded_chars`` tell what the
+    revision did and cost. The trees should be stored; ``build_revised_trees`` is for those that are not.
     """
-    start = F.greatest(F.col("start"), F.lit(0))
-    revisions = (
-        edits.where(F.col("start").isNotNull())
-        .select(as_column(id_column), start, F.greatest("stop", start), F.coalesce("replacement", F.lit("")))
-        .toDF("id", "start", "stop", "replacement")
-        .groupBy("id", "start", "replacement")
-        .agg(F.max("stop").alias("stop"))
-        .groupBy("id")
-        .agg(F.collect_list(F.struct(*Edit._fields)).alias("edits"))
-    )
-    rows = trees.select(as_column(id_column).alias("id"), "text", "chars", "tokens").join(revisions, "id", "left")
-    return _map_trees(rows, id_column, vocabulary, _next_version)
+    rows = trees.select(as_column(id_column).alias("id"), "text", "chars", "tokens")
+    return _map_trees(_with_edits(rows, edits, id_column), id_column, vocabulary, _next_version)
+
+
+def build_revised_trees(
+    docs: DataFrame, edits: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``build_token_trees`` and ``apply_edits`` in one pass, which needs one Python worker and vocabulary per task."""
+    edited = _with_edits(_texts(docs, id_column, text), edits, id_column)
+    return _map_trees(edited, id_column, vocabulary, _revised_version)

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from datalathe.llm import token_counts
+from datalathe.llm.jobs import revision_token_counts
 from datalathe.llm.token_counts import PRE_TOKEN, Edit, TokenTree, Vocabulary, apply_edits, build_token_trees, revise
 from tests.helpers import rows
 from tests.llm.corpus import DOCS, LONG_TEXT, ODD_ROWS, prose
@@ -70,11 +71,20 @@ def test_odd_rows_odd_edits_and_clashing_columns(cluttered, vocabulary, count_wh
     assert [row.n_tokens for row in trees.collect()] == [count_whole(text) for _, text in ODD_ROWS]
     repeated = [(905, 0, 0, "new ")] * 500
     edits = [(901, 7, None, "b"), (901, 7, 2, "a"), (903, -5, 99, None), (904, None, 9, "x"), (None, 0, 9, "x")]
-    revised = apply_edits(trees, cluttered(EDITS, [*edits, *repeated, (77, 0, 1, "x")]), vocabulary)
+    revision = cluttered(EDITS, [*edits, *repeated, (77, 0, 1, "x")])
+    revised = apply_edits(trees, revision, vocabulary)
+    assert rows(token_counts.build_revised_trees(cluttered(DOCS, ODD_ROWS), revision, vocabulary)) == rows(revised)
     changed = {901: "ab", 903: "", 905: f"new {prose(905, 40)}"}
     texts = sorted(changed.get(doc_id, text) for doc_id, text in ODD_ROWS)
     assert rows(revised.select("text", "n_tokens")) == [(text, count_whole(text)) for text in texts]
 
 
+def test_the_job_has_a_single_python_step(frame, count_whole, capsys):
+    counts = revision_token_counts(frame(DOCS, [(1, "one two")]), frame(EDITS, [(1, 3, 3, " and")]))
+    counts.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert rows(counts) == [(1, count_whole("one two"), count_whole("one and two"), 11, 11)]
+
+
 def test_empty_tables(frame, vocabulary):
     assert rows(apply_edits(build_token_trees(frame(DOCS, []), vocabulary), frame(EDITS, []), vocabulary)) == []
