@@ -17,7 +17,7 @@ from datalathe.runtime import partition_count
 
 Arrays = Sequence[np.ndarray]
 
-FAN_IN = 32
+FAN_IN, FAN_IN_BYTES = 32, 128 * 2**20
 BATCH_ROWS = 2048
 MATRIX_ENTRIES = 2**19
 
@@ -143,12 +143,13 @@ def _add_rows(rows: pa.Table) -> list[np.ndarray] | None:
 
 
 def sum_over_tasks(
-    df: DataFrame, partials: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]]
+    df: DataFrame, partials: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]], n_bytes: int = 1
 ) -> list[np.ndarray] | None:
     """Add up the fixed-size arrays that ``partials`` yields in every task; ``None`` if it yields none.
 
     Task totals are combined in a tree, in a fixed order, so that no step receives more than ``FAN_IN``
-    of them. ``df`` should be a scan or a checkpoint, because its partitions are counted first.
+    of them. Given the ``n_bytes`` of one total, a step receives no more than fit into ``FAN_IN_BYTES``, or two.
+    ``df`` should be a scan or a checkpoint, because its partitions are counted first.
     """
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,11 +160,11 @@ def sum_over_tasks(
     def group_total(rows: pa.Table) -> pa.Table:
         return pa.table({"slot": rows["group"][:1], "arrays": [pack(_add_rows(rows))]})
 
-    schema = "slot bigint, arrays binary"
+    schema, fan_in = "slot bigint, arrays binary", max(2, min(FAN_IN, FAN_IN_BYTES // n_bytes))
     totals, width = df.mapInArrow(task_total, schema), partition_count(df)
-    while width > FAN_IN:
-        totals = totals.withColumn("group", F.floor(F.col("slot") / FAN_IN))
-        totals, width = totals.groupBy("group").applyInArrow(group_total, schema), math.ceil(width / FAN_IN)
+    while width > fan_in:
+        totals = totals.withColumn("group", F.floor(F.col("slot") / fan_in))
+        totals, width = totals.groupBy("group").applyInArrow(group_total, schema), math.ceil(width / fan_in)
     return _add_rows(totals.toArrow())
 
 
