@@ -120,7 +120,8 @@ def _fit_bits(examples: DataFrame, code: np.ndarray) -> np.ndarray:
                 np.add.at(shares[label], grams, np.float32(weight / (len(grams) + _NEUTRAL_GRAMS)))
         yield [shares.T @ (code == side).astype(np.float32) for side in (1, -1)]
 
-    sides = (side / side.sum(axis=0).clip(1e-9) for side in sum_over_tasks(examples, frequencies))
+    n_bytes = 2 * 2**HASH_BITS * code.shape[1] * np.float32().nbytes
+    sides = (side / side.sum(axis=0).clip(1e-9) for side in sum_over_tasks(examples, frequencies, n_bytes))
     ones, zeros = (np.log(side + _SMOOTHING / 2**HASH_BITS) for side in sides)
     return np.ascontiguousarray(ones - zeros)
 
