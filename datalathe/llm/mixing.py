@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from datalathe.functions.columns import ColumnLike, as_column, constant_array
 from datalathe.functions.numeric import seeded_hash
 from datalathe.llm.tables import row_key, unused_name
-from datalathe.operators.joins import attach_group_values, join_null_safe
+from datalathe.operators.joins import Lookup, attach_group_values, join_null_safe
 from datalathe.operators.ordering import row_index, running
-from datalathe.runtime import checkpoint
+from datalathe.runtime import checkpoint, shuffle_tasks
 
+COPIES_PER_TASK = 10_000
 # How much of a budget is left to the knapsack at first, and at most; its table takes ten bytes for each unit.
 FIRST_RESERVE, MAX_RESERVE = 2**15, 2**23
 
@@ -171,6 +172,33 @@ def plan_mix(
     return plan.select(F.col("key").alias(id_column), "size", "source_size", "target", taken, "source", "copies")
 
 
+def _repeat_rows(docs: DataFrame, identity: Column, plan: DataFrame) -> DataFrame:
+    """One row of each ``identity`` as often as the plan's ``(key, copies)`` add up to, with a number for each copy.
+
+    A row that goes in or comes out more than ``COPIES_PER_TASK`` times is combined before it is shuffled, and
+    then dealt out to several tasks, each of which writes one range of its copies.
+    """
+    key, copy, first = (unused_name(docs, name) for name in ("key", "copy", "first"))
+    wanted = checkpoint(plan.groupBy("key").agg(F.sum("copies"), F.count("*")).toDF(key, copy, "repeats"))
+    is_frequent, is_taken = F.greatest(copy, "repeats") > COPIES_PER_TASK, F.col(copy) > 0
+    frequent, rare = (wanted.where(kind).drop("repeats") for kind in (is_frequent, ~is_frequent & is_taken))
+
+    def in_one_range(rows: DataFrame) -> DataFrame:
+        return rows.join(rare, key).dropDuplicates([key]).withColumn(first, F.lit(1))
+
+    keyed = docs.withColumn(key, identity)
+    if frequent.isEmpty():
+        ranges = in_one_range(keyed)
+    else:
+        table = Lookup(frequent, [key])
+        once = table.attach(keyed, "inner", rescan=True).where(is_taken).dropDuplicates([key])
+        firsts = F.explode(F.sequence(F.lit(1), copy, F.lit(COPIES_PER_TASK)))
+        dealt = once.withColumn(first, firsts).repartition(shuffle_tasks(docs), key, first)
+        ranges = in_one_range(table.attach(keyed, "left_anti", rescan=True)).union(dealt)
+    last = F.least(copy, F.col(first) + COPIES_PER_TASK - 1)
+    return ranges.withColumn(copy, F.explode(F.sequence(first, last))).drop(key, first)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -186,10 +214,6 @@ def mix_sources(
     All columns stay, and a last one numbers a document's copies from 1. It is called ``copy``, with
     underscores added if that name is taken. Of rows equal in id, text and source, one stands for all.
     """
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     identity = row_key(id_column, text).withField("source", as_column(source))
     sizes = docs.select(identity.alias("key"), as_column(source).alias("source"), word_count(text).alias("size"))
-    plan = _plan(sizes, weights, budget_share, max_repeats, seed).where(F.col("copies") > 0)
-    wanted = plan.groupBy(F.col("key").alias(key)).agg(F.sum("copies").alias(copy))
-    chosen = docs.withColumn(key, identity).join(wanted, key).dropDuplicates([key]).drop(key)
-    return chosen.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copy))))
+    return _repeat_rows(docs, identity, _plan(sizes, weights, budget_share, max_repeats, seed))
