@@ -14,11 +14,12 @@ from datalathe.llm.mixing import plan_mix, repeating_weights, word_count
 from datalathe.llm.near_dedup import near_duplicates
 from datalathe.llm.periodic_runs import RUN_FIELDS, WORD_BREAK, find_periodic_runs
 from datalathe.llm.quality import fit_quality_model, grade_quality
+from datalathe.llm.saving import load_fitted, save_fitted
 from datalathe.llm.tables import in_fold, read_corpus_table
 from datalathe.llm.toxicity import fit_toxicity_model, mark_spans, score_toxicity
 from datalathe.llm.url_rules import ALLOW, BLOCK, SiteRule, judge_urls, mine_block_rules
 from datalathe.llm.warc import read_warc, resolve_revisits, write_warc
-from datalathe.llm.whitening import fit_whitening, identity_error, quantize, whiten
+from datalathe.llm.whitening import EmbeddingWhitening, fit_whitening, identity_error, whiten
 from datalathe.runtime import scratch_folder, spread
 
 SITE_RULES = (
@@ -139,11 +140,27 @@ def whitening_report(vectors: DataFrame, components: int = WHITENED_COMPONENTS)
 
 
 def whitened_embeddings(
-    spark: SparkSession, data_dir: str, components: int = WHITENED_COMPONENTS, steps: float = QUANTIZATION_STEPS
+    spark: SparkSession,
+    data_dir: str,
+    components: int = WHITENED_COMPONENTS,
+    steps: float = QUANTIZATION_STEPS,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Quantise all embeddings to so many steps per unit, and give each as its leading whitened components."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("vector", quantize("embedding", steps))
-    return whiten(vectors, fit_whitening(vectors, components))
+    """Quantise all embeddings to so many steps per unit, and give each as its leading whitened components.
+
+    The fit is kept under ``model_dir``, if that is given.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    model = EmbeddingWhitening.fit(embeddings, components, steps)
+    if model_dir:
+        save_fitted(spark, model, model_dir)
+    return model.transform(embeddings)
+
+
+def whiten_by_saved_fit(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Whiten further embeddings by the fit that an earlier job kept, so that they can be compared with that job's."""
+    model = load_fitted(spark, EmbeddingWhitening, model_dir)
+    return model.transform(read_corpus_table(spark, data_dir, "embeddings"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

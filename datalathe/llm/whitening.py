@@ -133,3 +133,21 @@ def identity_error(whitened: DataFrame) -> float:
         return 0.0
     n, sums, products = totals
     return float(np.abs(products / n - np.outer(sums / n, sums / n) - np.eye(len(sums))).max())
+
+
+@dataclass(frozen=True)
+class EmbeddingWhitening(Whitening):
+    """A whitening of real-valued embeddings, with the ``steps`` per unit to which they are quantised first."""
+
+    steps: float
+
+    @classmethod
+    def fit(cls, embeddings: DataFrame, components: int, steps: float, vector: str = "embedding") -> EmbeddingWhitening:
+        """Fit all embeddings whose values are finite; see ``fit_whitening``."""
+        quantised = embeddings.select(quantize(vector, steps).alias("vector"))
+        return cls(**vars(fit_whitening(quantised, components)), steps=steps)
+
+    def transform(self, embeddings: DataFrame, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
+        """Put the fitted embeddings, or later ones such as search queries, into the whitened space; see ``whiten``."""
+        quantised = embeddings.select(as_column(id_column), quantize(vector, self.steps)).toDF("id", "vector")
+        return whiten(quantised, self, "id").withColumnRenamed("id", id_column)
