@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from datalathe.plans.assistant import jobs as assistant_jobs
 from datalathe.plans.countries import classification, scoring, segments
 from datalathe.plans.deliveries import ingest, modelling, preparation, serving
-from datalathe.plans.demand import analysis, ensemble, features, forecasting, history, planning
+from datalathe.plans.demand import analysis, ensemble, features, forecasting, history, planning, upkeep
 from datalathe.plans.embeddings import jobs as embedding_jobs
 from datalathe.plans.evaluation import jobs as evaluation_jobs
 from datalathe.plans.images import jobs as image_jobs
@@ -28,7 +28,7 @@ from datalathe.streaming import assistant, demand, indexing, monitoring
 from datalathe.streaming.runner import Pace
 
 _JOB_MODULES = (
-    *(history, features, analysis, forecasting, ensemble, planning),
+    *(history, features, analysis, forecasting, ensemble, planning, upkeep),
     *(ingest, preparation, modelling, serving),
     *(scoring, classification, segments),
     *(staff_jobs, image_jobs, training, embedding_jobs, evaluation_jobs, language_jobs),

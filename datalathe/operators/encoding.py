@@ -101,6 +101,13 @@ def fit_label_codes(df: DataFrame, column: str) -> DataFrame:
     return row_index(drop_missing(df.select(column)).distinct(), [column], name=f"{column}_code")
 
 
+def extend_label_codes(df: DataFrame, column: str, codes: DataFrame) -> DataFrame:
+    """The fitted ``codes`` as they are, and the next free ones for the column's new values, in sorted order."""
+    name = f"{column}_code"
+    unseen = df.select(column).distinct().join(codes, column, "left_anti")
+    return codes.unionByName(fit_label_codes(unseen, column).withColumn(name, F.col(name) + codes.count()))
+
+
 def label_encode(df: DataFrame, column: str, codes: DataFrame) -> DataFrame:
     """Add ``<column>_code``, which is null for a value that the codes were not fitted on."""
     return lookup(df, codes, [column])
