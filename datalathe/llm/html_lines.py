@@ -9,11 +9,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 # Marks of a line: it is declared as page furniture, lies in the main region, lies in an article, is a paragraph or
-# the like, or consists of links. Text that is hidden gives no line.
-FURNITURE, MAIN, ARTICLE, PROSE, LINK, _HIDDEN = (1 << bit for bit in range(6))
+# the like, or consists of links. Text that is hidden gives no line. Text in a form is furniture, unless the form is
+# one of those that wrap a whole page and the text lies in that page's article.
+FURNITURE, MAIN, ARTICLE, PROSE, LINK, _HIDDEN, _IN_FORM = (1 << bit for bit in range(7))
 
 # HTML elements, by how they are displayed and what they are for.
-SENTENCE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SENTENCE_TAGS = HEADING_TAGS | {"p"}
 ITEM_TAGS = frozenset("li dt dd td th".split())
 PROSE_TAGS = SENTENCE_TAGS | ITEM_TAGS | frozenset("article blockquote caption figcaption pre".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
@@ -31,6 +33,9 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 )
 # A name with one of these words, such as "has-sidebar", describes a layout and not the element.
 QUALIFIERS = frozenset("has no with without".split())
+# The classes of a blog post, and how those start that only give its topics, such as "tag-cookies".
+POST_CLASSES = frozenset("hentry post".split())
+TOPIC_PREFIXES = ("category-", "tag-")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -39,6 +44,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING = re.compile("class|id|role|hidden|style|itemprop", re.IGNORECASE)
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -69,25 +75,39 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
     yield page[place:], "body", None
 
 
+def _naming_words(tag: str, given: dict[str, str]) -> set[str]:
+    """The words by which an element's attributes say what it is, without those that say what its text is about."""
+    # The id of a heading repeats its text, so that it can be linked to.
+    keys = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    names = [name for key in keys for name in given.get(key, "").split()]
+    if tag == "article" or not POST_CLASSES.isdisjoint(names):
+        names = [name for name in names if not name.startswith(TOPIC_PREFIXES)]
+    split = (re.findall("[a-z]+", name) for name in names)
+    return {word for words in split if QUALIFIERS.isdisjoint(words) for word in words}
+
+
 def _marks_inside(tag: str, attributes: str, outer: int) -> int:
     """The marks of an element's text, given those of the text around it."""
     is_telling = tag not in ("html", "body") and _TELLING.search(attributes)
     given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())} if is_telling else {}
-    names = (re.findall("[a-z]+", name) for key in ("class", "id", "role") for name in given.get(key, "").split())
-    words = {word for name in names if QUALIFIERS.isdisjoint(name) for word in name}
-    if tag in HIDDEN_TAGS or "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
+    words = _naming_words(tag, given) if given else set()
+    if tag in HIDDEN_TAGS or "hidden" in given or ("style" in given and _HIDING_STYLE.search(given["style"])):
         return outer | _HIDDEN
     if tag not in BLOCK_TAGS:
-        return outer | (LINK if tag == "a" else 0) | (_HIDDEN if words & ADVERT_WORDS else 0)
+        is_link = tag == "a" and "href" in attributes.lower()
+        return outer | (LINK if is_link else 0) | (_HIDDEN if words & ADVERT_WORDS else 0)
 
     marks = outer & ~PROSE | (PROSE if tag in PROSE_TAGS else 0)
     if "main" in (tag, given.get("role")):
-        return marks & ~FURNITURE | MAIN
+        return marks & ~(FURNITURE | _IN_FORM) | MAIN
     cues = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
+    if cues == {"form"} and not outer & ARTICLE:
+        return marks | _IN_FORM
     # The header of an article holds its title.
     if cues - {"header"} or (cues and not outer & MAIN):
         return marks | FURNITURE
-    return marks | MAIN | ARTICLE if tag == "article" or given.get("itemprop") == "articlebody" else marks
+    is_article = tag == "article" or given.get("itemprop") == "articlebody"
+    return marks & ~_IN_FORM | MAIN | ARTICLE if is_article else marks
 
 
 def _decoded(text: str) -> str:
@@ -112,7 +132,8 @@ def text_lines(page: str) -> Iterator[Line]:
             block = stack[current.block]
             if words := "".join(pieces).split():
                 is_menu = all_linked and block.tag not in SENTENCE_TAGS
-                yield Line(" ".join(words), block.marks & ~LINK | (LINK if is_menu else 0))
+                added = (LINK if is_menu else 0) | (FURNITURE if block.marks & _IN_FORM else 0)
+                yield Line(" ".join(words), block.marks & ~(LINK | _IN_FORM) | added)
             pieces, all_linked = [], True
             if attributes is not None and (block.tag == "p" or ITEM_TAGS.issuperset((tag, block.tag))):
                 close(block.tag)

@@ -93,6 +93,21 @@ def test_the_markup_settles_what_differs_by_page_and_what_articles_share(frame):
     assert "Offer 0" in differenced.text and (differenced.shared_lines, differenced.marked_lines) == (4, 0)
 
 
+def test_markup_that_only_looks_like_furniture_keeps_its_article(frame):
+    texts = {
+        "<form><p>Sign in</p><article><p>Story<form><article>Preview</article></form></article><p>Mail</form>": "Story",
+        "<form><p>Sign in</form>": "",
+        '<form id="comments"><article><p>Nice</article></form>': "",
+        '<article class="category-social tag-cookies"><p>Story<div class="tag-menu">Baking</div></article>': "Story",
+        '<div class="post tag-ads"><p>Story</div><div class="category-nav">Baking</div>': "Story",
+        '<h2 id="related-work">Related work</h2><p>Story<h2 class="related">See also</h2>': "Related work\n\nStory",
+        '<div><a HREF="/">Home</a></div><a name="top"><div>Story</div>': "Story",
+        '<p style="backface-visibility: hidden">Story<span style="Visibility : hidden">bait</span>': "Story",
+    }
+    pages = frame(PAGES, [(n, f"http://site{n}.test/", page) for n, page in enumerate(texts)])
+    assert rows(extract_main_text(pages).select("page_id", "text")) == list(enumerate(texts.values()))
+
+
 def test_odd_rows_clashing_columns_and_no_rows(cluttered):
     long_pages = ["".join(f"<p>{prose(n, 1)} {n} {side}<div>***</div>" for n in range(20_000)) for side in "ab"]
     odd = [(1, None, None), (2, "", ""), (None, "http://a.test", "<p>é😀"), (None, "http://a.test", "<p>é😀")]
