@@ -5,12 +5,34 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.operators.joins import Lookup
 from datalathe.operators.reshape import append_rows
-from datalathe.runtime import checkpoint
+from datalathe.runtime import checkpoint, shuffle_tasks
+
+# The most nodes of one date that a task takes on.
+TASK_NODES = 1_000_000
+
+
+def _reconcile_date(nodes: pa.Table, keys: Sequence[str], passes: int) -> pa.Table:
+    """Make all passes over the nodes of one date, and fill in their ``n_series`` and ``forecast``."""
+    nodes = nodes.sort_by([(key, "ascending") for key in keys])
+    base, n = nodes["base_forecast"].to_numpy(), nodes.num_rows
+    is_series = np.logical_and(*(nodes[key].is_valid().to_numpy() for key in keys))
+    series, totals = np.flatnonzero(is_series), np.flatnonzero(~is_series)
+    owners = [totals[pc.index_in(nodes[key].take(series), nodes[key].take(totals)).to_numpy()] for key in keys]
+    members = np.concatenate([series, *owners])
+    n_series, pulls = np.bincount(members, minlength=n), np.zeros(n)
+    for _ in range(passes + 1):
+        own = np.maximum(base[series] - pulls[owners[0]] - pulls[owners[1]], 0)
+        forecast = np.bincount(members, np.tile(own, 3), n)
+        pulls = (pulls + (forecast - base) / np.maximum(n_series, 1)) / 2
+    figures = {"n_series": n_series, "forecast": forecast}
+    return pa.table({name: figures.get(name, nodes[name]) for name in nodes.column_names})
 
 
 def reconcile(base: DataFrame, keys: Sequence[str], date: str, tolerance: float = 0.005) -> DataFrame:
@@ -18,11 +40,14 @@ def reconcile(base: DataFrame, keys: Sequence[str], date: str, tolerance: float
 
     A row with both keys is a series, and one with a null key is the total over that key. For each date the
     forecasts minimise the sum of ``(forecast - base_forecast) ** 2 / n_series``, such that none is negative and
-    every total is the sum of its series.
+    every total is the sum of its series. Both totals of every series must be given.
 
     At the minimum, a series is its base less the pulls of its two totals, cut off at 0, and a total's pull is its
     excess per series. Only the table of pulls is iterated: moving them half way to those excesses at least halves
-    their error. So the number of passes for ``tolerance`` is known in advance, and no pass gathers a date.
+    their error. So the number of passes for ``tolerance`` is known in advance.
+
+    Dates are independent, so one shuffle deals them out and each makes all its passes in a task. If a date has more
+    than ``TASK_NODES`` nodes, every pass joins the pulls to the series instead, and none gathers a date.
     """
     first, second = keys
     is_series = F.col(first).isNotNull() & F.col(second).isNotNull()
@@ -31,11 +56,11 @@ def reconcile(base: DataFrame, keys: Sequence[str], date: str, tolerance: float
     def total_of(key: str) -> Column:
         return F.struct(*(F.when(F.lit(name == key), F.col(name)).alias(name) for name in keys), date)
 
-    def pulled(pulls: Lookup | None) -> DataFrame:
+    def pulled(pulls: DataFrame | None) -> DataFrame:
         series = base.where(is_series).withColumn("forecast", F.col("base_forecast"))
         for key in keys:
             series = series.withColumn("total", total_of(key))
-            series = pulls.attach(series, rescan=True) if pulls else series.withColumn("pull", F.lit(0.0))
+            series = series.withColumn("pull", F.lit(0.0)) if pulls is None else series.join(pulls, "total", "left")
             series = series.withColumn("forecast", F.col("forecast") - F.col("pull"))
             series = series.withColumn(f"by_{key}", F.struct("total", "pull")).drop("total", "pull")
         return series.withColumn("forecast", F.greatest("forecast", F.lit(0.0)))
@@ -53,8 +78,16 @@ def reconcile(base: DataFrame, keys: Sequence[str], date: str, tolerance: float
         F.sqrt(2 * F.max("n_series") * F.sum(F.col("n_series") * excess**2)).alias("bound")
     )
     error = error_bounds.agg(F.max("bound")).first()[0] or tolerance
-    for _ in range(math.ceil(math.log2(error / tolerance))):
-        series = pulled(Lookup(summed(series).select("total", ((F.col("pull") + excess) / 2).alias("pull")), ["total"]))
-    figures = ("n_series", "base_forecast", "forecast")
+    passes, figures = max(0, math.ceil(math.log2(error / tolerance))), ("n_series", "base_forecast", "forecast")
+    if base.groupBy(date).count().where(F.col("count") > TASK_NODES).isEmpty():
+        blank = {"n_series": F.lit(None).cast("long"), "forecast": F.lit(None).cast("double")}
+        nodes = base.repartition(shuffle_tasks(base), date).withColumns(blank).select(*keys, date, *figures)
+        schema = nodes.schema.toNullable()
+        return nodes.groupBy(date).applyInArrow(lambda rows: _reconcile_date(rows, keys, passes), schema)
+
+    for _ in range(passes):
+        pulls = summed(series).select("total", ((F.col("pull") + excess) / 2).alias("pull"))
+        # The broadcasts of so many passes would pile up in the session's memory.
+        series = pulled(checkpoint(pulls).hint("merge"))
     alone = series.withColumn("n_series", F.lit(1).cast("long")).select(*keys, date, *figures)
     return alone.union(summed(series).select("total.*", *figures))
