@@ -49,3 +49,10 @@ def test_the_bounds_spare_most_pairs_and_lose_no_neighbour(frame):
 @pytest.mark.parametrize(("corpus", "expected"), [([], []), ([[3, 4]], [(0, 1, 0, 25.0, 1)])])
 def test_a_corpus_smaller_than_k(frame, corpus, expected):
     assert rows(search(frame, [[0, 0]], corpus, 2)) == expected
+
+
+def test_counting_shared_words_leaves_few_pairs_to_score(frame):
+    random = np.random.default_rng(1)
+    marks = texts(random, 6000, 60)
+    queries = unit(marks[:200] & (random.random((200, 256)) < 0.3) | texts(random, 200, 5))
+    assert search(frame, queries, unit(marks), 2).toPandas().compared.mean() / len(marks) < 0.02
