@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from datalathe.operators import cells as cell_search
 from datalathe.operators import grid
 from datalathe.operators.cells import divide_into_cells
 from datalathe.operators.components import connected_components
@@ -75,3 +76,18 @@ def test_components_of_a_long_chain_and_a_star(frame, any_size):
     found = connected_components(frame("graph int, a long, b long", edges)).toPandas()
     assert sorted(found.groupby(["graph", "component"]).size()) == [1, 2, 100, 150]
     assert (found.node == found.component).sum() == 4
+
+
+def test_where_no_cell_is_ruled_out_a_query_travels_once_and_brings_back_few_hits(frame, monkeypatch):
+    meet, moved = cell_search.meet_in_tiles, []
+
+    def count_rows(visitors, *rest):
+        hits = meet(visitors, *rest)
+        moved.append((visitors.rows.count(), hits.count()))
+        return hits
+
+    monkeypatch.setattr(cell_search, "meet_in_tiles", count_rows)
+    points = np.random.default_rng(0).normal(size=(900, 64))
+    found = rows(nearest_others(table(frame, points), "id", "vector", 1))
+    assert [row[2] for row in found] == list(brute_force.distances(points, points).argsort()[:, 1])
+    assert all(visits <= 900 and hits < 15 * 900 for visits, hits in moved)
