@@ -53,3 +53,12 @@ def test_a_graph_that_stalls_is_widened_and_then_left_for_the_exact_search(frame
 )
 def test_fewer_rows_than_neighbours(frame, points, expected):
     assert rows(approximate_neighbours(table(frame, points), "node", "vector", 2, 0.9)) == expected
+
+
+def test_a_large_table_reaches_the_recall_without_a_shuffle_per_link(frame, monkeypatch):
+    monkeypatch.setattr(descent, "MAX_REFINED_NODES", 500)
+    monkeypatch.setattr(descent, "_refine", lambda *_: pytest.fail("Vectors were shuffled along the links."))
+    points = np.random.default_rng(0).normal(size=(1500, 32))
+    points[::5] = points[0]
+    found = approximate_neighbours(table(frame, points), "node", "vector", 2, 0.9).toPandas()
+    assert 0.9 <= true_recall(found, points) < 1
