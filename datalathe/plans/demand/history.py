@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.functions.calendar import year_month
+from datalathe.operators.joins import lookup
+from datalathe.operators.ordering import sort_order, top_k
 from datalathe.operators.panel import Panel
-from datalathe.operators.reshape import latest_rows
 from datalathe.runtime import collect_at_most, run_concurrently, scratch_folder
 from datalathe.sources.readers import read_csv_leniently, read_file, read_table
 from datalathe.sources.schemas import SCHEMAS
@@ -24,6 +25,7 @@ HORIZON_DAYS = 90
 REPLAY_FROM = dt.date(2017, 12, 1)
 
 _CURRENT_SCHEMA = "store bigint, item bigint, sale_date date, sales bigint, loaded_at timestamp_ntz"
+_PRECEDENCE = ("loaded_at", "sales", "batch_no")
 
 
 def has_key() -> Column:
@@ -57,6 +59,30 @@ def date_span(history: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     return first, last
 
 
+def split_at_changes(rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored ``rows`` that precede all ``changes`` of their series, and the others."""
+    firsts = changes.groupBy(*SERIES).agg(F.min("sale_date").alias("_changed_from"))
+    marked = lookup(rows, firsts, SERIES, rescan=True)
+    is_reached = (F.col("sale_date") >= F.col("_changed_from")).eqNullSafe(True)
+    return marked.where(~is_reached).select(*rows.columns), marked.where(is_reached).select(*rows.columns)
+
+
+def _winners(versions: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    return top_k(versions, sort_order(precedence, False), 1, SERIES_DAY, "_place").drop("_place", "batch_no")
+
+
+def read_series_days(table: Table, precedence: Sequence[str] = ("batch_no",)) -> DataFrame:
+    """Each series-day's version with the highest ``precedence``, from a table whose batches have one each at most.
+
+    Days of the first batch that precede all later versions of their series are not shuffled.
+    """
+    first, later = table.split()
+    if later is None:
+        return first.drop("batch_no")
+    settled, reached = split_at_changes(first, later)
+    return settled.drop("batch_no").union(_winners(reached.union(later), precedence))
+
+
 class HistoryStore:
     """The current rows of each batch, partitioned by month of sale, and a quarantine for rows that cannot be used."""
 
@@ -66,8 +92,16 @@ class HistoryStore:
 
     def read(self, months: Collection[str] | None = None, among: DataFrame | None = None) -> DataFrame:
         """The row that counts for each series-day, optionally of some months and of the keys in ``among`` only."""
-        ranked = self.current.versions(months).withColumn("batch_no", F.struct("loaded_at", "sales", "batch_no"))
-        return latest_rows(ranked.withColumnRenamed("batch_no", "rank"), SERIES_DAY, among, "rank")
+        if months is None and among is None:
+            return read_series_days(self.current, _PRECEDENCE)
+        versions = self.current.versions(months)
+        wanted = versions if among is None else versions.join(among, among.columns, "left_semi")
+        return _winners(wanted.select(*versions.columns), _PRECEDENCE)
+
+    def add(self, rows: DataFrame, name: str | None = None) -> None:
+        """Store the current ones of ``rows``. One shuffle by date both picks them and lays out the months' files."""
+        by_date = rows.where(has_key()).repartitionByRange("sale_date", *SERIES)
+        self.current.append(current_rows(by_date), name, rebalance=False)
 
     def merge(self, batch: DataFrame, name: str) -> list[str]:
         """Take in a batch and return the months that it touched; only its series-days are written.
@@ -82,7 +116,7 @@ class HistoryStore:
                 self.quarantine.append(keyless.toDF("raw", "reason"), name)
 
         def take_in() -> list[str]:
-            self.current.append(current_rows(batch), name)
+            self.add(batch, name)
             return self.current.partitions_of(batch.where(has_key()))
 
         return run_concurrently(batch.sparkSession, [take_in, set_aside])[0]
@@ -108,9 +142,9 @@ def ingest_demand_files(spark: SparkSession, paths: Sequence[str], output_dir: s
     store = HistoryStore(spark, folder, f"{_CURRENT_SCHEMA}, versions bigint")
     rows = read_csv_leniently(spark, paths, SCHEMAS["demand_history"])
     rows = rows.withColumn("reason", F.coalesce("problem", F.when(~has_key(), "missing_key")))
-    usable, rejected = current_rows(rows.where(F.col("reason").isNull())), rows.dropna(subset=["reason"])
+    usable, rejected = rows.where(F.col("reason").isNull()), rows.dropna(subset=["reason"])
     unknown = rejected.select("raw", "reason").exceptAll(store.quarantine.read())
-    run_concurrently(spark, [lambda: store.current.append(usable), lambda: store.quarantine.append(unknown)])
+    run_concurrently(spark, [lambda: store.add(usable), lambda: store.quarantine.append(unknown)])
     return store.read()
 
 
