@@ -98,6 +98,18 @@ class HistoryStore:
         wanted = versions if among is None else versions.join(among, among.columns, "left_semi")
         return _winners(wanted.select(*versions.columns), _PRECEDENCE)
 
+    def outcomes(self, name: str) -> DataFrame:
+        """The rows that count, each with its ``outcome`` against one batch: inserted, updated or unchanged."""
+        start, others = self.current.split(name)
+        others = start.limit(0) if others is None else others
+        settled, reached = split_at_changes(start, others)
+        before = reached.select(*SERIES_DAY, F.struct("sales").alias("start"))
+        unchanged = F.col("sales").eqNullSafe(F.col("start.sales"))
+        outcome = F.when(F.col("start").isNull(), "inserted").when(unchanged, "unchanged").otherwise("updated")
+        compared = _winners(reached.union(others), _PRECEDENCE).join(before, SERIES_DAY, "left")
+        kept = settled.drop("batch_no").withColumn("outcome", F.lit("unchanged"))
+        return kept.unionByName(compared.withColumn("outcome", outcome).drop("start"))
+
     def add(self, rows: DataFrame, name: str | None = None) -> None:
         """Store the current ones of ``rows``. One shuffle by date both picks them and lays out the months' files."""
         by_date = rows.where(has_key()).repartitionByRange("sale_date", *SERIES)
@@ -166,14 +178,10 @@ def demand_history_upsert(
     opening = f"before{replay_from:%Y%m%d}"
     if not (store.current.has_commit(opening) and store.quarantine.has_commit(opening)):
         store.merge(history.where(loaded_before(replay_from)), opening)
-    start = store.current.read_commit(opening).select(*SERIES_DAY, F.struct("sales").alias("start"))
 
     later = history.where(~loaded_before(replay_from))
     months = later.select(F.trunc(F.col("loaded_at").cast("date"), "month")).distinct()
     for (month,) in sorted(collect_at_most(months, MAX_PARTITIONS, "months of arrivals")):
         following = (month + dt.timedelta(31)).replace(day=1)
         store.merge(later.where(~loaded_before(month) & loaded_before(following)), f"month{month:%Y%m}")
-
-    unchanged = F.col("sales").eqNullSafe(F.col("start.sales"))
-    outcome = F.when(F.col("start").isNull(), "inserted").when(unchanged, "unchanged").otherwise("updated")
-    return store.read().join(start, SERIES_DAY, "left").withColumn("outcome", outcome).drop("start")
+    return store.outcomes(opening)

@@ -31,3 +31,10 @@ def test_a_history_of_one_batch_is_read_back_without_a_shuffle(spark, tmp_path,
     assert rows(stored.select("sales", "versions")) == [(1, 1), (2, 2)]
     stored.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_the_outcomes_of_a_merge_shuffle_only_the_days_that_it_can_have_changed(spark, tmp_path, ranked):
+    folder = write_input(tmp_path, "demand_history", sales(range(300), "2017-11-01") + sales([298, 300], "2017-12-02"))
+    final = history.demand_history_upsert(spark, folder)
+    assert rows(final.groupBy("outcome").count()) == [("inserted", 1), ("unchanged", 299), ("updated", 1)]
+    assert [versions.count() for versions in ranked] == [4]
