@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from datalathe.plans.demand import history
+from datalathe.plans.demand import features, history
 from tests.helpers import rows, write_input
 
 
@@ -38,3 +38,10 @@ def test_the_outcomes_of_a_merge_shuffle_only_the_days_that_it_can_have_changed(
     final = history.demand_history_upsert(spark, folder)
     assert rows(final.groupBy("outcome").count()) == [("inserted", 1), ("unchanged", 299), ("updated", 1)]
     assert [versions.count() for versions in ranked] == [4]
+
+
+def test_untouched_features_are_read_back_without_a_shuffle(spark, tmp_path, ranked):
+    folder = write_input(tmp_path, "demand_history", sales(range(300), "2017-11-01") + sales([298, 300], "2017-12-02"))
+    final = features.demand_features_refresh(spark, folder)
+    assert rows(final.groupBy("outcome").count()) == [("affected", 2), ("new", 1), ("untouched", 298)]
+    assert [versions.count() for versions in ranked if "lag_7" in versions.columns] == [5]
