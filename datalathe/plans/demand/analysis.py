@@ -21,7 +21,7 @@ from datalathe.operators.profiling import describe_numeric, histogram, missing_p
 from datalathe.operators.reshape import append_rows, to_long, to_wide
 from datalathe.operators.significance import adf_test
 from datalathe.plans.demand.history import SERIES, SERIES_DAY, current_sales, has_key, read_history
-from datalathe.runtime import cached, checkpoint, run_concurrently, scratch_folder
+from datalathe.runtime import cached, checkpoint, run_concurrently, scratch_folder, shuffle_tasks
 from datalathe.sources.commits import commit
 from datalathe.sources.writers import write_csv
 
@@ -79,6 +79,18 @@ def demand_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return report
 
 
+def _full_line(entries: Column, length: int) -> Column:
+    """An array with the ``mean`` of each sorted entry at its ``code``. The gaps are filled without any search."""
+    blank = F.lit(None).cast("double")
+
+    def stretch(entry: Column, at: Column) -> Column:
+        first = F.coalesce(F.get(entries, at - 1)["code"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(blank, entry["code"] - first), F.array(entry["mean"]))
+
+    rest = F.array_repeat(blank, length - 1 - F.element_at(entries, -1)["code"])
+    return F.concat(F.flatten(F.transform(entries, stretch)), rest)
+
+
 def demand_store_item_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, items_per_sheet: int = 1000
 ) -> DataFrame:
@@ -93,10 +105,11 @@ def demand_store_item_means(
         shown = cells.where(F.col("item_code").between(first, first + items_per_sheet - 1))
         write_csv(seasonality.pivot_mean(shown, *SERIES, "mean"), f"{folder}/sheet_{sheet}", ["store"])
 
-    by_code = F.map_from_entries(F.collect_list(F.struct("item_code", "mean")))
-    stores = cells.groupBy("store").agg(F.count("*").alias("n_items"), by_code.alias("means"))
-    line = F.transform(F.sequence(F.lit(0), F.lit(n_items - 1)), lambda code: F.try_element_at("means", code))
-    return stores.select("store", "n_items", line.alias("mean_sales"))
+    entries = F.sort_array(F.collect_list(F.struct(F.col("item_code").cast("int").alias("code"), "mean")))
+    # The lines are far larger than the cells that they are made from, so the task count is fixed.
+    stores = cells.repartition(shuffle_tasks(cells), "store").groupBy("store")
+    listed = stores.agg(F.count("*").alias("n_items"), entries.alias("entries"))
+    return listed.select("store", "n_items", _full_line(F.col("entries"), n_items).alias("mean_sales"))
 
 
 def demand_approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:

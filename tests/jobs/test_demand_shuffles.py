@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from datalathe.plans.demand import features, history
+from datalathe.plans.demand import analysis, features, history
 from tests.helpers import rows, write_input
 
 
@@ -45,3 +45,12 @@ def test_untouched_features_are_read_back_without_a_shuffle(spark, tmp_path, ran
     final = features.demand_features_refresh(spark, folder)
     assert rows(final.groupBy("outcome").count()) == [("affected", 2), ("new", 1), ("untouched", 298)]
     assert [versions.count() for versions in ranked if "lag_7" in versions.columns] == [5]
+
+
+def test_the_lines_of_the_stores_are_filled_without_searching_a_map(spark, tmp_path, capsys):
+    sold = [sale for pair in ((1, 2), (1, 4), (2, 1), (2, 3), (2, 5)) for sale in sales([0], "2017-11-01", *pair)]
+    lines = analysis.demand_store_item_means(spark, write_input(tmp_path, "demand_history", sold))
+    assert rows(lines) == [(1, 2, [None, 3, None, 5, None]), (2, 3, [2, None, 4, None, 6])]
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan and "map_from_entries" not in plan
