@@ -3,6 +3,7 @@ import pytest
 
 from datalathe.models import deep_forests, forests
 from datalathe.models.forests import ForestSetting, forest_predictions
+from datalathe.models.split_search import SplitSearch
 from tests.helpers import examples, values
 
 
@@ -35,3 +36,34 @@ def test_fully_grown_trees_stay_out_of_the_session_and_vote_alike_in_any_tiles(f
     monkeypatch.setattr(deep_forests, "TILE_GROVES", 2)
     tiled = forests.fit_forest_regressors(*split, [ForestSetting(9)], node_budget=600).predictions
     assert values(tiled.orderBy("row_id"), "prediction") == pytest.approx(whole)
+
+
+@pytest.mark.parametrize("widths", [(32, 2, 1, 5, 2, 2), (2, 2, 2), (7,)])
+def test_nodes_of_every_size_get_the_best_split_of_numbers_and_indicators(widths):
+    random, node = np.random.default_rng(0), np.arange(40).repeat(np.arange(2, 42))
+    bins, label = random.integers(0, widths, (len(node), len(widths)), np.uint8).T, random.normal(size=len(node))
+    node, sizes = random.permutation(node), np.bincount(node) * 1.0
+    gaps = label - (np.bincount(node, label) / sizes)[node]
+    gain, feature, cut = SplitSearch(bins, 1).best(np.arange(len(node)), node, gaps + 1j, sizes)
+
+    def drop(at, column, last):
+        sides = gaps[(node == at) & (column <= last)], gaps[(node == at) & (column > last)]
+        return sum(side.sum() ** 2 / len(side) for side in sides if len(side))
+
+    expected = [max(drop(at, column, last) for column in bins for last in range(31)) for at in range(40)]
+    assert gain == pytest.approx(expected)
+    assert [drop(at, bins[feature[at]], cut[at]) for at in range(40)] == pytest.approx(expected)
+
+
+def test_rows_travel_once_for_several_trees(frame, monkeypatch):
+    shuffled, by_task = [], deep_forests.by_task
+
+    def measure(draws, n_tasks):
+        shuffled.append(draws.selectExpr("sum(length(sample))").first()[0])
+        return by_task(draws, n_tasks)
+
+    monkeypatch.setattr(deep_forests, "by_task", measure)
+    bins = np.random.default_rng(0).integers(0, 9, (500, 40), np.uint8)
+    rows = frame("label double, bins binary", [(float(own.sum()), bytes(own)) for own in bins]).coalesce(1)
+    groves = deep_forests.grow_deep_groves(rows, range(10), 1, 0, node_budget=1000)
+    assert len(groves) == 10 and shuffled[0] < 2 * bins.nbytes
