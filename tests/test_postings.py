@@ -56,3 +56,8 @@ def test_counting_shared_words_leaves_few_pairs_to_score(frame):
     marks = texts(random, 6000, 60)
     queries = unit(marks[:200] & (random.random((200, 256)) < 0.3) | texts(random, 200, 5))
     assert search(frame, queries, unit(marks), 2).toPandas().compared.mean() / len(marks) < 0.02
+
+
+def test_vectors_of_one_band_share_a_segment_however_they_were_partitioned(frame, as_if_large):
+    index = build_index(table(frame, "neighbor_id", np.eye(60)).repartition(4))
+    assert rows(index.segments.selectExpr("size(entries)")) == [(60,)]
