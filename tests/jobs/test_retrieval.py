@@ -142,3 +142,17 @@ def test_ingested_passages_keep_every_character_and_can_be_indexed(spark, tmp_pa
 def test_retrieval_needs_the_collection(spark, data_dir, tmp_path, job):
     with pytest.raises(FileNotFoundError, match="build the index first"):
         job(spark, data_dir, str(tmp_path))
+
+
+def test_the_recall_scans_equal_chunks_once_and_lets_them_fill_both_places(frame, monkeypatch):
+    scanned, scan = [], evaluation.scan_nearest
+
+    def record(sample, members, k):
+        scanned.append(members.count())
+        return scan(sample, members, k)
+
+    monkeypatch.setattr(evaluation, "scan_nearest", record)
+    members = frame("neighbor_id long, vector array<float>", list(enumerate([[1.0]] * 5 + [[2.0]])))
+    queries = frame("query_id long, vector array<float>", [(0, [0.0]), (1, [2.0])])
+    hits = frame("query_id long, place int, distance double", [(0, 1, 1.0), (0, 2, 4.0), (1, 1, 0.0), (1, 2, 1.0)])
+    assert evaluation.index_recalls(hits, queries, members, 2) == {1: 1.0, 2: 0.75} and scanned == [2]
