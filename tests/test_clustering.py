@@ -43,6 +43,12 @@ def test_dbscan_grid_equals_a_flood_fill_per_setting(frame, any_size, layout):
         assert list(found.point_type[found.setting == number]) == list(kinds)
 
 
+def test_dense_groups_in_separate_cells_join_at_the_radius_that_spans_their_gap(frame):
+    points = [[x + step / 1000, 0.5] for x in (1.0, 2.2) for step in range(4)]
+    found = dbscan_grid(table(frame, points), "id", [1.0, 1.5], [3]).orderBy("setting", "id")
+    assert values(found, "cluster") == [0] * 4 + [1] * 4 + [0] * 8
+
+
 def test_a_border_point_does_not_link_clusters(frame):
     points = [[x] for x in (2.0, 2.1, 2.2, 2.3, 1.0, 0.0, -0.1, -0.2, -0.3, 9.0)]
     found = rows(dbscan(table(frame, points), "id", 1.0, 4).drop("vector"))
